@@ -30,4 +30,6 @@ def net_change(gained: ColumnLike, lost: ColumnLike) -> Column:
 
 def whole_times(value: ColumnLike, step: int) -> Column:
     """How many whole times `step` fits into a non-negative value, without going through floating point."""
-    return F.call_function("div", as_column(value), F.lit(step))
+    value = as_column(value)
+    # Dividing decimals is slow, so it is left to values too large for a long.
+    return F.coalesce(*(F.call_function("div", number, F.lit(step)) for number in (value.try_cast("long"), value)))

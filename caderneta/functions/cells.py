@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from caderneta.functions import ColumnLike, as_column
 
-DATE_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
-NUMBER_PATTERN = r"\A-?[0-9]{1,15}(?:\.[0-9]{1,6})?\z"
+DATE_PATTERN = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d\z"
+NUMBER_PATTERN = r"\A-?\d{1,15}(?:\.\d{1,6})?\z"
 
 # Holds any readable number, and leaves Spark the ten further digits that it gives to a sum.
 EXACT = "decimal(28,6)"
@@ -25,9 +25,11 @@ def non_empty(cell: ColumnLike) -> Column:
 def parse_date_lenient(cell: ColumnLike) -> Column:
     """Day/month/year text as a date, with or without padding; null if it names no real day."""
     cell = as_column(cell)
-    day, year = F.substring_index(cell, "/", 1), F.substring_index(cell, "/", -1)
-    month = F.substring_index(F.substring_index(cell, "/", 2), "/", -1)
-    return F.when(cell.rlike(DATE_PATTERN), F.concat_ws("-", year, month, day).try_cast("date"))
+    # Nearly all dates are padded, and slicing their bytes is several times cheaper than splitting them.
+    raw, dash = cell.cast("binary"), F.lit(b"-")
+    padded = F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2)).cast("string")
+    iso = F.when(F.length(raw) == 10, padded).otherwise(F.array_join(F.reverse(F.split(cell, "/")), "-"))
+    return F.when(cell.rlike(DATE_PATTERN), iso.try_cast("date"))
 
 
 def parse_number(cell: ColumnLike) -> Column:

@@ -57,8 +57,8 @@ def stored_typed_ledger_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def quarantined_ledger_rows_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the ledger rows that the payments report has to leave out, and load them for correction."""
-    run = ReportRun.over_tables(spark, data_dir, out_dir)
-    quarantine_bad_ledger_rows(run, run.read_feed("payment_ledger"))
+    run = ReportRun.over_tables(spark, data_dir, ["payment_ledger"], out_dir)
+    quarantine_bad_ledger_rows(run)
     return read_dataset(spark, run.root, BAD_LEDGER_ROWS)
 
 

@@ -35,10 +35,12 @@ def fit_logistic(cases: DataFrame, features: Sequence[str], label: str) -> Weigh
     serves as a prior, which keeps the fit defined when there are no cases or all have the same outcome.
     """
     stepped = F.array(*(F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP for name in features))
-    merged = cases.groupBy(stepped.alias("point"), F.col(label).cast("double").alias("label")).count()
-    prior = cases.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id", F.lit(1))
+    merged = cases.groupBy(stepped.alias("point")).agg(
+        F.avg(F.col(label).cast("int")).alias("label"), F.count("*").alias("cases")
+    )
+    prior = cases.sparkSession.range(1, numPartitions=1).select(F.lit([0.0] * len(features)), F.lit(0.5), F.lit(2))
     rows = materialize(merged.union(prior).withColumn("features", array_to_vector(F.col("point"))).drop("point"))
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_PENALTY).fit(rows)
+    model = GeneralizedLinearRegression(family="binomial", weightCol="cases", regParam=_PENALTY).fit(rows)
     return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist(), strict=True))}
 
 

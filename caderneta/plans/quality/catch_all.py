@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caderneta.operators.aggregates import group_summary, stack
 from caderneta.operators.joins import attach_scalar
 from caderneta.schemas import STUDENT
-from caderneta.sources.feeds import read_table
+from caderneta.sources.feeds import read_feeds
 
 
 def catch_all_accounts(feeds: Mapping[str, DataFrame], min_percent: float = 1) -> DataFrame:
@@ -28,5 +28,4 @@ def catch_all_accounts(feeds: Mapping[str, DataFrame], min_percent: float = 1) -
 
 def catch_all_accounts_job(spark: SparkSession, data_dir: str, min_percent: float = 1.0) -> DataFrame:
     """Student codes with so large a share of the marks or payment lines that they distort per-student figures."""
-    feeds = {feed: read_table(spark, data_dir, feed) for feed in ("attendance", "payment_detail")}
-    return catch_all_accounts(feeds, min_percent)
+    return catch_all_accounts(read_feeds(spark, data_dir, "attendance", "payment_detail"), min_percent)

@@ -9,7 +9,7 @@ from caderneta.functions.cells import parse_date_lenient
 from caderneta.operators.aggregates import stack
 from caderneta.operators.columns import named
 from caderneta.schemas import FEED_CELLS, is_date_cell
-from caderneta.sources.feeds import read_table
+from caderneta.sources.feeds import read_feeds
 
 
 def feed_quality_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,19 +24,23 @@ def _profile(feed: str, rows: DataFrame) -> DataFrame:
     return wide.select(F.lit(feed).alias("feed"), "branch_code", F.inline_outer("columns"))
 
 
-def _column_profile(name: str) -> Column:
-    cell, day = F.col(name), F.col(f"{name}_read")
-    measures = {
-        "column_name": F.lit(name),
-        "row_count": F.count("*"),
-        "null_cells": F.count("*") - F.count(cell),
-        "empty_cells": F.count_if(cell == ""),
-        "max_length": F.max(F.length(cell)),
-    }
-    dates = {"bad_dates": F.count_if(cell != "") - F.count(day), "min_date": F.min(day), "max_date": F.max(day)}
-    return F.struct(*named(measures), *named(dates if is_date_cell(name) else dict.fromkeys(dates, F.lit(None))))
+def _column_profile(cell: str) -> Column:
+    dates = "NULL AS bad_dates, NULL AS min_date, NULL AS max_date"
+    if is_date_cell(cell):
+        day = f"{cell}_read"
+        dates = f"count_if({cell} <> '') - count({day}) AS bad_dates, min({day}) AS min_date, max({day}) AS max_date"
+    return F.expr(
+        f"""struct(
+            '{cell}' AS column_name,
+            count(*) AS row_count,
+            count(*) - count({cell}) AS null_cells,
+            count_if({cell} = '') AS empty_cells,
+            max(length({cell})) AS max_length,
+            {dates}
+        )"""
+    )
 
 
 def feed_quality_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, lengths and unreadable dates in every column of the six feeds, per branch."""
-    return feed_quality_profile({feed: read_table(spark, data_dir, feed) for feed in FEED_CELLS})
+    return feed_quality_profile(read_feeds(spark, data_dir, *FEED_CELLS))

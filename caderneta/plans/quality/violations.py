@@ -10,7 +10,7 @@ from caderneta.functions.lessons import leading_hour
 from caderneta.operators.aggregates import stack
 from caderneta.plans.selections import without_interest
 from caderneta.session import output_folder
-from caderneta.sources.feeds import read_table
+from caderneta.sources.feeds import read_feeds
 from caderneta.sources.stored import write_dataset
 
 STRICT_CELLS = {
@@ -42,5 +42,5 @@ def _violations(feed: str, rows: DataFrame) -> DataFrame:
 
 def strict_rule_violations_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the list of cells that would stop a strict refresh."""
-    violations = strict_rule_violations({feed: read_table(spark, data_dir, feed) for feed in STRICT_CELLS})
+    violations = strict_rule_violations(read_feeds(spark, data_dir, *STRICT_CELLS))
     return write_dataset(violations, output_folder(spark, out_dir), "strict_rule_violations").read()

@@ -4,6 +4,8 @@
 not from today: marks are often posted late, and a report should not change just because it is rerun.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from caderneta.operators.filters import filter_contains, filter_trailing_days
 from caderneta.operators.joins import attach_scalar
 from caderneta.plans.reports.normalize import normalize_attendance, normalized_attendance_job, tag_branch
 from caderneta.plans.reports.run import ATTENDANCE, ATTENDANCE_SUMMARY, UNREADABLE_HOURS, ReportRun
-from caderneta.schemas import FEED_CELLS, REPORT_STUDENT, REPORT_STUDENT_CLASS, report_name
+from caderneta.schemas import FEED_CELLS, REPORT_STUDENT_CLASS, report_name
+from caderneta.session import side_by_side
 from caderneta.sources.stored import write_dataset
 
 # The published column of each status; dashboards depend on these spellings.
@@ -93,18 +96,25 @@ def summarize_tallies(tallies: DataFrame, anchor: Column, days: int = rules.RECE
     return grouped.select(*REPORT_STUDENT_CLASS, "UltimaPresenca", posted, *TOTAL_COLUMNS.values(), *recent_counts)
 
 
+def list_unreadable_hours(run: ReportRun) -> None:
+    """Store which marks are published without a shift, so that their lesson time can be corrected."""
+    unreadable = run.feeds["attendance"].where(leading_hour("horario_aula").isNull())
+    listed = tag_branch(unreadable.select("row_id", "branch_code", "horario_aula"), run.branches)
+    write_dataset(listed, run.root, UNREADABLE_HOURS)
+
+
 def publish_attendance(run: ReportRun) -> DataFrame:
-    """List the marks whose hour is unreadable, then publish the attendance report from the run's feed."""
-    raw = run.read_feed("attendance")
-    unreadable = raw.where(leading_hour("horario_aula").isNull()).select("row_id", "branch_code", "horario_aula")
-    write_dataset(tag_branch(unreadable, run.branches), run.root, UNREADABLE_HOURS)
-    return run.publish(attendance_report(normalize_attendance(raw, run.branches, run.strict)), ATTENDANCE)
+    """Publish the attendance report from the run's feed, and list the marks whose hour is unreadable."""
+    report = attendance_report(normalize_attendance(run.feeds["attendance"], run.branches, run.strict))
+    writes = partial(run.publish, report, ATTENDANCE), partial(list_unreadable_hours, run)
+    published, _ = side_by_side(run.spark, writes)
+    return published
 
 
 def publish_attendance_summary(run: ReportRun, attendance: DataFrame | None = None) -> DataFrame:
     """Publish the summary of this normalized attendance, by default that of the run's feed."""
     if attendance is None:
-        attendance = normalize_attendance(run.read_feed("attendance"), run.branches)
+        attendance = normalize_attendance(run.feeds["attendance"], run.branches)
     return run.publish(attendance_summary(attendance), ATTENDANCE_SUMMARY)
 
 
@@ -112,12 +122,12 @@ def attendance_report_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish every attendance mark with its lesson date, shift of day and branch."""
-    return publish_attendance(ReportRun.over_tables(spark, data_dir, out_dir, strict))
+    return publish_attendance(ReportRun.over_tables(spark, data_dir, ["attendance"], out_dir, strict))
 
 
 def attendance_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each student's kitchen attendance per class, overall and for the last 30 days."""
-    return publish_attendance_summary(ReportRun.over_tables(spark, data_dir, out_dir))
+    return publish_attendance_summary(ReportRun.over_tables(spark, data_dir, ["attendance"], out_dir))
 
 
 def last_presence_job(spark: SparkSession, data_dir: str) -> DataFrame:

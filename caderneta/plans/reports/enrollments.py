@@ -43,7 +43,7 @@ def enrollment_flow(enrollments: DataFrame, how: Literal["left", "full"] = "left
 
 def publish_enrollments(run: ReportRun) -> DataFrame:
     """Publish the enrollments report from the run's feed."""
-    enrollments = normalize_enrollments(run.read_feed("enrollments"), run.branches)
+    enrollments = normalize_enrollments(run.feeds["enrollments"], run.branches)
     return run.publish(enrollments_report(enrollments), ENROLLMENTS)
 
 
@@ -54,10 +54,10 @@ def publish_enrollment_flow(run: ReportRun, enrollments: DataFrame) -> DataFrame
 
 def enrollments_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every enrollment with typed dates and its branch."""
-    return publish_enrollments(ReportRun.over_tables(spark, data_dir, out_dir))
+    return publish_enrollments(ReportRun.over_tables(spark, data_dir, ["enrollments"], out_dir))
 
 
 def enrollment_flow_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish enrollments and withdrawals per day, branch and course."""
-    run = ReportRun.over_tables(spark, data_dir, out_dir)
-    return publish_enrollment_flow(run, normalize_enrollments(run.read_feed("enrollments"), run.branches))
+    run = ReportRun.over_tables(spark, data_dir, ["enrollments"], out_dir)
+    return publish_enrollment_flow(run, normalize_enrollments(run.feeds["enrollments"], run.branches))

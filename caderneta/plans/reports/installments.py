@@ -24,20 +24,20 @@ def receivables_report(receivables: DataFrame, excluded_charge: str = rules.INTE
 
 def publish_debts(run: ReportRun) -> DataFrame:
     """Publish the debts report from the run's feed."""
-    return run.publish(debts_report(normalize_debts(run.read_feed("debts"), run.branches)), DEBTS)
+    return run.publish(debts_report(normalize_debts(run.feeds["debts"], run.branches)), DEBTS)
 
 
 def publish_receivables(run: ReportRun) -> DataFrame:
     """Publish the receivables report from the run's feed."""
-    receivables = normalize_receivables(run.read_feed("receivables"), run.branches)
+    receivables = normalize_receivables(run.feeds["receivables"], run.branches)
     return run.publish(receivables_report(receivables), RECEIVABLES)
 
 
 def debts_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the overdue installments."""
-    return publish_debts(ReportRun.over_tables(spark, data_dir, out_dir))
+    return publish_debts(ReportRun.over_tables(spark, data_dir, ["debts"], out_dir))
 
 
 def receivables_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the expected installments."""
-    return publish_receivables(ReportRun.over_tables(spark, data_dir, out_dir))
+    return publish_receivables(ReportRun.over_tables(spark, data_dir, ["receivables"], out_dir))

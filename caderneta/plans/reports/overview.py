@@ -23,7 +23,7 @@ from caderneta.plans.reports.run import (
     ReportRun,
 )
 from caderneta.plans.reports.summaries import active_contracts, overdue_summary, paid_summary, upcoming_summary
-from caderneta.schemas import REPORT_STUDENT
+from caderneta.schemas import FEED_CELLS, REPORT_STUDENT
 from caderneta.session import side_by_side
 
 OVERVIEW_INPUTS = (ENROLLMENTS, ATTENDANCE_SUMMARY, PAYMENTS, DEBTS, RECEIVABLES)
@@ -75,7 +75,7 @@ def student_overview_job(
 
     The five tables that it is made from are stored first. They get exports too if an `out_dir` is named.
     """
-    run = ReportRun.over_tables(spark, data_dir, out_dir, strict)
+    run = ReportRun.over_tables(spark, data_dir, FEED_CELLS, out_dir, strict)
     inputs = (publish_attendance_summary, publish_payments, publish_enrollments, publish_debts, publish_receivables)
     side_by_side(spark, (partial(publish, replace(run, export=out_dir is not None)) for publish in inputs))
     return publish_overview(run)

@@ -4,6 +4,8 @@ The ledger is the accurate record of money but names no student. The detail feed
 lines. The report is the ledger, completed from each payment's first line.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.functions.dates import date_parts
@@ -17,8 +19,11 @@ from caderneta.plans.reports.normalize import (
     tag_branch,
 )
 from caderneta.plans.reports.run import BAD_LEDGER_ROWS, PAYMENTS, ReportRun
+from caderneta.session import side_by_side
 from caderneta.sources.stored import write_dataset
 
+PAYMENT_FEEDS = ("payment_ledger", "payment_detail")
+
 # `chave_unica` is null without a code, which would let such rows match across branches; its parts do not.
 _PAYMENT = ["Unidade", "CodigoCobranca"]
 _FROM_FIRST_LINE = ["CodigoAluno", "Matricula", "Usuario", "Data", "Curso"]
@@ -36,22 +41,23 @@ def payments_report(ledger: DataFrame, detail: DataFrame) -> DataFrame:
     return date_parts(dated, "DataPagamento")
 
 
-def quarantine_bad_ledger_rows(run: ReportRun, raw_ledger: DataFrame) -> None:
+def quarantine_bad_ledger_rows(run: ReportRun) -> None:
     """Store the raw rows that the report leaves out, so that they can be corrected at the source."""
-    write_dataset(tag_branch(raw_ledger.where(is_bad_ledger_row()), run.branches), run.root, BAD_LEDGER_ROWS)
+    bad_rows = run.feeds["payment_ledger"].where(is_bad_ledger_row())
+    write_dataset(tag_branch(bad_rows, run.branches), run.root, BAD_LEDGER_ROWS)
 
 
 def publish_payments(run: ReportRun) -> DataFrame:
     """Quarantine the bad ledger rows and publish the others; the export withholds the course."""
-    raw_ledger = run.read_feed("payment_ledger")
-    quarantine_bad_ledger_rows(run, raw_ledger)
-    ledger = normalize_payment_ledger(raw_ledger, run.branches, run.strict)
-    detail = normalize_payment_detail(run.read_feed("payment_detail"), run.branches)
-    return run.publish(payments_report(ledger, detail), PAYMENTS, export_drop=["Curso"])
+    ledger = normalize_payment_ledger(run.feeds["payment_ledger"], run.branches, run.strict)
+    report = payments_report(ledger, normalize_payment_detail(run.feeds["payment_detail"], run.branches))
+    writes = partial(run.publish, report, PAYMENTS, export_drop=["Curso"]), partial(quarantine_bad_ledger_rows, run)
+    published, _ = side_by_side(run.spark, writes)
+    return published
 
 
 def payments_report_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish every payment with the student, cashier and course behind it."""
-    return publish_payments(ReportRun.over_tables(spark, data_dir, out_dir, strict))
+    return publish_payments(ReportRun.over_tables(spark, data_dir, PAYMENT_FEEDS, out_dir, strict))

@@ -18,7 +18,7 @@ from caderneta.plans.reports.enrollments import publish_enrollment_flow, publish
 from caderneta.plans.reports.installments import publish_debts, publish_receivables
 from caderneta.plans.reports.intake import UNSOUND_PART, current_feeds, take_in
 from caderneta.plans.reports.overview import publish_overview
-from caderneta.plans.reports.payments import publish_payments
+from caderneta.plans.reports.payments import PAYMENT_FEEDS, publish_payments
 from caderneta.plans.reports.run import ReportRun
 from caderneta.session import output_folder, side_by_side
 from caderneta.sources.exports import read_export
@@ -38,7 +38,7 @@ class RefreshJob:
 
 
 REFRESH_JOBS = {
-    "payments": RefreshJob(("payment_ledger", "payment_detail"), (tables.PAYMENTS,), publish_payments),
+    "payments": RefreshJob(PAYMENT_FEEDS, (tables.PAYMENTS,), publish_payments),
     "debts": RefreshJob(("debts",), (tables.DEBTS,), publish_debts),
     "receivables": RefreshJob(("receivables",), (tables.RECEIVABLES,), publish_receivables),
     "enrollments": RefreshJob(
@@ -84,7 +84,7 @@ def refresh_reports(
     started = [name for name, job in REFRESH_JOBS.items() if job.feeds and is_pending(name)]
     feeds = [feed for name in started for feed in REFRESH_JOBS[name].feeds]
     rows = _current_rows(read_landing(spark, landing, layout), root, feeds, run_id, strict) if feeds else {}
-    run = ReportRun(spark, rows.__getitem__, branches, root, strict, run_id=run_id)
+    run = ReportRun(spark, rows, branches, root, strict, run_id=run_id)
     side_by_side(spark, (partial(REFRESH_JOBS[name].publish, run) for name in started))
     if is_pending("overview"):
         publish_overview(run)

@@ -1,15 +1,14 @@
 """What the report jobs of one run share: their input, their output folder and their options."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.session import output_folder
 from caderneta.sources.exports import publish
-from caderneta.sources.feeds import read_table
+from caderneta.sources.feeds import read_feeds
 from caderneta.sources.stored import StoredTable, write_dataset
 
 # The published tables, under the names that their readers know.
@@ -37,7 +36,7 @@ class ReportRun:
     """
 
     spark: SparkSession
-    read_feed: Callable[[str], DataFrame]
+    feeds: Mapping[str, DataFrame]
     branches: DataFrame
     root: str
     strict: bool = False
@@ -45,10 +44,13 @@ class ReportRun:
     run_id: str | None = None
 
     @classmethod
-    def over_tables(cls, spark: SparkSession, data_dir: str, out_dir: str | None, strict: bool = False) -> "ReportRun":
-        """A run that takes its feeds and its branch list from a folder of raw tables."""
-        read_feed = partial(read_table, spark, data_dir)
-        return cls(spark, read_feed, read_feed("branches"), output_folder(spark, out_dir), strict)
+    def over_tables(
+        cls, spark: SparkSession, data_dir: str, feeds: Iterable[str], out_dir: str | None, strict: bool = False
+    ) -> "ReportRun":
+        """A run that takes these feeds and its branch list from a folder of raw tables."""
+        tables = read_feeds(spark, data_dir, *feeds, "branches")
+        branches = tables.pop("branches")
+        return cls(spark, tables, branches, output_folder(spark, out_dir), strict)
 
     def table(self, name: str) -> StoredTable:
         """One of the tables in the run's output folder."""

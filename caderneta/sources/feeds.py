@@ -1,12 +1,14 @@
 """Reading the raw tables, each a Parquet file or folder named `<table>.parquet`."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.errors import FeedError
 from caderneta.operators.bounded import broadcast_if_small
 from caderneta.schemas import TABLE_SCHEMAS
+from caderneta.session import side_by_side
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,7 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several raw tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return side_by_side(spark, (partial(read_table, spark, data_dir, name) for name in names))
+
+
+def read_feeds(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several raw tables, by name."""
+    return dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
 
 
 def branch_table(spark: SparkSession, labels: Mapping[int, str]) -> DataFrame:

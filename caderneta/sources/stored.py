@@ -13,7 +13,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caderneta.errors import ConcurrentWriteError, MissingTableError
@@ -65,9 +64,10 @@ class StoredTable:
         schema, stored = self.schema, self.current.parts
         wanted = stored if parts is None else dict.fromkeys(map(str, parts))
         paths = [self.path(stored[part]) for part in wanted if part in stored]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        # Told that there are no rows, the optimizer leaves out whole joins against them.
-        return rows if paths else rows.where(F.lit(False))
+        if not paths:
+            # The limit tells the optimizer that there are no rows, so that it leaves out joins against them.
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""

@@ -85,11 +85,11 @@ def join_slices(left: DataFrame, sliced: DataFrame, keys: Sequence[str], mask: s
 def join_outer_chain(
     frames: Sequence[DataFrame], keys: Sequence[str], summaries: Sequence[DataFrame] = ()
 ) -> DataFrame:
-    """Full outer join of many tables. A row with a null key matches nothing and stays on its own.
+    """Full outer join of many tables.
 
-    `summaries` hold at most one row per key and are merged by a single grouping, which also finds all keys.
-    `frames` may repeat a key, which multiplies its rows; they are then joined on in slices, because Spark
-    cannot split a hot key of a full outer join.
+    `summaries` hold at most one row per key and none with a null key. They are merged by a single grouping, which
+    also finds all keys. `frames` may repeat a key, which multiplies its rows; they are joined on in slices,
+    because Spark cannot split a hot key of a full outer join. Their rows with a null key stay on their own.
     """
     measures = [name for summary in summaries for name in _other_columns(summary, keys)]
     sliced = {f"_slices_{place}": with_slice(frame, *frame.columns) for place, frame in enumerate(frames)}
@@ -100,7 +100,7 @@ def join_outer_chain(
         joined = join_slices(joined, frame, keys, mask)
 
     keyless = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    whole = stack(joined, *(frame.where(keyless) for frame in [*frames, *summaries]))
+    whole = stack(joined, *(frame.where(keyless) for frame in frames))
     return whole.select(*keys, *(name for frame in frames for name in _other_columns(frame, keys)), *measures)
 
 

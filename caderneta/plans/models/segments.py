@@ -64,7 +64,9 @@ def _best_fit(placed: DataFrame, segments: int) -> KMeansModel:
     cell = F.transform("point", lambda value: F.rint(value / _CELL_SIZE) * _CELL_SIZE).alias("cell")
     counted = placed.groupBy(cell).count().repartition(_FITTING_PARTITIONS, "cell").sortWithinPartitions("cell")
     cells = materialize(counted.select(array_to_vector(F.col("cell")).alias("features"), "count"))
-    starts = (partial(KMeans(k=segments, seed=seed, weightCol="count", maxIter=50, tol=5e-3).fit, cells) for seed in _SEEDS)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, weightCol="count", maxIter=50, tol=5e-3, solver="row")
+    starts = (partial(k_means(seed=seed).fit, cells) for seed in _SEEDS)
     return min(side_by_side(placed.sparkSession, starts), key=lambda model: model.summary.trainingCost)
 
 

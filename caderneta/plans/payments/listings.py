@@ -18,6 +18,9 @@ from caderneta.sources.exports import publish
 from caderneta.sources.feeds import read_table, read_tables
 from caderneta.sources.stored import write_dataset
 
+PAYMENT_LINES = "payment_lines"
+LEDGER_BY_BRANCH = "ledger_by_branch"
+
 _LINE_TYPES = {"data": "date", "parcela": "double", "valor": "double"}
 
 
@@ -58,7 +61,7 @@ def numbered_ledger(ledger: DataFrame, first: date = rules.PAYMENTS_FROM, last:
 def payment_lines_typed_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every payment line, typed, since the payments report keeps only the first line of each payment."""
     lines = payment_lines_typed(*read_tables(spark, data_dir, "payment_detail", "branches"))
-    return write_dataset(lines, output_folder(spark, out_dir), "payment_lines").read()
+    return write_dataset(lines, output_folder(spark, out_dir), PAYMENT_LINES).read()
 
 
 def ledger_range_sorted_export_job(
@@ -71,4 +74,4 @@ def ledger_range_sorted_export_job(
     """Export the ledger as one CSV folder per branch, whose files in name order run from the highest code down."""
     ledger = numbered_ledger(read_table(spark, data_dir, "payment_ledger"), first, last)
     root = output_folder(spark, out_dir)
-    return publish(ledger, root, "ledger_by_branch", export_order=["line_no"], export_by="branch_code").read()
+    return publish(ledger, root, LEDGER_BY_BRANCH, export_order=["line_no"], export_by="branch_code").read()

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions.cells import NUMBER_PATTERN, non_empty, parse_date_lenient
-from caderneta.plans.reports.run import UNSOUND_PAGES
 from caderneta.schemas import FETCH
 from caderneta.session import materialize, output_folder
 from caderneta.sources.feeds import read_table
@@ -12,6 +11,8 @@ from caderneta.sources.landing import land_pages, scan_report_json
 from caderneta.sources.pages import distinct_pages, judge_pages, page_rows, rows_or_body, unsound_pages
 from caderneta.sources.stored import write_dataset
 
+AUDIT_QUARANTINE = "quarantine/audited_pages"
+
 # In alphabetical order, which also settles ties.
 _SHAPES = ("date", "number", "text")
 
@@ -64,7 +65,7 @@ def scan_report_pages_job(spark: SparkSession, data_dir: str, strict: bool = Fal
 def landing_page_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every response a verdict, and quarantine those that must be fetched again."""
     audit = materialize(landing_page_audit(read_table(spark, data_dir, "report_pages")))
-    write_dataset(unsound_pages(audit), output_folder(spark, out_dir), f"{UNSOUND_PAGES}_audited")
+    write_dataset(unsound_pages(audit), output_folder(spark, out_dir), AUDIT_QUARANTINE)
     return audit.select("page_id", *FETCH, "deliveries", "verdict", "row_count", "bad_rows")
 
 

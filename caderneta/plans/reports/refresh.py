@@ -17,6 +17,7 @@ from caderneta.plans.reports.attendance import publish_attendance, publish_atten
 from caderneta.plans.reports.enrollments import publish_enrollment_flow, publish_enrollments
 from caderneta.plans.reports.installments import publish_debts, publish_receivables
 from caderneta.plans.reports.intake import UNSOUND_PART, current_feeds, take_in
+from caderneta.plans.reports.normalize import tag_branch
 from caderneta.plans.reports.overview import publish_overview
 from caderneta.plans.reports.payments import PAYMENT_FEEDS, publish_payments
 from caderneta.plans.reports.run import ReportRun
@@ -83,7 +84,13 @@ def refresh_reports(
 
     started = [name for name, job in REFRESH_JOBS.items() if job.feeds and is_pending(name)]
     feeds = [feed for name in started for feed in REFRESH_JOBS[name].feeds]
-    rows = _current_rows(read_landing(spark, landing, layout), root, feeds, run_id, strict) if feeds else {}
+    rows = {}
+    if feeds:
+        intake = take_in(read_landing(spark, landing, layout), root, feeds, run_id)
+        rows = current_feeds(intake, feeds)
+        if strict:
+            fail_on_unsound(tag_branch(intake.read([UNSOUND_PART]), branches))
+            fail_on_any(tag_branch(strict_rule_violations(rows), branches), "Some cells are unreadable")
     run = ReportRun(spark, rows, branches, root, strict, run_id=run_id)
     side_by_side(spark, (partial(REFRESH_JOBS[name].publish, run) for name in started))
     if is_pending("overview"):
@@ -120,15 +127,6 @@ def published_row_counts(spark: SparkSession, root: str, branches: DataFrame) ->
     return join_fill_zero(expected, found, ["table_name", "unidade"])
 
 
-def _current_rows(pages: DataFrame, root: str, feeds: list[str], run_id: str, strict: bool) -> dict[str, DataFrame]:
-    intake = take_in(pages, root, feeds, run_id)
-    rows = current_feeds(intake, feeds)
-    if strict:
-        fail_on_unsound(intake.read([UNSOUND_PART]))
-        fail_on_any(strict_rule_violations(rows), "Some cells are unreadable")
-    return rows
-
-
 def refresh_reports_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -77,7 +77,7 @@ def unsound_pages(judged: DataFrame) -> DataFrame:
 
 def fail_on_unsound(judged: DataFrame) -> None:
     """Raise `FeedError`, naming pages, if any is unsound."""
-    fail_on_any(unsound_pages(judged).drop("fetched_at", "body"), "Some pages are not sound")
+    fail_on_any(judged.where(~is_sound()).select("page_id", "feed", "verdict"), "Some pages are not sound")
 
 
 def page_rows(judged: DataFrame) -> DataFrame:

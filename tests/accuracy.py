@@ -5,14 +5,14 @@ import pandas as pd
 
 
 def read_dates(cells: pd.Series) -> pd.Series:
-    return pd.to_datetime(cells, format="%d/%m/%Y", errors="coerce")
+    well_formed = cells.str.fullmatch("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", na=False)
+    return pd.to_datetime(cells.where(well_formed), format="%d/%m/%Y", errors="coerce")
 
 
 def confirmed_takings(data_dir: str) -> pd.DataFrame:
     ledger = pd.read_parquet(f"{data_dir}/payment_ledger.parquet")
     readable = ledger.valor.str.fullmatch(r"-?[0-9]{1,15}(\.[0-9]{1,6})?", na=False)
-    dated = ledger.data_pagamento.str.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", na=False)
-    taken = ledger[(ledger.estado == "confirmado") & readable & dated]
+    taken = ledger[(ledger.estado == "confirmado") & readable]
     return taken.assign(day=read_dates(taken.data_pagamento), amount=taken.valor.astype(float)).dropna(subset="day")
 
 
@@ -21,14 +21,19 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def turnout_error_ratio(lessons: pd.DataFrame, data_dir: str) -> float:
-    """The absolute error, as a share of that of applying the past overall turnout to every lesson."""
+def kitchen_roll(data_dir: str) -> pd.DataFrame:
+    """Whether each student `came` to each kitchen lesson that they have a mark for."""
     marks = pd.read_parquet(f"{data_dir}/attendance.parquet")
     in_kitchen = marks.sala_aula.str.contains("Cozinha", na=False)
     marks = marks[in_kitchen & marks.presente.isin(["Presente", "Ausente", "Justificado"])]
     marks = marks.assign(day=read_dates(marks.data_aula), came=marks.presente == "Presente")
-    past = marks[marks.day < "2025-01-01"].groupby(["branch_code", "nome_turma", "day", "codigo_aluno"]).came.any()
-    return (lessons.expected - lessons.came).abs().sum() / (lessons.on_roll * past.mean() - lessons.came).abs().sum()
+    return marks.groupby(["branch_code", "nome_turma", "day", "codigo_aluno"]).came.any().reset_index()
+
+
+def turnout_error_ratio(lessons: pd.DataFrame, data_dir: str) -> float:
+    """The absolute error, as a share of that of applying the past overall turnout to every lesson."""
+    overall = kitchen_roll(data_dir).query("day < '2025-01-01'").came.mean()
+    return (lessons.expected - lessons.came).abs().sum() / (lessons.on_roll * overall - lessons.came).abs().sum()
 
 
 def forecast_error_ratio(days: pd.DataFrame, data_dir: str) -> float:

@@ -7,12 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from caderneta.operators.running import MIN_BLOCK_ROWS_SETTING
 from tests.dirty_tables import dirty_tables
-from tests.support import changed_settings, local_session, write_tables
-
-# Settings under which small tables take the paths of large ones: joins shuffle, and groups are cut into blocks.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_BLOCK_ROWS_SETTING: "4"}
+from tests.support import AS_IF_LARGE, changed_settings, local_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +38,9 @@ def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {"branches": dirty_tables()["branches"]})
+
+
+@pytest.fixture
+def root(tmp_path: Path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out")

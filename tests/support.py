@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,8 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from caderneta.operators.running import MIN_BLOCK_ROWS_SETTING
 from caderneta.schemas import TABLE_SCHEMAS
 from caderneta.session import build_session
+from caderneta.sources.stored import StoredTable
+
+# Settings under which small tables take the paths of large ones: joins shuffle, and groups are cut into blocks.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_BLOCK_ROWS_SETTING: "4"}
 
 
 def local_session(shared_folder: Path | str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -20,6 +26,7 @@ def local_session(shared_folder: Path | str, settings: Mapping[str, str] | None
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -48,6 +55,24 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_before_commit(name: str) -> Iterator[None]:
+    """Stop whatever is about to commit to this table, after it has written its files."""
+    commit = StoredTable.commit
+
+    def commit_or_stop(table: StoredTable, *arguments, **options) -> None:
+        if table.name == name:
+            raise Stopped(f"stopped before committing {name}")
+        commit(table, *arguments, **options)
+
+    with mock.patch.object(StoredTable, "commit", commit_or_stop):
+        yield
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """A raw table from partial rows: ids count up, the branch is 1, and cells that are left out are null."""
     complete = [{"row_id": place, "page_id": place, "branch_code": 1, **row} for place, row in enumerate(rows, 1)]
@@ -80,6 +105,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; after an action on `df` itself, with the changes that adaptive execution made."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as tuples, sorted with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -21,7 +21,9 @@ SHORTHANDS = {
         "(CASE WHEN regexp_full_match(@, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND NOT ends_with(@, '0000')"
         " THEN try_strptime(@, '%d/%m/%Y')::DATE END)"
     ),
-    "read_number": "(CASE WHEN regexp_full_match(@, '-?[0-9]{1,15}([.][0-9]{1,6})?') THEN TRY_CAST(@ AS DECIMAL(28, 6)) END)",
+    "read_number": (
+        "(CASE WHEN regexp_full_match(@, '-?[0-9]{1,15}([.][0-9]{1,6})?') THEN TRY_CAST(@ AS DECIMAL(28, 6)) END)"
+    ),
     "read_document": "(CASE WHEN regexp_matches(@, '[1-9]') THEN regexp_replace(@, '[^0-9]', '', 'g') END)",
     "read_shift": (
         "(CASE WHEN regexp_matches(@, '^(0[0-9]|1[01])') THEN 'Manha' WHEN regexp_matches(@, '^1[2-7]') THEN 'Tarde'"

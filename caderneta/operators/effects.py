@@ -12,69 +12,67 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.operators.bounded import BROADCAST_ROWS, broadcast_if_small
+from caderneta.functions.amounts import or_zero
+from caderneta.operators.aggregates import group_summary
+from caderneta.operators.bounded import BROADCAST_ROWS
 from caderneta.operators.joins import lookup_join
 from caderneta.session import materialize
 
+_SUBJECT = ["group", "subject"]
+_CONTROL = ["group", "control"]
 _PASSES_PER_CHECK = 4
 _MAX_CHECKS = 500
 _ABSOLUTE_TOLERANCE = 1e-10
 
 
-def adjusted_means(
-    observations: DataFrame, group: str, subject: str, control: str, value: str, penalty: float, tolerance: float = 5e-4
-) -> DataFrame:
-    """Per group and subject: its `observations`, its `raw_mean`, and its `adjusted_mean`, the group's mean plus its effect.
+def adjusted_means(observations: DataFrame, penalty: float, tolerance: float = 5e-4) -> DataFrame:
+    """Per group and subject: its number of `observations`, their `raw_mean`, and its `adjusted_mean`.
 
-    `observations` has one row per group, subject and control, and `penalty` is positive. Passes go on until
-    every adjusted mean is provably within the relative `tolerance` of the exact solution.
+    `observations` has one `value` per `group`, `subject` and `control`, and `penalty` is positive. The adjusted
+    mean is the group's mean plus the subject's effect. Passes go on until every one is provably within the
+    relative `tolerance` of the exact solution.
     """
-    subjects, same_control = [group, subject], Window.partitionBy(group, control)
-    weighted = observations.withColumn("peers", F.count("*").over(same_control)).persist()
+    rows = observations.withColumn("peers", F.count("*").over(Window.partitionBy(*_CONTROL))).persist()
     try:
-        control_pull = F.col("peers") / (F.col("peers") + penalty)
-        size = F.count("*")
-        start = weighted.groupBy(*subjects).agg(
-            size.alias("observations"), F.sum(value).alias("total"), (F.sum(control_pull) / (size + penalty)).alias("pull")
-        )
-        start = materialize(start)
-        # No pass can carry over more than this share of the largest error, which bounds the error left.
-        count, contraction = start.agg(F.count("*"), F.coalesce(F.max("pull"), F.lit(0.0))).first()
-        means = start.groupBy(group).agg((F.sum("total") / F.sum("observations")).alias("mean"))
-        state = lookup_join(start, broadcast_if_small(means), [group]).withColumns({"effect": F.lit(0.0), "step": F.lit(0.0)})
-
-        weights = _chebyshev_weights(contraction)
-        fitted = F.col("mean") + F.col("effect")
-        error_bound = F.max(F.abs("gap")) / (1 - contraction) + F.max(F.abs("step"))
-        for _ in range(_MAX_CHECKS):
-            for momentum, gain in itertools.islice(weights, _PASSES_PER_CHECK):
-                current = state.select(*subjects, "mean", "effect", "step")
-                rows = lookup_join(weighted, F.broadcast(current) if count <= BROADCAST_ROWS else current, subjects)
-                state = _one_pass(rows, group, subject, control, value, penalty, momentum, gain)
-            state = materialize(state)
-            if not state.agg(error_bound > tolerance * F.min(F.abs(fitted)) + _ABSOLUTE_TOLERANCE).first()[0]:
-                return state.select(*subjects, "observations", "raw_mean", fitted.alias("adjusted_mean"))
+        return _fit(rows, penalty, tolerance)
     finally:
-        weighted.unpersist()
+        rows.unpersist()
+
+
+def _fit(rows: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    size, peers = F.count("*"), F.col("peers")
+    carry_over = F.sum(peers / (peers + penalty)) / (size + penalty)
+    subjects = materialize(group_summary(rows, _SUBJECT, {"size": size, "total": F.sum("value"), "carry": carry_over}))
+    # No plain pass can carry over more than this share of the largest error, which bounds the error left.
+    count, contraction = subjects.agg(F.count("*"), or_zero(F.max("carry"))).first()
+    means = group_summary(subjects, ["group"], {"mean": F.sum("total") / F.sum("size")})
+    state = lookup_join(subjects, means, ["group"]).withColumns({"effect": F.lit(0.0), "step": F.lit(0.0)})
+
+    weights = _chebyshev_weights(contraction)
+    fitted = F.col("mean") + F.col("effect")
+    error_bound = F.max(F.abs("gap")) / (1 - contraction) + F.max(F.abs("step"))
+    for _ in range(_MAX_CHECKS):
+        for momentum, gain in itertools.islice(weights, _PASSES_PER_CHECK):
+            current = state.select(*_SUBJECT, "mean", "effect", "step")
+            joined = lookup_join(rows, F.broadcast(current) if count <= BROADCAST_ROWS else current, _SUBJECT)
+            state = _one_pass(joined, penalty, momentum, gain)
+        state = materialize(state)
+        if not state.agg(error_bound > tolerance * F.min(F.abs(fitted)) + _ABSOLUTE_TOLERANCE).first()[0]:
+            return state.select(*_SUBJECT, "observations", "raw_mean", fitted.alias("adjusted_mean"))
     raise RuntimeError(f"The effects did not settle within {_MAX_CHECKS * _PASSES_PER_CHECK} passes")
 
 
-def _one_pass(
-    rows: DataFrame, group: str, subject: str, control: str, value: str, penalty: float, momentum: float, gain: float
-) -> DataFrame:
+def _one_pass(rows: DataFrame, penalty: float, momentum: float, gain: float) -> DataFrame:
     """Refit the controls, measure each subject's `gap` to its own best effect, and step towards that."""
-    unexplained = F.col(value) - F.col("mean") - F.col("effect")
-    control_effect = F.sum(unexplained).over(Window.partitionBy(group, control)) / (F.col("peers") + penalty)
-    totals = (
-        rows.withColumn("residual", unexplained - control_effect)
-        .groupBy(group, subject)
-        .agg(
-            *(F.any_value(name).alias(name) for name in ("mean", "effect", "step")),
-            F.count("*").alias("observations"),
-            F.avg(value).alias("raw_mean"),
-            F.sum("residual").alias("residual"),
-        )
-    )
+    unexplained = F.col("value") - F.col("mean") - F.col("effect")
+    control_effect = F.sum(unexplained).over(Window.partitionBy(*_CONTROL)) / (F.col("peers") + penalty)
+    measures = {
+        **{name: F.any_value(name) for name in ("mean", "effect", "step")},
+        "observations": F.count("*"),
+        "raw_mean": F.avg("value"),
+        "residual": F.sum("residual"),
+    }
+    totals = group_summary(rows.withColumn("residual", unexplained - control_effect), _SUBJECT, measures)
     gap = (F.col("residual") - penalty * F.col("effect")) / (F.col("observations") + penalty)
     step = momentum * F.col("step") + gain * gap
     return totals.withColumns({"gap": gap, "step": step, "effect": F.col("effect") + step})

@@ -49,7 +49,8 @@ def store_status_counts(attendance: DataFrame, root: str) -> StoredTable:
 def unpivot_status_counts(table: StoredTable) -> DataFrame:
     """The stored status counts with one row per student, class and status."""
     columns = table.current.notes["status_columns"]
-    counts = F.map_from_arrays(F.lit(list(columns)).cast("array<string>"), F.array(*columns.values()).cast("array<long>"))
+    statuses = F.lit(list(columns)).cast("array<string>")
+    counts = F.map_from_arrays(statuses, F.array(*columns.values()).cast("array<long>"))
     return table.read().select(*STUDENT_CLASS, F.explode(counts).alias("status", "marks"))
 
 

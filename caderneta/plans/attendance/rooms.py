@@ -58,14 +58,12 @@ def kitchen_load_cube(attendance: DataFrame) -> DataFrame:
     Marks are first reduced to lessons and to students, and only those are multiplied by the cube.
     """
     marks, lesson = in_kitchen(attendance), [*_ROOM_DAY, "horario_aula"]
-    counted = group_summary(marks, lesson, {"marks": F.count("*"), "present": F.count_if(marked(rules.PRESENT))})
+    counts = {"marks": F.count("*"), "present": F.count_if(marked(rules.PRESENT))}
     lessons = (
-        _with_load_dimensions(counted)
+        _with_load_dimensions(group_summary(marks, lesson, counts))
         .withColumn("lesson", F.struct(*lesson))
         .cube(*_LOAD_DIMENSIONS)
-        .agg(
-            F.sum("marks").alias("marks"), F.sum("present").alias("present"), F.count_distinct("lesson").alias("lessons")
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts), F.count_distinct("lesson").alias("lessons"))
     )
     students = (
         distinct_rows(_with_load_dimensions(keyed(marks, STUDENT)), [*_LOAD_DIMENSIONS, "codigo_aluno"])

@@ -47,7 +47,7 @@ def teacher_attendance_effects(attendance: DataFrame, penalty: float = 2.0) -> D
     """
     marks = with_standard_status(attendance).where(non_empty("professor"))
     pairs = group_summary(marks, [*STUDENT, "professor"], {"rate": F.avg(marked(rules.PRESENT).cast("int"))})
-    fitted = adjusted_means(pairs, "branch_code", "professor", "codigo_aluno", "rate", penalty)
+    fitted = adjusted_means(pairs.toDF("group", "control", "subject", "value"), penalty)
     return fitted.toDF("branch_code", "professor", "students", "raw_rate", "adjusted_rate")
 
 

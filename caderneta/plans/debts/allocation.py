@@ -26,7 +26,8 @@ def credit_allocation(ledger: DataFrame, detail: DataFrame, debts: DataFrame) ->
         _queue(payments.join(payers, PAYMENT), "saldo", "data_pagamento", is_credit=True),
         _queue(without_interest(debts), "valor_divida", "data_vencimento", is_credit=False),
     )
-    laid_out = running(materialize(queues), [*STUDENT, "is_credit"], ["undated", "day", "row_id"], sums={"end": F.col("size")})
+    oldest_first = ["undated", "day", "row_id"]
+    laid_out = running(materialize(queues), [*STUDENT, "is_credit"], oldest_first, sums={"end": F.col("size")})
     stretches = laid_out.select(*STUDENT, "is_credit", "row_id", (F.col("end") - F.col("size")).alias("start"), "end")
 
     # Each overlap begins where a stretch does, between the latest credit and the latest debt begun by then.

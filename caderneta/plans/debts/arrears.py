@@ -7,7 +7,7 @@ and 90 days, and 4 beyond that.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caderneta.functions.amounts import or_zero, ratio
+from caderneta.functions.amounts import ratio
 from caderneta.functions.cells import parse_date_lenient
 from caderneta.operators.aggregates import keyed
 from caderneta.operators.filters import keep_readable
@@ -63,7 +63,8 @@ def debt_cure_probabilities(snapshots: DataFrame) -> DataFrame:
         shares = {j: F.coalesce(ratio(flow(bypassed, j), leaving), F.lit(float(j == LOST))) for j in exits}
         chain = chain.withColumns({f"flow_{bypassed}_{j}": share for j, share in shares.items()})
         others = [(i, j) for i in OPEN_STAGES if i != bypassed for j in exits]
-        chain = chain.withColumns({f"flow_{i}_{j}": flow(i, j) + flow(i, bypassed) * flow(bypassed, j) for i, j in others})
+        rerouted = {f"flow_{i}_{j}": flow(i, j) + flow(i, bypassed) * flow(bypassed, j) for i, j in others}
+        chain = chain.withColumns(rerouted)
 
     per_stage = [
         F.struct(

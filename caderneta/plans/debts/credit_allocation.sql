@@ -1,5 +1,6 @@
 WITH payers AS (
-    SELECT branch_code, codigo_cobranca, first(codigo_aluno ORDER BY row_id) AS codigo_aluno FROM payment_detail GROUP BY ALL
+    SELECT branch_code, codigo_cobranca, first(codigo_aluno ORDER BY row_id) AS codigo_aluno
+    FROM payment_detail GROUP BY ALL
 ),
 credits AS (
     SELECT row_id, branch_code, codigo_aluno, read_number(saldo) AS size,

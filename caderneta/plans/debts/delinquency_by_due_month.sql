@@ -1,5 +1,6 @@
 WITH due (branch_code, day, paid, unpaid) AS (
-    SELECT branch_code, read_date(data_vencimento), read_number(valor), 0 FROM payment_ledger WHERE estado = 'confirmado'
+    SELECT branch_code, read_date(data_vencimento), read_number(valor), 0
+    FROM payment_ledger WHERE estado = 'confirmado'
     UNION ALL
     SELECT branch_code, read_date(data_vencimento), 0, read_number(valor_divida)
     FROM debts WHERE conceito IS DISTINCT FROM 'Juro'

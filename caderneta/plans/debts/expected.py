@@ -26,10 +26,11 @@ def cash_flow_outlook(receivables: DataFrame, closing: date = rules.CLOSING_DATE
         "students": F.count_distinct("codigo_aluno"),
         "expected": exact_sum(parse_number("saldo")),
     }
-    monthly = group_summary(coming.withColumn("step", month_number("data_vencimento")), ["branch_code", "step"], measures)
-    dense = fill_gaps(monthly, ["branch_code"], "step", first=month_number(F.lit(closing + timedelta(days=1))))
-    cumulative = F.sum("expected").over(so_far(["branch_code"], "step")).alias("cumulative")
-    return decimals_as_doubles(dense.select("branch_code", month_of_number("step").alias("month"), *measures, cumulative))
+    numbered = coming.withColumn("month", month_number("data_vencimento"))
+    monthly = group_summary(numbered, ["branch_code", "month"], measures)
+    dense = fill_gaps(monthly, ["branch_code"], "month", first=month_number(F.lit(closing + timedelta(days=1))))
+    totalled = dense.withColumn("cumulative", F.sum("expected").over(so_far(["branch_code"], "month")))
+    return decimals_as_doubles(totalled.withColumn("month", month_of_number("month")))
 
 
 def uncounted_receivables(receivables: DataFrame, debts: DataFrame) -> DataFrame:

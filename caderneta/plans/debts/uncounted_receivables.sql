@@ -8,5 +8,6 @@ counted AS (
       AND r.due IS NOT DISTINCT FROM d.due
 )
 SELECT row_id, branch_code, codigo_aluno, curso, parcela, due AS data_vencimento, read_number(r.saldo)::DOUBLE AS saldo,
-       CASE WHEN codigo_aluno IS NULL THEN 'no_student' WHEN due IS NULL THEN 'no_date' ELSE 'not_in_debts' END AS reason
+       CASE WHEN codigo_aluno IS NULL THEN 'no_student' WHEN due IS NULL THEN 'no_date'
+            ELSE 'not_in_debts' END AS reason
 FROM expected r ANTI JOIN counted USING (row_id)

@@ -8,7 +8,8 @@ calendar AS (
            unnest(generate_series(min(joined), max(coalesce(withdrew, joined)), INTERVAL 1 DAY))::DATE AS day
     FROM spans GROUP BY branch_code, curso
 )
-SELECT branch_code, curso, day, count(*) FILTER (joined = day) AS enrolled, count(*) FILTER (withdrew = day) AS withdrawn,
+SELECT branch_code, curso, day, count(*) FILTER (joined = day) AS enrolled,
+       count(*) FILTER (withdrew = day) AS withdrawn,
        count(*) FILTER (joined <= day AND (withdrew IS NULL OR withdrew > day)) AS headcount
 FROM calendar JOIN spans USING (branch_code, curso)
 GROUP BY ALL

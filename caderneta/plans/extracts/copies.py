@@ -64,7 +64,8 @@ def quarantined_ledger_rows_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def enrollments_as_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the typed enrollments to a new folder of CSV files, and return what a reader of those gets."""
-    enrollments, folder = normalized_enrollments_job(spark, data_dir), f"{output_folder(spark, out_dir)}/enrollments_csv"
+    enrollments = normalized_enrollments_job(spark, data_dir)
+    folder = f"{output_folder(spark, out_dir)}/enrollments_csv"
     export_csv(enrollments, folder)
     return read_csv(spark, folder, enrollments.schema)
 

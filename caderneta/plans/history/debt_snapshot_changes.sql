@@ -13,7 +13,8 @@ SELECT p.branch_code, p.run_date, unnest(i.installment), p.previous_run,
 FROM ${debt_run_pairs} p
 JOIN (SELECT DISTINCT branch_code, installment FROM amounts) i ON i.branch_code = p.branch_code
 LEFT JOIN amounts a
-    ON a.branch_code = p.branch_code AND a.run_date = p.previous_run AND a.installment IS NOT DISTINCT FROM i.installment
+    ON a.branch_code = p.branch_code AND a.run_date = p.previous_run AND a.installment IS NOT DISTINCT
+    FROM i.installment
 LEFT JOIN amounts b
     ON b.branch_code = p.branch_code AND b.run_date = p.run_date AND b.installment IS NOT DISTINCT FROM i.installment
 WHERE a.amount IS DISTINCT FROM b.amount

@@ -9,9 +9,11 @@ seen AS (
     QUALIFY row_id = min(row_id) OVER (PARTITION BY branch_code, matricula, run_date)
 ),
 stretches AS (
-    SELECT branch_code, matricula, estado, turma, min(run_date) AS valid_from, last(next_run ORDER BY run_no) AS valid_to
+    SELECT branch_code, matricula, estado, turma, min(run_date) AS valid_from,
+           last(next_run ORDER BY run_no) AS valid_to
     FROM (
-        SELECT *, run_no - row_number() OVER (PARTITION BY branch_code, matricula, estado, turma ORDER BY run_no) AS island
+        SELECT *,
+               run_no - row_number() OVER (PARTITION BY branch_code, matricula, estado, turma ORDER BY run_no) AS island
         FROM seen
     )
     GROUP BY branch_code, matricula, estado, turma, island

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from caderneta.operators.aggregates import distinct_rows
 from caderneta.operators.bounded import broadcast_if_small, distinct_values
+from caderneta.operators.columns import named
 from caderneta.operators.joins import lookup_join
 from caderneta.sources.stored import StoredTable
 
@@ -30,7 +31,7 @@ def compare_runs(
     runs = broadcast_if_small(distinct_rows(snapshots, BRANCH_RUN).withColumns(neighbours))
 
     def role(earlier: str, later: str, is_new: bool) -> Column:
-        return F.struct(F.col(earlier).alias("previous_run"), F.col(later).alias("run_date"), F.lit(is_new).alias("is_new"))
+        return F.struct(*named({"previous_run": F.col(earlier), "run_date": F.col(later), "is_new": F.lit(is_new)}))
 
     roles = F.inline(F.array(role("before", "run_date", True), role("run_date", "after", False)))
     is_new = F.col("is_new")

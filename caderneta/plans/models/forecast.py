@@ -34,18 +34,16 @@ def takings_forecast(ledger: DataFrame, learn_until: date = date(2025, 3, 31), d
     history = daily.where(F.col("day") <= learn_until).withColumn("day_of_month", F.dayofmonth("day"))
 
     is_recent = F.datediff(F.lit(learn_until), "day") < LEVEL_DAYS
-    branches = group_summary(
-        history,
-        ["branch_code"],
-        {"level": F.sum(F.when(is_recent, F.col("actual"))).cast("double") / LEVEL_DAYS, "own_total": F.sum("payments")},
-    ).where(F.col("level").isNotNull())
+    level = F.sum(F.when(is_recent, F.col("actual"))).cast("double") / LEVEL_DAYS
+    branches = group_summary(history, ["branch_code"], {"level": level, "own_total": F.sum("payments")})
     own = group_summary(history, ["branch_code", "day_of_month"], {"own": F.sum("payments")})
     chain_total = history.agg(F.sum("payments")).scalar()
     chain = group_summary(history, ["day_of_month"], {"chain": F.sum("payments")})
 
     ahead = F.explode(F.sequence(F.lit(learn_until + timedelta(days=1)), F.lit(last)))
     days = (
-        branches.withColumn("day", ahead)
+        branches.where(F.col("level").isNotNull())
+        .withColumn("day", ahead)
         .withColumn("day_of_month", F.dayofmonth("day"))
         .join(own, ["branch_code", "day_of_month"], "left")
         .join(chain, "day_of_month", "left")
@@ -55,7 +53,8 @@ def takings_forecast(ledger: DataFrame, learn_until: date = date(2025, 3, 31), d
     borrowed = _EQUAL_SAY_PAYMENTS * ratio(or_zero("chain"), chain_total)
     share = (or_zero("own") + borrowed) / (F.col("own_total") + _EQUAL_SAY_PAYMENTS)
     forecast = F.greatest(F.col("level"), F.lit(0.0)) * share / _calendar_share(first)
-    return days.select("branch_code", "day", or_zero("actual").cast("double").alias("actual"), forecast.alias("forecast"))
+    actual = or_zero("actual").cast("double")
+    return days.select("branch_code", "day", actual.alias("actual"), forecast.alias("forecast"))
 
 
 def _calendar_share(first: date) -> Column:

@@ -44,7 +44,8 @@ def late_payment_cases(ledger: DataFrame) -> DataFrame:
     known = as_of_join(cases, {"as_of": record.withColumnRenamed("data_pagamento", "as_of")}, _PAYER, "known_until")
     # A payment made long before it was due is in its own record, and must not vouch for itself.
     counts_itself = F.col("payer").isNotNull() & (paid_on <= F.col("known_until"))
-    others = known.withColumns({name: or_zero(name) - or_zero(F.when(counts_itself, one)) for name, one in tallies.items()})
+    own = {name: F.when(counts_itself, one).otherwise(0) for name, one in tallies.items()}
+    others = known.withColumns({name: or_zero(name) - own[name] for name in tallies})
     return others.withColumns(_features()).select("row_id", "branch_code", *dates, "late", *_features())
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,14 +47,14 @@ def fit_logistic(cases: DataFrame, features: Sequence[str], label: str) -> Weigh
 
 def probability(weights: Weights) -> Column:
     """The fitted chance for a row that has the feature columns."""
-    score = sum((F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT), F.lit(weights[INTERCEPT]))
-    return 1 / (1 + F.exp(-score))
+    terms = (F.lit(weight) if name == INTERCEPT else F.col(name) * weight for name, weight in weights.items())
+    return 1 / (1 + F.exp(-sum(terms)))
 
 
 def store_weights(spark: SparkSession, weights: Weights, root: str, name: str) -> None:
     """Store a fitted model as a table with one row per feature."""
-    rows = [F.struct(F.lit(feature).alias("feature"), F.lit(weight).alias("weight")) for feature, weight in weights.items()]
-    write_dataset(spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))), root, name)
+    rows = pa.table({"feature": list(weights), "weight": list(weights.values())})
+    write_dataset(spark.createDataFrame(rows), root, name)
 
 
 def load_weights(spark: SparkSession, root: str, name: str) -> Weights:

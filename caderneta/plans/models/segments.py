@@ -46,7 +46,7 @@ def student_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     placed = profiles.withColumn("point", _standardized(profiles, [F.col("presence_rate"), *amounts]))
 
     centres = sorted(centre.tolist() for centre in _best_fit(placed, segments).clusterCenters())
-    distances = F.array(*(sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres))
+    distances = F.array(*map(_squared_distance, centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return placed.select(*profiles.columns, nearest.cast("int").alias("segment"))
 
@@ -54,9 +54,12 @@ def student_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
 def _standardized(df: DataFrame, axes: list[Column]) -> Column:
     """An array of the values in standard deviations from their mean; 0 on an axis that does not vary."""
     spreads = df.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)).first()
-    return F.array(
-        *((axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(axes, spreads, strict=True))
-    )
+    pairs = zip(axes, spreads, strict=True)
+    return F.array(*((axis - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in pairs))
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
 
 
 def _best_fit(placed: DataFrame, segments: int) -> KMeansModel:

@@ -16,7 +16,9 @@ from caderneta.session import materialize
 from caderneta.sources.feeds import read_table
 
 
-def next_course_suggestions(enrollments: DataFrame, learn_before: date = date(2024, 7, 1), places: int = 3) -> DataFrame:
+def next_course_suggestions(
+    enrollments: DataFrame, learn_before: date = date(2024, 7, 1), places: int = 3
+) -> DataFrame:
     """For each student enrolled before a day, the best courses that they have not taken.
 
     A course's `score` is the number of students who took it next to this student's latest course, plus its share
@@ -28,7 +30,8 @@ def next_course_suggestions(enrollments: DataFrame, learn_before: date = date(20
     dated = keep_readable(enrollments.where(non_empty("curso")), day=parse_date_lenient("data_matricula"))
     taken = materialize(group_max(dated.where(F.col("day") < learn_before), [*STUDENT, "curso"], "day"))
 
-    students = group_summary(taken, STUDENT, {"courses": F.count("*"), "latest": F.max(F.struct("day", "curso"))["curso"]})
+    latest = F.max(F.struct("day", "curso"))["curso"]
+    students = group_summary(taken, STUDENT, {"courses": F.count("*"), "latest": latest})
     wanted = students.withColumn("near", F.explode(F.array("latest", F.lit(None)))).withColumn(
         "rank", F.explode(F.sequence(F.lit(1).cast("long"), F.col("courses") + places))
     )
@@ -47,8 +50,8 @@ def _course_rankings(taken: DataFrame) -> DataFrame:
     )
     steps = with_previous(taken, STUDENT, ["day", "curso"])
     ends = F.col("curso"), F.col("previous.curso")
-    both_ways = F.inline(F.array(*(F.struct(one.alias("near"), other.alias("curso")) for one, other in (ends, ends[::-1]))))
-    neighbours = group_summary(steps.select(both_ways), ["near", "curso"], {"together": F.count("*")})
+    both_ways = F.array(*(F.struct(one.alias("near"), other.alias("curso")) for one, other in (ends, ends[::-1])))
+    neighbours = group_summary(steps.select(F.inline(both_ways)), ["near", "curso"], {"together": F.count("*")})
 
     score = or_zero("together") + F.col("share")
     scored = stack(lookup_join(neighbours, popularity, ["curso"]), popularity)

@@ -27,9 +27,8 @@ def lesson_turnout(attendance: DataFrame, train_before: date = date(2025, 1, 1))
     """
     marks = dated_marks(with_standard_status(in_kitchen(attendance)))
     roll = group_summary(marks, [*STUDENT_CLASS, "data_aula"], {"came": F.bool_or(marked(rules.PRESENT))})
-    cases = materialize(
-        _with_record(roll).withColumns(_features()).select("branch_code", "nome_turma", "data_aula", "came", *_features())
-    )
+    featured = _with_record(roll).withColumns(_features())
+    cases = materialize(featured.select("branch_code", "nome_turma", "data_aula", "came", *_features()))
     is_past = F.col("data_aula") < train_before
     weights = fit_logistic(cases.where(is_past), list(_features()), "came")
     measures = {"on_roll": F.count("*"), "came": F.count_if("came"), "expected": F.sum(probability(weights))}

@@ -12,7 +12,14 @@ from caderneta.operators.aggregates import distinct_rows, group_summary, keyed,
 from caderneta.operators.columns import with_evaluated
 from caderneta.operators.filters import keep_readable
 from caderneta.operators.joins import lookup_join
-from caderneta.plans.models.logistic import Weights, fit_logistic, load_weights, probability, smoothed_rate, store_weights
+from caderneta.plans.models.logistic import (
+    Weights,
+    fit_logistic,
+    load_weights,
+    probability,
+    smoothed_rate,
+    store_weights,
+)
 from caderneta.plans.selections import confirmed, marked
 from caderneta.schemas import STUDENT
 from caderneta.session import materialize, output_folder
@@ -30,7 +37,8 @@ def withdrawal_cases(enrollments: DataFrame, attendance: DataFrame, detail: Data
     lasted = F.datediff(parse_date_lenient("data_baixa"), "data_matricula")
     dated = keep_readable(keyed(enrollments, STUDENT), data_matricula=parse_date_lenient("data_matricula"))
     cases = with_evaluated(dated, lasted=lasted).where(F.col("lasted").isNull() | (F.col("lasted") > OBSERVED_DAYS))
-    observed = lookup_join(cases, _first_days(distinct_rows(cases, _START), _daily_activity(attendance, detail)), _START)
+    first_days = _first_days(distinct_rows(cases, _START), _daily_activity(attendance, detail))
+    observed = lookup_join(cases, first_days, _START)
     withdrew = (F.col("lasted") <= HORIZON_DAYS).eqNullSafe(True).alias("withdrew")
     return observed.withColumns(_features()).select("row_id", *_START, withdrew, *_features())
 
@@ -74,10 +82,11 @@ def _daily_activity(attendance: DataFrame, detail: DataFrame) -> DataFrame:
 def _first_days(starts: DataFrame, activity: DataFrame) -> DataFrame:
     """Total the activity of the observed days after each start, joining on stretches of that length."""
 
-    def stretch(day: Column | str) -> Column:
+    def stretch(day: str) -> Column:
         return F.floor(F.unix_date(day) / OBSERVED_DAYS)
 
-    reaching = starts.withColumn("stretch", F.explode(F.array(stretch("data_matricula"), stretch("data_matricula") + 1)))
+    first = stretch("data_matricula")
+    reaching = starts.withColumn("stretch", F.explode(F.array(first, first + 1)))
     age = F.datediff("day", "data_matricula")
     observed = reaching.join(activity.withColumn("stretch", stretch("day")), [*STUDENT, "stretch"])
     lately = age > OBSERVED_DAYS - _LAST_WEEKS_DAYS

@@ -58,9 +58,8 @@ def payment_amount_outliers(detail: DataFrame, min_lines: int = 10, spreads: int
     course_median = [*_COURSE, "median"]
     off_median = lookup_join(amounts, medians.where("enough"), _COURSE, "inner").withColumn("deviation", deviation)
     deviations = materialize(off_median.groupBy(*course_median, "deviation").agg(F.sum("lines").alias("lines")))
-    usual = group_summary(
-        ranked_histogram(deviations, _COURSE, "deviation", "lines"), course_median, {"spread": quantile("deviation", MEDIAN)}
-    )
+    ranked = ranked_histogram(deviations, _COURSE, "deviation", "lines")
+    usual = group_summary(ranked, course_median, {"spread": quantile("deviation", MEDIAN)})
 
     far_off = (deviation > spreads * F.col("spread")) & (2 * deviation > F.abs("median"))
     return decimals_as_doubles(lookup_join(lines, usual, _COURSE, "inner").where(far_off))
@@ -93,6 +92,8 @@ def payment_amount_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame
     return payment_amount_outliers(read_table(spark, data_dir, "payment_detail"))
 
 
-def payment_audit_sample_job(spark: SparkSession, data_dir: str, start: int = 5_000, interval: int = 10_000) -> DataFrame:
+def payment_audit_sample_job(
+    spark: SparkSession, data_dir: str, start: int = 5_000, interval: int = 10_000
+) -> DataFrame:
     """A repeatable sample of each branch's confirmed payments, to be checked against receipts."""
     return payment_audit_sample(read_table(spark, data_dir, "payment_ledger"), start, interval)

@@ -17,7 +17,8 @@ orphans AS (
     )
 )
 SELECT row_id, branch_code, codigo_cobranca, read_number(o.valor)::DOUBLE AS valor,
-       CASE WHEN by_document IS NOT NULL THEN 'document' WHEN by_name IS NOT NULL THEN 'name' ELSE 'none' END AS matched_by,
+       CASE WHEN by_document IS NOT NULL THEN 'document' WHEN by_name IS NOT NULL THEN 'name'
+            ELSE 'none' END AS matched_by,
        coalesce(len(by_document), len(by_name), 0) AS candidates,
        CASE WHEN candidates = 1 THEN coalesce(by_document, by_name)[1] END AS codigo_aluno
 FROM orphans o

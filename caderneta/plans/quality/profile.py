@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.cells import parse_date_lenient
 from caderneta.operators.aggregates import stack
-from caderneta.operators.columns import named
 from caderneta.schemas import FEED_CELLS, is_date_cell
 from caderneta.sources.feeds import read_feeds
 

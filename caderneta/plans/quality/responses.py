@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions.cells import NUMBER_PATTERN, non_empty, parse_date_lenient
-from caderneta.schemas import FETCH
+from caderneta.operators.aggregates import global_max, group_summary
+from caderneta.operators.columns import fill_zero
+from caderneta.operators.ordering import dedup_keep_last
+from caderneta.schemas import FEED_CELLS, FETCH
 from caderneta.session import materialize, output_folder
-from caderneta.sources.feeds import read_table
+from caderneta.sources.feeds import read_table, read_tables
 from caderneta.sources.landing import land_pages, scan_report_json
-from caderneta.sources.pages import distinct_pages, judge_pages, page_rows, rows_or_body, unsound_pages
+from caderneta.sources.pages import distinct_pages, is_sound, judge_pages, page_rows, rows_or_body, unsound_pages
 from caderneta.sources.stored import write_dataset
 
 AUDIT_QUARANTINE = "quarantine/audited_pages"
@@ -26,15 +29,40 @@ def landing_page_audit(pages: DataFrame) -> DataFrame:
     return judged.groupBy(*judged.columns).agg(F.count("*").alias("deliveries"))
 
 
+def feed_freshness(audit: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per listed branch and feed, the run that a refresh would publish, and how far that can be relied on.
+
+    A refresh falls back to an older run, or goes on without a broken page, and the reports do not show it.
+    `status` is `missing` without any sound page, `stale` if some feed has a later run, `doubtful` if the
+    published run also had unsound pages, which may or may not have been fetched again, and else `fresh`.
+    """
+    counts = {
+        "sound_pages": F.count_if(is_sound()),
+        "bad_pages": F.count_if(~is_sound()),
+        "row_count": F.sum(F.when(is_sound(), F.col("row_count"))),
+    }
+    fetches, keys = group_summary(audit, FETCH, counts), ["branch_code", "feed"]
+    published = dedup_keep_last(fetches.where(F.col("sound_pages") > 0), keys, ["run_date"])
+    expected = branches.withColumn("feed", F.explode(F.lit(list(FEED_CELLS))))
+    days_behind = F.datediff(global_max(audit, "run_date").scalar(), "run_date")
+    status = (
+        F.when(F.col("run_date").isNull(), "missing")
+        .when(F.col("days_behind") > 0, "stale")
+        .when(F.col("bad_pages") > 0, "doubtful")
+        .otherwise("fresh")
+    )
+    found = fill_zero(expected.join(published, keys, "left"), counts).withColumn("days_behind", days_behind)
+    return found.select("unidade", "feed", "run_date", "days_behind", *counts, status.alias("status"))
+
+
 def misbound_column_check(rows: DataFrame, min_cells: int = 5) -> DataFrame:
     """Places at which a fetch's cells mostly have another shape than they have in the feed as a whole.
 
     Cells are bound by position, so two swapped fields pass every width check; their shapes give them away.
     """
     cell = F.col("cell")
-    shape = (
-        F.when(parse_date_lenient(cell).isNotNull(), "date").when(cell.rlike(NUMBER_PATTERN), "number").otherwise("text")
-    )
+    is_date = parse_date_lenient(cell).isNotNull()
+    shape = F.when(is_date, "date").when(cell.rlike(NUMBER_PATTERN), "number").otherwise("text")
     cells = rows.select(*FETCH, F.posexplode("cells").alias("cell_pos", "cell")).where(non_empty(cell))
     counted = (
         cells.withColumn("shape", shape)
@@ -69,6 +97,12 @@ def landing_page_audit_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return audit.select("page_id", *FETCH, "deliveries", "verdict", "row_count", "bad_rows")
 
 
+def feed_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which run each branch's reports would be made from, and where that run is old, doubtful or missing."""
+    pages, branches = read_tables(spark, data_dir, "report_pages", "branches")
+    return feed_freshness(materialize(landing_page_audit(pages).drop("body")), branches)
+
+
 def misbound_column_check_job(spark: SparkSession, data_dir: str, min_cells: int = 5) -> DataFrame:
     """Fetches whose fields seem to have come in another order."""
     pages = distinct_pages(read_table(spark, data_dir, "report_pages"))

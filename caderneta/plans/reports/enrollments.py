@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caderneta.functions.amounts import net_change
 from caderneta.operators.aggregates import group_summary
 from caderneta.operators.columns import select_columns
-from caderneta.plans.reports.normalize import normalize_enrollments
+from caderneta.plans.reports.normalize import normalize_enrollments, read_normalized
 from caderneta.plans.reports.run import ENROLLMENT_FLOW, ENROLLMENTS, ReportRun
 from caderneta.schemas import FEED_CELLS, report_name
 
@@ -26,21 +26,33 @@ def enrollment_flow(enrollments: DataFrame, how: Literal["left", "full"] = "left
     The published table lists only days with an enrollment, so it omits withdrawals on other days; `how="full"`
     lists those too. `AlunosAtivos` is that day's difference, not a headcount.
     """
-    dates = F.posexplode(F.array("DataMatricula", "DataBaixa")).alias("event", "Data")
-    enrolling = F.col("event") == 0
-    flow = group_summary(
-        enrollments.select("Unidade", "Curso", "Matricula", dates),
-        _FLOW_KEYS,
-        {
-            "Matriculas": F.count(F.when(enrolling, F.col("Matricula"))),
-            "Baixas": F.count(F.when(~enrolling, F.col("Matricula"))),
-            "has_enrollment": F.bool_or(enrolling),
-        },
-    )
+    flow = _daily_counts(enrollments)
     listed = flow if how == "full" else flow.where("has_enrollment")
     return listed.select(*_FLOW_KEYS, "Matriculas", "Baixas", net_change("Matriculas", "Baixas").alias("AlunosAtivos"))
 
 
+def omitted_withdrawals(enrollments: DataFrame) -> DataFrame:
+    """Per branch and course, all withdrawals and those that the published flow omits.
+
+    A dashboard that adds up `AlunosAtivos` overstates its students by the omitted ones.
+    """
+    omitted = F.when(F.col("has_enrollment"), 0).otherwise(F.col("Baixas"))
+    measures = {"withdrawals": F.sum("Baixas"), "omitted": F.sum(omitted)}
+    return group_summary(_daily_counts(enrollments), ["Unidade", "Curso"], measures).where(F.col("withdrawals") > 0)
+
+
+def _daily_counts(enrollments: DataFrame) -> DataFrame:
+    """Count both dates of every enrollment in one grouping, instead of grouping twice and joining."""
+    dates = F.posexplode(F.array("DataMatricula", "DataBaixa")).alias("event", "Data")
+    enrolling = F.col("event") == 0
+    measures = {
+        "Matriculas": F.count(F.when(enrolling, F.col("Matricula"))),
+        "Baixas": F.count(F.when(~enrolling, F.col("Matricula"))),
+        "has_enrollment": F.bool_or(enrolling),
+    }
+    return group_summary(enrollments.select("Unidade", "Curso", "Matricula", dates), _FLOW_KEYS, measures)
+
+
 def publish_enrollments(run: ReportRun) -> DataFrame:
     """Publish the enrollments report from the run's feed."""
     enrollments = normalize_enrollments(run.feeds["enrollments"], run.branches)
@@ -61,3 +73,8 @@ def enrollment_flow_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Publish enrollments and withdrawals per day, branch and course."""
     run = ReportRun.over_tables(spark, data_dir, ["enrollments"], out_dir)
     return publish_enrollment_flow(run, normalize_enrollments(run.feeds["enrollments"], run.branches))
+
+
+def omitted_withdrawals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many withdrawals the published flow leaves out, per branch and course."""
+    return omitted_withdrawals(*read_normalized(spark, data_dir, "enrollments"))

@@ -17,6 +17,7 @@ from caderneta.functions.cells import (
 )
 from caderneta.functions.lessons import leading_hour, shift_of_day
 from caderneta.functions.text import composite_key, default_if_null
+from caderneta.operators.columns import decimals_as_doubles
 from caderneta.schemas import FEED_CELLS, is_date_cell, report_name
 from caderneta.sources.feeds import read_tables
 
@@ -44,7 +45,7 @@ def is_bad_ledger_row() -> Column:
 def normalize_payment_ledger(
     raw: DataFrame, branches: Branches, strict: bool = False, default_account: str = rules.DEFAULT_ACCOUNT
 ) -> DataFrame:
-    """The ledger with typed dates and amount, an account on every row, and a key that is valid across branches.
+    """The ledger with typed dates, an exact amount, an account on every row, and a key valid across branches.
 
     Publishing a bad row with a null amount would understate the takings unnoticed, so such a row is left
     out, for the caller to quarantine, or fails the job if `strict`.
@@ -53,7 +54,7 @@ def normalize_payment_ledger(
     columns = _report_columns(
         _LEDGER_CELLS,
         data_pagamento=read_date("data_pagamento"),
-        valor=read_number("valor").cast("double"),
+        valor=read_number("valor"),
         conta=default_if_null("conta", default_account),
     )
     rows = raw if strict else raw.where(~is_bad_ledger_row())
@@ -113,7 +114,8 @@ def _with_payment_key(df: DataFrame) -> DataFrame:
 
 def normalized_ledger_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed payment ledger of the listed branches."""
-    return normalize_payment_ledger(*read_tables(spark, data_dir, "payment_ledger", "branches"), strict)
+    ledger, branches = read_tables(spark, data_dir, "payment_ledger", "branches")
+    return decimals_as_doubles(normalize_payment_ledger(ledger, branches, strict))
 
 
 def normalized_payment_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.functions.dates import date_parts
-from caderneta.operators.columns import drop_columns, rename_columns, select_existing
+from caderneta.operators.columns import decimals_as_doubles, drop_columns, rename_columns, select_existing
 from caderneta.operators.joins import join_indicator
 from caderneta.operators.ordering import dedup_keep_first
 from caderneta.plans.reports.normalize import (
@@ -50,7 +50,8 @@ def quarantine_bad_ledger_rows(run: ReportRun) -> None:
 def publish_payments(run: ReportRun) -> DataFrame:
     """Quarantine the bad ledger rows and publish the others; the export withholds the course."""
     ledger = normalize_payment_ledger(run.feeds["payment_ledger"], run.branches, run.strict)
-    report = payments_report(ledger, normalize_payment_detail(run.feeds["payment_detail"], run.branches))
+    detail = normalize_payment_detail(run.feeds["payment_detail"], run.branches)
+    report = decimals_as_doubles(payments_report(ledger, detail))
     writes = partial(run.publish, report, PAYMENTS, export_drop=["Curso"]), partial(quarantine_bad_ledger_rows, run)
     published, _ = side_by_side(run.spark, writes)
     return published

@@ -118,7 +118,9 @@ def published_row_counts(spark: SparkSession, root: str, branches: DataFrame) ->
     """Per published table and branch, the rows read back from the table and from its export."""
     counts = {"stored_rows": read_dataset, "exported_rows": read_export}
     rows = [
-        read(spark, root, name).select(F.lit(name).alias("table_name"), F.col("Unidade").alias("unidade"), F.lit(1).alias(count))
+        read(spark, root, name)
+        .select(F.col("Unidade").alias("unidade"))
+        .withColumns({"table_name": F.lit(name), count: F.lit(1)})
         for name in PUBLISHED_TABLES
         for count, read in counts.items()
     ]

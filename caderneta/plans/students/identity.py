@@ -22,8 +22,8 @@ def duplicate_student_candidates(enrollments: DataFrame) -> DataFrame:
     """
     latest = group_summary(keyed(enrollments, ["nome"]), STUDENT, {"nome": F.max_by("nome", "row_id")})
     folded = with_evaluated(latest, name=fold_name("nome")).where(F.col("name") != "")
-    identified = folded.select(F.xxhash64("branch_code", "name").alias("name_id"), F.struct(*STUDENT, "name").alias("who"))
-    students = materialize(with_slice(identified, "who"))
+    name_id, who = F.xxhash64("branch_code", "name"), F.struct(*STUDENT, "name")
+    students = materialize(with_slice(folded.select(name_id.alias("name_id"), who.alias("who")), "who"))
 
     pairs = _name_matches(students)
     for side in ("one", "other"):
@@ -51,7 +51,8 @@ def _name_matches(students: DataFrame) -> DataFrame:
     )
     name, cut = F.col("name"), F.col("cut")
     variant = F.xxhash64("branch_code", F.overlay(name, F.lit(""), cut, F.lit(1)))
-    variants = names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1))).select(variant, "name_id", "slices")
+    cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
+    variants = cuts.select(variant, "name_id", "slices")
     one, other = (variants.toDF("variant", f"{side}_id", f"{side}_slices") for side in ("one", "other"))
     near = one.join(other, "variant").where(F.col("one_id") < F.col("other_id")).drop("variant").distinct()
     return near.union(names.where(F.col("students") > 1).select("name_id", "slices", "name_id", "slices"))
@@ -75,8 +76,8 @@ def student_identity_clusters(
 
     members = connected_components(links, "node", "first_holder")
     others = group_summary(members, ["root"], {"others": F.count("*")})
-    rooted = lookup_join(distinct_rows(seen, ["node"]), members, ["node"]).withColumn("root", F.coalesce("root", "node"))
-    return lookup_join(rooted, others, ["root"]).select(
+    students = lookup_join(distinct_rows(seen, ["node"]), members, ["node"])
+    return lookup_join(students.withColumn("root", F.coalesce("root", "node")), others, ["root"]).select(
         "node.*",
         F.col("root.branch_code").alias("person_branch"),
         F.col("root.codigo_aluno").alias("person_code"),

@@ -7,7 +7,9 @@ totals AS (
     FROM entries e
     WHERE codigo_aluno IS NOT NULL AND (
         kind <> 'upcoming'
-        OR entry_date > (SELECT max(entry_date) FROM entries d WHERE d.kind = 'overdue' AND d.branch_code = e.branch_code)
+        OR entry_date > (
+            SELECT max(entry_date) FROM entries d WHERE d.kind = 'overdue' AND d.branch_code = e.branch_code
+        )
     )
     GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH cells (feed, branch_code, codigo_aluno, cell) AS (
     UNION SELECT 4, branch_code, codigo_aluno, telefones FROM receivables
 ),
 phones AS (
-    SELECT branch_code, codigo_aluno, regexp_replace(piece, '[^0-9]', '', 'g') AS phone, count(DISTINCT feed)::INT AS feeds
+    SELECT branch_code, codigo_aluno, regexp_replace(piece, '[^0-9]', '', 'g') AS phone,
+           count(DISTINCT feed)::INT AS feeds
     FROM (SELECT *, unnest(regexp_split_to_array(cell, '[/,;]')) AS piece FROM cells)
     WHERE codigo_aluno IS NOT NULL AND length(phone) IN (10, 11) AND trim(phone, '0') <> ''
     GROUP BY ALL

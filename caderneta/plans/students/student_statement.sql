@@ -6,5 +6,6 @@ FROM ${money_entries} e
 WHERE codigo_aluno IS NOT NULL AND entry_date IS NOT NULL AND e.amount IS NOT NULL
   AND (kind <> 'upcoming' OR entry_date > DATE '2025-06-30')
 WINDOW account AS (
-    PARTITION BY branch_code, codigo_aluno ORDER BY entry_date, list_position(['paid', 'overdue', 'upcoming'], kind), row_id
+    PARTITION BY branch_code, codigo_aluno
+    ORDER BY entry_date, list_position(['paid', 'overdue', 'upcoming'], kind), row_id
 )

@@ -4,7 +4,8 @@ WITH presence AS (
     FROM ${attendance_summary} GROUP BY Unidade, CodigoAluno
 ),
 judged AS (
-    SELECT *, days_away > 30 OR (has_marks AND last_presence IS NULL) AS is_absent, Qt_Parcelas_Vencidas >= 2 AS is_behind
+    SELECT *, days_away > 30 OR (has_marks AND last_presence IS NULL) AS is_absent,
+           Qt_Parcelas_Vencidas >= 2 AS is_behind
     FROM ${active_contracts} contracts
     LEFT JOIN presence USING (Unidade, CodigoAluno)
     LEFT JOIN ${overdue_summary} overdue USING (Unidade, CodigoAluno)

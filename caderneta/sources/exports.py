@@ -21,7 +21,7 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark's reader tells "" from an empty field only when its null marker is not itself empty.
-_NULL_MARKER = "￿￾"
+_NULL_MARKER = "\uffff\ufffe"
 
 
 def export_csv(df: DataFrame, path: str, order: Sequence[str] = (), by: str | None = None) -> None:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from caderneta.errors import FeedError
 from caderneta.operators.bounded import broadcast_if_small
@@ -12,14 +13,17 @@ from caderneta.session import side_by_side
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table with its declared columns; raises `FeedError` if one is missing or has another type."""
-    declared = TABLE_SCHEMAS[name]
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    found = {field.name: field.dataType for field in table.schema}
-    wrong = [field.simpleString() for field in declared if found.get(field.name) != field.dataType]
+    """A raw table with its declared columns; raises `FeedError` if one is missing or a cell is not text.
+
+    Every report joins the branch list, so that table comes back marked for broadcast if it is small enough.
+    """
+    declared, path = TABLE_SCHEMAS[name], f"{data_dir}/{name}.parquet"
+    found = spark.read.parquet(path).schema
+    is_text = {field.name: field.dataType == StringType() for field in found}
+    wrong = [field.simpleString() for field in declared if is_text.get(field.name) != (field.dataType == StringType())]
     if wrong:
-        raise FeedError(f"The table '{name}' lacks the declared columns {wrong}; it is {table.schema.simpleString()}")
-    table = table.select(*declared.names)
+        raise FeedError(f"The table '{name}' lacks the declared columns {wrong}; it is {found.simpleString()}")
+    table = spark.read.schema(declared).parquet(path)
     return broadcast_if_small(table) if name == "branches" else table
 
 

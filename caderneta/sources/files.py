@@ -15,10 +15,12 @@ class Folder:
 
     def names(self, inside: str = ".") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        folder = self._at(inside)
-        if not self._system.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(folder))
+        return [status.getPath().getName() for status in self._system.globStatus(self._at(f"{inside}/*"))]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last name that matches a glob, found without bringing all the others over from the JVM."""
+        matches = self._system.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

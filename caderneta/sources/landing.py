@@ -5,7 +5,7 @@ A folder holds one of two layouts:
     bundles    feed=<feed>/branch_code=<code>/<any name>.json
                JSON lines, one per response, with `page_id`, `run_date`, `fetched_at` and `body`
     responses  feed=<feed>/branch_code=<code>/run_date=<yyyy-mm-dd>/<page_id>.json
-               one response per file, byte for byte as it came
+               one response per file, byte for byte as it came; Spark skips a file of no bytes
 
 Bundles suit large volumes, since they can be split and keep the number of files down.
 """
@@ -29,8 +29,7 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def land_pages(pages: DataFrame, landing: str | None = None) -> str:
     """Restore archived responses to a new landing folder, as bundles, and return its path."""
     landing = output_folder(pages.sparkSession, landing)
-    by_fetch = pages.hint("rebalance", "feed", "branch_code")
-    by_fetch.write.partitionBy("feed", "branch_code").option("timestampNTZFormat", _TIME_FORMAT).json(landing)
+    pages.write.partitionBy("feed", "branch_code").option("timestampNTZFormat", _TIME_FORMAT).json(landing)
     return landing
 
 
@@ -49,6 +48,11 @@ def read_landing(spark: SparkSession, landing: str, layout: Layout = "bundles")
     )
 
 
+def read_landing_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The deliveries of a landing folder of bundles as a stream, for the page ingest and the health watch."""
+    return spark.readStream.schema(_PAGE).json(landing, mode="FAILFAST").select(*_PAGE.names)
+
+
 def scan_report_json(spark: SparkSession, landing: str, layout: Layout = "bundles", strict: bool = False) -> DataFrame:
     """The positional rows of all sound pages; `page_id` and then `row_pos` give their payload order.
 

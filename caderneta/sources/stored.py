@@ -44,8 +44,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark, self.name = spark, name
         self._folder = Folder(spark, f"{root}/{name}")
-        commits = [file for file in self._folder.names(_COMMITS) if file.endswith(".json")]
-        self.current = Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))) if commits else Commit()
+        latest = self._folder.last_name(f"{_COMMITS}/*.json")
+        self.current = Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{latest}"))) if latest else Commit()
 
     @property
     def exists(self) -> bool:
@@ -119,9 +119,7 @@ class StoredTable:
 
     def _stage_by(self, df: DataFrame, by: ColumnLike) -> dict[str, str]:
         folder = self.new_folder()
-        # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        parted = df.withColumn(_PART, as_column(by)).hint("rebalance", _PART)
-        parted.write.partitionBy(_PART).parquet(self.path(folder))
+        df.withColumn(_PART, as_column(by)).write.partitionBy(_PART).parquet(self.path(folder))
         written = [name for name in self._folder.names(folder) if name.startswith(f"{_PART}=")]
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 

@@ -116,18 +116,26 @@ def start_absence_alerts(
 
 
 def stream_attendance_summary_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """The kitchen attendance summary of the marks that have arrived, with its moving 30-day window."""
     root, marks = output_folder(spark, out_dir), read_stream(spark, data_dir, "attendance", files_per_batch)
-    start_attendance_summary(marks, read_table(spark, data_dir, "branches"), root).awaitTermination()
+    start_attendance_summary(marks, read_table(spark, data_dir, "branches"), root, every).awaitTermination()
     return attendance_summary_table(spark, root).read()
 
 
 def stream_absence_alerts_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Open alerts for students who have missed three kitchen days since they last attended."""
     root = output_folder(spark, out_dir)
-    start_absence_alerts(read_stream(spark, data_dir, "attendance", files_per_batch), root).awaitTermination()
+    start_absence_alerts(read_stream(spark, data_dir, "attendance", files_per_batch), root, every).awaitTermination()
     return absence_alerts_table(spark, root).read()

@@ -31,9 +31,13 @@ def start_enrollment_flow(enrollments: DataFrame, root: str, every: str | None =
 
 
 def stream_enrollment_flow_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Daily enrollments and withdrawals of the rows that have arrived, also on days with only withdrawals."""
     root = output_folder(spark, out_dir)
-    start_enrollment_flow(read_stream(spark, data_dir, "enrollments", files_per_batch), root).awaitTermination()
+    start_enrollment_flow(read_stream(spark, data_dir, "enrollments", files_per_batch), root, every).awaitTermination()
     return enrollment_flow_table(spark, root).read()

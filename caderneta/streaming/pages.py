@@ -17,6 +17,7 @@ from caderneta.operators.aggregates import distinct_rows, group_summary, stack
 from caderneta.operators.columns import bind_columns
 from caderneta.schemas import FEED_CELLS, FETCH
 from caderneta.session import materialize, output_folder, side_by_side
+from caderneta.sources.keyed import KeyedTable
 from caderneta.sources.pages import (
     distinct_pages,
     is_sound,
@@ -26,7 +27,6 @@ from caderneta.sources.pages import (
     rows_or_body,
     unsound_pages,
 )
-from caderneta.sources.keyed import KeyedTable
 from caderneta.sources.stored import StoredTable, read_dataset
 from caderneta.streaming.runner import batch_part, read_stream, start_stream
 
@@ -51,8 +51,9 @@ def start_page_ingest(pages: DataFrame, root: str, every: str | None = None) ->
         **{raw_table_name(feed): partial(_named_rows, feed) for feed in FEED_CELLS},
         INGEST_QUARANTINE: unsound_pages,
     }
+    judged_stream = judge_pages(pages)
     for name, rows_of in {**outputs, INGESTED_PAGES: _log_entries}.items():
-        StoredTable(pages.sparkSession, root, name).create_if_missing(rows_of(judge_pages(pages)).schema)
+        StoredTable(pages.sparkSession, root, name).create_if_missing(rows_of(judged_stream).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark, part = batch.sparkSession, batch_part(batch_id)
@@ -60,9 +61,8 @@ def start_page_ingest(pages: DataFrame, root: str, every: str | None = None) ->
         if part in log.current.parts:
             return
         judged = materialize(rows_or_body(judge_pages(_unseen(batch, log))))
-        side_by_side(
-            spark, (partial(StoredTable(spark, root, name).put, part, rows_of(judged)) for name, rows_of in outputs.items())
-        )
+        rows = {name: rows_of(judged) for name, rows_of in outputs.items()}
+        side_by_side(spark, (partial(StoredTable(spark, root, name).put, part, rows[name]) for name in outputs))
         # The log comes last: until it has the batch, a repeat sees the same pages as new and rewrites the parts.
         log.put(part, _log_entries(judged))
 
@@ -157,18 +157,26 @@ def _window_totals(windowed: DataFrame) -> DataFrame:
 
 
 def stream_page_ingest_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Ingest the responses that have arrived into one raw table per feed, and total what is stored."""
     root = output_folder(spark, out_dir)
-    start_page_ingest(read_stream(spark, data_dir, "report_pages", files_per_batch), root).awaitTermination()
+    start_page_ingest(read_stream(spark, data_dir, "report_pages", files_per_batch), root, every).awaitTermination()
     return ingest_totals(spark, root)
 
 
 def stream_landing_health_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Responses, failures and volume per feed in sliding half-hour windows, with an alert above 10% failures."""
     root = output_folder(spark, out_dir)
-    start_landing_health(read_stream(spark, data_dir, "report_pages", files_per_batch), root).awaitTermination()
+    start_landing_health(read_stream(spark, data_dir, "report_pages", files_per_batch), root, every).awaitTermination()
     return landing_health_table(spark, root).read()

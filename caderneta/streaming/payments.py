@@ -1,5 +1,7 @@
 """Payments as they arrive: matching the ledger with its detail lines, and daily takings under corrections."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,24 +69,29 @@ def _match_changes(new: DataFrame, earlier: DataFrame, max_days_apart: int) -> D
     def lines(rows: DataFrame) -> DataFrame:
         return keyed(rows, ["detail_row_id"]).drop("ledger_row_id", "registered_on")
 
+    near = partial(_join_nearby, max_days_apart)
     related = lookup_join(earlier, distinct_rows(new, PAYMENT), PAYMENT, "semi")
-    of_new_payments = _close_pairs(payments(new), lines(stack(new, related)), max_days_apart, "left")
-    of_earlier_payments = _close_pairs(payments(related), lines(new), max_days_apart, "inner")
-    return stack(of_new_payments, of_earlier_payments, distinct_rows(of_earlier_payments, ["ledger_row_id"]))
+    all_lines = lines(stack(new, related))
+    # Spark can split a left join only on its left side, and a code may as well be hot among the lines.
+    matched = near(payments(new), all_lines, "inner")
+    unmatched = near(payments(new), distinct_rows(all_lines, [*PAYMENT, "paid_on"]), "anti")
+    matched_late = near(payments(related), lines(new), "inner")
+    withdrawn = distinct_rows(matched_late, ["ledger_row_id"])
+    return stack(matched, unmatched, matched_late, withdrawn).select(*_MATCH_COLUMNS)
 
 
-def _close_pairs(payments: DataFrame, lines: DataFrame, max_days_apart: int, how: str) -> DataFrame:
+def _join_nearby(max_days_apart: int, payments: DataFrame, lines: DataFrame, how: str) -> DataFrame:
     """Join on the code and a stretch of days, so that the rows of a much-used code meet only those near them."""
 
     def stretch(day: str, offset: int = 0) -> Column:
         return F.floor((F.unix_date(day) + offset) / (4 * max_days_apart + 1))
 
     reach = F.sequence(stretch("paid_on", -max_days_apart), stretch("paid_on", max_days_apart))
+    keys = {key: f"line_{key}" for key in (*PAYMENT, "stretch")}
     left = payments.withColumn("stretch", stretch("registered_on"))
-    right = lines.withColumn("line_stretch", F.explode(reach)).withColumnsRenamed({key: f"line_{key}" for key in PAYMENT})
-    same = [F.col(key) == F.col(f"line_{key}") for key in (*PAYMENT, "stretch")]
+    right = lines.withColumn("stretch", F.explode(reach)).withColumnsRenamed(keys)
     close = F.abs(F.datediff("registered_on", "paid_on")) <= max_days_apart
-    return left.join(right, [*same, close], how).select(*_MATCH_COLUMNS)
+    return left.join(right, [*(F.col(ours) == F.col(theirs) for ours, theirs in keys.items()), close], how)
 
 
 def daily_takings_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -110,7 +117,8 @@ def start_daily_takings(refetches: DataFrame, root: str, every: str | None = Non
         changes = materialize(newer_versions(batch, payments.read()))
         left_or_joined = F.explode(F.array("stored.pay_date", "pay_date")).alias("pay_date")
         days = keyed(changes.select("branch_code", left_or_joined), _BRANCH_DAY).distinct()
-        unchanged = lookup_join(payments.read(), days, _BRANCH_DAY, "semi").join(changes.select(*PAYMENT), PAYMENT, "anti")
+        of_those_days = lookup_join(payments.read(), days, _BRANCH_DAY, "semi")
+        unchanged = of_those_days.join(changes.select(*PAYMENT), PAYMENT, "anti")
         totals = _day_totals(stack(unchanged, changes.drop("stored"), days))
         # The totals go first: until the versions are stored, a repeat of the batch finds the same changes.
         daily_takings_table(batch.sparkSession, root).upsert(totals, deleted=F.col("payments") == 0)
@@ -133,19 +141,28 @@ def _day_totals(versions: DataFrame) -> DataFrame:
 
 
 def stream_payment_matching_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """The ledger rows that have arrived with their detail lines, including those that never got a line."""
     root = output_folder(spark, out_dir)
     feeds = (read_stream(spark, data_dir, feed, files_per_batch) for feed in ("payment_ledger", "payment_detail"))
-    start_payment_matching(*feeds, root).awaitTermination()
+    start_payment_matching(*feeds, root, every).awaitTermination()
     return payment_matches_table(spark, root).read()
 
 
 def stream_daily_takings_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Daily takings according to the latest refetched version of each payment."""
     root = output_folder(spark, out_dir)
-    start_daily_takings(read_stream(spark, data_dir, "ledger_refetches", files_per_batch), root).awaitTermination()
+    refetches = read_stream(spark, data_dir, "ledger_refetches", files_per_batch)
+    start_daily_takings(refetches, root, every).awaitTermination()
     return daily_takings_table(spark, root).read()

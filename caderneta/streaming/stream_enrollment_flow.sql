@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT branch_code, curso, unnest([read_date(data_matricula), read_date(data_baixa)]) AS day, unnest([1, -1]) AS change
+    SELECT branch_code, curso, unnest([read_date(data_matricula), read_date(data_baixa)]) AS day,
+           unnest([1, -1]) AS change
     FROM enrollments WHERE matricula IS NOT NULL AND curso IS NOT NULL
 )
 SELECT branch_code, curso, day, count(*) FILTER (change = 1) AS enrolled, count(*) FILTER (change = -1) AS withdrawn,

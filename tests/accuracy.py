@@ -56,7 +56,8 @@ def segment_quality(students: pd.DataFrame) -> tuple[float, float]:
 def suggestion_hit_shares(suggestions: pd.DataFrame, data_dir: str) -> tuple[float, float]:
     """Among students who went on to a new course, the share who took a suggested one, and a most popular one."""
     student = ["branch_code", "codigo_aluno"]
-    rows = pd.read_parquet(f"{data_dir}/enrollments.parquet").dropna(subset=["codigo_aluno", "curso"]).query("curso != ''")
+    rows = pd.read_parquet(f"{data_dir}/enrollments.parquet")
+    rows = rows.dropna(subset=["codigo_aluno", "curso"]).query("curso != ''")
     day = read_dates(rows.data_matricula)
     history, later = rows[day < "2024-07-01"].drop_duplicates([*student, "curso"]), rows[day >= "2024-07-01"]
     popular = list(history.groupby("curso").size().sort_values(ascending=False, kind="stable").index)

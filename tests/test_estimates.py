@@ -88,7 +88,8 @@ def test_debtors_who_only_circle_or_get_stuck_never_cure(spark):
 
 
 def test_teacher_effects_match_the_dense_solution(spark, data_dir):
-    marks = pd.read_parquet(f"{data_dir}/attendance.parquet").rename(columns={"professor": "subject", "codigo_aluno": "control"})
+    marks = pd.read_parquet(f"{data_dir}/attendance.parquet")
+    marks = marks.rename(columns={"professor": "subject", "codigo_aluno": "control"})
     marks = marks[marks.presente.isin(["Presente", "Ausente", "Justificado"]) & (marks.subject != "")]
     rates = marks.assign(value=marks.presente == "Presente").groupby(["branch_code", "subject", "control"]).value.mean()
     expected = []
@@ -105,5 +106,5 @@ def test_effects_settle_on_a_strongly_confounded_design_without_broadcasts(spark
     monkeypatch.setattr(effects, "BROADCAST_ROWS", 0)
     band = [(0, subject, control, control / 40) for subject in range(30) for control in range(subject, subject + 10)]
     pairs = pd.DataFrame(band, columns=["group", "subject", "control", "value"])
-    fitted = effects.adjusted_means(spark.createDataFrame(pairs), *pairs.columns, penalty=2)
+    fitted = effects.adjusted_means(spark.createDataFrame(pairs), penalty=2)
     assert dict(rows_of(fitted, "subject", "adjusted_mean")) == pytest.approx(ridge_solution(pairs, 2), rel=1e-3)

@@ -4,7 +4,7 @@ from datetime import date
 
 import pandas as pd
 import pytest
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions.cells import parse_date_lenient
@@ -34,10 +34,6 @@ def pandas_of(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas(date_as_object=False)
 
 
-def altered(feed: DataFrame, cell: str, value: str, where: Column) -> DataFrame:
-    return feed.withColumn(cell, F.when(where, value).otherwise(F.col(cell)))
-
-
 def test_withdrawal_risk_ranks_later_intakes(spark, large_dir):
     cases = pandas_of(withdrawal_risk_model_job(spark, large_dir)).query("data_matricula.dt.year == 2024")
     assert accuracy.area_under_roc(cases.withdrew, cases.risk) >= 0.7
@@ -120,7 +116,8 @@ def test_turnout_beats_the_overall_rate(spark, large_dir):
 
 def test_turnout_ignores_the_statuses_of_the_day_and_later(spark, dirty_dir):
     attendance, day = read_table(spark, dirty_dir, "attendance"), date(2025, 6, 23)
-    hidden = altered(attendance, "presente", "Ausente", (parse_date_lenient("data_aula") >= day) & (F.col("presente") == "Presente"))
+    came_later = (parse_date_lenient("data_aula") >= day) & (F.col("presente") == "Presente")
+    hidden = attendance.withColumn("presente", F.when(came_later, "Ausente").otherwise(F.col("presente")))
     real, blind = (lesson_turnout(marks).where(F.col("data_aula") <= day) for marks in (attendance, hidden))
     assert_same_result(real.drop("came"), blind.drop("came"))
 
@@ -164,16 +161,18 @@ def test_segments_do_not_depend_on_partitioning(spark, dirty_dir):
 
 def test_a_lone_student_has_a_profile_and_a_segment(spark):
     marks = [("1", "Presente"), ("1", "Justificado"), ("1", "presente"), ("2", None)]
+    lines = [("1", "confirmado", "-5"), ("1", "anulado", "9")]
     profiles = student_profiles(
         raw_table(spark, "attendance", "codigo_aluno presente", *marks),
-        raw_table(spark, "payment_detail", "codigo_aluno estado valor", ("1", "confirmado", "-5"), ("1", "anulado", "9")),
+        raw_table(spark, "payment_detail", "codigo_aluno estado valor", *lines),
         raw_table(spark, "debts", "codigo_aluno conceito valor_divida", ("1", "Juro", "3"), ("2", None, "7")),
     )
     assert rows_of(student_segments(profiles)) == [(1, "1", 0.5, -5, 0, 0)]
 
 
 def test_suggestions_beat_the_most_popular_courses(spark, large_dir):
-    suggested, popular = accuracy.suggestion_hit_shares(pandas_of(next_course_suggestions_job(spark, large_dir)), large_dir)
+    suggestions = pandas_of(next_course_suggestions_job(spark, large_dir))
+    suggested, popular = accuracy.suggestion_hit_shares(suggestions, large_dir)
     assert suggested >= popular + 0.1
 
 
@@ -182,7 +181,7 @@ def test_suggestions_are_untaken_courses_of_the_history_until_those_run_out(spar
     histories = {"1": "ABCDE", "2": "ABC", "3": "E", "4": "A"}
     rows = [(code, course, f"{day}/1/2024") for code, taken in histories.items() for day, course in enumerate(taken, 1)]
     ignored = [("3", "Z", "1/7/2024"), ("3", "", "1/1/2024"), (None, "Y", "1/1/2024"), ("5", "A", "soon")]
-    suggestions = next_course_suggestions(raw_table(spark, "enrollments", "codigo_aluno curso data_matricula", *rows, *ignored))
-    listed = pandas_of(suggestions).sort_values("place").groupby("codigo_aluno")
+    enrollments = raw_table(spark, "enrollments", "codigo_aluno curso data_matricula", *rows, *ignored)
+    listed = pandas_of(next_course_suggestions(enrollments)).sort_values("place").groupby("codigo_aluno")
     assert listed.curso.sum().to_dict() == {"2": "DE", "3": "DAB", "4": "BCE"}
     assert listed.score.is_monotonic_decreasing.all()

@@ -22,7 +22,8 @@ def table(spark):
 
 def test_cells_bind_by_position_and_a_wrong_width_fails(table):
     schema = "id int, cells array<string>"
-    assert columns.bind_columns(table(schema, (1, ["x", None])), ["a", "b"]).first().asDict() == {"id": 1, "a": "x", "b": None}
+    bound = columns.bind_columns(table(schema, (1, ["x", None])), ["a", "b"])
+    assert bound.first().asDict() == {"id": 1, "a": "x", "b": None}
     with pytest.raises(SparkRuntimeException, match="2 cells, found 3"):
         columns.bind_columns(table(schema, (1, ["x", "y", "z"])), ["a", "b"]).select("a").collect()
 
@@ -77,7 +78,8 @@ def test_date_filters_and_their_ends(table):
 )
 def test_groupings_drop_null_keys_and_skip_null_values(table, aggregate, of_values, of_nulls):
     rows = [("a", value) for value in (10, 10, 9, 9, 1, None, None, None)] + [("b", None), (None, 5)]
-    assert rows_of(aggregate(table("key string, value int", *rows), ["key"], "value")) == [("a", of_values), ("b", of_nulls)]
+    grouped = aggregate(table("key string, value int", *rows), ["key"], "value")
+    assert rows_of(grouped) == [("a", of_values), ("b", of_nulls)]
 
 
 def test_counting_and_pivoting_values(table):
@@ -90,11 +92,13 @@ def test_counting_and_pivoting_values(table):
 
 
 def test_left_joins(table):
-    left, right = table("key int, value int", (1, 10), (2, 20), (None, 30)), table("key int, value int", (1, None), (None, 3))
+    left = table("key int, value int", (1, 10), (2, 20), (None, 30))
+    right = table("key int, value int", (1, None), (None, 3))
     joined = joins.join_indicator(left, right, ["key"])
     assert joined.columns == ["key", "value_adm", "value_rel", "_merge"]
     assert rows_of(joined) == [(None, 30, 3, "both"), (1, 10, None, "both"), (2, 20, None, "left_only")]
-    assert rows_of(joins.join_fill_zero(left, table("key int, more int", (1, 7)), ["key"]), "more") == [(0,), (0,), (7,)]
+    filled = joins.join_fill_zero(left, table("key int, more int", (1, 7)), ["key"])
+    assert rows_of(filled, "more") == [(0,), (0,), (7,)]
     assert rows_of(joins.attach_scalar(right, "top", aggregates.global_max(left, "value")), "top") == [(30,), (30,)]
 
 

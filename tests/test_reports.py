@@ -29,7 +29,8 @@ def day(month: int, day_of_month: int) -> date:
 def school(spark, tmp_path_factory) -> str:
     """The output folder of a strict refresh of the small school."""
     root = str(tmp_path_factory.mktemp("published"))
-    refresh_reports(spark, str(land_all(tmp_path_factory.mktemp("landing"))), root, BRANCHES, strict=True, layout="responses")
+    landing = land_all(tmp_path_factory.mktemp("landing"))
+    refresh_reports(spark, str(landing), root, BRANCHES, strict=True, layout="responses")
     return root
 
 
@@ -70,7 +71,8 @@ def test_the_summary_is_anchored_on_the_latest_lesson_in_any_room(spark, school)
 
 
 def test_the_summary_can_take_another_window_room_and_class_cell(spark, school):
-    summary = attendance_summary(read_dataset(spark, school, tables.ATTENDANCE), days=0, room="Sala", class_column="Turno")
+    marks = read_dataset(spark, school, tables.ATTENDANCE)
+    summary = attendance_summary(marks, days=0, room="Sala", class_column="Turno")
     assert rows_of(summary, "NomeTurma", "Ausente_30") == [("Manha", 1)]
 
 

@@ -47,7 +47,11 @@ def test_running_totals_equal_a_plain_window_without_its_large_task(spark, skewe
     whole = Window.partitionBy("key").orderBy("rank", "id").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.col("value") * F.col("id")
     expected = skewed.withColumns(
-        {"line": F.count("*").over(whole), "total": F.coalesce(F.sum("value").over(whole), F.lit(0)), "peak": F.max(peak).over(whole)}
+        {
+            "line": F.count("*").over(whole),
+            "total": F.coalesce(F.sum("value").over(whole), F.lit(0)),
+            "peak": F.max(peak).over(whole),
+        }
     )
     with changed_settings(spark, MANY_TASKS):
         found = running(skewed, ["key"], ["rank", "id"], {"line": F.lit(1), "total": F.col("value")}, {"peak": peak})

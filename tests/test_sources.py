@@ -40,12 +40,13 @@ def test_a_write_replaces_the_table_but_does_not_disturb_its_readers(spark, root
     table = write_dataset(old.where("id > 0"), root, "t")
     assert rows_of(read_dataset(spark, root, "t")) == [(1,), (2,)]
     assert old.count() == 3
-    assert {f"file://{folder}" for folder in table.unused_folders()} == {file.rsplit("/", 1)[0] for file in old.inputFiles()}
+    superseded = {file.removeprefix("file://").rsplit("/", 1)[0] for file in old.inputFiles()}
+    assert set(table.unused_folders()) == superseded
 
 
 def test_a_failed_publication_leaves_the_old_table_and_export(spark, root):
     publish(spark.range(2), root, "t")
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('stop')) AS id")
     with pytest.raises(Exception, match="stop"):
         publish(failing, root, "t")
     with pytest.raises(FeedError):
@@ -109,7 +110,8 @@ def test_page_verdicts(spark):
         f'{{"aaData": [{ROW}, {ROW}]}}': ("ok", 2, 0),
     }
     judged = judge_pages(raw_table(spark, "report_pages", "feed body", *(("enrollments", body) for body in expected)))
-    assert {body: tuple(rest) for body, *rest in rows_of(judged, "body", "verdict", "row_count", "bad_rows")} == expected
+    found = rows_of(judged, "body", "verdict", "row_count", "bad_rows")
+    assert {body: tuple(rest) for body, *rest in found} == expected
 
 
 def test_landing_keeps_every_delivery_as_it_was(spark, dirty_dir, root):

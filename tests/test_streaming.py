@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caderneta.catalog import sql_statement
+from caderneta.sources.feeds import read_table
+from caderneta.sources.landing import land_pages, read_landing_stream
 from caderneta.streaming import attendance, enrollments, pages, payments
 from caderneta.streaming.runner import read_stream
 from tests.dirty_tables import dirty_tables
@@ -66,11 +68,12 @@ def test_a_moving_anchor_changes_groups_that_got_no_new_mark(spark, tmp_path, ro
     deliver(tmp_path, branches=[{"unidade": "A"}])
 
     def recent_after(*marks: tuple) -> list[tuple]:
-        summary = attendance.stream_attendance_summary_job(spark, deliver(tmp_path, attendance=records(MARK, *marks)), root)
-        return rows_of(summary, "Presente", "Presente_30")
+        data_dir = deliver(tmp_path, attendance=records(MARK, *marks))
+        return rows_of(attendance.stream_attendance_summary_job(spark, data_dir, root), "Presente", "Presente_30")
 
     assert recent_after(("1", "T", "Cozinha", "", "Presente")) == [(1, None)]
-    assert recent_after(("1", "T", "Cozinha", "1/3/2025", "Presente"), ("2", "T", "Sala", "31/3/2025", None)) == [(2, 1)]
+    assert recent_after(("1", "T", "Cozinha", "1/3/2025", "Presente")) == [(2, 1)]
+    assert recent_after(("2", "T", "Sala", "31/3/2025", None)) == [(2, 1)]
     assert recent_after(("2", "T", "Sala", "1/4/2025", None)) == [(2, None)]
 
 
@@ -87,3 +90,10 @@ def test_a_presence_posted_late_withdraws_an_alert_while_the_stream_runs(spark,
         assert attendance.absence_alerts_table(spark, root).read().isEmpty()
     finally:
         stream.stop()
+
+
+def test_pages_can_be_ingested_straight_from_a_landing_folder(spark, dirty_dir, root):
+    landing = land_pages(read_table(spark, dirty_dir, "report_pages"))
+    pages.start_page_ingest(read_landing_stream(spark, landing), root).awaitTermination()
+    expected = run_sql(dirty_dir, sql_statement(pages.stream_page_ingest_job))
+    assert_same_result(pages.ingest_totals(spark, root), expected)

@@ -7,10 +7,11 @@ WITH published AS (
     QUALIFY run_date = max(run_date) OVER (PARTITION BY feed, branch_code)
 ),
 expected AS (
-    SELECT *, unnest(['payment_ledger', 'payment_detail', 'debts', 'receivables', 'enrollments', 'attendance']) AS feed
+    SELECT *, unnest(['payment_ledger', 'payment_detail', 'debts', 'receivables', 'enrollments', 'attendance']) AS feed,
+           (SELECT max(run_date) FROM report_pages) AS latest_run
     FROM branches
 )
-SELECT unidade, feed, run_date, ((SELECT max(run_date) FROM report_pages) - run_date)::INT AS days_behind,
+SELECT unidade, feed, run_date, (latest_run - run_date)::INT AS days_behind,
        coalesce(sound, 0) AS sound_pages, coalesce(bad, 0) AS bad_pages, coalesce(total, 0)::BIGINT AS row_count,
        CASE WHEN run_date IS NULL THEN 'missing' WHEN days_behind > 0 THEN 'stale' WHEN bad > 0 THEN 'doubtful'
             ELSE 'fresh' END AS status

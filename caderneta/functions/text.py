@@ -39,8 +39,8 @@ def fold_name(name: ColumnLike) -> Column:
     """
 
     @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD")
+    def decomposed_lower_case(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFD").str.lower()
 
-    bare = F.lower(F.regexp_replace(decompose(name), r"\p{M}+", ""))
+    bare = F.regexp_replace(decomposed_lower_case(name), r"\p{M}+", "")
     return F.trim(F.regexp_replace(bare, r"\s+", " "))

@@ -7,12 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.operators.aggregates import keyed, stack
+from caderneta.operators.aggregates import MASK_BITS, bit_mask, keyed, stack
 from caderneta.operators.columns import fill_zero, rename_columns
 
-# As many as fit into a positive 64-bit mask.
-_SLICES = 63
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on `keys`, with null matching null; `how` is `left`, `inner`, `semi` or `anti`.
@@ -65,18 +62,18 @@ def with_slice(df: DataFrame, *columns: str) -> DataFrame:
     Ordinary salting copies the other side of a join to every slice. With `used_slices` and `join_slices` it is
     copied only to those that a key really has: one or two for an ordinary key, all of them for a hot one.
     """
-    return df.withColumn("_slice", F.pmod(F.xxhash64(*columns), F.lit(_SLICES)).cast("int"))
+    return df.withColumn("_slice", F.pmod(F.xxhash64(*columns), F.lit(MASK_BITS)).cast("int"))
 
 
 def used_slices(slice_column: str = "_slice") -> Column:
     """Aggregate: a bit mask of the slices in which a group has rows."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(slice_column)))
+    return bit_mask(slice_column)
 
 
 def join_slices(left: DataFrame, sliced: DataFrame, keys: Sequence[str], mask: str, how: str = "left") -> DataFrame:
     """Join to a table salted by `with_slice`; the column `mask` of `left` holds each key's `used_slices`."""
     bits = F.col(mask)
-    several = F.filter(F.sequence(F.lit(0), F.lit(_SLICES - 1)), lambda place: F.getbit(bits, place) == 1)
+    several = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda place: F.getbit(bits, place) == 1)
     slices = F.when(F.bit_count(bits) > 1, several).otherwise(F.array(F.bit_count(bits - 1)))
     per_slice = left.withColumn("_slice", F.explode(slices))
     return per_slice.join(sliced, [*keys, "_slice"], how).drop("_slice", mask)

@@ -78,7 +78,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
 def _cut_large_groups(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame | None:
     """Append `_is_cut`, `_block` and `_before`, the last row of the previous block; None if no group is large."""
     position = F.struct(*fields)
-    planned = _choose_cuts(df.select(*keys, position.alias("_position")), keys)
+    planned = _choose_cuts(df, keys, fields)
     # Fixing the cuts here, at most _MAX_BLOCKS of them, puts a recomputed row into the same block again.
     cuts = planned.toArrow()
     if cuts.num_rows == 0:
@@ -94,16 +94,20 @@ def _cut_large_groups(df: DataFrame, keys: Sequence[str], fields: Sequence[str])
     return rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_before": F.get("_cuts", block - 1)}).drop("_cuts")
 
 
-def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _choose_cuts(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """For each large group, the sorted positions at which its blocks end, from a sample of bounded size."""
-    settings = positions.sparkSession.conf
+    settings = df.sparkSession.conf
     block_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
     blocks = min(_BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
+    # Drawing by a raw feed's id happens at the scan, so that only the drawn rows have their cells parsed.
+    lot = F.xxhash64("row_id") if "row_id" in fields else F.xxhash64(*keys, *fields)
     sample = (
-        positions.sample(stride / block_rows, seed=0)
-        .repartition(_SAMPLING_TASKS)
-        .orderBy(F.xxhash64(*keys, "_position"))
+        df.where(lot % (block_rows // stride) == 0)
+        .select(*keys, F.struct(*fields).alias("_position"), lot.alias("_lot"))
+        # Every task sends its best rows to the one that applies the limit, so there must be few such tasks.
+        .repartition(_SAMPLING_TASKS, "_lot")
+        .orderBy("_lot")
         .limit(blocks * stride)
     )
     ends = F.filter(F.sort_array(F.collect_list("_position")), lambda _, place: place % stride == stride - 1)

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions.cells import parse_date_lenient
-from caderneta.operators.aggregates import group_max, group_summary, keyed, pivot_columns, pivot_counts
-from caderneta.operators.bounded import distinct_values
+from caderneta.operators.aggregates import (
+    MASK_BITS,
+    bit_mask,
+    group_max,
+    group_summary,
+    keyed,
+    pivot_columns,
+    pivot_counts,
+)
+from caderneta.operators.bounded import distinct_values, values_if_few
 from caderneta.operators.columns import select_columns, select_existing
 from caderneta.operators.filters import keep_readable, scan_date_range
 from caderneta.operators.joins import lookup_join
@@ -23,6 +31,8 @@ from caderneta.sources.stored import StoredTable, scan_branches, write_dataset
 ATTENDANCE_BY_BRANCH = "attendance_by_branch"
 STATUS_COUNTS = "attendance_status_counts"
 
+_LESSON = [*STUDENT_CLASS, "data_aula", "horario_aula"]
+
 
 def branch_attendance_extract(
     root: str, branches: DataFrame, first: date, last: date, fields: Sequence[str], strict: bool = False
@@ -56,12 +66,32 @@ def unpivot_status_counts(table: StoredTable) -> DataFrame:
 
 def attendance_mark_conflicts(attendance: DataFrame) -> DataFrame:
     """Lessons at which a student has several marks. The one entered last stands."""
-    lesson = [*STUDENT_CLASS, "data_aula", "horario_aula"]
-    per_status = group_summary(
-        dated_marks(attendance),
-        [*lesson, "presente"],
-        {"marks": F.count("*"), "first_row": F.min("row_id"), "last_row": F.max("row_id")},
-    )
+    marks = keyed(attendance, ["presente"])
+    statuses = values_if_few(marks, "presente", max_rows=MASK_BITS)
+    if statuses:
+        lessons = _lessons_by_status_number(dated_marks(marks), [status for (status,) in statuses])
+    else:
+        lessons = _lessons_by_status_text(dated_marks(marks))
+    return lessons.where(F.col("marks") > 1)
+
+
+def _lessons_by_status_number(marks: DataFrame, statuses: list[str]) -> DataFrame:
+    """With the statuses numbered, a lesson's state is a few integers, and one grouping without sorts does it."""
+    listed = F.lit(statuses)
+    numbered = marks.withColumn("status", F.array_position(listed, F.col("presente")).cast("int") - 1)
+    measures = {
+        "marks": F.count("*"),
+        "statuses": F.bit_count(bit_mask("status")).cast("long"),
+        "first_status": F.get(listed, F.min_by("status", "row_id")),
+        "final_status": F.get(listed, F.max_by("status", "row_id")),
+        "final_row_id": F.max("row_id"),
+    }
+    return group_summary(numbered, _LESSON, measures)
+
+
+def _lessons_by_status_text(marks: DataFrame) -> DataFrame:
+    """The same for any number of statuses, at the price of a second shuffle."""
+    spans = {"marks": F.count("*"), "first_row": F.min("row_id"), "last_row": F.max("row_id")}
     measures = {
         "marks": F.sum("marks"),
         "statuses": F.count("*"),
@@ -69,7 +99,7 @@ def attendance_mark_conflicts(attendance: DataFrame) -> DataFrame:
         "final_status": F.max_by("presente", "last_row"),
         "final_row_id": F.max("last_row"),
     }
-    return group_summary(per_status, lesson, measures).where(F.col("marks") > 1)
+    return group_summary(group_summary(marks, [*_LESSON, "presente"], spans), _LESSON, measures)
 
 
 def attendance_outside_enrollment(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from caderneta.functions.cells import non_empty
 from caderneta.functions.dates import iso_weekday
 from caderneta.functions.lessons import leading_hour, lesson_slot, shift_of_day
 from caderneta.operators.aggregates import distinct_rows, group_summary, keyed
+from caderneta.operators.columns import named
 from caderneta.operators.filters import keep_readable
 from caderneta.operators.joins import lookup_join
 from caderneta.plans.selections import dated_marks, in_kitchen, marked
@@ -55,21 +56,26 @@ def room_double_bookings(attendance: DataFrame) -> DataFrame:
 def kitchen_load_cube(attendance: DataFrame) -> DataFrame:
     """Kitchen marks, lessons and students for each subset of branch, weekday and shift; null means all.
 
-    Marks are first reduced to lessons and to students, and only those are multiplied by the cube.
+    A lesson lies in one cell of the cube and a student in one branch, so their distinct counts can be added up
+    from there. Only a student's few weekdays and shifts are multiplied, never the marks.
     """
     marks, lesson = in_kitchen(attendance), [*_ROOM_DAY, "horario_aula"]
     counts = {"marks": F.count("*"), "present": F.count_if(marked(rules.PRESENT))}
-    lessons = (
-        _with_load_dimensions(group_summary(marks, lesson, counts))
-        .withColumn("lesson", F.struct(*lesson))
-        .cube(*_LOAD_DIMENSIONS)
-        .agg(*(F.sum(name).alias(name) for name in counts), F.count_distinct("lesson").alias("lessons"))
+    sums = {name: F.sum(name) for name in counts}
+    cells = group_summary(
+        _with_load_dimensions(group_summary(marks, lesson, counts)),
+        _LOAD_DIMENSIONS,
+        {**sums, "lessons": F.count_distinct(*lesson)},
     )
+    lessons = cells.cube(*_LOAD_DIMENSIONS).agg(*named({**sums, "lessons": F.sum("lessons")}))
+
+    times = [["weekday", "turno"], ["weekday"], ["turno"], []]
+    timetables = distinct_rows(_with_load_dimensions(keyed(marks, STUDENT)), [*_LOAD_DIMENSIONS, "codigo_aluno"])
     students = (
-        distinct_rows(_with_load_dimensions(keyed(marks, STUDENT)), [*_LOAD_DIMENSIONS, "codigo_aluno"])
-        .withColumn("student", F.struct(*STUDENT))
-        .cube(*_LOAD_DIMENSIONS)
-        .agg(F.count_distinct("student").alias("students"))
+        timetables.groupingSets([["branch_code", *time] for time in times], *_LOAD_DIMENSIONS)
+        .agg(F.count_distinct("codigo_aluno").alias("students"))
+        .groupingSets([_LOAD_DIMENSIONS, times[0]], *_LOAD_DIMENSIONS)
+        .agg(F.sum("students").alias("students"))
     )
     return lookup_join(lessons, students, _LOAD_DIMENSIONS).withColumns(
         {"students": or_zero("students"), "present_per_lesson": ratio("present", "lessons")}

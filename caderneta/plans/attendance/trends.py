@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caderneta import rules
-from caderneta.functions.amounts import ratio
+from caderneta.functions.amounts import or_zero, ratio
 from caderneta.functions.dates import month_start
-from caderneta.operators.aggregates import group_summary, keyed
+from caderneta.operators.aggregates import group_summary, keyed, stack
 from caderneta.operators.timeline import so_far
 from caderneta.plans.selections import attended, dated_marks, in_kitchen, marked, with_standard_status
 from caderneta.schemas import STUDENT, STUDENT_CLASS
@@ -50,32 +50,39 @@ def rolling_class_attendance(attendance: DataFrame, days: int = rules.RECENT_DAY
     A student enters the count with a presence and leaves it when their latest one drops out of the window.
     Adding up those entries and exits gives the exact distinct count without copying marks into every window.
     """
-    marks = dated_marks(with_standard_status(in_kitchen(attendance))).withColumn("day", F.unix_date("data_aula"))
+    kitchen = keyed(with_standard_status(in_kitchen(attendance)), STUDENT_CLASS)
+    marks = dated_marks(kitchen).withColumn("day", F.unix_date("data_aula"))
     counts = {name: F.count_if(marked(status)) for name, status in _WINDOW_COUNTS.items()}
-    student_days = group_summary(marks, [*STUDENT_CLASS, "day"], counts)
-
-    day, came = F.col("day"), F.col("present_30") > 0
-    lapses = F.when(came, day + days + 1)
-    earlier = Window.partitionBy(*STUDENT_CLASS).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    covering = student_days.withColumn("enters", F.when(came, F.greatest(day, F.max(lapses).over(earlier))))
-
-    def event(on: Column, change: int) -> Column:
-        marks_of_day = ((F.lit(0) if change else F.col(name)).alias(name) for name in counts)
-        return F.struct(on.alias("day"), F.lit(change).alias("change"), *marks_of_day)
-
-    events = F.inline(F.array(event(day, 0), event(F.col("enters"), 1), event(lapses, -1)))
     class_days = group_summary(
-        covering.select(*_CLASS, events),
+        stack(marks, _entries_and_exits(marks.where(marked(rules.PRESENT)), days)),
         [*_CLASS, "day"],
-        {"has_lesson": F.bool_or(F.col("change") == 0), **{name: F.sum(name) for name in ("change", *counts)}},
+        {**counts, "marks": F.count("presente"), "change": or_zero(F.sum("change"))},
     )
+    counted = class_days.withColumn("students_30", F.sum("change").over(so_far(_CLASS, "day")))
     trailing = Window.partitionBy(*_CLASS).orderBy("day").rangeBetween(-days, 0)
-    lessons = class_days.withColumn("students_30", F.sum("change").over(so_far(_CLASS, "day"))).where("has_lesson")
-    totals = lessons.withColumns({name: F.sum(name).over(trailing) for name in counts})
-    rate = ratio("present_30", sum(F.col(name) for name in counts)).alias("presence_rate")
+    sums = {name: F.sum(name).over(trailing) for name in (*counts, "marks")}
+    totals = counted.where(F.col("marks") > 0).withColumns(sums)
+    rate = ratio("present_30", "marks").alias("presence_rate")
     return totals.select(*_CLASS, F.date_from_unix_date("day").alias("data_aula"), *counts, rate, "students_30")
 
 
+def _entries_and_exits(presences: DataFrame, days: int) -> DataFrame:
+    """A `change` of 1 on the day that a student begins to count for a class, and of -1 on the day they stop.
+
+    A student's set of days is bounded by the calendar, however many marks they have.
+    """
+    attending = group_summary(presences, STUDENT_CLASS, {"days": F.sort_array(F.collect_set("day"))})
+
+    def without_neighbour(side: int) -> Column:
+        return F.filter("days", lambda day, place: ~(F.abs(F.get("days", place + side) - day) <= days).eqNullSafe(True))
+
+    def events(on_days: Column, delay: int, change: int) -> Column:
+        return F.transform(on_days, lambda day: F.struct((day + delay).alias("day"), F.lit(change).alias("change")))
+
+    entries, exits = events(without_neighbour(-1), 0, 1), events(without_neighbour(1), days + 1, -1)
+    return attending.select(*_CLASS, F.inline(F.concat(entries, exits)))
+
+
 def attending_student_sketches(attendance: DataFrame) -> DataFrame:
     """Per branch and month, the marks of students who came and a HyperLogLog sketch of those students."""
     marks = dated_marks(keyed(attendance.where(attended()), STUDENT))

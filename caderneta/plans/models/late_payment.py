@@ -10,16 +10,18 @@ from caderneta.functions.amounts import or_zero
 from caderneta.functions.cells import non_empty, parse_date_lenient
 from caderneta.functions.dates import days_before
 from caderneta.functions.text import document_number
-from caderneta.operators.aggregates import group_summary
-from caderneta.operators.columns import with_evaluated
+from caderneta.operators.aggregates import group_summary, stack
+from caderneta.operators.columns import named, with_evaluated
 from caderneta.operators.filters import keep_readable
-from caderneta.operators.timeline import as_of_join, so_far
+from caderneta.operators.joins import lookup_join
+from caderneta.operators.timeline import so_far
 from caderneta.plans.models.logistic import fit_logistic, probability, smoothed_rate
 from caderneta.plans.selections import confirmed
 from caderneta.session import materialize
 from caderneta.sources.feeds import read_table
 
 _PAYER = ["branch_code", "payer"]
+_PAYER_DAY = [*_PAYER, "known_until"]
 
 
 def late_payment_cases(ledger: DataFrame) -> DataFrame:
@@ -39,9 +41,12 @@ def late_payment_cases(ledger: DataFrame) -> DataFrame:
     cases = materialize(cases.select("row_id", *_PAYER, *dates, "late", "known_until"))
 
     tallies = {"payments": F.lit(1), "late_payments": F.col("late").cast("int")}
-    daily = group_summary(cases, [*_PAYER, "data_pagamento"], {name: F.sum(one) for name, one in tallies.items()})
-    record = daily.withColumns({name: F.sum(name).over(so_far(_PAYER, paid_on)) for name in tallies})
-    known = as_of_join(cases, {"as_of": record.withColumnRenamed("data_pagamento", "as_of")}, _PAYER, "known_until")
+    paid = cases.select(*_PAYER, paid_on.alias("known_until"), *named(tallies))
+    asked = cases.select(*_PAYER_DAY, F.lit(True).alias("asked"))
+    sums = {name: F.sum(name) for name in tallies}
+    daily = group_summary(stack(paid, asked), _PAYER_DAY, {**sums, "asked": F.bool_or("asked")})
+    record = daily.withColumns({name: total.over(so_far(_PAYER, "known_until")) for name, total in sums.items()})
+    known = lookup_join(cases, record.where("asked"), _PAYER_DAY)
     # A payment made long before it was due is in its own record, and must not vouch for itself.
     counts_itself = F.col("payer").isNotNull() & (paid_on <= F.col("known_until"))
     own = {name: F.when(counts_itself, one).otherwise(0) for name, one in tallies.items()}

@@ -54,7 +54,9 @@ def _name_matches(students: DataFrame) -> DataFrame:
     cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
     variants = cuts.select(variant, "name_id", "slices")
     one, other = (variants.toDF("variant", f"{side}_id", f"{side}_slices") for side in ("one", "other"))
-    near = one.join(other, "variant").where(F.col("one_id") < F.col("other_id")).drop("variant").distinct()
+    # Spark's size estimate ignores the explode, and would have it broadcast a side many times too large.
+    sharing = one.join(other.hint("merge"), "variant")
+    near = sharing.where(F.col("one_id") < F.col("other_id")).drop("variant").distinct()
     return near.union(names.where(F.col("students") > 1).select("name_id", "slices", "name_id", "slices"))
 
 

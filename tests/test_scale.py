@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caderneta.operators.aggregates import MASK_BITS
 from caderneta.operators.components import connected_components
 from caderneta.operators.joins import join_outer_chain, lookup_join
 from caderneta.operators.quantiles import quantile, ranked_histogram
 from caderneta.operators.running import MIN_BLOCK_ROWS_SETTING, running, with_previous
+from caderneta.plans.attendance.marks import attendance_mark_conflicts
 from caderneta.plans.debts.overdue import top_debtors_job
 from caderneta.plans.payments.revenue import revenue_rollup_job
-from tests.support import assert_same_result, changed_settings, physical_plan, rows_of
+from caderneta.sources.feeds import read_table
+from tests.support import assert_same_result, changed_settings, physical_plan, raw_table, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -114,3 +117,10 @@ def test_scans_are_pruned_and_filtered_and_cells_are_parsed_once(spark, dirty_di
 
 def test_top_debtors_are_cut_down_before_a_branch_meets_in_one_task(spark, dirty_dir):
     assert re.search(r"WindowGroupLimit .* 20, Partial", physical_plan(top_debtors_job(spark, dirty_dir)))
+
+
+def test_mark_conflicts_are_the_same_with_too_many_statuses_to_number(spark, dirty_dir):
+    attendance = read_table(spark, dirty_dir, "attendance")
+    stray_statuses = raw_table(spark, "attendance", "presente", *((f"status {number}",) for number in range(MASK_BITS)))
+    with_strays = attendance_mark_conflicts(attendance.union(stray_statuses))
+    assert_same_result(with_strays, attendance_mark_conflicts(attendance))

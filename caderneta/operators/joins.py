@@ -7,22 +7,44 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caderneta.functions.amounts import or_zero
 from caderneta.operators.aggregates import MASK_BITS, bit_mask, keyed, stack
 from caderneta.operators.columns import fill_zero, rename_columns
+from caderneta.operators.skew import find_large_groups
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on `keys`, with null matching null; `how` is `left`, `inner`, `semi` or `anti`.
 
-    This is also the join to use when `rows` may have a hot key. Adaptive execution splits a skewed partition
-    only if both sides come straight from a shuffle. A plain join reuses the partitioning of an aggregated
-    lookup and so forfeits that; null-safe keys hash differently, which gives the lookup its own shuffle.
+    It also copes with a hot key among `rows`. Adaptive execution splits a skewed partition only if both sides
+    come straight from a shuffle. A plain join reuses the partitioning of an aggregated lookup and so forfeits
+    that; null-safe keys hash differently, which gives the lookup its own shuffle.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
+def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup_join` for the rows of a feed: each hot key is salted, and only its lookup rows are copied.
+
+    Adaptive execution goes by compressed size, and so can overlook a key that is hot with copies of one row.
+    """
+    large = find_large_groups(rows, keys, keys)
+    if large is None:
+        return lookup_join(rows, lookup, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup_join(side, large.table, keys).withColumn("_salt", salt).drop("_cuts")
+
+    last_salt = or_zero(F.array_size("_cuts"))
+    # Unlike a random number, either of these is the same when a lost task is run again.
+    spread = F.hash("row_id") if "row_id" in rows.columns else F.spark_partition_id()
+    left = salted(rows, F.pmod(spread, last_salt + 1))
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), last_salt)))
+    return lookup_join(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
 def enrich_left(
     left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_adm", "_rel")
 ) -> DataFrame:
@@ -32,7 +54,7 @@ def enrich_left(
         rename_columns(side, {name: name + suffix for name in clashing})
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
-    return lookup_join(left, right, keys)
+    return salted_lookup_join(left, right, keys)
 
 
 def join_indicator(left: DataFrame, right: DataFrame, keys: Sequence[str], name: str = "_merge") -> DataFrame:

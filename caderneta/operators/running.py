@@ -2,29 +2,19 @@
 
 A window puts each group into a single task. Here a large group is first cut into consecutive blocks of its
 sort order, the window runs inside each block, and what the earlier blocks contribute is added afterwards.
-As in Spark's own range partitioning, a sample only chooses where to cut: every row is processed, and the
-result is the same wherever the cuts fall.
 
 In all functions, `order` names columns that sort ascending, nulls first, and have no ties within a group.
 """
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions.amounts import or_zero
 from caderneta.operators.columns import named
 from caderneta.operators.joins import lookup_join
-
-# Groups with fewer rows than this setting are not worth cutting.
-MIN_BLOCK_ROWS_SETTING = "spark.caderneta.minBlockRows"
-_MIN_BLOCK_ROWS = 32_768
-_MAX_BLOCKS = 16_384
-_BLOCKS_PER_PARTITION = 4
-_SAMPLES_PER_BLOCK = 32
-_SAMPLING_TASKS = 16
+from caderneta.operators.skew import find_large_groups
 
 
 def running(
@@ -54,7 +44,7 @@ def running(
     totals = blocks.where("_is_cut").groupBy(*block).agg(*named(aggregates))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(aggregate.over(earlier).alias(name) for name, aggregate in aggregates.items()))
-    # A group with c cuts has c + 1 blocks, so there are at most 2 * _MAX_BLOCKS of these rows.
+    # A group with c cuts has c + 1 blocks, so there are at most 2 * MAX_CUTS of these rows.
     carried = F.broadcast(totals.select(*block, carry.alias("_carry")))
     joined = lookup_join(accumulate(blocks.drop("_is_cut", "_before"), block), carried, block)
     completed = {
@@ -78,37 +68,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
 def _cut_large_groups(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame | None:
     """Append `_is_cut`, `_block` and `_before`, the last row of the previous block; None if no group is large."""
     position = F.struct(*fields)
-    planned = _choose_cuts(df, keys, fields)
-    # Fixing the cuts here, at most _MAX_BLOCKS of them, puts a recomputed row into the same block again.
-    cuts = planned.toArrow()
-    if cuts.num_rows == 0:
+    large = find_large_groups(df, keys, fields)
+    if large is None:
         return None
-    most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-    rows = lookup_join(df, F.broadcast(df.sparkSession.createDataFrame(cuts, planned.schema)), keys)
 
     # A row's block is the number of cuts before it, found by binary search, one bit at a time.
-    rows, block = rows.withColumn("_block", F.lit(0)), F.col("_block")
-    for bit in reversed(range(most_cuts.bit_length())):
+    rows, block = lookup_join(df, large.table, keys).withColumn("_block", F.lit(0)), F.col("_block")
+    for bit in reversed(range(large.most_cuts.bit_length())):
         further = block + (1 << bit)
         rows = rows.withColumn("_block", F.when(F.get("_cuts", further - 1) < position, further).otherwise(block))
     return rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_before": F.get("_cuts", block - 1)}).drop("_cuts")
-
-
-def _choose_cuts(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """For each large group, the sorted positions at which its blocks end, from a sample of bounded size."""
-    settings = df.sparkSession.conf
-    block_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    blocks = min(_BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
-    stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    # Drawing by a raw feed's id happens at the scan, so that only the drawn rows have their cells parsed.
-    lot = F.xxhash64("row_id") if "row_id" in fields else F.xxhash64(*keys, *fields)
-    sample = (
-        df.where(lot % (block_rows // stride) == 0)
-        .select(*keys, F.struct(*fields).alias("_position"), lot.alias("_lot"))
-        # Every task sends its best rows to the one that applies the limit, so there must be few such tasks.
-        .repartition(_SAMPLING_TASKS, "_lot")
-        .orderBy("_lot")
-        .limit(blocks * stride)
-    )
-    ends = F.filter(F.sort_array(F.collect_list("_position")), lambda _, place: place % stride == stride - 1)
-    return sample.groupBy(*keys).agg(ends.alias("_cuts")).where(F.size("_cuts") > 0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caderneta.operators.aggregates import distinct_rows, stack
-from caderneta.operators.joins import lookup_join
+from caderneta.operators.joins import salted_lookup_join
 
 
 def so_far(keys: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -49,4 +49,4 @@ def as_of_join(rows: DataFrame, series: Mapping[str, DataFrame], keys: Sequence[
     asked = distinct_rows(rows, [*keys, day]).withColumn("_asked", F.lit(True))
     latest = {name: F.last(name, ignorenulls=True).over(so_far(keys, day, "_asked")) for name in entries}
     answers = stack(*entries.values(), asked).withColumns(latest).where("_asked")
-    return lookup_join(rows, answers.select(*keys, day, *(f"{name}.*" for name in entries)), [*keys, day])
+    return salted_lookup_join(rows, answers.select(*keys, day, *(f"{name}.*" for name in entries)), [*keys, day])

@@ -19,7 +19,7 @@ from caderneta.operators.aggregates import (
 from caderneta.operators.bounded import distinct_values, values_if_few
 from caderneta.operators.columns import select_columns, select_existing
 from caderneta.operators.filters import keep_readable, scan_date_range
-from caderneta.operators.joins import lookup_join
+from caderneta.operators.joins import salted_lookup_join
 from caderneta.operators.timeline import so_far
 from caderneta.plans.reports.normalize import tag_branch
 from caderneta.plans.selections import attended, dated_marks, in_kitchen
@@ -111,7 +111,7 @@ def attendance_outside_enrollment(attendance: DataFrame, enrollments: DataFrame)
     day, periods = F.col("data_aula"), F.col("periods")
     marks = dated_marks(keyed(attendance.where(attended()), STUDENT))
     covered = F.exists(periods, lambda period: day.between(period["start"], period["end"]))
-    outside = lookup_join(marks, _enrolled_periods(enrollments), STUDENT).where(periods.isNull() | ~covered)
+    outside = salted_lookup_join(marks, _enrolled_periods(enrollments), STUDENT).where(periods.isNull() | ~covered)
     reason = (
         F.when(periods.isNull(), "never_enrolled")
         .when(day < F.array_min(periods)["start"], "before_enrollment")

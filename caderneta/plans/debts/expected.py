@@ -11,7 +11,7 @@ from caderneta.functions.cells import parse_date_lenient, parse_number
 from caderneta.functions.dates import month_number, month_of_number
 from caderneta.operators.aggregates import distinct_rows, global_max, group_summary, keyed
 from caderneta.operators.columns import decimals_as_doubles, with_evaluated
-from caderneta.operators.joins import lookup_join
+from caderneta.operators.joins import salted_lookup_join
 from caderneta.operators.timeline import fill_gaps, so_far
 from caderneta.plans.selections import without_interest
 from caderneta.schemas import INSTALLMENT, STUDENT
@@ -39,7 +39,7 @@ def uncounted_receivables(receivables: DataFrame, debts: DataFrame) -> DataFrame
     no_student = F.col("codigo_aluno").isNull()
     upcoming = ~no_student & (due > global_max(overdue, "data_vencimento").scalar()).eqNullSafe(True)
     known_debts = distinct_rows(keyed(overdue, STUDENT), INSTALLMENT)
-    uncounted = lookup_join(_installments(receivables).where(~upcoming), known_debts, INSTALLMENT, "anti")
+    uncounted = salted_lookup_join(_installments(receivables).where(~upcoming), known_debts, INSTALLMENT, "anti")
     reason = F.when(no_student, "no_student").when(due.isNull(), "no_date").otherwise("not_in_debts")
     return uncounted.select(
         "row_id", *INSTALLMENT, parse_number("saldo").cast("double").alias("saldo"), reason.alias("reason")

@@ -12,7 +12,7 @@ from caderneta.functions.dates import month_number, month_start
 from caderneta.operators.aggregates import distinct_rows, group_summary, keyed
 from caderneta.operators.columns import decimals_as_doubles, with_evaluated
 from caderneta.operators.filters import keep_readable
-from caderneta.operators.joins import lookup_join
+from caderneta.operators.joins import salted_lookup_join
 from caderneta.operators.timeline import as_of_join, fill_gaps, so_far
 from caderneta.plans.selections import attended, confirmed, dated_marks, first_row_per_enrollment
 from caderneta.schemas import STUDENT
@@ -63,9 +63,9 @@ def withdrawal_last_activity(enrollments: DataFrame, attendance: DataFrame, deta
         "row_id", *STUDENT, "data_baixa"
     )
     leavers = distinct_rows(withdrawals, STUDENT)
-    presences = lookup_join(attendance.where(attended()), leavers, STUDENT, "semi")
+    presences = salted_lookup_join(attendance.where(attended()), leavers, STUDENT, "semi")
     visits = distinct_rows(dated_marks(presences), [*STUDENT, "data_aula"])
-    lines = lookup_join(confirmed(detail), leavers, STUDENT, "semi")
+    lines = salted_lookup_join(confirmed(detail), leavers, STUDENT, "semi")
     payments = group_summary(
         keep_readable(lines, last_payment=parse_date_lenient("data")),
         [*STUDENT, "last_payment"],

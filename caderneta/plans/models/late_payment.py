@@ -13,7 +13,7 @@ from caderneta.functions.text import document_number
 from caderneta.operators.aggregates import group_summary, stack
 from caderneta.operators.columns import named, with_evaluated
 from caderneta.operators.filters import keep_readable
-from caderneta.operators.joins import lookup_join
+from caderneta.operators.joins import salted_lookup_join
 from caderneta.operators.timeline import so_far
 from caderneta.plans.models.logistic import fit_logistic, probability, smoothed_rate
 from caderneta.plans.selections import confirmed
@@ -46,7 +46,7 @@ def late_payment_cases(ledger: DataFrame) -> DataFrame:
     sums = {name: F.sum(name) for name in tallies}
     daily = group_summary(stack(paid, asked), _PAYER_DAY, {**sums, "asked": F.bool_or("asked")})
     record = daily.withColumns({name: total.over(so_far(_PAYER, "known_until")) for name, total in sums.items()})
-    known = lookup_join(cases, record.where("asked"), _PAYER_DAY)
+    known = salted_lookup_join(cases, record.where("asked"), _PAYER_DAY)
     # A payment made long before it was due is in its own record, and must not vouch for itself.
     counts_itself = F.col("payer").isNotNull() & (paid_on <= F.col("known_until"))
     own = {name: F.when(counts_itself, one).otherwise(0) for name, one in tallies.items()}

@@ -11,7 +11,7 @@ from caderneta.functions.cells import parse_date_lenient
 from caderneta.operators.aggregates import distinct_rows, group_summary, keyed, stack
 from caderneta.operators.columns import with_evaluated
 from caderneta.operators.filters import keep_readable
-from caderneta.operators.joins import lookup_join
+from caderneta.operators.joins import salted_lookup_join
 from caderneta.plans.models.logistic import (
     Weights,
     fit_logistic,
@@ -38,7 +38,7 @@ def withdrawal_cases(enrollments: DataFrame, attendance: DataFrame, detail: Data
     dated = keep_readable(keyed(enrollments, STUDENT), data_matricula=parse_date_lenient("data_matricula"))
     cases = with_evaluated(dated, lasted=lasted).where(F.col("lasted").isNull() | (F.col("lasted") > OBSERVED_DAYS))
     first_days = _first_days(distinct_rows(cases, _START), _daily_activity(attendance, detail))
-    observed = lookup_join(cases, first_days, _START)
+    observed = salted_lookup_join(cases, first_days, _START)
     withdrew = (F.col("lasted") <= HORIZON_DAYS).eqNullSafe(True).alias("withdrew")
     return observed.withColumns(_features()).select("row_id", *_START, withdrew, *_features())
 

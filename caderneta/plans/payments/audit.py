@@ -10,7 +10,7 @@ from caderneta.functions.text import document_number
 from caderneta.operators.aggregates import group_summary, keyed, value_counts
 from caderneta.operators.columns import decimals_as_doubles
 from caderneta.operators.filters import filter_equals, keep_readable
-from caderneta.operators.joins import lookup_join
+from caderneta.operators.joins import lookup_join, salted_lookup_join
 from caderneta.operators.quantiles import MEDIAN, quantile, ranked_histogram
 from caderneta.operators.running import running, with_previous
 from caderneta.plans.selections import confirmed, first_row_per_payment, takings
@@ -62,7 +62,7 @@ def payment_amount_outliers(detail: DataFrame, min_lines: int = 10, spreads: int
     usual = group_summary(ranked, course_median, {"spread": quantile("deviation", MEDIAN)})
 
     far_off = (deviation > spreads * F.col("spread")) & (2 * deviation > F.abs("median"))
-    return decimals_as_doubles(lookup_join(lines, usual, _COURSE, "inner").where(far_off))
+    return decimals_as_doubles(salted_lookup_join(lines, usual, _COURSE, "inner").where(far_off))
 
 
 def payment_audit_sample(ledger: DataFrame, start: int = 5_000, interval: int = 10_000) -> DataFrame:

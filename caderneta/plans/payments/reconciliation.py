@@ -8,7 +8,7 @@ from caderneta.functions.cells import non_empty, parse_number
 from caderneta.functions.text import document_number
 from caderneta.operators.aggregates import distinct_rows, group_summary, keyed, stack
 from caderneta.operators.columns import decimals_as_doubles
-from caderneta.operators.joins import enrich_left, lookup_join
+from caderneta.operators.joins import enrich_left, lookup_join, salted_lookup_join
 from caderneta.plans.selections import confirmed
 from caderneta.schemas import PAYMENT, STUDENT
 from caderneta.session import materialize
@@ -67,7 +67,8 @@ def orphan_payment_attribution(ledger: DataFrame, detail: DataFrame, attendance:
     people = distinct_rows(keyed(stack(detail, attendance), STUDENT), [*STUDENT, "documento", "nome"])
     people = materialize(people.withColumns(clues).select(*STUDENT, *clues))
 
-    orphans = lookup_join(confirmed(ledger), distinct_rows(detail, PAYMENT), PAYMENT, "anti").withColumns(clues)
+    orphans = salted_lookup_join(confirmed(ledger), distinct_rows(detail, PAYMENT), PAYMENT, "anti")
+    orphans = orphans.withColumns(clues)
     for clue in clues:
         found = F.struct(
             F.lit(clue).alias("matched_by"),

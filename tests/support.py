@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from caderneta.operators.running import MIN_BLOCK_ROWS_SETTING
+from caderneta.operators.skew import MIN_BLOCK_ROWS_SETTING
 from caderneta.schemas import TABLE_SCHEMAS
 from caderneta.session import build_session
 from caderneta.sources.stored import StoredTable

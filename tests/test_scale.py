@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from caderneta.operators.aggregates import MASK_BITS
 from caderneta.operators.components import connected_components
-from caderneta.operators.joins import join_outer_chain, lookup_join
+from caderneta.operators.joins import join_outer_chain, lookup_join, salted_lookup_join
 from caderneta.operators.quantiles import quantile, ranked_histogram
-from caderneta.operators.running import MIN_BLOCK_ROWS_SETTING, running, with_previous
+from caderneta.operators.running import running, with_previous
+from caderneta.operators.skew import MIN_BLOCK_ROWS_SETTING
 from caderneta.plans.attendance.marks import attendance_mark_conflicts
 from caderneta.plans.debts.overdue import top_debtors_job
 from caderneta.plans.payments.revenue import revenue_rollup_job
@@ -91,6 +92,16 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, skewed, how
         assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
+@pytest.mark.parametrize("columns", [["key", "id AS row_id"], ["key"]], ids=["numbered", "copies"])
+def test_salting_spreads_hot_keys_without_adaptive_execution(spark, skewed, columns, how):
+    rows, lookup = skewed.selectExpr(*columns), skewed.where("key IS NULL OR key > 500").groupBy("key").count()
+    with changed_settings(spark, {**MANY_TASKS, "spark.sql.adaptive.enabled": "false"}):
+        salted, plain = (join(rows, lookup, ["key"], how) for join in (salted_lookup_join, lookup_join))
+        assert_same_result(salted, plain)
+        assert largest_task_share(salted) < largest_task_share(plain) / 2
+
+
 def test_an_outer_chain_spreads_a_hot_key(spark, skewed):
     with changed_settings(spark, MANY_TASKS):
         keyed = skewed.dropna(subset="key")

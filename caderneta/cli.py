@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     branches.add_argument("--branches-in", metavar="FOLDER", help="folder that holds branches.parquet")
     refresh.add_argument("--jobs", nargs="+", choices=list(REFRESH_JOBS), default=list(REFRESH_JOBS))
     refresh.add_argument("--run-id", help="repeat the id of a stopped refresh to finish it")
+    refresh.add_argument("--since", **_OPTION_KINDS[date], help="ignore runs before this date")
     refresh.add_argument("--layout", choices=get_args(Layout), default="bundles")
     refresh.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
 
@@ -90,9 +91,8 @@ def _list(_options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     branches = dict(options.branch) if options.branch else read_table(spark, options.branches_in, "branches")
-    ran = refresh_reports(
-        spark, options.landing, options.out, branches, options.jobs, options.run_id, options.strict, options.layout
-    )
+    chosen = {name: getattr(options, name) for name in ("jobs", "run_id", "strict", "layout", "since")}
+    ran = refresh_reports(spark, options.landing, options.out, branches, **chosen)
     print(f"Ran: {', '.join(ran) or 'nothing, as all jobs had finished'}")
 
 

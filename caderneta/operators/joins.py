@@ -20,19 +20,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     come straight from a shuffle. A plain join reuses the partitioning of an aggregated lookup and so forfeits
     that; null-safe keys hash differently, which gives the lookup its own shuffle.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    matching = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(lookup.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
+    return _join_by(rows, lookup, keys, how, nulls_match=True)
 
 
-def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """`lookup_join` for the rows of a feed: each hot key is salted, and only its lookup rows are copied.
+def salted_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+) -> DataFrame:
+    """Join the rows of a feed to a lookup. Each hot key is salted, and only its lookup rows are copied.
 
     Adaptive execution goes by compressed size, and so can overlook a key that is hot with copies of one row.
     """
     large = find_large_groups(rows, keys, keys)
     if large is None:
-        return lookup_join(rows, lookup, keys, how)
+        return _join_by(rows, lookup, keys, how, nulls_match)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return lookup_join(side, large.table, keys).withColumn("_salt", salt).drop("_cuts")
@@ -42,7 +42,7 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str],
     spread = F.hash("row_id") if "row_id" in rows.columns else F.spark_partition_id()
     left = salted(rows, F.pmod(spread, last_salt + 1))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), last_salt)))
-    return lookup_join(left, right, [*keys, "_salt"], how).drop("_salt")
+    return _join_by(left, right, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def enrich_left(
@@ -54,7 +54,7 @@ def enrich_left(
         rename_columns(side, {name: name + suffix for name in clashing})
         for side, suffix in zip((left, right), suffixes, strict=True)
     )
-    return salted_lookup_join(left, right, keys)
+    return salted_lookup_join(left, right, keys, nulls_match=any(left.schema[key].nullable for key in keys))
 
 
 def join_indicator(left: DataFrame, right: DataFrame, keys: Sequence[str], name: str = "_merge") -> DataFrame:
@@ -123,5 +123,12 @@ def join_outer_chain(
     return whole.select(*keys, *(name for frame in frames for name in _other_columns(frame, keys)), *measures)
 
 
+def _join_by(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    sides = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    matching = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in sides]
+    return rows.join(lookup.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
+
+
 def _other_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in df.columns if name not in keys]

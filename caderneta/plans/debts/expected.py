@@ -39,7 +39,8 @@ def uncounted_receivables(receivables: DataFrame, debts: DataFrame) -> DataFrame
     no_student = F.col("codigo_aluno").isNull()
     upcoming = ~no_student & (due > global_max(overdue, "data_vencimento").scalar()).eqNullSafe(True)
     known_debts = distinct_rows(keyed(overdue, STUDENT), INSTALLMENT)
-    uncounted = salted_lookup_join(_installments(receivables).where(~upcoming), known_debts, INSTALLMENT, "anti")
+    not_upcoming = _installments(receivables).where(~upcoming)
+    uncounted = salted_lookup_join(not_upcoming, known_debts, INSTALLMENT, "anti", nulls_match=True)
     reason = F.when(no_student, "no_student").when(due.isNull(), "no_date").otherwise("not_in_debts")
     return uncounted.select(
         "row_id", *INSTALLMENT, parse_number("saldo").cast("double").alias("saldo"), reason.alias("reason")

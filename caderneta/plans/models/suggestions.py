@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caderneta.functions.amounts import or_zero
 from caderneta.functions.cells import non_empty, parse_date_lenient
 from caderneta.operators.aggregates import group_max, group_summary, stack
+from caderneta.operators.bounded import broadcast_if_small
 from caderneta.operators.filters import keep_readable
 from caderneta.operators.joins import lookup_join
 from caderneta.operators.running import running, with_previous
@@ -35,7 +36,7 @@ def next_course_suggestions(
     wanted = students.withColumn("near", F.explode(F.array("latest", F.lit(None)))).withColumn(
         "rank", F.explode(F.sequence(F.lit(1).cast("long"), F.col("courses") + places))
     )
-    offered = lookup_join(wanted, _course_rankings(taken), ["near", "rank"], "inner")
+    offered = lookup_join(wanted, broadcast_if_small(_course_rankings(taken)), ["near", "rank"], "inner")
     candidates = group_summary(
         stack(offered, taken), [*STUDENT, "curso"], {"score": F.max("score"), "already_taken": F.count("day") > 0}
     ).where(~F.col("already_taken"))

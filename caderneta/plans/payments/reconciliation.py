@@ -67,8 +67,8 @@ def orphan_payment_attribution(ledger: DataFrame, detail: DataFrame, attendance:
     people = distinct_rows(keyed(stack(detail, attendance), STUDENT), [*STUDENT, "documento", "nome"])
     people = materialize(people.withColumns(clues).select(*STUDENT, *clues))
 
-    orphans = salted_lookup_join(confirmed(ledger), distinct_rows(detail, PAYMENT), PAYMENT, "anti")
-    orphans = orphans.withColumns(clues)
+    with_lines = distinct_rows(detail, PAYMENT)
+    orphans = salted_lookup_join(confirmed(ledger), with_lines, PAYMENT, "anti", nulls_match=True).withColumns(clues)
     for clue in clues:
         found = F.struct(
             F.lit(clue).alias("matched_by"),

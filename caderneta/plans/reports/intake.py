@@ -23,15 +23,15 @@ UNSOUND_PART = "unsound"
 _UNKNOWN_FEED_PART = "unknown"
 
 
-def take_in(pages: DataFrame, root: str, feeds: Collection[str], run_id: str) -> StoredTable:
+def take_in(pages: DataFrame, root: str, feeds: Collection[str], run_id: str, reuse: bool = True) -> StoredTable:
     """Parse the pages of these feeds once, store them by feed, and quarantine the unsound ones.
 
-    If this run has already done so, the stored pages are used again.
+    With `reuse`, pages that this run has already stored are not parsed again.
     """
     spark = pages.sparkSession
     intake = StoredTable(spark, root, INTAKE)
     notes = intake.current.notes
-    if notes.get("run_id") != run_id or not set(feeds) <= set(notes["feeds"]):
+    if not (reuse and notes.get("run_id") == run_id and set(feeds) <= set(notes["feeds"])):
         wanted = pages.where(~F.col("feed").isin([feed for feed in FEED_CELLS if feed not in feeds]))
         part = F.when(is_sound(), F.col("feed")).otherwise(UNSOUND_PART)
         intake.replace(rows_or_body(judge_pages(distinct_pages(wanted))), part, run_id=run_id, feeds=sorted(feeds))

@@ -10,6 +10,7 @@ from caderneta import rules
 from caderneta.functions.cells import (
     is_bad_date,
     is_bad_number,
+    non_empty,
     parse_date_lenient,
     parse_date_strict,
     parse_number,
@@ -17,7 +18,7 @@ from caderneta.functions.cells import (
 )
 from caderneta.functions.lessons import leading_hour, shift_of_day
 from caderneta.functions.text import composite_key, default_if_null
-from caderneta.operators.columns import decimals_as_doubles
+from caderneta.operators.columns import decimals_as_doubles, with_evaluated
 from caderneta.schemas import FEED_CELLS, is_date_cell, report_name
 from caderneta.sources.feeds import read_tables
 
@@ -51,14 +52,12 @@ def normalize_payment_ledger(
     out, for the caller to quarantine, or fails the job if `strict`.
     """
     read_date, read_number = (parse_date_strict, to_number) if strict else (parse_date_lenient, parse_number)
-    columns = _report_columns(
-        _LEDGER_CELLS,
-        data_pagamento=read_date("data_pagamento"),
-        valor=read_number("valor"),
-        conta=default_if_null("conta", default_account),
-    )
-    rows = raw if strict else raw.where(~is_bad_ledger_row())
-    return _with_payment_key(tag_branch(rows.select(*columns), branches))
+    read = with_evaluated(raw, day=read_date("data_pagamento"), amount=read_number("valor"))
+    day, amount = F.col("day"), F.col("amount")
+    lost = (non_empty("data_pagamento") & day.isNull()) | (F.col("valor").isNotNull() & amount.isNull())
+    account = default_if_null("conta", default_account)
+    columns = _report_columns(_LEDGER_CELLS, data_pagamento=day, valor=amount, conta=account)
+    return _with_payment_key(tag_branch(read.where(~lost).select("row_id", *columns), branches))
 
 
 def normalize_payment_detail(raw: DataFrame, branches: Branches) -> DataFrame:
@@ -115,7 +114,7 @@ def _with_payment_key(df: DataFrame) -> DataFrame:
 def normalized_ledger_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The typed payment ledger of the listed branches."""
     ledger, branches = read_tables(spark, data_dir, "payment_ledger", "branches")
-    return decimals_as_doubles(normalize_payment_ledger(ledger, branches, strict))
+    return decimals_as_doubles(normalize_payment_ledger(ledger, branches, strict)).drop("row_id")
 
 
 def normalized_payment_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ lines. The report is the ledger, completed from each payment's first line.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caderneta.functions.dates import date_parts
 from caderneta.operators.columns import decimals_as_doubles, drop_columns, rename_columns, select_existing
@@ -24,8 +25,6 @@ from caderneta.sources.stored import write_dataset
 
 PAYMENT_FEEDS = ("payment_ledger", "payment_detail")
 
-# `chave_unica` is null without a code, which would let such rows match across branches; its parts do not.
-_PAYMENT = ["Unidade", "CodigoCobranca"]
 _FROM_FIRST_LINE = ["CodigoAluno", "Matricula", "Usuario", "Data", "Curso"]
 
 
@@ -34,9 +33,13 @@ def payments_report(ledger: DataFrame, detail: DataFrame) -> DataFrame:
 
     The ledger's own date becomes `DataRegistro`; `DataPagamento` and its parts are the line's.
     """
-    lines = select_existing(detail, [*_PAYMENT, "_pos", *_FROM_FIRST_LINE])
-    first_lines = dedup_keep_first(lines, _PAYMENT, ["_pos"])
-    joined = drop_columns(join_indicator(ledger, first_lines, _PAYMENT), ["chave_unica", "_pos"])
+    # `chave_unica` is null without a code, which would let such rows match across branches. This key never is,
+    # and so the join can also reuse the shuffle that finds the first lines.
+    key = F.struct("Unidade", "CodigoCobranca")
+    lines = select_existing(detail.withColumn("payment", key), ["payment", "_pos", *_FROM_FIRST_LINE])
+    first_lines = dedup_keep_first(lines, ["payment"], ["_pos"])
+    paired = join_indicator(ledger.withColumn("payment", key), first_lines, ["payment"])
+    joined = drop_columns(paired, ["row_id", "payment", "chave_unica", "_pos"])
     dated = rename_columns(joined, {"DataPagamento": "DataRegistro", "Data": "DataPagamento"})
     return date_parts(dated, "DataPagamento")
 

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,6 @@ from caderneta.plans.reports.attendance import publish_attendance, publish_atten
 from caderneta.plans.reports.enrollments import publish_enrollment_flow, publish_enrollments
 from caderneta.plans.reports.installments import publish_debts, publish_receivables
 from caderneta.plans.reports.intake import UNSOUND_PART, current_feeds, take_in
-from caderneta.plans.reports.normalize import tag_branch
 from caderneta.plans.reports.overview import publish_overview
 from caderneta.plans.reports.payments import PAYMENT_FEEDS, publish_payments
 from caderneta.plans.reports.run import ReportRun
@@ -66,12 +66,14 @@ def refresh_reports(
     run_id: str | None = None,
     strict: bool = False,
     layout: Layout = "bundles",
+    since: date | None = None,
 ) -> list[str]:
     """Run `jobs` over a landing folder, publishing under `root`, and return the names of those that ran.
 
     To finish a refresh that stopped, call this again with the same `run_id`: finished jobs are skipped.
     Unsound pages and bad ledger rows go to a quarantine. If `strict`, they fail the refresh before anything is
-    published, and so does every other cell that `strict_rule_violations` lists.
+    published, and so does every other cell that `strict_rule_violations` lists. Runs before `since` are not
+    parsed, which keeps the cost from growing with the folder's history but also limits how far a feed falls back.
     """
     unknown = sorted(set(jobs) - set(REFRESH_JOBS))
     if unknown:
@@ -86,11 +88,14 @@ def refresh_reports(
     feeds = [feed for name in started for feed in REFRESH_JOBS[name].feeds]
     rows = {}
     if feeds:
-        intake = take_in(read_landing(spark, landing, layout), root, feeds, run_id)
+        pages = read_landing(spark, landing, layout).join(branches, "branch_code", "semi")
+        recent = pages.where(F.col("run_date") >= since) if since else pages
+        # What stopped a strict refresh is put right in the landing folder, so it has to look there again.
+        intake = take_in(recent, root, feeds, run_id, reuse=not strict)
         rows = current_feeds(intake, feeds)
         if strict:
-            fail_on_unsound(tag_branch(intake.read([UNSOUND_PART]), branches))
-            fail_on_any(tag_branch(strict_rule_violations(rows), branches), "Some cells are unreadable")
+            fail_on_unsound(intake.read([UNSOUND_PART]))
+            fail_on_any(strict_rule_violations(rows), "Some cells are unreadable")
     run = ReportRun(spark, rows, branches, root, strict, run_id=run_id)
     side_by_side(spark, (partial(REFRESH_JOBS[name].publish, run) for name in started))
     if is_pending("overview"):

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -121,7 +122,7 @@ class StoredTable:
         folder = self.new_folder()
         df.withColumn(_PART, as_column(by)).write.partitionBy(_PART).parquet(self.path(folder))
         written = [name for name in self._folder.names(folder) if name.startswith(f"{_PART}=")]
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
+        return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
 
 
 def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:

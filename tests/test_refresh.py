@@ -1,6 +1,7 @@
 """The refresh when things go wrong. The broken responses and cells are made up for the tests."""
 
 import json
+from datetime import date
 from functools import partial
 
 import pytest
@@ -62,6 +63,15 @@ def test_a_strict_refresh_ignores_branches_that_it_does_not_report_on(landing, r
     assert refresh(jobs=["debts"], strict=True) == ["debts"]
 
 
+def test_a_strict_refresh_can_be_repeated_once_a_newer_run_replaces_the_bad_one(spark, landing, root, refresh):
+    land(landing, "debts", 1, "{")
+    with pytest.raises(FeedError, match="not sound"):
+        refresh(jobs=["debts"], strict=True, run_id="monday")
+    land(landing, "debts", 1, body_of("debts", [{"valor_divida": "1"}]), LATER)
+    refresh(jobs=["debts"], strict=True, run_id="monday", since=date.fromisoformat(LATER))
+    assert rows_of(read_dataset(spark, root, tables.DEBTS), "ValorDivida") == [("1",)]
+
+
 def test_the_overview_names_the_tables_that_it_lacks(refresh):
     with pytest.raises(MissingTableError, match="det_alunos_curso.*frequencia_sum.*cobranca.*dividas.*cobros"):
         refresh(jobs=["overview"])

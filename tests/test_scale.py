@@ -97,7 +97,8 @@ def test_a_hot_key_is_split_even_against_an_aggregated_lookup(spark, skewed, how
 def test_salting_spreads_hot_keys_without_adaptive_execution(spark, skewed, columns, how):
     rows, lookup = skewed.selectExpr(*columns), skewed.where("key IS NULL OR key > 500").groupBy("key").count()
     with changed_settings(spark, {**MANY_TASKS, "spark.sql.adaptive.enabled": "false"}):
-        salted, plain = (join(rows, lookup, ["key"], how) for join in (salted_lookup_join, lookup_join))
+        salted = salted_lookup_join(rows, lookup, ["key"], how, nulls_match=True)
+        plain = lookup_join(rows, lookup, ["key"], how)
         assert_same_result(salted, plain)
         assert largest_task_share(salted) < largest_task_share(plain) / 2
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -32,6 +33,8 @@ _OPTION_KINDS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A problem with the data ends the process with a one-line message."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
     except (FeedError, MissingTableError, ConcurrentWriteError) as problem:

@@ -37,7 +37,10 @@ def open_enrollment_history(spark: SparkSession, root: str) -> StoredTable:
 
 
 def apply_enrollment_run(history: StoredTable, snapshots: DataFrame, run_date: date) -> list[int]:
-    """Extend the history by one run, and return the branches for which that run was news."""
+    """Extend the history by one run, and return the branches for which that run was news.
+
+    Runs have to come oldest first: a branch ignores one that is not later than the last it had.
+    """
     snapshot = snapshots.where(F.col("run_date") == run_date)
     behind, applied = branches_behind(history, snapshot, run_date)
     if behind:

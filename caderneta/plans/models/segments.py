@@ -18,7 +18,8 @@ from caderneta.session import materialize, side_by_side
 from caderneta.sources.feeds import read_tables
 
 # Centres are fitted to the occupied cells of a grid this fine, in standard deviations, weighted by their students.
-_CELL_SIZE = 0.02
+# The grid fills up as students are added, so the passes of k-means stay small.
+_CELL_SIZE = 0.05
 _SEEDS = (1, 2, 3)
 _FITTING_PARTITIONS = 4
 

@@ -1,5 +1,5 @@
-SELECT Unidade, CodigoAluno, coalesce(sum(Valor::DECIMAL(28, 6)), 0)::DOUBLE AS Valor_Pago,
+SELECT Unidade, CodigoAluno, coalesce(sum(Valor), 0)::DOUBLE AS Valor_Pago,
        count(CodigoCobranca) AS Qt_Pagamentos, max(DataPagamento) AS Data_Ultimo_Pago
-FROM ${payments_report}
+FROM ${exact_payments}
 WHERE Estado = 'confirmado' AND CodigoAluno IS NOT NULL
 GROUP BY ALL

@@ -1,5 +1,6 @@
 """The refresh: from a landing folder to all eight published tables and their exports."""
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ from caderneta.sources.landing import Layout, land_pages, read_landing
 from caderneta.sources.pages import fail_on_unsound
 from caderneta.sources.stored import StoredTable, read_dataset
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RefreshJob:
@@ -79,6 +82,7 @@ def refresh_reports(
     if unknown:
         raise ValueError(f"Unknown jobs {unknown}; there are {list(REFRESH_JOBS)}")
     run_id = run_id or uuid.uuid4().hex
+    logger.info("Refreshing %s under the run id %s", root, run_id)
     branches = branches if isinstance(branches, DataFrame) else branch_table(spark, branches)
 
     def is_pending(name: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from caderneta.errors import MissingTableError
 from caderneta.operators.columns import drop_columns
 from caderneta.operators.ordering import sort_report
-from caderneta.sources.stored import StoredTable
+from caderneta.sources.stored import WHOLE, StoredTable
 
 # Quotes are doubled, white space is kept, null is an empty field and '' a quoted one.
 _CSV_DIALECT = {
@@ -60,7 +60,7 @@ def publish(
     rows_folder, export_folder = table.stage(df), f"{table.new_folder()}-csv"
     exported = drop_columns(df.sparkSession.read.schema(df.schema).parquet(table.path(rows_folder)), export_drop)
     export_csv(exported, table.path(export_folder), export_order, export_by)
-    table.commit({"all": rows_folder}, df.schema, {**notes, "withheld": list(export_drop)}, export_folder)
+    table.commit({WHOLE: rows_folder}, df.schema, {**notes, "withheld": list(export_drop)}, export_folder)
     return table
 
 

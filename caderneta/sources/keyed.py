@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from caderneta.operators.joins import lookup_join
-from caderneta.sources.stored import StoredTable
+from caderneta.sources.stored import WHOLE, StoredTable
 
-_BASE = "all"
 _STAMPS = [StructField("_version", IntegerType()), StructField("_deleted", BooleanType())]
 
 
@@ -62,7 +61,7 @@ class KeyedTable:
             self.replace(self.read(), **notes)
 
     def _upserts(self) -> list[str]:
-        return [part for part in self._table.current.parts if part != _BASE]
+        return [part for part in self._table.current.parts if part != WHOLE]
 
     def _stamp(self, rows: DataFrame, deleted: Column) -> DataFrame:
         version = F.lit(self._table.current.version + 1)

@@ -7,6 +7,7 @@ A reader sees the table before a commit or after it, never in between. Nothing i
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,11 @@ from caderneta.errors import ConcurrentWriteError, MissingTableError
 from caderneta.functions import ColumnLike, as_column
 from caderneta.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
+# The only part of a table that was written whole.
+WHOLE = "all"
+
 _COMMITS = "_commits"
 _PART = "part"
 
@@ -77,17 +83,15 @@ class StoredTable:
 
     def replace(self, df: DataFrame, by: ColumnLike | None = None, **notes: Any) -> None:
         """Make `df` the whole table, with one part for each value of `by` if that is given."""
-        self.commit({"all": self.stage(df)} if by is None else self._stage_by(df, by), df.schema, notes)
+        self.commit({WHOLE: self.stage(df)} if by is None else self._stage_by(df, by), df.schema, notes)
 
-    def put(self, part: str, df: DataFrame, **notes: Any) -> None:
-        """Add or replace one part and leave the others as they are."""
-        self.commit({**self.current.parts, part: self.stage(df)}, df.schema, notes)
+    def put(self, part: str, df: DataFrame, instead_of: Iterable[str] = (), **notes: Any) -> None:
+        """Add or replace one part, drop the parts that it stands `instead_of`, and leave the others as they are."""
+        self.commit({**self._parts_except(instead_of), part: self.stage(df)}, df.schema, notes)
 
     def replace_parts(self, df: DataFrame, by: ColumnLike, parts: Iterable[object], **notes: Any) -> None:
         """Replace the named parts with the rows of `df`; a named part without rows becomes empty."""
-        replaced = set(map(str, parts))
-        kept = {part: folder for part, folder in self.current.parts.items() if part not in replaced}
-        self.commit({**kept, **self._stage_by(df, by)}, df.schema, notes)
+        self.commit({**self._parts_except(parts), **self._stage_by(df, by)}, df.schema, notes)
 
     def new_folder(self) -> str:
         """A folder name that no other write has used, not even a failed attempt at the same version."""
@@ -111,6 +115,7 @@ class StoredTable:
         if not self._folder.create_text(f"{_COMMITS}/{commit.version:08d}.json", json.dumps(asdict(commit))):
             raise ConcurrentWriteError(f"Another writer has changed the table '{self.name}'")
         self.current = commit
+        logger.info("Committed version %d of %s", commit.version, self._folder.path)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes. Writes that may still be under way are not among them."""
@@ -118,6 +123,10 @@ class StoredTable:
         upcoming = f"v{self.current.version + 1:08d}"
         return [self.path(name) for name in self._folder.names() if "v" < name < upcoming and name not in in_use]
 
+    def _parts_except(self, parts: Iterable[object]) -> dict[str, str]:
+        dropped = set(map(str, parts))
+        return {part: folder for part, folder in self.current.parts.items() if part not in dropped}
+
     def _stage_by(self, df: DataFrame, by: ColumnLike) -> dict[str, str]:
         folder = self.new_folder()
         df.withColumn(_PART, as_column(by)).write.partitionBy(_PART).parquet(self.path(folder))

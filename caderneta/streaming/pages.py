@@ -28,7 +28,7 @@ from caderneta.sources.pages import (
     unsound_pages,
 )
 from caderneta.sources.stored import StoredTable, read_dataset
-from caderneta.streaming.runner import batch_part, read_stream, start_stream
+from caderneta.streaming.runner import append_batch, batch_part, read_stream, start_stream
 
 INGESTED_PAGES = "ingested_pages"
 INGEST_QUARANTINE = "quarantine/ingested_pages"
@@ -56,15 +56,18 @@ def start_page_ingest(pages: DataFrame, root: str, every: str | None = None) ->
         StoredTable(pages.sparkSession, root, name).create_if_missing(rows_of(judged_stream).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, part = batch.sparkSession, batch_part(batch_id)
+        spark = batch.sparkSession
         log = StoredTable(spark, root, INGESTED_PAGES)
-        if part in log.current.parts:
+        if batch_part(batch_id) in log.current.parts:
             return
         judged = materialize(rows_or_body(judge_pages(_unseen(batch, log))))
-        rows = {name: rows_of(judged) for name, rows_of in outputs.items()}
-        side_by_side(spark, (partial(StoredTable(spark, root, name).put, part, rows[name]) for name in outputs))
+
+        def append_to(name: str) -> None:
+            append_batch(StoredTable(spark, root, name), batch_id, outputs[name](judged))
+
+        side_by_side(spark, (partial(append_to, name) for name in outputs))
         # The log comes last: until it has the batch, a repeat sees the same pages as new and rewrites the parts.
-        log.put(part, _log_entries(judged))
+        append_batch(log, batch_id, _log_entries(judged))
 
     return start_stream(pages, root, INGESTED_PAGES, apply_batch, every)
 
@@ -106,7 +109,7 @@ def start_landing_health(pages: DataFrame, root: str, every: str | None = None)
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         log, part = StoredTable(batch.sparkSession, root, WATCHED_PAGES), batch_part(batch_id)
         if part not in log.current.parts:
-            log.put(part, _unseen(_measured(batch), log))
+            append_batch(log, batch_id, _unseen(_measured(batch), log))
         new_pages = log.read([part])
         nearby = _fetched_around(log.read(), new_pages, timedelta(minutes=_WINDOW_MINUTES))
         touched = distinct_rows(_windowed(new_pages), _FEED_WINDOW)

@@ -17,7 +17,7 @@ from caderneta.schemas import PAYMENT
 from caderneta.session import materialize, output_folder
 from caderneta.sources.keyed import KeyedTable
 from caderneta.sources.stored import StoredTable
-from caderneta.streaming.runner import batch_part, read_stream, start_stream
+from caderneta.streaming.runner import append_batch, batch_part, read_stream, start_stream
 
 PAYMENT_MATCHES = "payment_matches"
 ARRIVED_PAYMENT_ROWS = "arrived_payment_rows"
@@ -52,7 +52,7 @@ def start_payment_matching(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived, part = StoredTable(batch.sparkSession, root, ARRIVED_PAYMENT_ROWS), batch_part(batch_id)
-        arrived.put(part, batch)
+        append_batch(arrived, batch_id, batch)
         earlier = arrived.read(name for name in arrived.current.parts if name != part)
         changes = _match_changes(arrived.read([part]), earlier, max_days_apart)
         payment_matches_table(batch.sparkSession, root).upsert(changes, deleted=F.col("registered_on").isNull())

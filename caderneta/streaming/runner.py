@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caderneta.schemas import TABLE_SCHEMAS
+from caderneta.sources.stored import StoredTable
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
+BATCHES_PER_MERGE = 100
+
+_BATCH = "batch-"
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive as `<name>.parquet`, with the table's declared schema."""
@@ -32,5 +37,17 @@ def start_stream(
 
 
 def batch_part(batch_id: int) -> str:
-    """The name of the table part that a batch appends; a repeated batch thereby replaces its own rows."""
-    return f"batch-{batch_id}"
+    """The name of the table part that holds the rows of a batch, at least until the next one."""
+    return f"{_BATCH}{batch_id}"
+
+
+def append_batch(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
+    """Append rows as the batch's own part, so that a repeated batch replaces them.
+
+    Now and then the parts of earlier batches are merged, each only once, to keep down the number of folders.
+    """
+    part = batch_part(batch_id)
+    earlier = [name for name in table.current.parts if name.startswith(_BATCH) and name != part]
+    if len(earlier) >= BATCHES_PER_MERGE:
+        table.put(f"before-{batch_id}", table.read(earlier), instead_of=earlier)
+    table.put(part, rows)

@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 from caderneta.catalog import sql_statement
 from caderneta.sources.feeds import read_table
 from caderneta.sources.landing import land_pages, read_landing_stream
-from caderneta.streaming import attendance, enrollments, pages, payments
-from caderneta.streaming.runner import read_stream
+from caderneta.streaming import attendance, enrollments, pages, payments, runner
 from tests.dirty_tables import dirty_tables
 from tests.support import arrow_table, assert_same_result, records, rows_of, run_sql, stopping_before_commit
 
@@ -39,7 +38,8 @@ def deliver(folder: Path, **tables: list[dict]) -> str:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_stream_that_is_stopped_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, root, job):
+def test_a_stream_that_is_stopped_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, root, monkeypatch, job):
+    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 2)
     tables, deliveries = dirty_tables(seed=1), len(STREAMS[job]) + 2
     data_dir = deliver(tmp_path, branches=tables.pop("branches"))
     for rows in tables.values():
@@ -79,7 +79,7 @@ def test_a_moving_anchor_changes_groups_that_got_no_new_mark(spark, tmp_path, ro
 
 def test_a_presence_posted_late_withdraws_an_alert_while_the_stream_runs(spark, tmp_path, root):
     absences = [("1", "T", "Cozinha", f"{day}/3/2025", "Ausente") for day in (1, 2, 2, 3)]
-    marks = read_stream(spark, deliver(tmp_path, attendance=records(MARK, *absences)), "attendance")
+    marks = runner.read_stream(spark, deliver(tmp_path, attendance=records(MARK, *absences)), "attendance")
     stream = attendance.start_absence_alerts(marks, root, every="100 milliseconds")
     try:
         stream.processAllAvailable()

@@ -3,7 +3,8 @@
 Within each group the model is `value = mean + effect[subject] + effect[control]`, fitted by least squares with a
 penalty on the squared effects. Given the subjects' effects, the controls' have a closed form and the other way
 about. Alternating between the two is accelerated with Chebyshev weights (Golub and Varga, 1961), which unlike
-conjugate gradients need no sum over a whole group between passes. Both sets of effects stay distributed.
+conjugate gradients need no sum over a whole group between passes. Both sets of effects stay distributed, and
+the most that meets in one task is a control's rows, one for each of its subjects.
 """
 
 import itertools

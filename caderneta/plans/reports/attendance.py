@@ -1,4 +1,4 @@
-"""The attendance report and the kitchen attendance summary. All plans here take normalized attendance.
+"""The attendance report and the kitchen attendance summary. `attendance` is the normalized feed.
 
 "Recent" is measured from the anchor, the latest lesson date in the whole table, in any room and branch, and
 not from today: marks are often posted late, and a report should not change just because it is rerun.
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from caderneta import rules
 from caderneta.functions.dates import days_before
 from caderneta.functions.lessons import leading_hour
-from caderneta.operators.aggregates import global_max, group_max, group_summary, keyed, pivot_counts
-from caderneta.operators.columns import select_columns
+from caderneta.operators.aggregates import distinct_rows, global_max, group_max, group_summary, keyed, pivot_counts
+from caderneta.operators.columns import cast_best_effort, select_columns
 from caderneta.operators.filters import filter_contains, filter_trailing_days
 from caderneta.operators.joins import attach_scalar
-from caderneta.plans.reports.normalize import normalize_attendance, normalized_attendance_job, tag_branch
+from caderneta.plans.reports.normalize import Branches, normalize_attendance, normalized_attendance_job, tag_branch
 from caderneta.plans.reports.run import ATTENDANCE, ATTENDANCE_SUMMARY, UNREADABLE_HOURS, ReportRun
 from caderneta.schemas import FEED_CELLS, REPORT_STUDENT_CLASS, report_name
 from caderneta.session import side_by_side
@@ -61,6 +61,13 @@ def attendance_summary(
     return summarize_tallies(tallies, global_max(attendance, "DataAula").scalar(), days)
 
 
+def attendance_summary_of_feed(raw: DataFrame, branches: Branches) -> DataFrame:
+    """`attendance_summary` straight from the raw feed, finding the anchor among the few distinct date cells."""
+    written = tag_branch(distinct_rows(raw, ["branch_code", "data_aula"]), branches)
+    anchor = global_max(cast_best_effort(written, {"data_aula": "date"}), "data_aula").scalar()
+    return summarize_tallies(kitchen_tallies(normalize_attendance(raw, branches)), anchor)
+
+
 def kitchen_tallies(attendance: DataFrame, room: str = rules.KITCHEN) -> DataFrame:
     """Each kitchen mark as a tally: a group, a date, and measures that `tally_measures` can add up."""
     status = F.col("Presente")
@@ -111,11 +118,11 @@ def publish_attendance(run: ReportRun) -> DataFrame:
     return published
 
 
-def publish_attendance_summary(run: ReportRun, attendance: DataFrame | None = None) -> DataFrame:
-    """Publish the summary of this normalized attendance, by default that of the run's feed."""
-    if attendance is None:
-        attendance = normalize_attendance(run.feeds["attendance"], run.branches)
-    return run.publish(attendance_summary(attendance), ATTENDANCE_SUMMARY)
+def publish_attendance_summary(run: ReportRun, stored_report: DataFrame | None = None) -> DataFrame:
+    """Publish the summary from the stored attendance report, which is cheaper to read, or else from the run's feed."""
+    if stored_report is None:
+        return run.publish(attendance_summary_of_feed(run.feeds["attendance"], run.branches), ATTENDANCE_SUMMARY)
+    return run.publish(attendance_summary(stored_report), ATTENDANCE_SUMMARY)
 
 
 def attendance_report_job(

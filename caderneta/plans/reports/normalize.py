@@ -52,40 +52,39 @@ def normalize_payment_ledger(
     out, for the caller to quarantine, or fails the job if `strict`.
     """
     read_date, read_number = (parse_date_strict, to_number) if strict else (parse_date_lenient, parse_number)
-    read = with_evaluated(raw, day=read_date("data_pagamento"), amount=read_number("valor"))
+    read = with_evaluated(tag_branch(raw, branches), day=read_date("data_pagamento"), amount=read_number("valor"))
     day, amount = F.col("day"), F.col("amount")
     lost = (non_empty("data_pagamento") & day.isNull()) | (F.col("valor").isNotNull() & amount.isNull())
     account = default_if_null("conta", default_account)
     columns = _report_columns(_LEDGER_CELLS, data_pagamento=day, valor=amount, conta=account)
-    return _with_payment_key(tag_branch(read.where(~lost).select("row_id", *columns), branches))
+    return _with_payment_key(read.where(~lost).select("row_id", *columns, "Unidade"))
 
 
 def normalize_payment_detail(raw: DataFrame, branches: Branches) -> DataFrame:
     """Payment lines with a typed date, the ledger's key, and their payload order as `_pos`."""
     columns = _report_columns(FEED_CELLS["payment_detail"])
-    return _with_payment_key(tag_branch(raw.select(F.col("row_id").alias("_pos"), *columns), branches))
+    return _with_payment_key(tag_branch(raw, branches).select(F.col("row_id").alias("_pos"), *columns, "Unidade"))
 
 
 def normalize_debts(raw: DataFrame, branches: Branches) -> DataFrame:
     """Debts with a typed due date; amounts stay text."""
-    return tag_branch(raw.select(*_report_columns(FEED_CELLS["debts"])), branches)
+    return tag_branch(raw, branches).select(*_report_columns(FEED_CELLS["debts"]), "Unidade")
 
 
 def normalize_receivables(raw: DataFrame, branches: Branches) -> DataFrame:
     """Receivables with a typed due date; amounts stay text."""
-    return tag_branch(raw.select(*_report_columns(FEED_CELLS["receivables"])), branches)
+    return tag_branch(raw, branches).select(*_report_columns(FEED_CELLS["receivables"]), "Unidade")
 
 
 def normalize_enrollments(raw: DataFrame, branches: Branches) -> DataFrame:
     """Enrollments with typed enrollment and withdrawal dates."""
-    return tag_branch(raw.select(*_report_columns(FEED_CELLS["enrollments"])), branches)
+    return tag_branch(raw, branches).select(*_report_columns(FEED_CELLS["enrollments"]), "Unidade")
 
 
 def normalize_attendance(raw: DataFrame, branches: Branches, strict: bool = False) -> DataFrame:
     """Marks with a typed lesson date and the shift of day. An unreadable hour gives no shift, or fails if `strict`."""
-    hour = leading_hour("horario_aula", strict).alias("Turno")
-    typed = raw.select(*_report_columns(FEED_CELLS["attendance"]), hour)
-    return tag_branch(typed.withColumn("Turno", shift_of_day("Turno")), branches)
+    timed = tag_branch(raw, branches).withColumn("hour", leading_hour("horario_aula", strict))
+    return timed.select(*_report_columns(FEED_CELLS["attendance"]), shift_of_day("hour").alias("Turno"), "Unidade")
 
 
 def read_normalized(spark: SparkSession, data_dir: str, *feeds: str) -> list[DataFrame]:
@@ -104,7 +103,7 @@ def read_normalized(spark: SparkSession, data_dir: str, *feeds: str) -> list[Dat
 
 def _report_columns(cells: list[str], **readers: Column) -> list[Column]:
     usual = {cell: parse_date_lenient(cell) if is_date_cell(cell) else F.col(cell) for cell in cells}
-    return [F.col("branch_code"), *(column.alias(report_name(cell)) for cell, column in {**usual, **readers}.items())]
+    return [column.alias(report_name(cell)) for cell, column in {**usual, **readers}.items()]
 
 
 def _with_payment_key(df: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from caderneta.schemas import STUDENT
 from caderneta.session import materialize
 from caderneta.sources.feeds import read_table, read_tables
 
+_SIDES = ("one", "other")
+
 
 def duplicate_student_candidates(enrollments: DataFrame) -> DataFrame:
     """Pairs of students of one branch whose latest names, once folded, are equal or one edit apart.
@@ -22,42 +24,46 @@ def duplicate_student_candidates(enrollments: DataFrame) -> DataFrame:
     """
     latest = group_summary(keyed(enrollments, ["nome"]), STUDENT, {"nome": F.max_by("nome", "row_id")})
     folded = with_evaluated(latest, name=fold_name("nome")).where(F.col("name") != "")
-    name_id, who = F.xxhash64("branch_code", "name"), F.struct(*STUDENT, "name")
-    students = materialize(with_slice(folded.select(name_id.alias("name_id"), who.alias("who")), "who"))
-
-    pairs = _name_matches(students)
-    for side in ("one", "other"):
-        bearers = students.withColumnsRenamed({"name_id": f"{side}_id", "who": side})
-        pairs = join_slices(pairs, bearers, [f"{side}_id"], f"{side}_slices", "inner")
-    once = (F.col("one_id") < F.col("other_id")) | (F.col("one") < F.col("other"))
-    ordered = pairs.where(once).select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-    measured = ordered.where(F.col("a.branch_code") == F.col("b.branch_code")).select(
-        "a.branch_code",
-        *(F.col(f"{side}.codigo_aluno").alias(f"codigo_{side}") for side in "ab"),
-        *(F.col(f"{side}.name").alias(f"name_{side}") for side in "ab"),
-        F.levenshtein("a.name", "b.name", 1).alias("distance"),
+    students = materialize(with_slice(folded.select(*STUDENT, "name"), "codigo_aluno"))
+
+    pairs = _matching_names(students)
+    for side in _SIDES:
+        bearers = students.withColumn(side, F.struct("codigo_aluno", "name")).withColumnRenamed("name", f"{side}_name")
+        pairs = join_slices(pairs, bearers, ["branch_code", f"{side}_name"], f"{side}_slices", "inner")
+    once = pairs.where((F.col("distance") == 1) | (F.col("one") < F.col("other")))
+    by_code = {"a": F.least(*_SIDES), "b": F.greatest(*_SIDES)}
+    return once.select(
+        "branch_code",
+        *(student["codigo_aluno"].alias(f"codigo_{letter}") for letter, student in by_code.items()),
+        *(student["name"].alias(f"name_{letter}") for letter, student in by_code.items()),
+        "distance",
     )
-    return measured.where(F.col("distance") >= 0)
 
 
-def _name_matches(students: DataFrame) -> DataFrame:
-    """Pairs of names that may be within one edit, and each name with several students paired with itself.
+def _matching_names(students: DataFrame) -> DataFrame:
+    """Pairs of a branch's names that are one edit apart, and each name with several students paired with itself."""
+    names = group_summary(students, ["branch_code", "name"], {"slices": used_slices(), "students": F.count("*")})
+    names = materialize(names.withColumn("id", F.xxhash64("branch_code", "name")))
+    one, other = (
+        names.select("branch_code", *(F.col(column).alias(f"{side}_{column}") for column in ("id", "name", "slices")))
+        for side in _SIDES
+    )
+    candidates = _ids_sharing_a_variant(names).union(names.where(F.col("students") > 1).select("id", "id")).distinct()
+    named_pairs = candidates.join(one, "one_id").join(other, ["branch_code", "other_id"])
+    return named_pairs.withColumn("distance", F.levenshtein("one_name", "other_name", 1)).where(F.col("distance") >= 0)
+
 
-    Two names are within one edit only if they become equal when each loses at most one character. Those
-    variants are joined as hashes; the few names that share one are measured later.
+def _ids_sharing_a_variant(names: DataFrame) -> DataFrame:
+    """Two names are one edit apart only if they become equal when each loses at most one character.
+
+    Those variants are joined as hashes. Only names a single deletion away can share one, so their number is
+    bounded by the length of a name and the alphabet, not by the number of students.
     """
-    names = students.groupBy("name_id", "who.branch_code", "who.name").agg(
-        used_slices().alias("slices"), F.count("*").alias("students")
-    )
-    name, cut = F.col("name"), F.col("cut")
-    variant = F.xxhash64("branch_code", F.overlay(name, F.lit(""), cut, F.lit(1)))
-    cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-    variants = cuts.select(variant, "name_id", "slices")
-    one, other = (variants.toDF("variant", f"{side}_id", f"{side}_slices") for side in ("one", "other"))
+    cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+    variants = cuts.select(F.xxhash64("branch_code", F.overlay("name", F.lit(""), "cut", 1)), "id")
+    one, other = (variants.toDF("variant", f"{side}_id") for side in _SIDES)
     # Spark's size estimate ignores the explode, and would have it broadcast a side many times too large.
-    sharing = one.join(other.hint("merge"), "variant")
-    near = sharing.where(F.col("one_id") < F.col("other_id")).drop("variant").distinct()
-    return near.union(names.where(F.col("students") > 1).select("name_id", "slices", "name_id", "slices"))
+    return one.join(other.hint("merge"), "variant").where(F.col("one_id") < F.col("other_id")).drop("variant")
 
 
 def student_identity_clusters(

@@ -8,13 +8,19 @@ from caderneta.functions.amounts import exact_sum, ratio
 from caderneta.operators.aggregates import group_summary, stack
 from caderneta.operators.columns import decimals_as_doubles
 from caderneta.operators.joins import join_fill_zero
-from caderneta.plans.reports.attendance import RECENT_COLUMNS, attendance_summary
+from caderneta.plans.reports.attendance import RECENT_COLUMNS, attendance_summary_of_feed
 from caderneta.plans.reports.installments import debts_report, receivables_report
-from caderneta.plans.reports.normalize import read_normalized
+from caderneta.plans.reports.normalize import (
+    normalize_debts,
+    normalize_enrollments,
+    normalize_payment_detail,
+    normalize_payment_ledger,
+    normalize_receivables,
+)
 from caderneta.plans.reports.payments import payments_report
 from caderneta.plans.reports.summaries import active_contracts, overdue_summary, paid_summary, upcoming_summary
 from caderneta.schemas import FEED_CELLS, REPORT_STUDENT
-from caderneta.sources.feeds import read_table
+from caderneta.sources.feeds import read_tables
 
 
 def students_at_risk(
@@ -71,20 +77,26 @@ def branch_scorecard(
 
 def students_at_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list: students with an active contract who stopped coming or fell behind on payments."""
-    enrollments, attendance, debts = read_normalized(spark, data_dir, "enrollments", "attendance", "debts")
+    tables = read_tables(spark, data_dir, "branches", "enrollments", "attendance", "debts")
+    branches, enrollments, attendance, debts = tables
     return students_at_risk(
-        active_contracts(enrollments), attendance_summary(attendance), overdue_summary(debts_report(debts))
+        active_contracts(normalize_enrollments(enrollments, branches)),
+        attendance_summary_of_feed(attendance, branches),
+        overdue_summary(debts_report(normalize_debts(debts, branches))),
     )
 
 
 def branch_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All branches compared on active students, money and recent kitchen attendance."""
-    ledger, detail, debts, receivables, enrollments, attendance = read_normalized(spark, data_dir, *FEED_CELLS)
+    tables = read_tables(spark, data_dir, "branches", *FEED_CELLS)
+    branches, ledger, detail, debts, receivables, enrollments, attendance = tables
+    payments = payments_report(normalize_payment_ledger(ledger, branches), normalize_payment_detail(detail, branches))
+    overdue = debts_report(normalize_debts(debts, branches))
     return branch_scorecard(
-        read_table(spark, data_dir, "branches"),
-        active_contracts(enrollments),
-        attendance_summary(attendance),
-        paid_summary(payments_report(ledger, detail)),
-        overdue_summary(debts_report(debts)),
-        upcoming_summary(receivables_report(receivables), debts_report(debts)),
+        branches,
+        active_contracts(normalize_enrollments(enrollments, branches)),
+        attendance_summary_of_feed(attendance, branches),
+        paid_summary(payments),
+        overdue_summary(overdue),
+        upcoming_summary(receivables_report(normalize_receivables(receivables, branches)), overdue),
     )

@@ -6,16 +6,29 @@ import pytest
 
 from caderneta import rules
 from caderneta.errors import FeedError, MissingTableError
+from caderneta.operators.joins import join_outer_chain
 from caderneta.plans.reports import run as tables
-from caderneta.plans.reports.attendance import attendance_report_job, attendance_summary
+from caderneta.plans.reports.attendance import (
+    attendance_recent,
+    attendance_report_job,
+    attendance_summary,
+    attendance_totals,
+    last_presence,
+)
 from caderneta.plans.reports.enrollments import enrollment_flow
 from caderneta.plans.reports.installments import debts_report_job
-from caderneta.plans.reports.normalize import normalize_payment_detail, normalize_payment_ledger
+from caderneta.plans.reports.normalize import (
+    normalize_attendance,
+    normalize_payment_detail,
+    normalize_payment_ledger,
+    tag_branch,
+)
 from caderneta.plans.reports.payments import payments_report, payments_report_job
 from caderneta.plans.reports.refresh import PUBLISHED_TABLES, refresh_reports
 from caderneta.plans.reports.summaries import overdue_summary_job, upcoming_summary_job
+from caderneta.schemas import REPORT_STUDENT_CLASS
 from caderneta.sources.exports import read_export
-from caderneta.sources.feeds import branch_table
+from caderneta.sources.feeds import branch_table, read_tables
 from caderneta.sources.stored import read_dataset
 from tests.small_school import BRANCHES, land_all
 from tests.support import assert_same_result, raw_table, rows_of
@@ -133,3 +146,23 @@ def test_a_strict_report_lists_its_bad_rows_and_publishes_nothing(spark, dirty_d
 def test_a_strict_summary_refuses_unreadable_numbers(spark, dirty_dir, job):
     with pytest.raises(FeedError, match="dot-decimal"):
         job(spark, dirty_dir, strict=True)
+
+
+def test_strict_reading_ignores_unlisted_branches(spark):
+    branches = branch_table(spark, BRANCHES)
+    ledger = raw_table(spark, "payment_ledger", "branch_code valor", (1, "5"), (3, "isento"))
+    marks = raw_table(spark, "attendance", "branch_code horario_aula", (1, "08:00"), (3, "8h"))
+    assert rows_of(normalize_payment_ledger(ledger, branches, strict=True), "Valor") == [(5,)]
+    assert rows_of(normalize_attendance(marks, branches, strict=True), "Turno") == [("Manha",)]
+
+
+def test_every_ledger_row_is_either_published_or_quarantined(spark, dirty_dir, root):
+    published = payments_report_job(spark, dirty_dir, root).count()
+    listed = tag_branch(*read_tables(spark, dirty_dir, "payment_ledger", "branches")).count()
+    assert published + read_dataset(spark, root, tables.BAD_LEDGER_ROWS).count() == listed
+
+
+def test_the_summary_equals_its_three_parts_joined_however_the_marks_are_partitioned(spark, dirty_dir):
+    marks = normalize_attendance(*read_tables(spark, dirty_dir, "attendance", "branches"))
+    parts = [part(marks) for part in (last_presence, attendance_totals, attendance_recent)]
+    assert_same_result(attendance_summary(marks.repartition(5)), join_outer_chain([], REPORT_STUDENT_CLASS, parts))

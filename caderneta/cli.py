@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args
 
+from caderneta import rules
 from caderneta.catalog import Job, all_jobs
 from caderneta.errors import ConcurrentWriteError, FeedError, MissingTableError
 from caderneta.plans.reports.refresh import REFRESH_JOBS, refresh_reports
@@ -56,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--jobs", nargs="+", choices=list(REFRESH_JOBS), default=list(REFRESH_JOBS))
     refresh.add_argument("--run-id", help="repeat the id of a stopped refresh to finish it")
     refresh.add_argument("--since", **_OPTION_KINDS[date], help="ignore runs before this date")
+    refresh.add_argument("--default-account", default=rules.DEFAULT_ACCOUNT, help="for payments that name none")
     refresh.add_argument("--layout", choices=get_args(Layout), default="bundles")
     refresh.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
 
@@ -94,7 +96,8 @@ def _list(_options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     branches = dict(options.branch) if options.branch else read_table(spark, options.branches_in, "branches")
-    chosen = {name: getattr(options, name) for name in ("jobs", "run_id", "strict", "layout", "since")}
+    passed_on = ("jobs", "run_id", "strict", "layout", "since", "default_account")
+    chosen = {name: getattr(options, name) for name in passed_on}
     ran = refresh_reports(spark, options.landing, options.out, branches, **chosen)
     print(f"Ran: {', '.join(ran) or 'nothing, as all jobs had finished'}")
 

@@ -28,12 +28,18 @@ def shift_of_day(hour: ColumnLike) -> Column:
     )
 
 
+def is_lesson_slot(time: ColumnLike) -> Column:
+    """True for a time with a start and a later end. Both are padded, so they compare as text."""
+    time = as_column(time)
+    return time.rlike(_SLOT_PATTERN) & (time.substr(9, 5) > time.substr(1, 5))
+
+
 def lesson_slot(time: ColumnLike) -> Column:
     """A struct of `start` and `end` in minutes since midnight; null unless both are there, in that order."""
     time = as_column(time)
     start = _two_digits(time, 1) * 60 + _two_digits(time, 4)
     end = _two_digits(time, 9) * 60 + _two_digits(time, 12)
-    return F.when(time.rlike(_SLOT_PATTERN) & (end > start), F.struct(start.alias("start"), end.alias("end")))
+    return F.when(is_lesson_slot(time), F.struct(start.alias("start"), end.alias("end")))
 
 
 def _two_digits(time: Column, position: int) -> Column:

@@ -17,7 +17,7 @@ from caderneta.operators.aggregates import (
     pivot_counts,
 )
 from caderneta.operators.bounded import distinct_values, values_if_few
-from caderneta.operators.columns import select_columns, select_existing
+from caderneta.operators.columns import named, select_columns, select_existing
 from caderneta.operators.filters import keep_readable, scan_date_range
 from caderneta.operators.joins import salted_lookup_join
 from caderneta.operators.timeline import so_far
@@ -32,6 +32,8 @@ ATTENDANCE_BY_BRANCH = "attendance_by_branch"
 STATUS_COUNTS = "attendance_status_counts"
 
 _LESSON = [*STUDENT_CLASS, "data_aula", "horario_aula"]
+# Further from 1970, in either direction, than any date that a cell can hold.
+_FAR_OFF_DAYS = 10_000_000
 
 
 def branch_attendance_extract(
@@ -105,31 +107,36 @@ def _lessons_by_status_text(marks: DataFrame) -> DataFrame:
 def attendance_outside_enrollment(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Days on which a student came to lessons although none of their enrollments was in force.
 
-    Each student's enrollments are merged into a short list of periods, so a mark meets one row, not one per
-    enrollment, and only the few marks outside them go on to be grouped.
+    A mark meets the few gaps between its student's enrollments, not each enrollment, and only the marks that
+    fall into a gap go on to be grouped.
     """
-    day, periods = F.col("data_aula"), F.col("periods")
     marks = dated_marks(keyed(attendance.where(attended()), STUDENT))
-    covered = F.exists(periods, lambda period: day.between(period["start"], period["end"]))
-    outside = salted_lookup_join(marks, _enrolled_periods(enrollments), STUDENT).where(periods.isNull() | ~covered)
-    reason = (
-        F.when(periods.isNull(), "never_enrolled")
-        .when(day < F.array_min(periods)["start"], "before_enrollment")
-        .otherwise("after_withdrawal")
-    )
-    return outside.groupBy(*STUDENT, "data_aula", reason.alias("reason")).agg(F.count("*").alias("marks"))
-
-
-def _enrolled_periods(enrollments: DataFrame) -> DataFrame:
-    """Per student, the periods of their enrollments with overlapping ones merged: at most one per calendar day."""
-    dated = keep_readable(enrollments, start=parse_date_lenient("data_matricula"))
-    closed = dated.withColumn("end", F.coalesce(parse_date_lenient("data_baixa"), F.lit(date.max)))
-    earlier = Window.partitionBy(*STUDENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    after_gap = F.col("start") > F.max("end").over(earlier)
-    flagged = group_max(closed, [*STUDENT, "start"], "end").withColumn("after_gap", after_gap)
-    numbered = flagged.withColumn("gaps", F.count_if("after_gap").over(so_far(STUDENT, "start")))
-    merged = group_summary(numbered, [*STUDENT, "gaps"], {"start": F.min("start"), "end": F.max("end")})
-    return group_summary(merged, STUDENT, {"periods": F.collect_list(F.struct("start", "end"))})
+    in_gap = F.col("reason").isNull() | F.unix_date("data_aula").between(F.col("first_day"), F.col("last_day"))
+    outside = salted_lookup_join(marks, _enrollment_gaps(enrollments), STUDENT).where(in_gap)
+    reason = F.coalesce("reason", F.lit("never_enrolled")).alias("reason")
+    return outside.groupBy(*STUDENT, "data_aula", reason).agg(F.count("*").alias("marks"))
+
+
+def _enrollment_gaps(enrollments: DataFrame) -> DataFrame:
+    """Per student, the stretches of day numbers before, between and after their enrollments."""
+    start, end = F.col("start"), F.col("end")
+    withdrawal = F.coalesce(F.unix_date(parse_date_lenient("data_baixa")), F.lit(_FAR_OFF_DAYS))
+    dated = keep_readable(enrollments, start=F.unix_date(parse_date_lenient("data_matricula")))
+    periods = group_max(dated.withColumn("end", F.greatest(withdrawal, start - 1)), [*STUDENT, "start"], "end")
+
+    in_order = Window.partitionBy(*STUDENT).orderBy("start")
+    before = {
+        "reason": F.lit("before_enrollment"),
+        "first_day": F.when(F.row_number().over(in_order) == 1, -_FAR_OFF_DAYS),
+        "last_day": start - 1,
+    }
+    after = {
+        "reason": F.lit("after_withdrawal"),
+        "first_day": F.max(end).over(so_far(STUDENT, "start")) + 1,
+        "last_day": F.lead(start, default=_FAR_OFF_DAYS).over(in_order) - 1,
+    }
+    gaps = periods.withColumn("gaps", F.array(F.struct(*named(before)), F.struct(*named(after))))
+    return gaps.select(*STUDENT, F.inline("gaps")).where(F.col("first_day") <= F.col("last_day"))
 
 
 def branch_attendance_extract_job(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caderneta import rules
 from caderneta.functions.cells import non_empty
 from caderneta.functions.dates import month_start
-from caderneta.functions.lessons import lesson_slot
+from caderneta.functions.lessons import is_lesson_slot, lesson_slot
 from caderneta.operators.aggregates import distinct_rows, group_summary
 from caderneta.operators.effects import adjusted_means
 from caderneta.operators.filters import keep_readable
@@ -21,7 +21,8 @@ def teacher_workload(attendance: DataFrame) -> DataFrame:
     """Per teacher and month, the time slots taught, and their minutes with and without overlaps."""
     marks = attendance.where(non_empty("professor"))
     as_written = distinct_rows(marks, ["branch_code", "professor", "data_aula", "horario_aula"])
-    slots = distinct_rows(_timed(as_written), [*_TEACHER_MONTH, "data_aula", "slot.start", "slot.end"])
+    timed = keep_readable(_with_month(as_written), slot=lesson_slot("horario_aula"))
+    slots = distinct_rows(timed, [*_TEACHER_MONTH, "data_aula", "slot.start", "slot.end"])
 
     start, end = F.col("start"), F.col("end")
     earlier = Window.partitionBy(*_TEACHER_MONTH, "data_aula").orderBy(start, end)
@@ -36,7 +37,8 @@ def teacher_workload(attendance: DataFrame) -> DataFrame:
             "worked_minutes": F.sum("new_minutes"),
         },
     )
-    students = group_summary(_timed(marks), _TEACHER_MONTH, {"students": F.count_distinct("codigo_aluno")})
+    taught = _with_month(marks.where(is_lesson_slot("horario_aula")))
+    students = group_summary(taught, _TEACHER_MONTH, {"students": F.count_distinct("codigo_aluno")})
     return workload.join(students, _TEACHER_MONTH)
 
 
@@ -51,9 +53,8 @@ def teacher_attendance_effects(attendance: DataFrame, penalty: float = 2.0) -> D
     return fitted.toDF("branch_code", "professor", "students", "raw_rate", "adjusted_rate")
 
 
-def _timed(marks: DataFrame) -> DataFrame:
-    timed = keep_readable(dated_marks(marks), slot=lesson_slot("horario_aula"))
-    return timed.withColumn("month", month_start("data_aula"))
+def _with_month(marks: DataFrame) -> DataFrame:
+    return dated_marks(marks).withColumn("month", month_start("data_aula"))
 
 
 def teacher_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ The ledger is the accurate record of money but names no student. The detail feed
 lines. The report is the ledger, completed from each payment's first line.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caderneta import rules
 from caderneta.functions.dates import date_parts
 from caderneta.operators.columns import decimals_as_doubles, drop_columns, rename_columns, select_existing
 from caderneta.operators.joins import join_indicator
@@ -52,7 +54,7 @@ def quarantine_bad_ledger_rows(run: ReportRun) -> None:
 
 def publish_payments(run: ReportRun) -> DataFrame:
     """Quarantine the bad ledger rows and publish the others; the export withholds the course."""
-    ledger = normalize_payment_ledger(run.feeds["payment_ledger"], run.branches, run.strict)
+    ledger = normalize_payment_ledger(run.feeds["payment_ledger"], run.branches, run.strict, run.default_account)
     detail = normalize_payment_detail(run.feeds["payment_detail"], run.branches)
     report = decimals_as_doubles(payments_report(ledger, detail))
     writes = partial(run.publish, report, PAYMENTS, export_drop=["Curso"]), partial(quarantine_bad_ledger_rows, run)
@@ -61,7 +63,12 @@ def publish_payments(run: ReportRun) -> DataFrame:
 
 
 def payments_report_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    strict: bool = False,
+    default_account: str = rules.DEFAULT_ACCOUNT,
 ) -> DataFrame:
     """Publish every payment with the student, cashier and course behind it."""
-    return publish_payments(ReportRun.over_tables(spark, data_dir, PAYMENT_FEEDS, out_dir, strict))
+    run = ReportRun.over_tables(spark, data_dir, PAYMENT_FEEDS, out_dir, strict)
+    return publish_payments(replace(run, default_account=default_account))

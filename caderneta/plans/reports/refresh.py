@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caderneta import rules
 from caderneta.operators.aggregates import stack
 from caderneta.operators.filters import fail_on_any
 from caderneta.operators.joins import join_fill_zero
@@ -70,6 +71,7 @@ def refresh_reports(
     strict: bool = False,
     layout: Layout = "bundles",
     since: date | None = None,
+    default_account: str = rules.DEFAULT_ACCOUNT,
 ) -> list[str]:
     """Run `jobs` over a landing folder, publishing under `root`, and return the names of those that ran.
 
@@ -100,7 +102,7 @@ def refresh_reports(
         if strict:
             fail_on_unsound(intake.read([UNSOUND_PART]))
             fail_on_any(strict_rule_violations(rows), "Some cells are unreadable")
-    run = ReportRun(spark, rows, branches, root, strict, run_id=run_id)
+    run = ReportRun(spark, rows, branches, root, strict, run_id=run_id, default_account=default_account)
     side_by_side(spark, (partial(REFRESH_JOBS[name].publish, run) for name in started))
     if is_pending("overview"):
         publish_overview(run)

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caderneta import rules
 from caderneta.session import output_folder
 from caderneta.sources.exports import publish
 from caderneta.sources.feeds import read_feeds
@@ -32,7 +33,8 @@ class ReportRun:
     """One run of the report jobs.
 
     A `strict` run fails on a cell that a lenient one sets aside or reads as null. Without `export`, tables
-    are stored but get no CSV copy. Each published table notes the `run_id` that made it.
+    are stored but get no CSV copy. Each published table notes the `run_id` that made it. Payments that name no
+    account are booked to `default_account`.
     """
 
     spark: SparkSession
@@ -42,6 +44,7 @@ class ReportRun:
     strict: bool = False
     export: bool = True
     run_id: str | None = None
+    default_account: str = rules.DEFAULT_ACCOUNT
 
     @classmethod
     def over_tables(

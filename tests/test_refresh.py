@@ -40,6 +40,11 @@ def test_a_broken_fetch_falls_back_and_an_empty_one_leaves_no_rows(spark, landin
     ]
 
 
+def test_the_caller_chooses_the_account_of_payments_that_name_none(spark, root, refresh):
+    refresh(jobs=["payments"], default_account="Banco")
+    assert rows_of(read_dataset(spark, root, tables.PAYMENTS), "Conta") == [("",), ("Banco",), *[("Caixa",)] * 3]
+
+
 def test_bad_ledger_rows_go_to_the_quarantine(spark, landing, root, refresh):
     land(landing, "payment_ledger", 1, body_of("payment_ledger", [{"codigo_cobranca": "5", "valor": "1.234,50"}]))
     refresh(jobs=["payments"])

@@ -5,13 +5,14 @@ import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from caderneta.errors import ConcurrentWriteError, FeedError, MissingTableError
-from caderneta.session import shared_folder
+from caderneta.session import materialize, shared_folder
 from caderneta.sources.exports import export_csv, publish, read_csv, read_export
 from caderneta.sources.feeds import branch_table, read_table
 from caderneta.sources.keyed import KeyedTable
@@ -139,3 +140,13 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert [shared_folder(named)] == chosen == ["hdfs:///shared"]
+
+
+def test_a_materialized_table_lives_in_the_shared_folder_and_not_on_executors(spark, tmp_path):
+    pq.write_table(arrow_table("debts", [{}, {}]), tmp_path / "debts.parquet")
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    kept = materialize(read_table(spark, str(tmp_path), "debts"))
+    (tmp_path / "debts.parquet").write_bytes(b"")
+    assert set(folder.iterdir()) - before
+    assert (kept.is_cached, kept.count()) == (False, 2)

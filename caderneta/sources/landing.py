@@ -7,7 +7,8 @@ A folder holds one of two layouts:
     responses  feed=<feed>/branch_code=<code>/run_date=<yyyy-mm-dd>/<page_id>.json
                one response per file, byte for byte as it came; Spark skips a file of no bytes
 
-Bundles suit large volumes, since they can be split and keep the number of files down.
+Bundles suit large volumes, since they can be split and keep the number of files down. A body may be anything,
+but a bundle line that is itself not JSON fails the read, as there is then no page to set aside.
 """
 
 from typing import Literal

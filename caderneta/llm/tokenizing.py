@@ -1,10 +1,14 @@
 """Encoding whole texts with a file of the `tokenizers` library, in bounded chunks on the executors."""
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -17,31 +21,39 @@ from caderneta.llm.batches import chunks
 ID_LISTS = pa.list_(pa.int32())
 
 _CHUNK_BYTES = 4 << 20
-_CACHED_WORDS = 2_000_000
+_CACHED_WORDS = 1_200_000
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 256
 
+# Normalising and splitting, which are most of a tokenizer's work, leave a word of these Latin-1 letters as it is.
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_COMBINING_MARK = "[\u0300-\u036f]"
+_LETTER, _PUNCTUATION = 1, 2
+_KIND_OF_BYTE = bytes(
+    _LETTER * (chr(byte) in string.ascii_letters) + _PUNCTUATION * (chr(byte) in string.punctuation) for byte in range(256)
+)
+_PROBE = "One, TWO!?\n\nÉtés Straße. 34\t\u0301five it's 'tis "
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's `definition` as JSON, and the id that ends each document.
 
-    `drops_white_space` says that no token spans or shows white space. Each distinct word then needs to be encoded
-    only once per worker, which gives the same ids several times faster.
+    `by_word` is for a tokenizer that lower-cases, drops white space and parts letters from punctuation. Each distinct
+    word then needs to be encoded only once per worker, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
     end_id: int
-    drops_white_space: bool = False
+    by_word: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, drops_white_space: bool = False) -> "Vocabulary":
+    def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> "Vocabulary":
         """Read the file where the application runs. It travels with the tasks, so executors need no copy."""
-        vocabulary = cls(Path(path).read_text("utf-8"), end_id, drops_white_space)
-        if drops_white_space:
-            words = ["One", "two,", "3", "́four", "'s"]
-            whole, *alone = _encoder(vocabulary).encode_whole(["{} {}\n\n{} {}\t{} ".format(*words), *words]).to_pylist()
-            if whole != [token for word in alone for token in word]:
-                raise ValueError(f"The tokenizer {path} does not drop white space")
+        vocabulary = cls(Path(path).read_text("utf-8"), end_id, by_word)
+        encoder, probe = _encoder(vocabulary), pa.array([_PROBE])
+        if by_word and encoder.encode_by_word(probe) != encoder.encode_whole(probe):
+            raise ValueError(f"The tokenizer {path} cannot be applied word by word")
         return vocabulary
 
     @property
@@ -55,8 +67,8 @@ class Vocabulary:
         encoder = _encoder(self)
         for batch in batches:
             for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), _CHUNK_BYTES):
-                texts = batch["text"][rows]
-                ids = encoder.encode_by_word(texts) if self.drops_white_space else encoder.encode_whole(texts.to_pylist())
+                texts = batch["text"][rows].cast(pa.string())
+                ids = encoder.encode_by_word(texts) if self.by_word else encoder.encode_whole(texts)
                 offsets = ids.offsets.to_numpy()
                 ended = np.insert(ids.values.to_numpy(), offsets[1:], self.end_id)
                 yield batch[rows], pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
@@ -64,7 +76,7 @@ class Vocabulary:
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The lower-casing word-level BPE that the jobs use, from `folder` or else from `TOKENIZER_DIR`; id 1 ends a text."""
-    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, drops_white_space=True)
+    return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, by_word=True)
 
 
 def ids_checksum(ids: np.ndarray) -> int:
@@ -73,7 +85,7 @@ def ids_checksum(ids: np.ndarray) -> int:
 
 
 class _Encoder:
-    """A loaded tokenizer, with the ids of a bounded number of words that it has seen."""
+    """A loaded tokenizer, and the two ways of applying it to texts."""
 
     def __init__(self, definition: str):
         # Spark gives a task one core.
@@ -81,39 +93,100 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
+        special = (re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
+        self._delicate = "|".join([_COMBINING_MARK, *(f"(?i:{token})" for token in special)])
+        self._word_cache = _WordCache(self.tokenizer)
 
-    def encode_whole(self, texts: list[str]) -> pa.ListArray:
-        encoded = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+    def encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encoded = (self.tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
         return pa.array([np.array(encoding.ids, np.int32) for encoding in encoded], ID_LISTS)
 
     def encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.values.dictionary_encode()
-        per_word = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+        # Case and spacing decide what a special token matches and what a combining mark composes with.
+        simple = pc.if_else(pc.match_substring_regex(texts, self._delicate), texts, _with_fewer_spellings(texts))
+        split = pc.ascii_split_whitespace(simple)
+        _, byte_offsets, ids = self._word_cache.look_up(split.values).buffers()
+        offsets = np.frombuffer(byte_offsets, np.int32)[split.offsets] // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
+
+
+class _WordCache:
+    """The ids of a bounded number of words, each as the bytes of 32-bit integers.
+
+    A word's slot says where it was last put. What is there is compared with it, so sharing a slot only costs time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._clear()
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word; those not at hand are encoded now, each once."""
         if len(self._words) > _CACHED_WORDS:
-            # The words that came first are the likeliest to come again.
-            self._words, self._word_ids = self._words[: _CACHED_WORDS // 2], self._word_ids[: _CACHED_WORDS // 2]
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(words), -1)
-        places[wanted_as[hits]] = hits
-
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        new = words.take(missing)
-        calls = (new[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(new), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, np.int32))
+            self._clear()
+        slots = _slots(words)
+        places = self._places[slots]
+        missed = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        new = words.take(missed).dictionary_encode()
+        self._places[slots[missed]] = places[missed] = self._add(new.dictionary)[new.indices]
+        return self._ids.take(places)
+
+    def _clear(self) -> None:
+        self._places, self._words, self._ids = np.zeros(1 << _SLOT_BITS, np.int32), pa.array([""]), pa.array([b""])
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$"))
+        plain, other = words.filter(is_plain), words.filter(~is_plain)
+        places = len(self._words) + np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        ids = [*map(self._encode_plain, _calls(plain)), *map(self._encode_any, _calls(other))]
+        self._words, self._ids = pa.concat_arrays([self._words, plain, other]), pa.concat_arrays([self._ids, *ids])
+        return places
+
+    @cached_property
+    def _model_spelling(self) -> dict[int, str]:
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(letter)[0][0] for letter in _PLAIN_LETTERS} | {ord(" "): " "}
+
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        tokens = list(map(self._tokenizer.model.tokenize, " ".join(words).translate(self._model_spelling).split(" ")))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+        return _as_bytes(ids, np.cumsum([0, *map(len, tokens)]))
+
+    def _encode_any(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return _as_bytes(np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    """A multiplicative hash of each word's first and last eight bytes."""
+    _, offset_buffer, data = words.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(words) + 1)
+    eights = np.ndarray(len(data) + 1, "<u8", data.to_pybytes() + bytes(8), strides=1)
+    starts, beyond = offsets[:-1], (8 * (8 - np.diff(offsets)).clip(min=0)).astype(np.uint8)
+    first, last = eights[starts] << beyond, eights[np.maximum(offsets[1:] - 8, starts)] << beyond
+    golden = np.uint64(0x9E3779B97F4A7C15)
+    return (((first >> beyond) * golden + (last >> 7)) * golden >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _calls(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield np.asarray(words[start : start + _WORDS_PER_CALL]).tolist()
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(4 * offsets.astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case, and with a space wherever punctuation follows one of these letters."""
+    _, offset_buffer, data_buffer = pc.ascii_lower(texts).buffers()
+    offsets, data = np.frombuffer(offset_buffer, np.int32, len(texts) + 1), data_buffer.to_pybytes()
+    kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    cuts = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)) + 1
+    spaced = np.insert(np.frombuffer(data, np.uint8), cuts, ord(" "))
+    moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
 
 
 @lru_cache(maxsize=1)

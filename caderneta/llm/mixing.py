@@ -122,7 +122,7 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
 
 
 def _solve_tilts(plan: MixPlan, histogram: DataFrame) -> MixPlan:
-    """Newton steps on the dual, whose Hessian is diagonal. One that would leave the known bracket bisects it instead."""
+    """Newton steps on the dual, whose Hessian is diagonal. One that would leave the known bracket halves it."""
     tilt, excess, target = F.col("tilt"), F.col("excess"), F.col("target")
     lowest = F.least(F.lit(0.0), F.log(F.try_divide(target, F.col("source_size") * plan.base_rate)))
     start = {"tilt": F.lit(0.0), "low": lowest, "high": F.lit(math.log(plan.max_copies / plan.base_rate))}

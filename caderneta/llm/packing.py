@@ -32,7 +32,11 @@ _PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_toke
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW, length_classes: int = LENGTH_CLASSES, depth: int = DEPTH
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    window: int = WINDOW,
+    length_classes: int = LENGTH_CLASSES,
+    depth: int = DEPTH,
 ) -> DataFrame:
     """One row per piece: `doc_id`, `start`, `length`, `ids_crc32`, `doc_tokens`, `sequence_id`, `offset` and `ids`.
 
@@ -48,7 +52,7 @@ def pack_documents(
 
 
 def place_pieces(pieces: DataFrame, window: int, length_classes: int, depth: int) -> DataFrame:
-    """`piece_id`, `sequence_id` (from 0, without gaps) and `offset`, for unique `piece_id` and `length` up to `window`."""
+    """A `sequence_id`, from 0 without gaps, and an `offset` for each unique `piece_id` of a `length` that fits."""
     classes = min(length_classes, window)
     classed = pieces.withColumns(
         {
@@ -66,10 +70,11 @@ def place_pieces(pieces: DataFrame, window: int, length_classes: int, depth: int
     before = F.sum("count").over(Window.partitionBy("length_class").orderBy("salt")) - F.col("count")
     firsts = parts.select("length_class", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length_class", "salt").orderBy("piece_id"))
-    numbered = classed.join(F.broadcast(firsts), ["length_class", "salt"]).withColumn("rank", F.col("before") + within - 1)
+    counted = classed.join(F.broadcast(firsts), ["length_class", "salt"])
+    numbered = counted.select("piece_id", "length", "length_class", (F.col("before") + within - 1).alias("rank"))
 
     run = F.get("runs", count_at_most(F.col("first_ranks"), F.col("rank")) - 1)
-    slotted = numbered.join(F.broadcast(slots), "length_class").select("piece_id", "length", "rank", F.inline(F.array(run)))
+    slotted = numbered.join(F.broadcast(slots), "length_class").select(*numbered.columns, F.inline(F.array(run)))
     placed = slotted.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("piece_id"))
     return placed.select("piece_id", "sequence_id", (filled - F.col("length")).alias("offset"))
@@ -86,7 +91,8 @@ def assemble_sequences(packed: DataFrame, vocabulary: Vocabulary, window: int =
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences, pieces = packed.groupBy("sequence_id").agg(in_order.alias("pieces")), F.col("pieces")
     ids = map_column(padded, pieces["ids"], "array<int>")
-    return sequences.select("sequence_id", ids.alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["length"].alias("lengths"))
+    contents = pieces["doc_id"].alias("doc_ids"), pieces["length"].alias("lengths")
+    return sequences.select("sequence_id", ids.alias("ids"), *contents)
 
 
 def _stored_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:

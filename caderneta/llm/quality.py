@@ -154,7 +154,9 @@ def _separation_gradient(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[
     return -_sigmoid(-positive) / len(positive), _sigmoid(unlabelled) / len(unlabelled)
 
 
-def _minimise(positives: np.ndarray, unlabelled: np.ndarray, risk_gradient: Callable) -> tuple[tuple[float, ...], float]:
+def _minimise(
+    positives: np.ndarray, unlabelled: np.ndarray, risk_gradient: Callable
+) -> tuple[tuple[float, ...], float]:
     """Weights and intercept after full-batch Adam on standardised features."""
     centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
     samples = [np.column_stack([(rows - centre) / spread, np.ones(len(rows))]) for rows in (positives, unlabelled)]

@@ -62,7 +62,8 @@ def format_conversations(turns: DataFrame, template: str = TURN_TEMPLATE, part_t
     """
     shown = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("shown")
     in_order = F.sort_array(F.collect_list(F.struct("turn", "message_id", "parent_id", shown)))
-    parts = turns.groupBy("conversation_id", F.floor(F.col("turn") / part_turns).alias("part")).agg(in_order.alias("turns"))
+    part = F.floor(F.col("turn") / part_turns).alias("part")
+    parts = turns.groupBy("conversation_id", part).agg(in_order.alias("turns"))
     return parts.select(
         "conversation_id",
         "part",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caderneta.llm.arrays import let, sorted_contains
 from caderneta.llm.corpus import TERM, distinct_terms, whole_text, with_text
 from caderneta.llm.personal_data import PERSONAL_KINDS, personal_spans
-from caderneta.llm.spans import covered_until, find_spans, in_text_order, no_spans, replace_spans, text_between
+from caderneta.llm.spans import find_spans, in_text_order, no_spans, replace_spans, text_between, without_contained
 from caderneta.operators.joins import lookup_join
 from caderneta.session import materialize
 
@@ -76,7 +76,8 @@ def _with_spans(docs: DataFrame, carried: Column, policy: DisclosurePolicy) -> D
     mentions = texts.withColumn("mentions", personal_spans(F.col("text")))
 
     risky = mentions.join(_risky_forms(rows, mentions, policy), "text_hash", "left")
-    found = lookup_join(marked.drop("text"), risky.select("text_hash", _all_spans(policy).alias("spans")), ["text_hash"])
+    spans = risky.select("text_hash", _all_spans(policy).alias("spans"))
+    found = lookup_join(marked.drop("text"), spans, ["text_hash"])
     return found.drop("text_hash").unionByName(rows.where(is_clean).select("carried", no_spans().alias("spans")))
 
 
@@ -115,9 +116,10 @@ def _risky_forms(corpus: DataFrame, mentions: DataFrame, policy: DisclosurePolic
 
     information = F.log2(F.lit(corpus.count()) / F.col("with_entity"))
     disclosed = information + F.log2(F.col("with_both") / F.col("with_form"))
-    verdicts = counts.select("entity", "form", (disclosed > policy.max_disclosure * information + 1e-9).alias("too_much"))
-    judged = lookup_join(pairs, verdicts.where("too_much"), ["entity", "form"])
-    return judged.groupBy("text_hash").agg(F.sort_array(F.collect_set(F.when(F.col("too_much"), F.col("form")))).alias("risky"))
+    too_much = disclosed > policy.max_disclosure * information + 1e-9
+    verdicts = counts.where(too_much).select("entity", "form", F.col("form").alias("risky"))
+    judged = lookup_join(pairs, verdicts, ["entity", "form"])
+    return judged.groupBy("text_hash").agg(F.sort_array(F.collect_set("risky")).alias("risky"))
 
 
 def _canonical(span: Column) -> Column:
@@ -135,12 +137,6 @@ def _all_spans(policy: DisclosurePolicy) -> Column:
         still_risky = is_risky(policy.generalise(F.lower(span["value"])))
         return span.withField("kind", F.when(still_risky, REMOVED).otherwise(GENERALISED))
 
-    def outside_mentions(spans: Column) -> Column:
-        def keep(covered: Column) -> Column:
-            return F.filter(spans, lambda span, at: span["kind"].isin(*PERSONAL_KINDS) | (span["end"] > F.get(covered, at)))
-
-        return let(covered_until(spans), keep)
-
     terms = F.transform(find_spans(F.col("text"), REMOVED, TERM, lambda term: is_risky(F.lower(term))), treated)
     ordered = in_text_order(F.concat("mentions", terms), [*PERSONAL_KINDS, GENERALISED, REMOVED])
-    return F.when(F.size("risky") > 0, let(ordered, outside_mentions)).otherwise(F.col("mentions"))
+    return F.when(F.size("risky") > 0, without_contained(ordered, [GENERALISED, REMOVED])).otherwise(F.col("mentions"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import let
 from caderneta.llm.corpus import whole_text, with_text
-from caderneta.llm.spans import covered_until, find_spans, in_text_order, replace_spans
+from caderneta.llm.spans import find_spans, in_text_order, replace_spans, without_contained
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,11 @@ BASE32 = CharacterClass(string.ascii_uppercase + string.digits, window=20, min_b
 BASE64 = CharacterClass(string.ascii_letters + string.digits + "+/_-", window=24, min_bits=4.0)
 CHARACTER_CLASSES = (HEXADECIMAL, BASE32, BASE64)
 
+_CAMEL_CASE = "[a-z]*+(?:[A-Z][a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}))++"
 # Varied strings that are no secrets: numbers, words and paths or names made of them, UUIDs, alphabets, placeholders
 # and integrity hashes of public files.
 ALLOW_LIST = (
-    r"^(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[+/_-]++|$)|[+/_-])++$",
-    r"^[a-z]*+(?:[A-Z][a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}))++[0-9]{0,4}$",
+    rf"^(?:(?:{_CAMEL_CASE}|[A-Z]?[a-z]++|[A-Z]++|[0-9]++)[0-9]{{0,4}}+(?:[+/_-]|$)|[+/_-])++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"(?i)abcdefgh|01234567|12345678",
     r"(?i)example|placeholder|changeme|xxxxxx",
@@ -86,12 +86,6 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Se
         member = _class_pattern(chars.alphabet)
         return find_spans(text, ENTROPY_KIND, f"(?<!{member}){member}{{{chars.window},}}+", is_secret)
 
-    def without_contained(spans: Column) -> Column:
-        def keep(covered: Column) -> Column:
-            return F.filter(spans, lambda span, at: (span["kind"] != ENTROPY_KIND) | (span["end"] > F.get(covered, at)))
-
-        return let(covered_until(spans), keep)
-
     def has_long_value(assignment: Column) -> Column:
         return assignment.rlike(f"^{_ASSIGNED_TO}{_VALUE_CHARACTER}{{6}}")
 
@@ -101,7 +95,7 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Se
         find_spans(text, "hex", "[0-9a-f]{24,}+"),
         *map(by_entropy, classes),
     )
-    return let(in_text_order(found, [*PATTERN_KINDS, ENTROPY_KIND]), without_contained)
+    return without_contained(in_text_order(found, [*PATTERN_KINDS, ENTROPY_KIND]), [ENTROPY_KIND])
 
 
 def peak_entropy(run: Column, chars: CharacterClass) -> Column:
@@ -135,7 +129,8 @@ def _window_state(counts: Column, weight: Column, least: Column) -> Column:
 
 
 def _add_at(counts: Column, at: Column, change: int) -> Column:
-    return F.concat(F.slice(counts, 1, at), F.array(F.get(counts, at) + change), F.slice(counts, at + 2, F.size(counts)))
+    before, after = F.slice(counts, 1, at), F.slice(counts, at + 2, F.size(counts))
+    return F.concat(before, F.array(F.get(counts, at) + change), after)
 
 
 def _class_pattern(alphabet: str) -> str:

@@ -45,14 +45,18 @@ def in_text_order(spans: Column, kinds: Sequence[str]) -> Column:
 
     def keyed(span: Column) -> Column:
         rank = F.array_position(F.lit(list(kinds)), span["kind"])
-        return F.struct(span["start"].alias("start"), rank.alias("rank"), (-span["end"]).alias("end"), span.alias("span"))
+        return F.struct(span["start"].alias("start"), rank, -span["end"], span.alias("span"))
 
     return F.sort_array(F.transform(spans, keyed))["span"]
 
 
-def covered_until(spans: Column) -> Column:
-    """For each of the ordered spans, and once more after the last: the furthest end of the spans before it."""
-    return cumulative(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)
+def without_contained(spans: Column, kinds: Sequence[str]) -> Column:
+    """The ordered spans, less those of these kinds that lie within an earlier one."""
+
+    def keep(ordered: Column, covered: Column) -> Column:
+        return F.filter(ordered, lambda span, at: ~span["kind"].isin(*kinds) | (span["end"] > F.get(covered, at)))
+
+    return let(spans, lambda ordered: let(_covered_until(ordered), lambda covered: keep(ordered, covered)))
 
 
 def text_between(text: Column, spans: Column) -> Column:
@@ -63,7 +67,7 @@ def text_between(text: Column, spans: Column) -> Column:
             code_points = F.concat(F.lit(_UTF32_MARK), F.substring(wide, start * 4 + 1, (end - start) * 4))
             return F.when(start <= end, F.decode(code_points, "UTF-32"))
 
-        return F.zip_with(covered_until(spans), F.concat(spans["start"], F.array(F.length(text))), piece)
+        return F.zip_with(_covered_until(spans), F.concat(spans["start"], F.array(F.length(text))), piece)
 
     # In UTF-8, each cut would have to count code points from the beginning of the text.
     return let(F.encode(text, "UTF-32"), cut)
@@ -82,4 +86,10 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
 
 def span_list(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas. It does not repeat what they hold."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
+
+
+def _covered_until(spans: Column) -> Column:
+    """For each of the ordered spans, and once more after the last: the furthest end of the spans before it."""
+    return cumulative(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)

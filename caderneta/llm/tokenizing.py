@@ -30,7 +30,8 @@ _PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïð
 _COMBINING_MARK = "[\u0300-\u036f]"
 _LETTER, _PUNCTUATION = 1, 2
 _KIND_OF_BYTE = bytes(
-    _LETTER * (chr(byte) in string.ascii_letters) + _PUNCTUATION * (chr(byte) in string.punctuation) for byte in range(256)
+    _LETTER if char in string.ascii_letters else _PUNCTUATION if char in string.punctuation else 0
+    for char in map(chr, range(256))
 )
 _PROBE = "One, TWO!?\n\nÉtés Straße. 34\t\u0301five it's 'tis "
 
@@ -75,7 +76,7 @@ class Vocabulary:
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The lower-casing word-level BPE that the jobs use, from `folder` or else from `TOKENIZER_DIR`; id 1 ends a text."""
+    """The jobs' lower-casing word-level BPE, from `folder` or else from `TOKENIZER_DIR`; id 1 ends a text."""
     return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, by_word=True)
 
 
@@ -154,7 +155,8 @@ class _WordCache:
 
     def _encode_any(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        return _as_bytes(np.array(encoding.ids, np.int32), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return _as_bytes(np.array(encoding.ids, np.int32), offsets)
 
 
 def _slots(words: pa.Array) -> np.ndarray:

@@ -26,6 +26,7 @@ BLOCK_QUERIES = 8192
 
 _PAGE_COLUMNS = "page long, ids array<long>, lows array<long>, widths array<long>, cells binary, exact binary"
 _BOUNDS_AT_ONCE = 1 << 20
+_MAX_SCORE = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -39,13 +40,12 @@ class ApproximationFile:
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and `vector`, which holds floor(scale * x) for each component x of the column `embedding`.
 
-    A row takes no part if its id or embedding is null, a component is null or not finite, or it is so long that an
-    inner product could overflow a long. Rows that share an id count once, with the smallest of their vectors.
+    A row takes no part if its id or embedding is null, or a component is null, not finite, or at least 2 ** 61 in
+    size once scaled. Rows that share an id count once, with the smallest of their vectors.
     """
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + (F.abs(value) + 1) ** 2)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    vector = F.transform(scaled, lambda value: F.floor(value).cast("int"))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(scaled, lambda value: F.abs(value) < 2.0**61))
+    vector = F.transform(scaled, lambda value: F.floor(value))
     return usable.groupBy("vec_id").agg(F.min(vector).alias("vector"))
 
 
@@ -65,18 +65,22 @@ def build_approximation_file(
     return ApproximationFile(materialize(pages), page_count)
 
 
-def top_inner_products(index: ApproximationFile, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def top_inner_products(
+    index: ApproximationFile, queries: DataFrame, k: int, block_queries: int = BLOCK_QUERIES
+) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best rows, or all if there are fewer.
 
     `queries` are `integer_vectors` too. The row with a query's own id is no candidate, ties go to the smaller id, and
-    of two vectors of different sizes the shorter counts as padded with zeros.
+    of two vectors of different sizes the shorter counts as padded with zeros. A score that a long cannot hold
+    stops at its limit.
     """
 
     def search(page: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(page, block, k)
 
     block_count = max(1, math.ceil(queries.count() / block_queries))
-    blocks = queries.select("vec_id", "vector", _dealt(block_count).alias("block"), _each_of(index.page_count).alias("page"))
+    dealt = queries.select("vec_id", "vector", _dealt(block_count).alias("block"))
+    blocks = dealt.withColumn("page", _each_of(index.page_count))
     pages = index.pages.withColumn("block", _each_of(block_count))
     expose_library()
     tiles = pages.groupBy("page", "block").cogroup(blocks.groupBy("page", "block"))
@@ -95,12 +99,18 @@ def refine(
     best_ids, best_scores, step = ids[:0], np.zeros(0, np.int64), 2 * k
     while queue.size and (len(best_ids) < k or upper[queue[0]] >= best_scores[-1]):
         read, queue, step = queue[:step], queue[step:], 2 * step
-        seen_ids, scores = np.append(best_ids, ids[read]), np.append(best_scores, exact[read] @ query)
+        seen_ids, scores = np.append(best_ids, ids[read]), np.append(best_scores, _exact_scores(exact[read], query))
         top = np.lexsort((seen_ids, -scores))[:k]
         best_ids, best_scores = seen_ids[top], scores[top]
     return best_ids, best_scores
 
 
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    if (np.abs(vectors) @ np.abs(query).astype(float)).max() < 2.0**62:
+        return vectors @ query
+    return (vectors.astype(object) @ query.astype(object)).clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+
+
 def _dealt(count: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(count))
 
@@ -122,7 +132,7 @@ def _build_page(rows: pa.Table, cell_bits: int) -> pa.Table:
     widths = ((exact.max(axis=0) - lows) >> cell_bits) + 1
     grid = {"ids": [rows["vec_id"].to_numpy()], "lows": [lows], "widths": [widths]}
     cells = ((exact - lows) // widths).astype(np.uint8)
-    return pa.table({"page": rows["page"][:1], **grid, "cells": [cells.tobytes()], "exact": [exact.astype("<i4").tobytes()]})
+    return pa.table({"page": rows["page"][:1], **grid, "cells": [cells.tobytes()], "exact": [exact.tobytes()]})
 
 
 def _search_tile(page: pa.Table, block: pa.Table, k: int) -> pa.Table:
@@ -130,7 +140,7 @@ def _search_tile(page: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if page.num_rows and block.num_rows:
         ids, lows, widths = (page[name][0].values.to_numpy() for name in ("ids", "lows", "widths"))
         cells = np.frombuffer(page["cells"][0].as_buffer(), np.uint8).reshape(len(ids), len(lows))
-        exact = np.frombuffer(page["exact"][0].as_buffer(), "<i4").reshape(cells.shape)
+        exact = np.frombuffer(page["exact"][0].as_buffer(), np.int64).reshape(cells.shape)
         centres = lows + cells * widths + (widths - 1) / 2
         # A component lies within half a cell of the centre. The second term allows for rounding in floating point.
         leeway = (widths - 1) / 2 + (np.abs(centres).max(axis=0) + widths) * len(lows) * 2.0**-50
@@ -139,8 +149,9 @@ def _search_tile(page: pa.Table, block: pa.Table, k: int) -> pa.Table:
         step = max(1, _BOUNDS_AT_ONCE // len(ids))
         for some in (slice(start, start + step) for start in range(0, len(queries), step)):
             for query_id, query, estimates in zip(query_ids[some], queries[some], queries[some] @ centres.T):
-                estimates[ids == query_id] = -np.inf
                 doubt = np.abs(query) @ leeway
-                best_ids, scores = refine(query, estimates - doubt, estimates + doubt, ids, exact, k)
+                bounds = (estimates + [[-doubt], [doubt]]).clip(-_MAX_SCORE, _MAX_SCORE)
+                bounds[:, np.flatnonzero(ids == query_id)] = -np.inf
+                best_ids, scores = refine(query, *bounds, ids, exact, k)
                 found.append(np.stack([np.full_like(best_ids, query_id), best_ids, scores]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])

@@ -4,6 +4,8 @@ Each stage takes the session, all that the stage before it kept, and the folder
 the columns of `documents`. This file belongs to `caderneta.llm`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.llm.corpus import read_corpus_table
@@ -14,7 +16,7 @@ from caderneta.llm.quality import keep_quality
 from caderneta.llm.secret_scan import redact_secrets
 from caderneta.llm.simhash import drop_near_duplicates
 from caderneta.llm.tokenizing import word_vocabulary
-from caderneta.session import output_folder
+from caderneta.session import build_session, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="new folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)

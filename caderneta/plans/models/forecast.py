@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.amounts import exact_sum, or_zero, ratio
 from caderneta.operators.aggregates import group_summary
-from caderneta.operators.filters import scan_date_range
 from caderneta.plans.selections import takings
 from caderneta.session import materialize
 from caderneta.sources.feeds import read_table
 
 LEVEL_DAYS = 90
-PATTERN_DAYS = 730
 
 # With this many payments of its own, a branch's pattern counts as much as the chain's.
 _EQUAL_SAY_PAYMENTS = 5_000
 
 
 def takings_forecast(ledger: DataFrame, learn_until: date = date(2025, 3, 31), days_ahead: int = 61) -> DataFrame:
-    """The `forecast` and the `actual` takings of each day after `learn_until`, for branches with recent takings."""
-    first, last = learn_until - timedelta(days=PATTERN_DAYS - 1), learn_until + timedelta(days=days_ahead)
-    payments = scan_date_range(takings(ledger).withColumnRenamed("data_pagamento", "day"), "day", first, last)
+    """The `forecast` and the `actual` takings of each day after `learn_until`, for branches with recent takings.
+
+    The pattern is learnt from all payments up to that day, however old.
+    """
+    last = learn_until + timedelta(days=days_ahead)
+    payments = takings(ledger).withColumnRenamed("data_pagamento", "day").where(F.col("day") <= last)
     daily = materialize(
         group_summary(payments, ["branch_code", "day"], {"actual": exact_sum("valor"), "payments": F.count("*")})
     )
@@ -52,15 +53,15 @@ def takings_forecast(ledger: DataFrame, learn_until: date = date(2025, 3, 31), d
     # The pattern is that of the number of payments, which a single mistyped amount cannot bend.
     borrowed = _EQUAL_SAY_PAYMENTS * ratio(or_zero("chain"), chain_total)
     share = (or_zero("own") + borrowed) / (F.col("own_total") + _EQUAL_SAY_PAYMENTS)
-    forecast = F.greatest(F.col("level"), F.lit(0.0)) * share / _calendar_share(first)
+    forecast = F.greatest(F.col("level"), F.lit(0.0)) * share / _calendar_share()
     actual = or_zero("actual").cast("double")
     return days.select("branch_code", "day", actual.alias("actual"), forecast.alias("forecast"))
 
 
-def _calendar_share(first: date) -> Column:
-    """The share of the pattern's days that fall on the row's `day_of_month`, which is smaller for the last three."""
-    occurrences = Counter((first + timedelta(days=offset)).day for offset in range(PATTERN_DAYS))
-    return F.element_at(F.lit([occurrences[day] / PATTERN_DAYS for day in range(1, 32)]), F.col("day_of_month"))
+def _calendar_share() -> Column:
+    """The share of a leap cycle's days that fall on the row's `day_of_month`, which is smaller for the last three."""
+    days = Counter((date(2001, 1, 1) + timedelta(days=offset)).day for offset in range(4 * 365 + 1))
+    return F.element_at(F.lit([days[day] / days.total() for day in range(1, 32)]), F.col("day_of_month"))
 
 
 def takings_forecast_job(

@@ -19,8 +19,6 @@ INTERCEPT = "(intercept)"
 # The weight of each feature, and the intercept.
 Weights = Mapping[str, float]
 
-# Features are taken in steps of this size while fitting, so that like cases merge into one weighted row.
-_FEATURE_STEP = 0.05
 _PENALTY = 1e-3
 
 
@@ -29,13 +27,14 @@ def smoothed_rate(hits: ColumnLike, trials: ColumnLike, prior: float, strength:
     return (or_zero(hits) + prior * strength) / (or_zero(trials) + strength)
 
 
-def fit_logistic(cases: DataFrame, features: Sequence[str], label: str) -> Weights:
+def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, step: float = 0.05) -> Weights:
     """Fit the chance of the boolean column `label` from non-null numeric features.
 
-    The cases are read once; the solver's passes go over their merged rows. One blank case of each outcome
-    serves as a prior, which keeps the fit defined when there are no cases or all have the same outcome.
+    The cases are read once. Their features are rounded to multiples of `step`, so that like cases merge into one
+    weighted row, and the solver's passes go over those rows. One blank case of each outcome serves as a prior,
+    which keeps the fit defined when there are no cases or all have the same outcome.
     """
-    stepped = F.array(*(F.rint(F.col(name) / _FEATURE_STEP) * _FEATURE_STEP for name in features))
+    stepped = F.array(*(F.rint(F.col(name) / step) * step for name in features))
     merged = cases.groupBy(stepped.alias("point")).agg(
         F.avg(F.col(label).cast("int")).alias("label"), F.count("*").alias("cases")
     )

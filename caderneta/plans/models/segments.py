@@ -17,9 +17,6 @@ from caderneta.schemas import STUDENT
 from caderneta.session import materialize, side_by_side
 from caderneta.sources.feeds import read_tables
 
-# Centres are fitted to the occupied cells of a grid this fine, in standard deviations, weighted by their students.
-# The grid fills up as students are added, so the passes of k-means stay small.
-_CELL_SIZE = 0.05
 _SEEDS = (1, 2, 3)
 _FITTING_PARTITIONS = 4
 
@@ -35,10 +32,12 @@ def student_profiles(attendance: DataFrame, detail: DataFrame, debts: DataFrame)
     return decimals_as_doubles(group_summary(facts, STUDENT, measures)).where(F.col("presence_rate").isNotNull())
 
 
-def student_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
+def student_segments(profiles: DataFrame, segments: int = 5, cell_size: float = 0.05) -> DataFrame:
     """Append each student's `segment`. Segments are numbered from the lowest attendance up.
 
     Amounts are compared on a log scale, so that a few very large accounts do not take segments for themselves.
+    Centres are fitted to the occupied cells of a grid of `cell_size` standard deviations, weighted by their
+    students. The grid fills up as students are added, so the passes of k-means stay small.
     """
     profiles = materialize(profiles)
     if profiles.isEmpty():
@@ -46,7 +45,7 @@ def student_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     amounts = [F.log1p(F.greatest(name, F.lit(0.0))) for name in ("paid", "overdue")]
     placed = profiles.withColumn("point", _standardized(profiles, [F.col("presence_rate"), *amounts]))
 
-    centres = sorted(centre.tolist() for centre in _best_fit(placed, segments).clusterCenters())
+    centres = sorted(centre.tolist() for centre in _best_fit(placed, segments, cell_size).clusterCenters())
     distances = F.array(*map(_squared_distance, centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return placed.select(*profiles.columns, nearest.cast("int").alias("segment"))
@@ -63,9 +62,9 @@ def _squared_distance(centre: list[float]) -> Column:
     return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
 
 
-def _best_fit(placed: DataFrame, segments: int) -> KMeansModel:
+def _best_fit(placed: DataFrame, segments: int, cell_size: float) -> KMeansModel:
     """The best of a few starts. The cells are put into a fixed order, so that a seed always draws the same ones."""
-    cell = F.transform("point", lambda value: F.rint(value / _CELL_SIZE) * _CELL_SIZE).alias("cell")
+    cell = F.transform("point", lambda value: F.rint(value / cell_size) * cell_size).alias("cell")
     counted = placed.groupBy(cell).count().repartition(_FITTING_PARTITIONS, "cell").sortWithinPartitions("cell")
     cells = materialize(counted.select(array_to_vector(F.col("cell")).alias("features"), "count"))
     # The block solver fails when there are fewer distinct points than segments.

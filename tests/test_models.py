@@ -146,6 +146,15 @@ def test_the_forecast_covers_every_day_and_ignores_later_rows(spark, dirty_dir):
     assert (days.forecast >= 0).all()
 
 
+def test_a_payment_of_many_years_ago_still_shapes_the_forecast(spark):
+    def busy_days(*days: str) -> set[int]:
+        rows = [("confirmado", "90", day) for day in days]
+        ledger = raw_table(spark, "payment_ledger", "estado valor data_pagamento", *rows)
+        return {day.day for (day,) in rows_of(takings_forecast(ledger).where("forecast > 0"), "day")}
+
+    assert (busy_days("10/3/2025"), busy_days("10/3/2025", "20/1/1999")) == ({10}, {10, 20})
+
+
 def test_segments_are_tight(spark, large_dir):
     students = pandas_of(student_segments_job(spark, large_dir))
     variance_left, nearest_own = accuracy.segment_quality(students)

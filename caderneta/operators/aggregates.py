@@ -8,7 +8,7 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.functions.amounts import exact_sum
@@ -89,27 +89,35 @@ def value_counts(df: DataFrame, keys: Sequence[str], column: str, name: str = "c
     return group_summary(df, [*keys, column], {name: F.count("*")})
 
 
-def pivot_columns(df: DataFrame, column: str) -> dict[str, str]:
-    """A column name for each value found in a text column.
+def pivot_limit(spark: SparkSession) -> int:
+    """The most columns that the session lets one pivot make."""
+    return int(spark.conf.get(_PIVOT_LIMIT_SETTING))
+
+
+def pivot_columns(df: DataFrame, column: str, first_rank: int = 1) -> dict[str, str]:
+    """A column name for each value found in a text column, of which one table takes up to `pivot_limit`.
 
     Values may be empty, differ only in case or hold any character, so each name ends in the value's rank.
     """
-    limit = int(df.sparkSession.conf.get(_PIVOT_LIMIT_SETTING))
-    values = [row[0] for row in distinct_values(keyed(df, [column]), column, max_rows=limit)]
-    return {value: f"{re.sub('[^0-9A-Za-z]+', '_', value) or 'blank'}_{rank}" for rank, value in enumerate(values, 1)}
+    values = [row[0] for row in distinct_values(keyed(df, [column]), column, max_rows=pivot_limit(df.sparkSession))]
+    ranked = enumerate(values, first_rank)
+    return {value: f"{re.sub('[^0-9A-Za-z]+', '_', value) or 'blank'}_{rank}" for rank, value in ranked}
 
 
-def pivot_counts(df: DataFrame, keys: Sequence[str], column: str, values: Mapping[str, str] | None = None) -> DataFrame:
+def pivot_counts(
+    df: DataFrame, keys: Sequence[str], column: str, values: Mapping[str, str] | None = None, weight: str | None = None
+) -> DataFrame:
     """One zero-filled count column per value, for each group that has any non-null value.
 
-    `values` maps each wanted value to its column's name; by default they are all those in the data.
+    `values` maps each wanted value to its column's name; by default they are all those in the data. A row counts
+    once, or as often as the column `weight` says.
     """
     values = pivot_columns(df, column) if values is None else values
     rows = keyed(df, [*keys, column])
     if not values:
         return distinct_rows(rows, keys)
     places = rows.withColumn("_place", F.array_position(F.lit(list(values)), F.col(column)))
-    wide = places.groupBy(*keys).pivot("_place", list(range(1, len(values) + 1))).count()
+    wide = places.groupBy(*keys).pivot("_place", list(range(1, len(values) + 1))).agg(F.sum(weight or F.lit(1)))
     return fill_zero(wide.toDF(*keys, *values.values()), values.values())
 
 

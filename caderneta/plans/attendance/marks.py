@@ -8,29 +8,33 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.cells import parse_date_lenient
 from caderneta.operators.aggregates import (
-    MASK_BITS,
-    bit_mask,
+    distinct_rows,
     group_max,
     group_summary,
     keyed,
     pivot_columns,
     pivot_counts,
+    pivot_limit,
+    value_counts,
 )
-from caderneta.operators.bounded import distinct_values, values_if_few
+from caderneta.operators.bounded import broadcast_if_small, distinct_values
 from caderneta.operators.columns import named, select_columns, select_existing
 from caderneta.operators.filters import keep_readable, scan_date_range
-from caderneta.operators.joins import salted_lookup_join
+from caderneta.operators.joins import join_fill_zero, lookup_join, salted_lookup_join
+from caderneta.operators.running import running
 from caderneta.operators.timeline import so_far
 from caderneta.plans.reports.normalize import tag_branch
 from caderneta.plans.selections import attended, dated_marks, in_kitchen
 from caderneta.schemas import STUDENT, STUDENT_CLASS
-from caderneta.session import output_folder
+from caderneta.session import materialize, output_folder
 from caderneta.sources.feeds import read_table, read_tables
 from caderneta.sources.stored import StoredTable, scan_branches, write_dataset
 
 ATTENDANCE_BY_BRANCH = "attendance_by_branch"
 STATUS_COUNTS = "attendance_status_counts"
+LONG_STATUS_COUNTS = "attendance_status_counts_long"
 
+_WIDEST_TABLE = 1_000
 _LESSON = [*STUDENT_CLASS, "data_aula", "horario_aula"]
 # Further from 1970, in either direction, than any date that a cell can hold.
 _FAR_OFF_DAYS = 10_000_000
@@ -49,50 +53,40 @@ def branch_attendance_extract(
     return (select_columns if strict else select_existing)(labelled, ["row_id", "unidade", *fields])
 
 
-def store_status_counts(attendance: DataFrame, root: str) -> StoredTable:
-    """Store kitchen marks per student and class with one column per status found, and note which is which."""
-    marks = keyed(in_kitchen(attendance), STUDENT_CLASS)
-    columns = pivot_columns(marks, "presente")
-    table = StoredTable(attendance.sparkSession, root, STATUS_COUNTS)
-    table.replace(pivot_counts(marks, STUDENT_CLASS, "presente", columns), status_columns=columns)
-    return table
+def store_status_counts(attendance: DataFrame, root: str) -> DataFrame:
+    """Count kitchen marks per student, class and status found, zeros included, and store them as a wide table.
 
+    Statuses are free text and may outnumber the columns that one table can have. The wide table then goes on in
+    further ones, named by `status_counts_name`. Each notes its `status_columns`, and the first, which is
+    committed last, how many `column_groups` there are.
+    """
+    spark = attendance.sparkSession
+    counted = value_counts(in_kitchen(attendance), STUDENT_CLASS, "presente", "marks")
+    counts = write_dataset(counted.withColumnRenamed("presente", "status"), root, LONG_STATUS_COUNTS).read()
+    found = materialize(distinct_rows(counts, ["status"]).withColumn("everything", F.lit(0)))
+    statuses = materialize(running(found, ["everything"], ["status"], {"number": F.lit(1)}).drop("everything"))
 
-def unpivot_status_counts(table: StoredTable) -> DataFrame:
-    """The stored status counts with one row per student, class and status."""
-    columns = table.current.notes["status_columns"]
-    statuses = F.lit(list(columns)).cast("array<string>")
-    counts = F.map_from_arrays(statuses, F.array(*columns.values()).cast("array<long>"))
-    return table.read().select(*STUDENT_CLASS, F.explode(counts).alias("status", "marks"))
-
+    total, width = statuses.count(), min(pivot_limit(spark), _WIDEST_TABLE)
+    firsts = range(1, max(total, 1) + 1, width)
+    for group, first in reversed(list(enumerate(firsts))):
+        columns = pivot_columns(statuses.where(F.col("number").between(first, first + width - 1)), "status", first)
+        wide = pivot_counts(counts, STUDENT_CLASS, "status", columns, weight="marks")
+        table = StoredTable(spark, root, status_counts_name(group))
+        table.replace(wide, status_columns=columns, column_groups=len(firsts))
 
-def attendance_mark_conflicts(attendance: DataFrame) -> DataFrame:
-    """Lessons at which a student has several marks. The one entered last stands."""
-    marks = keyed(attendance, ["presente"])
-    statuses = values_if_few(marks, "presente", max_rows=MASK_BITS)
-    if statuses:
-        lessons = _lessons_by_status_number(dated_marks(marks), [status for (status,) in statuses])
-    else:
-        lessons = _lessons_by_status_text(dated_marks(marks))
-    return lessons.where(F.col("marks") > 1)
+    cells = distinct_rows(counts, STUDENT_CLASS).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(total))))
+    labelled = lookup_join(cells, broadcast_if_small(statuses), ["number"], "inner").drop("number")
+    return join_fill_zero(labelled, counts, [*STUDENT_CLASS, "status"])
 
 
-def _lessons_by_status_number(marks: DataFrame, statuses: list[str]) -> DataFrame:
-    """With the statuses numbered, a lesson's state is a few integers, and one grouping without sorts does it."""
-    listed = F.lit(statuses)
-    numbered = marks.withColumn("status", F.array_position(listed, F.col("presente")).cast("int") - 1)
-    measures = {
-        "marks": F.count("*"),
-        "statuses": F.bit_count(bit_mask("status")).cast("long"),
-        "first_status": F.get(listed, F.min_by("status", "row_id")),
-        "final_status": F.get(listed, F.max_by("status", "row_id")),
-        "final_row_id": F.max("row_id"),
-    }
-    return group_summary(numbered, _LESSON, measures)
+def status_counts_name(column_group: int) -> str:
+    """The stored table that holds one group of status columns, counted from 0."""
+    return f"{STATUS_COUNTS}_{column_group}" if column_group else STATUS_COUNTS
 
 
-def _lessons_by_status_text(marks: DataFrame) -> DataFrame:
-    """The same for any number of statuses, at the price of a second shuffle."""
+def attendance_mark_conflicts(attendance: DataFrame) -> DataFrame:
+    """Lessons at which a student has several marks. The one entered last stands."""
+    marks = dated_marks(keyed(attendance, ["presente"]))
     spans = {"marks": F.count("*"), "first_row": F.min("row_id"), "last_row": F.max("row_id")}
     measures = {
         "marks": F.sum("marks"),
@@ -101,7 +95,8 @@ def _lessons_by_status_text(marks: DataFrame) -> DataFrame:
         "final_status": F.max_by("presente", "last_row"),
         "final_row_id": F.max("last_row"),
     }
-    return group_summary(group_summary(marks, [*_LESSON, "presente"], spans), _LESSON, measures)
+    lessons = group_summary(group_summary(marks, [*_LESSON, "presente"], spans), _LESSON, measures)
+    return lessons.where(F.col("marks") > 1)
 
 
 def attendance_outside_enrollment(attendance: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -158,8 +153,7 @@ def branch_attendance_extract_job(
 
 def attendance_status_pivot_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Kitchen marks per student and class under every status in use, also those the summary has no column for."""
-    attendance = read_table(spark, data_dir, "attendance")
-    return unpivot_status_counts(store_status_counts(attendance, output_folder(spark, out_dir)))
+    return store_status_counts(read_table(spark, data_dir, "attendance"), output_folder(spark, out_dir))
 
 
 def attendance_mark_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions.amounts import or_zero
-from caderneta.operators.aggregates import MASK_BITS, bit_mask, keyed, stack
+from caderneta.operators.aggregates import MASK_BITS, bit_mask, stack
 from caderneta.operators.columns import fill_zero, rename_columns
 from caderneta.operators.skew import find_large_groups
 
@@ -84,7 +84,8 @@ def with_slice(df: DataFrame, *columns: str) -> DataFrame:
     Ordinary salting copies the other side of a join to every slice. With `used_slices` and `join_slices` it is
     copied only to those that a key really has: one or two for an ordinary key, all of them for a hot one.
     """
-    return df.withColumn("_slice", F.pmod(F.xxhash64(*columns), F.lit(MASK_BITS)).cast("int"))
+    # As the slice cannot be null, a join on it adds no filter, and so can share a shuffle with other uses of `df`.
+    return df.withColumn("_slice", or_zero(F.pmod(F.xxhash64(*columns), F.lit(MASK_BITS)).cast("int")))
 
 
 def used_slices(slice_column: str = "_slice") -> Column:
@@ -110,17 +111,26 @@ def join_outer_chain(
     also finds all keys. `frames` may repeat a key, which multiplies its rows; they are joined on in slices,
     because Spark cannot split a hot key of a full outer join. Their rows with a null key stay on their own.
     """
+
+    def by_key(frame: DataFrame, place: int) -> DataFrame:
+        # Within a struct, nulls are equal. The last field keeps those of different frames from meeting.
+        keyless = reduce(operator.or_, (F.col(key).isNull() for key in keys))
+        key = F.struct(*keys, F.when(keyless, place).otherwise(0).alias("_apart"))
+        return frame.select(key.alias("_key"), *_other_columns(frame, keys))
+
     measures = [name for summary in summaries for name in _other_columns(summary, keys)]
-    sliced = {f"_slices_{place}": with_slice(frame, *frame.columns) for place, frame in enumerate(frames)}
-    slices = [frame.select(*keys, F.col("_slice").alias(mask)) for mask, frame in sliced.items()]
+    sliced = {
+        f"_slices_{place}": by_key(with_slice(frame, *frame.columns), place) for place, frame in enumerate(frames, 1)
+    }
+    slices = [frame.select("_key.*", F.col("_slice").alias(mask)) for mask, frame in sliced.items()]
     merged = [*(F.max(name).alias(name) for name in measures), *(used_slices(mask).alias(mask) for mask in sliced)]
-    joined = keyed(stack(*summaries, *slices), keys).groupBy(*keys).agg(*merged)
+    stacked = stack(*(summary.withColumn("_apart", F.lit(0)) for summary in summaries), *slices)
+    grouped = stacked.groupBy(*keys, "_apart").agg(*merged)
+    joined = grouped.select(F.struct(*keys, "_apart").alias("_key"), *measures, *sliced)
     for mask, frame in sliced.items():
-        joined = join_slices(joined, frame, keys, mask)
-
-    keyless = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    whole = stack(joined, *(frame.where(keyless) for frame in frames))
-    return whole.select(*keys, *(name for frame in frames for name in _other_columns(frame, keys)), *measures)
+        joined = join_slices(joined, frame, ["_key"], mask)
+    values = [name for frame in frames for name in _other_columns(frame, keys)]
+    return joined.select(*(F.col("_key")[key].alias(key) for key in keys), *values, *measures)
 
 
 def _join_by(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:

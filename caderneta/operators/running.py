@@ -44,7 +44,7 @@ def running(
     totals = blocks.where("_is_cut").groupBy(*block).agg(*named(aggregates))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(*(aggregate.over(earlier).alias(name) for name, aggregate in aggregates.items()))
-    # A group with c cuts has c + 1 blocks, so there are at most 2 * MAX_CUTS of these rows.
+    # A group with c cuts has c + 1 blocks, so there are at most about 2 * MAX_CUTS of these rows.
     carried = F.broadcast(totals.select(*block, carry.alias("_carry")))
     joined = lookup_join(accumulate(blocks.drop("_is_cut", "_before"), block), carried, block)
     completed = {

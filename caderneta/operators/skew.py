@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caderneta.session import materialize
+
 # Groups with fewer rows than this setting are not worth dividing.
 MIN_BLOCK_ROWS_SETTING = "spark.caderneta.minBlockRows"
 MAX_CUTS = 16_384
@@ -18,7 +20,6 @@ MAX_CUTS = 16_384
 _MIN_BLOCK_ROWS = 32_768
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 32
-_SAMPLING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -32,17 +33,15 @@ class LargeGroups:
 def find_large_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> LargeGroups | None:
     """The large groups, each with the sorted values of `order` that cut it into even blocks; None if there is none.
 
-    There are at most `MAX_CUTS` cuts in all, whatever the size of `df`. They are fixed here and now, so a row
-    that is recomputed after an executor is lost goes the same way again.
+    There are at most about `MAX_CUTS` cuts in all, whatever the size of `df`. They are fixed here and now, so a
+    row that is recomputed after an executor is lost goes the same way again.
     """
     settings = df.sparkSession.conf
     block_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
     blocks = min(_BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS)
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
 
-    drawn = _one_in(df, block_rows // stride).select(*keys, F.struct(*order).alias("_position"))
-    # Every task sends its best rows to the one that applies the limit, so there must be few such tasks.
-    sample = drawn.withColumn("_lot", F.rand(1)).repartition(_SAMPLING_TASKS).orderBy("_lot").limit(blocks * stride)
+    sample = bounded_sample(df, [*keys, F.struct(*order).alias("_position")], block_rows // stride, blocks * stride)
     ends = F.filter(F.sort_array(F.collect_list("_position")), lambda _, place: place % stride == stride - 1)
     large = sample.groupBy(*keys).agg(ends.alias("_cuts")).where(F.size("_cuts") > 0)
 
@@ -53,6 +52,15 @@ def find_large_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     return LargeGroups(F.broadcast(df.sparkSession.createDataFrame(found, large.schema)), most_cuts)
 
 
+def bounded_sample(df: DataFrame, columns: Sequence[Column | str], one_in: int, most_rows: int) -> DataFrame:
+    """These columns of one row in `one_in`, or of fewer if that would be over `most_rows`. Nothing is shuffled.
+
+    The first draw is kept, so that `df` runs once although its size has to be known for the second.
+    """
+    drawn = materialize(_one_in(df, one_in).select(*columns))
+    return drawn.sample(min(1.0, most_rows / max(drawn.count(), 1)), seed=1)
+
+
 def _one_in(df: DataFrame, rows: int) -> DataFrame:
     # A filter on a raw feed's id moves down to the scan, so that only the drawn rows have their cells parsed.
     return df.where(F.xxhash64("row_id") % rows == 0) if "row_id" in df.columns else df.sample(1 / rows, seed=0)

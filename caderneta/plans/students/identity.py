@@ -60,6 +60,8 @@ def _ids_sharing_a_variant(names: DataFrame) -> DataFrame:
     bounded by the length of a name and the alphabet, not by the number of students.
     """
     cuts = names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+    # Deleting any one of a run of equal characters gives the same variant, so only the last of them is tried.
+    cuts = cuts.where(F.expr("cut > length(name) OR substring(name, cut, 1) <> substring(name, cut + 1, 1)"))
     variants = cuts.select(F.xxhash64("branch_code", F.overlay("name", F.lit(""), "cut", 1)), "id")
     one, other = (variants.toDF("variant", f"{side}_id") for side in _SIDES)
     # Spark's size estimate ignores the explode, and would have it broadcast a side many times too large.

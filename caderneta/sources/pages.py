@@ -4,6 +4,8 @@ A page is one response: `{"aaData": [[cell, ...], ...]}`. It is sound if every r
 cells. An unsound page is set aside whole, since a part of a page cannot be told from all of it.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ SOUND_VERDICTS = ("ok", "empty")
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
+# No body can hold this text, so it tells what was added for parsing from what came in the response.
+_MARK = f"m{uuid.uuid4().hex}"
+_ADDED = f'"?(?:{_MARK}:)?{_MARK}<|>{_MARK}"?|{_MARK}:'
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_BARE_NUMBER = rf'(?s)\G((?:[^"\d-]++|"{_STRING_REST})*+)({_NUMBER})(?=\s*+[,\]}}])'
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each page once. Deliveries of one `page_id` are copies, so any of them will do."""
@@ -28,16 +37,27 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     `aaData`, null for an element that is no array, and is itself null without such an array. `rows` has the
     cells as text. A well-formed body is parsed once; only the others are parsed again, to see what is wrong.
     """
-    typed = with_evaluated(pages, _typed=_whole_json("body", "struct<aaData: array<array<string>>>"))
-    loose = with_evaluated(typed, _loose=F.when(F.col("_typed").isNull(), _whole_json("body", "variant")))
-    rows = F.col("_typed.aaData")
-    elements = F.try_variant_get("_loose", "$.aaData", "array<variant>")
-    loose_widths = F.transform(elements, lambda element: F.array_size(element.try_cast("array<variant>")))
+    # Spark would pass a bare number through a double. As a marked string, it keeps its digits.
+    quoted = with_evaluated(pages, _text=F.regexp_replace("body", _NEXT_BARE_NUMBER, f'$1"{_MARK}<$2>{_MARK}"'))
+    typed = with_evaluated(quoted, _typed=_whole_object(F.col("_text"), "aaData: array<array<string>>"))
+
+    # Any value can be read as text. With every string marked, only the text of an array begins with a bracket.
+    marked = F.regexp_replace("_text", f'(?s)"({_STRING_REST})', f'"{_MARK}:$1')
+    as_text = _whole_object(marked, f"`{_MARK}:aaData`: string")
+    loose = with_evaluated(typed, _loose=F.when(F.col("_typed").isNull(), as_text))
+    rows, data = F.col("_typed.aaData"), F.col("_loose")[f"{_MARK}:aaData"]
+    loose_widths = F.transform(F.from_json(data, "array<string>"), lambda element: F.json_array_length(element))
+
+    def unmarked(row: Column) -> Column:
+        return F.transform(row, lambda cell: F.regexp_replace(cell, _ADDED, ""))
+
+    untouched = rows.isNotNull() & (F.octet_length("_text") == F.octet_length("body"))
+    restored = F.transform(F.coalesce(rows, F.from_json(data, "array<array<string>>")), unmarked)
     return with_evaluated(
-        loose.withColumn("rows", rows),
-        is_object=F.col("_typed").isNotNull() | F.col("_loose").try_cast("map<string, variant>").isNotNull(),
+        loose.withColumn("rows", F.when(untouched, rows).otherwise(restored)),
+        is_object=F.col("_typed").isNotNull() | F.col("_loose").isNotNull(),
         widths=F.coalesce(F.transform(rows, lambda row: F.array_size(row)), loose_widths),
-    ).drop("_typed", "_loose")
+    ).drop("_text", "_typed", "_loose")
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
@@ -86,17 +106,17 @@ def page_rows(judged: DataFrame) -> DataFrame:
     return rows.select("page_id", "row_pos", *FETCH, "cells")
 
 
-def _whole_json(text: str, schema: str) -> Column:
-    """The text read as exactly one JSON value of this type, else null.
+def _whole_object(text: Column, member: str) -> Column:
+    """The text read as exactly one JSON object, of which one `member` is kept; else null.
 
-    Spark's parser stops after the first value and ignores what follows. Inside an envelope, whose last
-    member has to be reached, trailing text is an error.
+    Spark's parser stops after the first value and ignores what follows. So the text is put into an array, before
+    a closing value that it cannot imitate, and the array has to hold just these two.
     """
-    envelope = F.concat(F.lit('{"values": ['), text, F.lit('], "closed": true}'))
-    parsed = F.from_json(envelope, f"values array<{schema}>, closed boolean, bad string", _STANDARD_JSON)
+    envelope = F.concat(F.lit(f'{{"{_MARK}": ['), text, F.lit(f', {{"{_MARK}": true}}]}}'))
+    parsed = F.from_json(envelope, f"{_MARK} array<struct<{member}, {_MARK}: boolean>>, bad string", _STANDARD_JSON)
 
     def only_value(found: Column) -> Column:
-        whole = found["bad"].isNull() & found["closed"] & (F.array_size(found["values"]) == 1)
-        return F.when(whole, F.get(found["values"], 0))
+        values = found[_MARK]
+        return F.when(found["bad"].isNull() & (F.array_size(values) == 2) & F.get(values, 1)[_MARK], F.get(values, 0))
 
     return F.transform(F.array(parsed), only_value)[0]

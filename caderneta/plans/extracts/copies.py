@@ -1,5 +1,6 @@
 """Feeds moved from one form to another: out of landed responses, into stored tables, and out to CSV."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ def quarantined_ledger_rows_job(spark: SparkSession, data_dir: str, out_dir: str
 def enrollments_as_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the typed enrollments to a new folder of CSV files, and return what a reader of those gets."""
     enrollments = normalized_enrollments_job(spark, data_dir)
-    folder = f"{output_folder(spark, out_dir)}/enrollments_csv"
+    folder = f"{output_folder(spark, out_dir)}/enrollments_csv/{uuid.uuid4().hex}"
     export_csv(enrollments, folder)
     return read_csv(spark, folder, enrollments.schema)
 

@@ -5,10 +5,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, DoubleType, StructType
 
 from caderneta.errors import MissingTableError
-from caderneta.operators.columns import drop_columns
+from caderneta.functions import ColumnLike
+from caderneta.operators.columns import decimals_as_doubles, drop_columns
 from caderneta.operators.ordering import sort_report
 from caderneta.sources.stored import WHOLE, StoredTable
 
@@ -24,7 +25,7 @@ _CSV_DIALECT = {
 _NULL_MARKER = "\uffff\ufffe"
 
 
-def export_csv(df: DataFrame, path: str, order: Sequence[str] = (), by: str | None = None) -> None:
+def export_csv(df: DataFrame, path: str, order: Sequence[ColumnLike] = (), by: str | None = None) -> None:
     """Write CSV files with a header to a new folder, with a subfolder for each value of the column `by`.
 
     Read in name order, the files of a folder follow the columns `order`.
@@ -47,27 +48,30 @@ def publish(
     root: str,
     name: str,
     export_drop: Sequence[str] = (),
-    export_order: Sequence[str] = (),
+    export_order: Sequence[ColumnLike] = (),
     export_by: str | None = None,
     **notes: Any,
 ) -> StoredTable:
     """Replace a stored table and its CSV export in one commit, so that the two never disagree.
 
     The export is made from the written table, so the plan of `df` runs once. It leaves out the columns
-    `export_drop`, is sorted by `export_order` and is split into folders by `export_by`.
+    `export_drop`, has doubles for exact amounts, is sorted by `export_order` and is split into folders by `export_by`.
     """
     table = StoredTable(df.sparkSession, root, name)
-    rows_folder, export_folder = table.stage(df), f"{table.new_folder()}-csv"
+    rows_folder, export_folder = table.stage(df), table.new_folder("csv")
     exported = drop_columns(df.sparkSession.read.schema(df.schema).parquet(table.path(rows_folder)), export_drop)
-    export_csv(exported, table.path(export_folder), export_order, export_by)
+    export_csv(decimals_as_doubles(exported), table.path(export_folder), export_order, export_by)
     table.commit({WHOLE: rows_folder}, df.schema, {**notes, "withheld": list(export_drop)}, export_folder)
     return table
 
 
 def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current CSV export of a published table, with the table's types."""
+    """The current CSV export of a published table, with the types that it was written from."""
     table = StoredTable(spark, root, name)
     if table.current.export is None:
         raise MissingTableError(f"The table '{name}' under {root} has no export")
-    schema = StructType([field for field in table.schema if field.name not in table.current.notes["withheld"]])
+    schema = StructType()
+    for field in table.schema:
+        if field.name not in table.current.notes["withheld"]:
+            schema.add(field.name, DoubleType() if isinstance(field.dataType, DecimalType) else field.dataType)
     return read_csv(spark, table.path(table.current.export), schema)

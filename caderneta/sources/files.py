@@ -1,9 +1,13 @@
 """Small control files and folder listings, on whatever file system Spark itself writes to."""
 
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
+# What this process has made, by folder. Nothing else is ever removed.
+_made: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system, which need not exist yet."""
@@ -22,6 +26,34 @@ class Folder:
         matches = self._system.globStatus(self._at(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._system.exists(self._at(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
+    def empty_files(self, pattern: str) -> list[tuple[str, int]]:
+        """The files of no bytes that match a glob, each with the time of its last change in milliseconds."""
+        empty = (status for status in self._system.globStatus(self._at(pattern)) if status.getLen() == 0)
+        return [(status.getPath().toString(), status.getModificationTime()) for status in empty if status.isFile()]
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before, for a subfolder that this process is about to write."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        _made[self.path].add(name)
+        return name
+
+    def own_names(self) -> list[str]:
+        """The files and subfolders that this process has made here and not yet removed."""
+        return sorted(_made[self.path])
+
+    def remove_own(self, name: str) -> None:
+        """Delete one of the `own_names`; any other name is a `KeyError`."""
+        _made[self.path].remove(name)
+        self._system.delete(self._at(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._at(name))
@@ -40,7 +72,10 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self._system.rename(draft, target)
+        created = self._system.rename(draft, target)
+        if created:
+            _made[self.path].add(name)
+        return created
 
     def _at(self, name: str):
         return self._make_path(self.path, name)

@@ -17,7 +17,8 @@ class KeyedTable:
     """A stored table in which each upsert replaces all rows of the keys that it brings.
 
     An upsert writes only its own rows, as a further part; reading keeps each key's newest rows. Once
-    `compact_after` upserts have piled up, they are folded into the base.
+    `compact_after` upserts have piled up, the newest parts are folded into one. A part joins in only if those after
+    it are together half its size, so a row is rewritten a logarithmic number of times, and a large base seldom.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, keys: Sequence[str], compact_after: int = 32):
@@ -36,11 +37,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self._table.read()
-        if self._upserts():
-            newest = self._table.read(self._upserts()).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-            rows = lookup_join(rows, newest, self._keys).where(F.col("_version") == F.coalesce("_newest", "_version"))
-        return rows.where(~F.col("_deleted")).drop("_version", "_newest", "_deleted")
+        return self._newest(list(self._table.current.parts)).where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, unless there is one already."""
@@ -58,8 +55,27 @@ class KeyedTable:
             return
         self._table.put(f"upsert-{self._table.current.version + 1}", stamped, **notes)
         if len(self._upserts()) >= self._compact_after:
+            self._compact(notes)
+
+    def _compact(self, notes: dict[str, Any]) -> None:
+        older, folded, size = list(self._table.current.parts), [], 0
+        while older and (len(folded) < 2 or self._table.part_size(older[-1]) <= 2 * size):
+            folded.insert(0, older.pop())
+            size += self._table.part_size(folded[0])
+        if older:
+            self._table.put(folded[-1], self._newest(folded), instead_of=folded, **notes)
+        else:
             self.replace(self.read(), **notes)
 
+    def _newest(self, parts: list[str]) -> DataFrame:
+        """Each key's newest rows, deletions included, in parts that are listed oldest first."""
+        rows = self._table.read(parts)
+        if len(parts) < 2:
+            return rows
+        newest = self._table.read(parts[1:]).groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        paired = lookup_join(rows, newest, self._keys)
+        return paired.where(F.col("_version") == F.coalesce("_newest", "_version")).drop("_newest")
+
     def _upserts(self) -> list[str]:
         return [part for part in self._table.current.parts if part != WHOLE]
 

@@ -2,13 +2,14 @@
 
 Spark's `overwrite` mode deletes a table before it writes the new one, so a job that stops leaves neither.
 Here each write goes to a new folder, and a small JSON commit then names the folders that make up the table.
-A reader sees the table before a commit or after it, never in between. Nothing is deleted:
-`StoredTable.unused_folders` tells a retention policy what it may remove. A table has one writer at a time.
+A reader sees the table before a commit or after it, never in between. A table has one writer at a time.
+
+Nothing is deleted unless `KEEP_VERSIONS_SETTING` is set, and then only what the running process wrote itself.
+`StoredTable.unused_folders` tells a retention policy what earlier runs have left behind.
 """
 
 import json
 import logging
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -25,6 +26,8 @@ logger = logging.getLogger(__name__)
 
 # The only part of a table that was written whole.
 WHOLE = "all"
+# With this set to n, each commit is followed by `StoredTable.remove_superseded(n)`.
+KEEP_VERSIONS_SETTING = "spark.caderneta.keepVersions"
 
 _COMMITS = "_commits"
 _PART = "part"
@@ -35,7 +38,8 @@ class Commit:
     """One state of a table.
 
     `parts` maps the name of each part, such as a branch, to its folder. `notes` is the writer's own record
-    of progress, which thereby changes together with the rows.
+    of progress, which thereby changes together with the rows. A record too large for that is staged like rows, and
+    its folder given as the note `progress`.
     """
 
     version: int = 0
@@ -44,6 +48,11 @@ class Commit:
     notes: dict[str, Any] = field(default_factory=dict)
     export: str | None = None
 
+    @property
+    def folders(self) -> set[str]:
+        """The table's folders that this state needs."""
+        return {name.split("/")[0] for name in [*self.parts.values(), self.export, self.notes.get("progress")] if name}
+
 
 class StoredTable:
     """The table `name` under the folder `root`, as of the latest commit when this object was made."""
@@ -52,7 +61,7 @@ class StoredTable:
         self.spark, self.name = spark, name
         self._folder = Folder(spark, f"{root}/{name}")
         latest = self._folder.last_name(f"{_COMMITS}/*.json")
-        self.current = Commit(**json.loads(self._folder.read_text(f"{_COMMITS}/{latest}"))) if latest else Commit()
+        self.current = self._read_commit(f"{_COMMITS}/{latest}") if latest else Commit()
 
     @property
     def exists(self) -> bool:
@@ -93,9 +102,9 @@ class StoredTable:
         """Replace the named parts with the rows of `df`; a named part without rows becomes empty."""
         self.commit({**self._parts_except(parts), **self._stage_by(df, by)}, df.schema, notes)
 
-    def new_folder(self) -> str:
+    def new_folder(self, kind: str = "rows") -> str:
         """A folder name that no other write has used, not even a failed attempt at the same version."""
-        return f"v{self.current.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        return self._folder.new_name(f"v{self.current.version + 1:08d}-{kind}")
 
     def path(self, folder: str) -> str:
         """The full path of one of the table's folders."""
@@ -112,16 +121,48 @@ class StoredTable:
     ) -> None:
         """Switch the table to these staged folders."""
         commit = Commit(self.current.version + 1, schema.jsonValue(), dict(parts), dict(notes), export)
-        if not self._folder.create_text(f"{_COMMITS}/{commit.version:08d}.json", json.dumps(asdict(commit))):
+        file, text = _commit_file(commit.version), json.dumps(asdict(commit))
+        if self._is_forgotten() or not self._folder.create_text(file, text):
             raise ConcurrentWriteError(f"Another writer has changed the table '{self.name}'")
         self.current = commit
         logger.info("Committed version %d of %s", commit.version, self._folder.path)
+        if keep := self.spark.conf.get(KEEP_VERSIONS_SETTING, None):
+            self.remove_superseded(int(keep))
+
+    def remove_superseded(self, keep: int = 1) -> None:
+        """Delete the folders and commits that this process wrote and that none of the last `keep` versions needs.
+
+        A reader that is still at work on an older version will fail, so keep enough for the slowest one.
+        """
+        if keep < 1:
+            raise ValueError("The current version has to be kept")
+        kept = [_commit_file(self.current.version - age) for age in range(min(keep, self.current.version))]
+        needed = set(kept).union(*(self._read_commit(name).folders for name in kept if self._folder.exists(name)))
+        for name in self._folder.own_names():
+            if name not in needed and self._is_past(name):
+                self._folder.remove_own(name)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes. Writes that may still be under way are not among them."""
-        in_use = {folder.split("/")[0] for folder in self.current.parts.values()} | {self.current.export}
-        upcoming = f"v{self.current.version + 1:08d}"
-        return [self.path(name) for name in self._folder.names() if "v" < name < upcoming and name not in in_use]
+        in_use = self.current.folders
+        return [self.path(name) for name in self._folder.names() if self._is_past(name) and name not in in_use]
+
+    def part_size(self, part: str) -> int:
+        """The bytes that a part takes up."""
+        return self._folder.size(self.current.parts[part])
+
+    def _is_past(self, name: str) -> bool:
+        upcoming = self.current.version + 1
+        return "v" < name < f"v{upcoming:08d}" or _commit_file(0) < name < _commit_file(upcoming)
+
+    def _is_forgotten(self) -> bool:
+        """Whether another writer has gone so far ahead that the commit after ours may already be removed."""
+        if self.exists:
+            return not self._folder.exists(_commit_file(self.current.version))
+        return self._folder.last_name(f"{_COMMITS}/*.json") is not None
+
+    def _read_commit(self, name: str) -> Commit:
+        return Commit(**json.loads(self._folder.read_text(name)))
 
     def _parts_except(self, parts: Iterable[object]) -> dict[str, str]:
         dropped = set(map(str, parts))
@@ -134,6 +175,10 @@ class StoredTable:
         return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
 
 
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:08d}.json"
+
+
 def read_dataset(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load a stored table; raises `MissingTableError` if it was never written."""
     return StoredTable(spark, root, name).read()

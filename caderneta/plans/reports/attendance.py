@@ -90,17 +90,21 @@ def tally_measures() -> dict[str, Column]:
 
 def summarize_tallies(tallies: DataFrame, anchor: Column, days: int = rules.RECENT_DAYS) -> DataFrame:
     """The summary's rows. A group that never attended has no dates; one without a recent mark, no recent counts."""
-    recent = F.col("recent")
-    recent_counts = {
-        name: F.sum(F.when(recent, F.col(TOTAL_COLUMNS[status]))) for status, name in RECENT_COLUMNS.items()
-    }
-    grouped = group_summary(
-        tallies.withColumn("recent", F.col("DataAula") >= days_before(anchor, days)),
-        REPORT_STUDENT_CLASS,
-        {**tally_measures(), **recent_counts},
-    )
+    dated = tallies.withColumn("recent", F.col("DataAula") >= days_before(anchor, days))
+    measures = {**tally_measures(), **recent_measures(F.col("recent"))}
+    return summary_columns(group_summary(dated, REPORT_STUDENT_CLASS, measures), anchor)
+
+
+def recent_measures(is_recent: Column) -> dict[str, Column]:
+    """The aggregates that count the recent ones among tallies."""
+    return {name: F.sum(F.when(is_recent, F.col(TOTAL_COLUMNS[status]))) for status, name in RECENT_COLUMNS.items()}
+
+
+def summary_columns(groups: DataFrame, anchor: Column) -> DataFrame:
+    """The published columns, from groups that have the `tally_measures` and the `recent_measures`."""
     posted = F.when(F.col("ever_came"), anchor).alias("UltimaFreqLancada")
-    return grouped.select(*REPORT_STUDENT_CLASS, "UltimaPresenca", posted, *TOTAL_COLUMNS.values(), *recent_counts)
+    counts = [*TOTAL_COLUMNS.values(), *RECENT_COLUMNS.values()]
+    return groups.select(*REPORT_STUDENT_CLASS, "UltimaPresenca", posted, *counts)
 
 
 def list_unreadable_hours(run: ReportRun) -> None:

@@ -6,19 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caderneta import rules
 from caderneta.functions.dates import days_before
-from caderneta.operators.aggregates import distinct_rows, global_max, group_summary, stack
+from caderneta.operators.aggregates import group_summary, stack
 from caderneta.operators.columns import named
-from caderneta.plans.reports.attendance import kitchen_tallies, summarize_tallies, tally_measures
+from caderneta.plans.reports.attendance import kitchen_tallies, recent_measures, summary_columns, tally_measures
 from caderneta.plans.reports.normalize import Branches, normalize_attendance
 from caderneta.plans.selections import attended, dated_marks, in_kitchen, marked
 from caderneta.schemas import REPORT_STUDENT_CLASS, STUDENT_CLASS
-from caderneta.session import output_folder
+from caderneta.session import materialize, output_folder
 from caderneta.sources.feeds import read_table
 from caderneta.sources.keyed import KeyedTable
 from caderneta.streaming.runner import read_stream, start_stream
 
 LIVE_SUMMARY = "live_attendance_summary"
 LIVE_TALLIES = "live_attendance_tallies"
+RECENT_TALLIES = "live_attendance_recent_days"
 ABSENCE_ALERTS = "absence_alerts"
 
 
@@ -32,48 +33,53 @@ def start_attendance_summary(
 ) -> StreamingQuery:
     """Keep the rows of `attendance_summary` current.
 
-    A batch rewrites only the groups that it has marks for, unless it moves the anchor, which changes every row.
-    That is why the state is a stored table: Spark's state store gives out only the groups that a batch touches.
+    Spark's state store holds the tallies and the anchor. A batch rewrites only the groups that it has marks for, and
+    reads no more than the recent days for that. Only when it moves the anchor, which changes every row, is the whole
+    summary made anew; the state store gives out only what a batch touches, so the tallies are also stored for this.
     """
-    spark, no_anchor = attendance.sparkSession, _anchor(None)
-    # Columns are chosen on the stream, because a choice made on its batches no longer reaches the scan.
-    marks = normalize_attendance(attendance, branches).select(*REPORT_STUDENT_CLASS, "DataAula", "SalaAula", "Presente")
-    attendance_summary_table(spark, root).create_if_missing(summarize_tallies(kitchen_tallies(marks), no_anchor).schema)
-    _tallies_table(spark, root).create_if_missing(_compacted(kitchen_tallies(marks), no_anchor, 0).schema)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies, summary = _tallies_table(batch.sparkSession, root), attendance_summary_table(batch.sparkSession, root)
-        if tallies.notes.get("batch_id") != batch_id:
-            _add_marks(tallies, batch, batch_id)
-        anchor = tallies.notes["anchor"]
+    spark = attendance.sparkSession
+    tallies = _running_tallies(normalize_attendance(attendance, branches))
+    for table in _tally_tables(spark, root):
+        table.create_if_missing(tallies.schema)
+    attendance_summary_table(spark, root).create_if_missing(_summarize(tallies, tallies, _anchor(None)).schema)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        changed, summary = materialize(batch), attendance_summary_table(batch.sparkSession, root)
+        latest = changed.where(F.col("grain") == "anchor").select(F.col("latest").cast("string")).first()
+        if latest is None:
+            return
+        (anchor,), (totals, recent) = latest, _tally_tables(batch.sparkSession, root)
+        is_recent = F.col("DataAula") >= days_before(_anchor(anchor), rules.RECENT_DAYS)
+        touched = changed.where(F.col("grain") == "total")
+        totals.upsert(touched)
+        recent.upsert(changed.where(is_recent))
         if summary.notes.get("anchor") == anchor:
-            touched = tallies.read().where(F.col("batch_id") == batch_id)
-            summary.upsert(summarize_tallies(touched, _anchor(anchor)), anchor=anchor)
+            summary.upsert(_summarize(touched, recent.read(), _anchor(anchor)), anchor=anchor)
         else:
-            summary.replace(summarize_tallies(tallies.read(), _anchor(anchor)), anchor=anchor)
+            recent.replace(recent.read().where(is_recent))
+            summary.replace(_summarize(totals.read(), recent.read(), _anchor(anchor)), anchor=anchor)
 
-    return start_stream(marks, root, LIVE_SUMMARY, apply_batch, every)
+    return start_stream(tallies, root, LIVE_SUMMARY, apply_batch, every)
 
 
-def _tallies_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, LIVE_TALLIES, REPORT_STUDENT_CLASS)
+def _tally_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
+    """Each group's tally of all its marks, and its tallies of the recent days."""
+    totals = KeyedTable(spark, root, LIVE_TALLIES, REPORT_STUDENT_CLASS)
+    return totals, KeyedTable(spark, root, RECENT_TALLIES, [*REPORT_STUDENT_CLASS, "DataAula"])
 
 
-def _add_marks(tallies: KeyedTable, marks: DataFrame, batch_id: int) -> None:
-    """Add a batch to its groups' tallies, noting its id in the same commit so that it cannot be added twice."""
-    latest = F.greatest("DataAula", _anchor(tallies.notes.get("anchor")))
-    anchor = global_max(marks, "DataAula").select(latest.cast("string")).first()[0]
-    arrived = kitchen_tallies(marks)
-    earlier = tallies.read().join(distinct_rows(arrived, REPORT_STUDENT_CLASS), REPORT_STUDENT_CLASS, "semi")
-    tallies.upsert(_compacted(stack(arrived, earlier), _anchor(anchor), batch_id), batch_id=batch_id, anchor=anchor)
+def _running_tallies(marks: DataFrame) -> DataFrame:
+    """One streaming aggregate at three `grain`s: a group's `total`, its `day`, and the `anchor` of all marks."""
+    graded = kitchen_tallies(marks).withColumn("grain", F.explode(F.lit(["total", "day"])))
+    tallies = graded.withColumn("DataAula", F.when(F.col("grain") == "day", F.col("DataAula")))
+    lessons = marks.select(F.lit("anchor").alias("grain"), F.col("DataAula").alias("latest"))
+    groups = stack(tallies, lessons).groupBy("grain", *REPORT_STUDENT_CLASS, "DataAula")
+    return groups.agg(*named({**tally_measures(), "latest": F.max("latest")}))
 
 
-def _compacted(tallies: DataFrame, anchor: Column, batch_id: int) -> DataFrame:
-    """One tally per recent day and one for all the rest, which the anchor can only move further away from."""
-    day = F.col("DataAula")
-    recent_day = F.when(day >= days_before(anchor, rules.RECENT_DAYS), day).alias("DataAula")
-    merged = tallies.groupBy(*REPORT_STUDENT_CLASS, recent_day).agg(*named(tally_measures()))
-    return merged.withColumn("batch_id", F.lit(batch_id).cast("long"))
+def _summarize(totals: DataFrame, recent: DataFrame, anchor: Column) -> DataFrame:
+    counts = group_summary(recent, REPORT_STUDENT_CLASS, recent_measures(F.lit(True)))
+    return summary_columns(totals.join(counts, REPORT_STUDENT_CLASS, "left"), anchor)
 
 
 def _anchor(iso_date: str | None) -> Column:

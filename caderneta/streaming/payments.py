@@ -1,7 +1,5 @@
 """Payments as they arrive: matching the ledger with its detail lines, and daily takings under corrections."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,89 +7,86 @@ from pyspark.sql.streaming import StreamingQuery
 from caderneta import rules
 from caderneta.functions.amounts import exact_sum
 from caderneta.functions.cells import parse_date_lenient, parse_number
-from caderneta.operators.aggregates import distinct_rows, group_summary, keyed, stack
+from caderneta.operators.aggregates import group_summary, keyed, stack
+from caderneta.operators.bounded import distinct_values
 from caderneta.operators.filters import keep_readable
 from caderneta.operators.joins import lookup_join
-from caderneta.plans.history.ledger import VERSION, newer_versions
+from caderneta.plans.history.ledger import VERSION
 from caderneta.schemas import PAYMENT
 from caderneta.session import materialize, output_folder
 from caderneta.sources.keyed import KeyedTable
 from caderneta.sources.stored import StoredTable
-from caderneta.streaming.runner import append_batch, batch_part, read_stream, start_stream
+from caderneta.streaming.runner import read_stream, start_stream
 
 PAYMENT_MATCHES = "payment_matches"
-ARRIVED_PAYMENT_ROWS = "arrived_payment_rows"
 DAILY_TAKINGS = "daily_takings"
-CURRENT_PAYMENTS = "current_payments"
+TAKEN_PAYMENTS = "taken_payments"
 
-_MATCH_COLUMNS = ["ledger_row_id", "detail_row_id", *PAYMENT, "registered_on", "paid_on", "codigo_aluno", "line_amount"]
+_ENTRY = ["ledger_row_id", "detail_row_id"]
+_ENTRY_VALUES = [*PAYMENT, "registered_on", "paid_on", "codigo_aluno", "line_amount"]
 _BRANCH_DAY = ["branch_code", "pay_date"]
+_CALENDAR_MONTHS = 12 * 9999
 
 
 def payment_matches_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored pairs of ledger row and line; a ledger row still without a line has a null `detail_row_id`."""
-    return KeyedTable(spark, root, PAYMENT_MATCHES, ["ledger_row_id", "detail_row_id"])
+    return KeyedTable(spark, root, PAYMENT_MATCHES, _ENTRY)
 
 
 def start_payment_matching(
-    ledger: DataFrame, detail: DataFrame, root: str, every: str | None = None, max_days_apart: int = 7
+    ledger: DataFrame, detail: DataFrame, root: str, every: str | None = None, max_days_apart: int = 7, salts: int = 3
 ) -> StreamingQuery:
     """Match each ledger row with the lines of its code that are dated within `max_days_apart` of it.
 
-    Spark's outer join of two streams needs a watermark, after which a late line would be lost. Here a ledger
-    row is shown as unmatched at once, and that entry is withdrawn whenever its first line turns up.
+    Spark's outer join of two streams needs a watermark, after which a late line would be lost. Its inner join does
+    not. So a ledger row is shown as unmatched at once, and that entry is withdrawn whenever its first pair turns up.
+    A batch looks up only its own keys in the join's state, and reads no stored row. `max_days_apart` and `salts`
+    shape that state, and so have to stay the same for as long as the saved progress is used.
     """
-    payments = keep_readable(keyed(ledger, PAYMENT), registered_on=parse_date_lenient("data_pagamento"))
-    lines = keep_readable(keyed(detail, PAYMENT), paid_on=parse_date_lenient("data"))
+    dated = keep_readable(keyed(ledger, PAYMENT), registered_on=parse_date_lenient("data_pagamento"))
+    payments = dated.select(*PAYMENT, F.col("row_id").alias("ledger_row_id"), "registered_on")
     amount = parse_number("valor").cast("double").alias("line_amount")
-    arriving = stack(
-        payments.select(*PAYMENT, F.col("row_id").alias("ledger_row_id"), "registered_on"),
-        lines.select(*PAYMENT, F.col("row_id").alias("detail_row_id"), "paid_on", "codigo_aluno", amount),
-    ).select(*_MATCH_COLUMNS)
-    payment_matches_table(ledger.sparkSession, root).create_if_missing(arriving.schema)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived, part = StoredTable(batch.sparkSession, root, ARRIVED_PAYMENT_ROWS), batch_part(batch_id)
-        append_batch(arrived, batch_id, batch)
-        earlier = arrived.read(name for name in arrived.current.parts if name != part)
-        changes = _match_changes(arrived.read([part]), earlier, max_days_apart)
-        payment_matches_table(batch.sparkSession, root).upsert(changes, deleted=F.col("registered_on").isNull())
+    paid = keep_readable(keyed(detail, PAYMENT), paid_on=parse_date_lenient("data"))
+    lines = paid.select(*PAYMENT, F.col("row_id").alias("detail_row_id"), "paid_on", "codigo_aluno", amount)
+    entries = stack(payments, join_nearby(payments, lines, max_days_apart, salts)).select(*_ENTRY, *_ENTRY_VALUES)
+    payment_matches_table(ledger.sparkSession, root).create_if_missing(entries.schema)
 
-    return start_stream(arriving, root, PAYMENT_MATCHES, apply_batch, every)
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        matches = payment_matches_table(batch.sparkSession, root)
+        matches.upsert(_match_changes(batch), deleted=F.col("registered_on").isNull())
 
+    return start_stream(entries, root, PAYMENT_MATCHES, apply_batch, every, mode="append")
 
-def _match_changes(new: DataFrame, earlier: DataFrame, max_days_apart: int) -> DataFrame:
-    """The entries that new rows add, and a bare `ledger_row_id` for each earlier row that is no longer unmatched."""
 
-    def payments(rows: DataFrame) -> DataFrame:
-        return keyed(rows, ["ledger_row_id"]).select(*PAYMENT, "ledger_row_id", "registered_on")
+def join_nearby(payments: DataFrame, lines: DataFrame, max_days_apart: int, salts: int) -> DataFrame:
+    """Join on the code and a stretch of days, so that the rows of a much-used code meet only those near them.
 
-    def lines(rows: DataFrame) -> DataFrame:
-        return keyed(rows, ["detail_row_id"]).drop("ledger_row_id", "registered_on")
+    Either side may be the hot one, so both are salted: the pairs of one code and stretch go to `salts` ** 2 keys.
+    """
 
-    near = partial(_join_nearby, max_days_apart)
-    related = lookup_join(earlier, distinct_rows(new, PAYMENT), PAYMENT, "semi")
-    all_lines = lines(stack(new, related))
-    # Spark can split a left join only on its left side, and a code may as well be hot among the lines.
-    matched = near(payments(new), all_lines, "inner")
-    unmatched = near(payments(new), distinct_rows(all_lines, [*PAYMENT, "paid_on"]), "anti")
-    matched_late = near(payments(related), lines(new), "inner")
-    withdrawn = distinct_rows(matched_late, ["ledger_row_id"])
-    return stack(matched, unmatched, matched_late, withdrawn).select(*_MATCH_COLUMNS)
+    def stretch(day: str, offset: int = 0) -> Column:
+        return F.floor((F.unix_date(day) + offset) / (4 * max_days_apart + 1))
 
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        spread = rows.withColumn(f"{own}_salt", F.pmod(F.hash(f"{own}_row_id"), F.lit(salts)))
+        return spread.withColumn(f"{other}_salt", F.explode(F.lit(list(range(salts)))))
 
-def _join_nearby(max_days_apart: int, payments: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    """Join on the code and a stretch of days, so that the rows of a much-used code meet only those near them."""
+    reach = F.sequence(stretch("registered_on", -max_days_apart), stretch("registered_on", max_days_apart))
+    left = salted(payments.withColumn("stretch", F.explode(reach)), "ledger", "detail")
+    right = salted(lines.withColumn("stretch", stretch("paid_on")), "detail", "ledger")
+    pairs = left.join(right, [*PAYMENT, "stretch", "ledger_salt", "detail_salt"])
+    return pairs.where(F.abs(F.datediff("registered_on", "paid_on")) <= max_days_apart)
 
-    def stretch(day: str, offset: int = 0) -> Column:
-        return F.floor((F.unix_date(day) + offset) / (4 * max_days_apart + 1))
 
-    reach = F.sequence(stretch("paid_on", -max_days_apart), stretch("paid_on", max_days_apart))
-    keys = {key: f"line_{key}" for key in (*PAYMENT, "stretch")}
-    left = payments.withColumn("stretch", stretch("registered_on"))
-    right = lines.withColumn("stretch", F.explode(reach)).withColumnsRenamed(keys)
-    close = F.abs(F.datediff("registered_on", "paid_on")) <= max_days_apart
-    return left.join(right, [*(F.col(ours) == F.col(theirs) for ours, theirs in keys.items()), close], how)
+def _match_changes(entries: DataFrame) -> DataFrame:
+    """A batch's pairs and still unmatched rows, and a bare `ledger_row_id` for each earlier row that it matches."""
+    line, is_pair = F.col("detail_row_id"), F.col("detail_row_id").isNotNull()
+    roles = entries.withColumn("withdraws", F.explode(F.array_distinct(F.array(F.lit(False), is_pair))))
+    adds = ~F.col("withdraws")
+    merged = roles.groupBy("ledger_row_id", F.when(adds, line).alias("detail_row_id")).agg(
+        F.max(F.when(adds, F.struct(*_ENTRY_VALUES))).alias("entry"), F.bool_or("withdraws").alias("withdraws")
+    )
+    return merged.where(adds | F.col("entry").isNull()).select(*_ENTRY, "entry.*")
 
 
 def daily_takings_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -102,33 +97,31 @@ def daily_takings_table(spark: SparkSession, root: str) -> KeyedTable:
 def start_daily_takings(refetches: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each day's confirmed takings right while new versions confirm, void or move payments.
 
-    A running sum cannot take back a version that was counted, so each payment's current version is stored, and
-    a batch recounts the days that its payments leave or join. A day that is left with nothing is removed.
+    A running sum cannot take back a version that was counted. Spark's state store holds each payment's latest
+    version and every day on which it ever counted. Taken payments are stored by month, and a batch opens only the
+    months of those days to recount them. A day that is left with nothing is removed.
     """
     amount = F.col("amount")
     is_taken = (F.col("estado") == rules.CONFIRMED) & amount.isNotNull()
     pay_date = F.when(is_taken, parse_date_lenient("data_pagamento")).alias("pay_date")
     versions = refetches.withColumn("amount", parse_number("valor")).select(*PAYMENT, *VERSION, pay_date, amount)
-    _current_payments_table(refetches.sparkSession, root).create_if_missing(versions.schema)
+    state = {"latest": F.max(F.struct(*VERSION, "pay_date", "amount")), "days": F.collect_set("pay_date")}
+    StoredTable(refetches.sparkSession, root, TAKEN_PAYMENTS).create_if_missing(versions.schema)
     daily_takings_table(refetches.sparkSession, root).create_if_missing(_day_totals(versions).schema)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        payments = _current_payments_table(batch.sparkSession, root)
-        changes = materialize(newer_versions(batch, payments.read()))
-        left_or_joined = F.explode(F.array("stored.pay_date", "pay_date")).alias("pay_date")
-        days = keyed(changes.select("branch_code", left_or_joined), _BRANCH_DAY).distinct()
-        of_those_days = lookup_join(payments.read(), days, _BRANCH_DAY, "semi")
-        unchanged = of_those_days.join(changes.select(*PAYMENT), PAYMENT, "anti")
-        totals = _day_totals(stack(unchanged, changes.drop("stored"), days))
-        # The totals go first: until the versions are stored, a repeat of the batch finds the same changes.
+        changed, taken = materialize(batch), StoredTable(batch.sparkSession, root, TAKEN_PAYMENTS)
+        days = changed.select("branch_code", F.explode("days").alias("pay_date")).distinct()
+        month = F.trunc("pay_date", "month").cast("string").alias("month")
+        months = [row.month for row in distinct_values(days.select(month), "month", max_rows=_CALENDAR_MONTHS)]
+
+        unchanged = taken.read(months).join(changed.select(*PAYMENT), PAYMENT, "anti")
+        current = stack(unchanged, keyed(changed.select(*PAYMENT, "latest.*"), ["pay_date"]))
+        taken.replace_parts(current.hint("rebalance"), month, months)
+        totals = _day_totals(stack(lookup_join(taken.read(months), days, _BRANCH_DAY, "semi"), days))
         daily_takings_table(batch.sparkSession, root).upsert(totals, deleted=F.col("payments") == 0)
-        payments.upsert(changes.drop("stored"))
-
-    return start_stream(versions, root, DAILY_TAKINGS, apply_batch, every)
-
 
-def _current_payments_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, CURRENT_PAYMENTS, PAYMENT)
+    return start_stream(group_summary(versions, PAYMENT, state), root, DAILY_TAKINGS, apply_batch, every)
 
 
 def _day_totals(versions: DataFrame) -> DataFrame:

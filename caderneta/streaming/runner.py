@@ -25,14 +25,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def start_stream(
-    stream: DataFrame, root: str, name: str, apply_batch: ApplyBatch, every: str | None = None
+    stream: DataFrame, root: str, name: str, apply_batch: ApplyBatch, every: str | None = None, mode: str = "update"
 ) -> StreamingQuery:
     """Apply a batch at each interval `every`, such as "1 minute"; without one, catch up and then stop.
 
     After a stop, Spark offers the unfinished batch again, so `apply_batch` has to be safe to repeat.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/progress/{name}")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/progress/{name}")
     return writer.trigger(**trigger).foreachBatch(apply_batch).start()
 
 

@@ -11,7 +11,7 @@ from typing import get_args
 
 from caderneta import rules
 from caderneta.catalog import Job, all_jobs
-from caderneta.errors import ConcurrentWriteError, FeedError, MissingTableError
+from caderneta.errors import ConcurrentWriteError, FeedError, IncompleteErasureError, MissingTableError
 from caderneta.plans.reports.refresh import REFRESH_JOBS, refresh_reports
 from caderneta.session import build_session
 from caderneta.sources.feeds import read_table
@@ -38,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FeedError, MissingTableError, ConcurrentWriteError) as problem:
+    except (FeedError, MissingTableError, ConcurrentWriteError, IncompleteErasureError) as problem:
         sys.exit(f"caderneta: {problem}")
 
 
@@ -58,6 +58,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", help="repeat the id of a stopped refresh to finish it")
     refresh.add_argument("--since", **_OPTION_KINDS[date], help="ignore runs before this date")
     refresh.add_argument("--default-account", default=rules.DEFAULT_ACCOUNT, help="for payments that name none")
+    refresh.add_argument("--payment-dates", nargs=2, **_OPTION_KINDS[date], help="first and last day of the payments")
+    refresh.add_argument("--sort-payments", action="store_true", help="export payments in descending order of code")
+    refresh.add_argument("--in-order", action="store_true", help="run the jobs one after another")
     refresh.add_argument("--layout", choices=get_args(Layout), default="bundles")
     refresh.add_argument("--strict", action="store_true", help="fail on bad input instead of setting it aside")
 
@@ -96,7 +99,7 @@ def _list(_options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     branches = dict(options.branch) if options.branch else read_table(spark, options.branches_in, "branches")
-    passed_on = ("jobs", "run_id", "strict", "layout", "since", "default_account")
+    passed_on = "jobs run_id strict layout since in_order default_account payment_dates sort_payments".split()
     chosen = {name: getattr(options, name) for name in passed_on}
     ran = refresh_reports(spark, options.landing, options.out, branches, **chosen)
     print(f"Ran: {', '.join(ran) or 'nothing, as all jobs had finished'}")

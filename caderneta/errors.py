@@ -11,3 +11,7 @@ class MissingTableError(LookupError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed to the same stored table first."""
+
+
+class IncompleteErasureError(RuntimeError):
+    """Folders that an earlier run wrote still hold personal details that were to be erased."""

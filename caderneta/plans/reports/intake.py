@@ -2,54 +2,104 @@
 
 A run's pages for one feed and branch are a full snapshot. The current one is that of the latest run with a
 sound page, so a failed fetch falls back to an earlier run, while an empty one really leaves no rows.
+
+Each landed file is parsed once, without a shuffle, into a stored table with a part per feed and run. A refresh
+opens only the files that this table lacks, and reads the rows of only the runs that are current. The landing
+folder stays the record: the pages of a file that was since changed or taken away no longer count.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta.operators.aggregates import group_max
-from caderneta.operators.bounded import broadcast_if_small
+from caderneta.operators.aggregates import distinct_rows, group_max, group_summary
+from caderneta.operators.bounded import broadcast_if_small, distinct_values
 from caderneta.operators.columns import bind_columns
+from caderneta.operators.joins import lookup_join
 from caderneta.plans.reports.run import UNSOUND_PAGES
 from caderneta.schemas import FEED_CELLS, FETCH
+from caderneta.sources.landing import Layout, landed_files, read_landed_files
 from caderneta.sources.pages import distinct_pages, is_sound, judge_pages, page_rows, rows_or_body, unsound_pages
-from caderneta.sources.stored import StoredTable
+from caderneta.sources.stored import StoredTable, write_dataset
 
 INTAKE = "intake"
 
-UNSOUND_PART = "unsound"
-_UNKNOWN_FEED_PART = "unknown"
+_UNSOUND = "unsound"
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The stored pages, and the ids of files `withdrawn` from the landing folder; None on a first intake."""
+
+    table: StoredTable
+    withdrawn: DataFrame | None
+
+    def unsound(self) -> DataFrame:
+        """Each unsound page once, whatever its feed, branch and run."""
+        return distinct_pages(self._pages(_UNSOUND))
+
+    def current_feeds(
+        self, feeds: Collection[str], branches: DataFrame, since: date | None = None, until: date | None = None
+    ) -> dict[str, DataFrame]:
+        """The current rows of these feeds and branches, with page and position standing in for `row_id`."""
+        fetches = reported(self._pages(*feeds), branches, since, until)
+        latest_runs = broadcast_if_small(group_max(fetches, ["feed", "branch_code"], "run_date"))
+        runs = distinct_values(latest_runs, "feed", "run_date", max_rows=len(self.table.current.parts))
+
+        def pages_of(*wanted: str) -> DataFrame:
+            pages = self._pages(*(f"{feed}.{run_date}" for feed, run_date in runs if feed in wanted))
+            return pages.join(latest_runs, FETCH, "semi")
+
+        deliveries = group_summary(pages_of(*feeds), ["page_id"], {"first": F.min("delivery"), "times": F.count("*")})
+        repeated = broadcast_if_small(deliveries.where(F.col("times") > 1).drop("times"))
+
+        def read_feed(feed: str) -> DataFrame:
+            is_first = F.col("delivery") == F.coalesce("first", "delivery")
+            rows = page_rows(lookup_join(pages_of(feed), repeated, ["page_id"]).where(is_first))
+            positioned = rows.select(F.struct("page_id", "row_pos").alias("row_id"), "branch_code", "cells")
+            return bind_columns(positioned, FEED_CELLS[feed])
+
+        return {feed: read_feed(feed) for feed in feeds}
+
+    def _pages(self, *prefixes: str) -> DataFrame:
+        starts = tuple(f"{prefix}." for prefix in prefixes)
+        pages = self.table.read(part for part in self.table.current.parts if part.startswith(starts))
+        return pages if self.withdrawn is None else pages.join(self.withdrawn, "file_id", "anti")
+
 
+def take_in(spark: SparkSession, landing: str, layout: Layout, root: str, feeds: Collection[str]) -> Intake:
+    """Parse and store the new files of these feeds and of unknown ones."""
+    table = StoredTable(spark, root, INTAKE)
+    wanted = ~F.col("feed").isin([feed for feed in FEED_CELLS if feed not in feeds])
+    if not table.exists or "file_id" not in table.schema.names:
+        table.replace(*_parsed(read_landed_files(spark, landing, layout).where(wanted), table.current.version + 1))
+        return Intake(table, None)
 
-def take_in(pages: DataFrame, root: str, feeds: Collection[str], run_id: str, reuse: bool = True) -> StoredTable:
-    """Parse the pages of these feeds once, store them by feed, and quarantine the unsound ones.
+    listed, known = landed_files(spark, landing, layout), distinct_rows(table.read(), ["file_id"])
+    # These paths are a part of the listing that Spark holds in this process for any read of the folder.
+    new = [path for (path,) in listed.where(wanted).join(known, "file_id", "anti").select("path").collect()]
+    if new:
+        table.replace_parts(*_parsed(read_landed_files(spark, landing, layout, new), table.current.version + 1), [])
+    return Intake(table, broadcast_if_small(known.join(listed, "file_id", "anti")))
 
-    With `reuse`, pages that this run has already stored are not parsed again.
-    """
-    spark = pages.sparkSession
-    intake = StoredTable(spark, root, INTAKE)
-    notes = intake.current.notes
-    if not (reuse and notes.get("run_id") == run_id and set(feeds) <= set(notes["feeds"])):
-        wanted = pages.where(~F.col("feed").isin([feed for feed in FEED_CELLS if feed not in feeds]))
-        part = F.when(is_sound(), F.col("feed")).otherwise(UNSOUND_PART)
-        intake.replace(rows_or_body(judge_pages(distinct_pages(wanted))), part, run_id=run_id, feeds=sorted(feeds))
 
-    taken = intake.current.notes["feeds"]
-    by_feed = F.when(F.col("feed").isin(taken), F.col("feed")).otherwise(_UNKNOWN_FEED_PART)
-    quarantine = StoredTable(spark, root, UNSOUND_PAGES)
-    quarantine.replace_parts(unsound_pages(intake.read([UNSOUND_PART])), by_feed, [*taken, _UNKNOWN_FEED_PART])
-    return intake
+def quarantine_unsound(intake: Intake, root: str) -> None:
+    """Store the pages that must be fetched again."""
+    write_dataset(unsound_pages(intake.unsound()), root, UNSOUND_PAGES)
 
 
-def current_feeds(intake: StoredTable, feeds: Collection[str]) -> dict[str, DataFrame]:
-    """The current rows of these feeds, with page and position standing in for `row_id`."""
-    latest_runs = broadcast_if_small(group_max(intake.read(FEED_CELLS), ["feed", "branch_code"], "run_date"))
+def reported(pages: DataFrame, branches: DataFrame, since: date | None, until: date | None = None) -> DataFrame:
+    """The pages of the listed branches in the runs from `since` to `until`, either of which may be left open."""
+    listed = pages.join(branches, "branch_code", "semi")
+    listed = listed.where(F.col("run_date") >= since) if since else listed
+    return listed.where(F.col("run_date") <= until) if until else listed
 
-    def read_feed(feed: str) -> DataFrame:
-        rows = page_rows(intake.read([feed]).join(latest_runs, FETCH, "semi"))
-        positioned = rows.select(F.struct("page_id", "row_pos").alias("row_id"), "branch_code", "cells")
-        return bind_columns(positioned, FEED_CELLS[feed])
 
-    return {feed: read_feed(feed) for feed in feeds}
+def _parsed(deliveries: DataFrame, version: int) -> tuple[DataFrame, Column]:
+    """The rows to store, each numbered as a `delivery`, and the name of a row's part."""
+    number = F.struct(F.lit(version).alias("version"), F.monotonically_increasing_id().alias("place"))
+    kind = F.when(is_sound(), F.concat_ws(".", "feed", "run_date")).otherwise(_UNSOUND)
+    return rows_or_body(judge_pages(deliveries)).withColumn("delivery", number), F.concat(kind, F.lit(f".{version}"))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta import rules
+from caderneta.functions.cells import parse_number
 from caderneta.functions.dates import date_parts
 from caderneta.operators.columns import decimals_as_doubles, drop_columns, rename_columns, select_existing
+from caderneta.operators.filters import scan_date_range
 from caderneta.operators.joins import join_indicator
 from caderneta.operators.ordering import dedup_keep_first
 from caderneta.plans.reports.normalize import (
@@ -53,12 +55,15 @@ def quarantine_bad_ledger_rows(run: ReportRun) -> None:
 
 
 def publish_payments(run: ReportRun) -> DataFrame:
-    """Quarantine the bad ledger rows and publish the others; the export withholds the course."""
+    """Quarantine the bad ledger rows and publish the others with exact amounts; the export withholds the course."""
     ledger = normalize_payment_ledger(run.feeds["payment_ledger"], run.branches, run.strict, run.default_account)
     detail = normalize_payment_detail(run.feeds["payment_detail"], run.branches)
-    report = decimals_as_doubles(payments_report(ledger, detail))
-    writes = partial(run.publish, report, PAYMENTS, export_drop=["Curso"]), partial(quarantine_bad_ledger_rows, run)
-    published, _ = side_by_side(run.spark, writes)
+    if run.payment_dates:
+        ledger = scan_date_range(ledger, "DataPagamento", *run.payment_dates)
+        detail = scan_date_range(detail, "Data", *run.payment_dates)
+    order = [parse_number("CodigoCobranca").desc(), F.desc("CodigoCobranca")] if run.sort_payments else []
+    publish = partial(run.publish, payments_report(ledger, detail), PAYMENTS, export_drop=["Curso"], export_order=order)
+    published, _ = side_by_side(run.spark, [publish, partial(quarantine_bad_ledger_rows, run)])
     return published
 
 
@@ -71,4 +76,4 @@ def payments_report_job(
 ) -> DataFrame:
     """Publish every payment with the student, cashier and course behind it."""
     run = ReportRun.over_tables(spark, data_dir, PAYMENT_FEEDS, out_dir, strict)
-    return publish_payments(replace(run, default_account=default_account))
+    return decimals_as_doubles(publish_payments(replace(run, default_account=default_account)))

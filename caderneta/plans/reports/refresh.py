@@ -6,11 +6,11 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta import rules
 from caderneta.operators.aggregates import stack
 from caderneta.operators.filters import fail_on_any
 from caderneta.operators.joins import join_fill_zero
@@ -19,14 +19,14 @@ from caderneta.plans.reports import run as tables
 from caderneta.plans.reports.attendance import publish_attendance, publish_attendance_summary
 from caderneta.plans.reports.enrollments import publish_enrollment_flow, publish_enrollments
 from caderneta.plans.reports.installments import publish_debts, publish_receivables
-from caderneta.plans.reports.intake import UNSOUND_PART, current_feeds, take_in
+from caderneta.plans.reports.intake import quarantine_unsound, reported, take_in
 from caderneta.plans.reports.overview import publish_overview
 from caderneta.plans.reports.payments import PAYMENT_FEEDS, publish_payments
 from caderneta.plans.reports.run import ReportRun
 from caderneta.session import output_folder, side_by_side
 from caderneta.sources.exports import read_export
 from caderneta.sources.feeds import branch_table, read_tables
-from caderneta.sources.landing import Layout, land_pages, read_landing
+from caderneta.sources.landing import Layout, land_pages
 from caderneta.sources.pages import fail_on_unsound
 from caderneta.sources.stored import StoredTable, read_dataset
 
@@ -71,14 +71,17 @@ def refresh_reports(
     strict: bool = False,
     layout: Layout = "bundles",
     since: date | None = None,
-    default_account: str = rules.DEFAULT_ACCOUNT,
+    in_order: bool = False,
+    **options: Any,
 ) -> list[str]:
     """Run `jobs` over a landing folder, publishing under `root`, and return the names of those that ran.
 
-    To finish a refresh that stopped, call this again with the same `run_id`: finished jobs are skipped.
-    Unsound pages and bad ledger rows go to a quarantine. If `strict`, they fail the refresh before anything is
-    published, and so does every other cell that `strict_rule_violations` lists. Runs before `since` are not
-    parsed, which keeps the cost from growing with the folder's history but also limits how far a feed falls back.
+    To finish a refresh that stopped, call this again with the same `run_id`: finished jobs are skipped. Jobs run
+    side by side, or one after another if `in_order`; the overview always comes last. Runs before `since` are
+    ignored. `options` are those of `ReportRun` for the payments.
+
+    Unsound pages and bad ledger rows go to a quarantine. If `strict`, those of the listed branches fail the refresh
+    before anything is published, and so does every other cell that `strict_rule_violations` lists.
     """
     unknown = sorted(set(jobs) - set(REFRESH_JOBS))
     if unknown:
@@ -94,16 +97,18 @@ def refresh_reports(
     feeds = [feed for name in started for feed in REFRESH_JOBS[name].feeds]
     rows = {}
     if feeds:
-        pages = read_landing(spark, landing, layout).join(branches, "branch_code", "semi")
-        recent = pages.where(F.col("run_date") >= since) if since else pages
-        # What stopped a strict refresh is put right in the landing folder, so it has to look there again.
-        intake = take_in(recent, root, feeds, run_id, reuse=not strict)
-        rows = current_feeds(intake, feeds)
+        intake = take_in(spark, landing, layout, root, feeds)
+        steps = partial(intake.current_feeds, feeds, branches, since), partial(quarantine_unsound, intake, root)
+        rows, _ = side_by_side(spark, steps)
         if strict:
-            fail_on_unsound(intake.read([UNSOUND_PART]))
+            fail_on_unsound(reported(intake.unsound(), branches, since))
             fail_on_any(strict_rule_violations(rows), "Some cells are unreadable")
-    run = ReportRun(spark, rows, branches, root, strict, run_id=run_id, default_account=default_account)
-    side_by_side(spark, (partial(REFRESH_JOBS[name].publish, run) for name in started))
+    run = ReportRun(spark, rows, branches, root, strict, run_id=run_id, **options)
+    if in_order:
+        for name in started:
+            REFRESH_JOBS[name].publish(run)
+    else:
+        side_by_side(spark, (partial(REFRESH_JOBS[name].publish, run) for name in started))
     if is_pending("overview"):
         publish_overview(run)
         started.append("overview")
@@ -156,7 +161,7 @@ def refresh_resume_job(
     """Refresh in two starts, the money tables first, and count what ended up stored and exported."""
     pages, branches = read_tables(spark, data_dir, "report_pages", "branches")
     root = output_folder(spark, out_dir)
-    start = partial(refresh_reports, spark, land_pages(pages), root, branches, run_id=uuid.uuid4().hex)
+    start = partial(refresh_reports, spark, land_pages(pages), root, branches, run_id=uuid.uuid4().hex, in_order=True)
     start(jobs=list(REFRESH_JOBS)[:stop_after])
     start()
     return published_row_counts(spark, root, branches)

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta import rules
+from caderneta.functions import ColumnLike
 from caderneta.session import output_folder
 from caderneta.sources.exports import publish
 from caderneta.sources.feeds import read_feeds
@@ -34,7 +36,8 @@ class ReportRun:
 
     A `strict` run fails on a cell that a lenient one sets aside or reads as null. Without `export`, tables
     are stored but get no CSV copy. Each published table notes the `run_id` that made it. Payments that name no
-    account are booked to `default_account`.
+    account are booked to `default_account`. With `payment_dates`, only ledger rows and lines dated from its first to
+    its last day count, and with `sort_payments` their export is in descending order of code.
     """
 
     spark: SparkSession
@@ -45,6 +48,8 @@ class ReportRun:
     export: bool = True
     run_id: str | None = None
     default_account: str = rules.DEFAULT_ACCOUNT
+    payment_dates: tuple[date, date] | None = None
+    sort_payments: bool = False
 
     @classmethod
     def over_tables(
@@ -60,7 +65,12 @@ class ReportRun:
         return StoredTable(self.spark, self.root, name)
 
     def publish(
-        self, df: DataFrame, name: str, export_drop: Sequence[str] = (), export_order: Sequence[str] = (), **notes: Any
+        self,
+        df: DataFrame,
+        name: str,
+        export_drop: Sequence[str] = (),
+        export_order: Sequence[ColumnLike] = (),
+        **notes: Any,
     ) -> DataFrame:
         """Replace a table and its export, and return the stored rows."""
         if not self.export:

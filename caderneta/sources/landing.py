@@ -5,20 +5,23 @@ A folder holds one of two layouts:
     bundles    feed=<feed>/branch_code=<code>/<any name>.json
                JSON lines, one per response, with `page_id`, `run_date`, `fetched_at` and `body`
     responses  feed=<feed>/branch_code=<code>/run_date=<yyyy-mm-dd>/<page_id>.json
-               one response per file, byte for byte as it came; Spark skips a file of no bytes
+               one response per file, byte for byte as it came
 
 Bundles suit large volumes, since they can be split and keep the number of files down. A body may be anything,
 but a bundle line that is itself not JSON fails the read, as there is then no page to set aside.
 """
 
+import re
+from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.functions.cells import refuse
 from caderneta.schemas import FETCH, TABLE_SCHEMAS
 from caderneta.session import output_folder
+from caderneta.sources.files import Folder
 from caderneta.sources.pages import distinct_pages, fail_on_unsound, judge_pages, page_rows
 
 Layout = Literal["bundles", "responses"]
@@ -36,17 +39,33 @@ def land_pages(pages: DataFrame, landing: str | None = None) -> str:
 
 def read_landing(spark: SparkSession, landing: str, layout: Layout = "bundles") -> DataFrame:
     """Every delivery in a landing folder. Filters on `feed` and `branch_code` skip whole folders."""
+    return read_landed_files(spark, landing, layout).drop("file_id")
+
+
+def landed_files(spark: SparkSession, landing: str, layout: Layout) -> DataFrame:
+    """Each file's `path`, `feed` and `file_id`, which changes when the file does. No file is opened."""
+    folders = "feed string, branch_code bigint" + ", run_date date" * (layout == "responses")
+    schema = f"path string, modificationTime timestamp, length long, content binary, {folders}"
+    listed = spark.read.load(landing, "binaryFile", schema).select("path", "feed", _file_id())
     if layout == "bundles":
-        return spark.read.schema(_PAGE).json(landing, mode="FAILFAST").select(*_PAGE.names)
-    files = spark.read.schema("value string, feed string, branch_code bigint, run_date date")
-    file_name = F.col("_metadata.file_name")
-    page_id = F.substring_index(file_name, ".", 1).try_cast("long")
-    return files.text(landing, wholetext=True).select(
-        F.coalesce(page_id, refuse(file_name, "a file named <page_id>.json")).alias("page_id"),
-        *FETCH,
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+        return listed
+    return listed.unionByName(_empty_responses(spark, landing).select(*listed.columns))
+
+
+def read_landed_files(
+    spark: SparkSession, landing: str, layout: Layout, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """The deliveries in all files, or only in those with these `paths`, each with its `file_id`."""
+    reader = spark.read.option("basePath", landing)
+    globs = landing if paths is None else [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    if layout == "bundles":
+        return reader.schema(_PAGE).json(globs, mode="FAILFAST").select(*_PAGE.names, _file_id())
+
+    files = reader.schema("value string, feed string, branch_code bigint, run_date date").text(globs, wholetext=True)
+    fetched_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at")
+    page_id, body = _page_id(F.col("_metadata.file_name")), F.col("value").alias("body")
+    empty = _empty_responses(spark, landing, paths).drop("path")
+    return files.select(page_id, *FETCH, fetched_at, body, _file_id()).unionByName(empty)
 
 
 def read_landing_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -63,3 +82,30 @@ def scan_report_json(spark: SparkSession, landing: str, layout: Layout = "bundle
     if strict:
         fail_on_unsound(judged)
     return page_rows(judged)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file_id")
+
+
+def _page_id(file_name: Column) -> Column:
+    number = F.substring_index(file_name, ".", 1).try_cast("long")
+    return F.coalesce(number, refuse(file_name, "a file named <page_id>.json")).alias("page_id")
+
+
+def _empty_responses(spark: SparkSession, landing: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """Spark's readers skip a file of no bytes. It is a failed fetch all the same, so it is taken from the listing."""
+
+    def folder_value(name: str) -> Column:
+        return F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(_PAGE[name].dataType).alias(name)
+
+    found, wanted = Folder(spark, landing).empty_files("feed=*/branch_code=*/run_date=*/[!_.]*"), set(paths or ())
+    rows = [(path, millis) for path, millis in found if paths is None or path in wanted]
+    return spark.createDataFrame(rows, "path string, millis long").limit(len(rows)).select(
+        "path",
+        _page_id(F.substring_index("path", "/", -1)),
+        *map(folder_value, FETCH),
+        F.timestamp_millis("millis").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit("").alias("body"),
+        F.xxhash64("path", "millis").alias("file_id"),
+    )

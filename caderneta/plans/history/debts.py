@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.amounts import or_zero
 from caderneta.functions.cells import parse_date_lenient, parse_number
-from caderneta.operators.aggregates import keyed
+from caderneta.operators.aggregates import distinct_rows, keyed
 from caderneta.operators.columns import decimals_as_doubles
 from caderneta.operators.filters import keep_readable
 from caderneta.plans.history.runs import BRANCH_RUN, branches_behind, compare_runs, run_dates
@@ -19,32 +19,41 @@ from caderneta.sources.stored import StoredTable
 
 CURRENT_DEBTS = "current_debts"
 
+_WITHIN_BRANCH = [key for key in INSTALLMENT if key != "branch_code"]
 
-def apply_debt_run(table: StoredTable, snapshots: DataFrame, run_date: date) -> list[int]:
-    """Replace the stored debts of the branches that this run fetched, and return those that were replaced.
+
+def apply_debt_run(table: StoredTable, snapshots: DataFrame, run_date: date) -> bool:
+    """Replace the stored debts of the branches that this run fetched, and say whether any were replaced.
 
     The files of other branches are not touched. A branch that already holds this run or a later one keeps
     it, so runs may come twice or out of order.
     """
     snapshot = snapshots.where(F.col("run_date") == run_date)
-    behind, applied = branches_behind(table, snapshot, run_date)
-    if behind:
-        rows = _stored_form(snapshot.where(F.col("branch_code").isin(behind)))
-        table.replace_parts(rows, "branch_code", behind, applied=applied)
-    return behind
+    news = branches_behind(table, snapshot)
+    if news is None:
+        return False
+    behind, progress = news
+    rows = _stored_form(snapshot.join(behind, "branch_code", "semi").select(*snapshot.columns))
+    # A branch that has rows replaces its own part. Only those that the run leaves without any have to be named.
+    emptied = behind.join(distinct_rows(rows, ["branch_code"]), "branch_code", "anti")
+    table.replace_parts(rows, "branch_code", (code for (code,) in emptied.toLocalIterator()), progress=progress)
+    return True
+
+
+def installments_across_runs(snapshots: DataFrame) -> DataFrame:
+    """Each installment's `old` and `new` amount in each pair of consecutive runs, null in a run that lacks it."""
+    owed = keyed(without_interest(snapshots), STUDENT).withColumn("amount", or_zero(parse_number("valor_divida")))
+    dated = keep_readable(owed, data_vencimento=parse_date_lenient("data_vencimento"))
+    return compare_runs(dated, snapshots, _WITHIN_BRANCH, "amount", F.sum)
 
 
 def debt_snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """Installments that are new, cleared or altered in amount since their branch's previous run."""
-    keys = [key for key in INSTALLMENT if key != "branch_code"]
-    owed = keyed(without_interest(snapshots), STUDENT).withColumn("amount", or_zero(parse_number("valor_divida")))
-    dated = keep_readable(owed, data_vencimento=parse_date_lenient("data_vencimento"))
     old, new = F.col("old"), F.col("new")
-    changed = compare_runs(dated, snapshots, keys, "amount", F.sum).where(~old.eqNullSafe(new))
+    changed = installments_across_runs(snapshots).where(~old.eqNullSafe(new))
     change = F.when(old.isNull(), "new").when(new.isNull(), "cleared").otherwise("altered").alias("change")
-    return decimals_as_doubles(
-        changed.select(*BRANCH_RUN, *keys, "previous_run", change, old.alias("old_amount"), new.alias("new_amount"))
-    )
+    amounts = old.alias("old_amount"), new.alias("new_amount")
+    return decimals_as_doubles(changed.select(*BRANCH_RUN, *_WITHIN_BRANCH, "previous_run", change, *amounts))
 
 
 def _stored_form(snapshot: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from caderneta.functions.amounts import or_zero
 from caderneta.operators.aggregates import stack
 from caderneta.operators.columns import named
-from caderneta.operators.joins import join_full_outer
+from caderneta.operators.joins import join_full_outer, lookup_join
 from caderneta.plans.history.runs import branches_behind, run_dates
 from caderneta.plans.selections import first_row_per_enrollment
 from caderneta.schemas import ENROLLMENT
@@ -36,19 +36,21 @@ def open_enrollment_history(spark: SparkSession, root: str) -> StoredTable:
     return table
 
 
-def apply_enrollment_run(history: StoredTable, snapshots: DataFrame, run_date: date) -> list[int]:
-    """Extend the history by one run, and return the branches for which that run was news.
+def apply_enrollment_run(history: StoredTable, snapshots: DataFrame, run_date: date) -> bool:
+    """Extend the history by one run, and say whether that run was news for any branch.
 
     Runs have to come oldest first: a branch ignores one that is not later than the last it had.
     """
     snapshot = snapshots.where(F.col("run_date") == run_date)
-    behind, applied = branches_behind(history, snapshot, run_date)
-    if behind:
-        fetched, latest = F.col("branch_code").isin(behind), history.read([_LATEST])
-        versions = stack(latest.where(~fetched), _advance(latest.where(fetched), snapshot.where(fetched), run_date))
-        part = F.when(F.col("is_latest"), _LATEST).otherwise(f"superseded-{history.current.version + 1}")
-        history.replace_parts(versions, part, [_LATEST], applied=applied)
-    return behind
+    news = branches_behind(history, snapshot)
+    if news is None:
+        return False
+    (behind, progress), latest = news, history.read([_LATEST])
+    fetched = (lookup_join(rows, behind, ["branch_code"], "semi") for rows in (latest, snapshot))
+    versions = stack(lookup_join(latest, behind, ["branch_code"], "anti"), _advance(*fetched, run_date))
+    part = F.when(F.col("is_latest"), _LATEST).otherwise(f"superseded-{history.current.version + 1}")
+    history.replace_parts(versions, part, [_LATEST], progress=progress)
+    return True
 
 
 def _advance(latest: DataFrame, snapshot: DataFrame, run_date: date) -> DataFrame:

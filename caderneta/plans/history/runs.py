@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.operators.aggregates import distinct_rows
+from caderneta.operators.aggregates import distinct_rows, group_max, stack
 from caderneta.operators.bounded import broadcast_if_small, distinct_values
 from caderneta.operators.columns import named
 from caderneta.operators.joins import lookup_join
@@ -18,6 +18,13 @@ from caderneta.sources.stored import StoredTable
 BRANCH_RUN = ["branch_code", "run_date"]
 
 
+def branch_runs(snapshots: DataFrame) -> DataFrame:
+    """Each branch's runs, with the dates of the one `before` and the one `after`."""
+    in_order = Window.partitionBy("branch_code").orderBy("run_date")
+    neighbours = {"before": F.lag("run_date").over(in_order), "after": F.lead("run_date").over(in_order)}
+    return broadcast_if_small(distinct_rows(snapshots, BRANCH_RUN).withColumns(neighbours))
+
+
 def compare_runs(
     rows: DataFrame, snapshots: DataFrame, keys: Sequence[str], value: str, combine: Callable[[Column], Column]
 ) -> DataFrame:
@@ -26,9 +33,6 @@ def compare_runs(
     A side without rows is null. `rows` is a selection from `snapshots`, which says what the runs are. Each row
     is sent to the two comparisons that it takes part in, so one grouping replaces a self-join.
     """
-    in_order = Window.partitionBy("branch_code").orderBy("run_date")
-    neighbours = {"before": F.lag("run_date").over(in_order), "after": F.lead("run_date").over(in_order)}
-    runs = broadcast_if_small(distinct_rows(snapshots, BRANCH_RUN).withColumns(neighbours))
 
     def role(earlier: str, later: str, is_new: bool) -> Column:
         return F.struct(*named({"previous_run": F.col(earlier), "run_date": F.col(later), "is_new": F.lit(is_new)}))
@@ -36,7 +40,7 @@ def compare_runs(
     roles = F.inline(F.array(role("before", "run_date", True), role("run_date", "after", False)))
     is_new = F.col("is_new")
     return (
-        lookup_join(rows, runs, BRANCH_RUN, "inner")
+        lookup_join(rows, branch_runs(snapshots), BRANCH_RUN, "inner")
         .select("branch_code", *keys, value, roles)
         .where(F.col("previous_run") < F.col("run_date"))
         .groupBy(*BRANCH_RUN, *keys, "previous_run")
@@ -49,11 +53,24 @@ def run_dates(snapshots: DataFrame) -> list[date]:
     return [row.run_date for row in distinct_values(snapshots, "run_date")]
 
 
-def branches_behind(table: StoredTable, snapshot: DataFrame, run_date: date) -> tuple[list[int], dict[str, str]]:
-    """The branches for which this run's snapshot is newer than what `table` holds.
+def branches_behind(table: StoredTable, snapshot: DataFrame) -> tuple[DataFrame, str] | None:
+    """The branches for which one run's snapshot is newer than what `table` holds; None if there is none.
 
-    Also returns the `applied` note to commit along with it: the latest run of each branch.
+    Also returns the `progress` note to commit along with it: a staged folder with the latest run of each branch.
     """
-    applied, run = table.current.notes.get("applied", {}), run_date.isoformat()
-    behind = [code for (code,) in distinct_values(snapshot, "branch_code") if applied.get(str(code), "") < run]
-    return behind, {**applied, **dict.fromkeys(map(str, behind), run)}
+    offered, applied = distinct_rows(snapshot, BRANCH_RUN), applied_runs(table)
+    compared = offered.join(applied.withColumnRenamed("run_date", "applied"), "branch_code", "left")
+    behind = broadcast_if_small(compared.where(F.col("applied").isNull() | (F.col("applied") < F.col("run_date"))))
+    if behind.isEmpty():
+        return None
+    return behind.select("branch_code"), table.stage(group_max(stack(applied, behind), ["branch_code"], "run_date"))
+
+
+def applied_runs(table: StoredTable) -> DataFrame:
+    """The latest `run_date` that the table holds of each branch."""
+    schema, notes = "branch_code bigint, run_date date", table.current.notes
+    if "progress" in notes:
+        return table.spark.read.schema(schema).parquet(table.path(notes["progress"]))
+    # A table that an earlier release wrote lists its runs in the note itself.
+    listed = [(int(code), date.fromisoformat(run)) for code, run in notes.get("applied", {}).items()]
+    return table.spark.createDataFrame(listed, schema).limit(len(listed))

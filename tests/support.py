@@ -1,15 +1,16 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from caderneta.operators.skew import MIN_BLOCK_ROWS_SETTING
@@ -73,6 +74,38 @@ def stopping_before_commit(name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def watching_stored_plans(look_at: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show each DataFrame that is about to be written or checkpointed, whose plan the final result no longer has."""
+
+    def watched(store: Callable) -> Callable:
+        def look_and_store(owner, *arguments, **options):
+            look_at(owner._df if isinstance(owner, DataFrameWriter) else owner)
+            return store(owner, *arguments, **options)
+
+        return look_and_store
+
+    ways = [*((DataFrameWriter, name) for name in ("parquet", "csv", "json")), (ClassicDataFrame, "checkpoint")]
+    with ExitStack() as patches:
+        for owner, name in ways:
+            patches.enter_context(mock.patch.object(owner, name, watched(getattr(owner, name))))
+        yield
+
+
+@contextmanager
+def recording_reads() -> Iterator[set[tuple[str, str]]]:
+    """Collect the table and part of everything stored that is opened for reading."""
+    read, opened = StoredTable.read, set()
+
+    def read_and_record(table: StoredTable, parts: Iterable[object] | None = None) -> DataFrame:
+        parts = list(map(str, table.current.parts if parts is None else parts))
+        opened.update((table.name, part) for part in parts if part in table.current.parts)
+        return read(table, parts)
+
+    with mock.patch.object(StoredTable, "read", read_and_record):
+        yield opened
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """A raw table from partial rows: ids count up, the branch is 1, and cells that are left out are null."""
     complete = [{"row_id": place, "page_id": place, "branch_code": 1, **row} for place, row in enumerate(rows, 1)]
@@ -96,8 +129,10 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, **further_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
+        for name, table in further_tables.items():
+            connection.register(name, table)
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

@@ -2,18 +2,23 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from caderneta import cli
 from caderneta.errors import FeedError, MissingTableError
+from caderneta.plans.history.publications import changes_table_name, extend_change_log
 from caderneta.plans.reports import run as tables
 from caderneta.plans.reports.intake import INTAKE
 from caderneta.plans.reports.refresh import PUBLISHED_TABLES, refresh_reports
+from caderneta.sources.exports import read_export
+from caderneta.sources.feeds import branch_table
 from caderneta.sources.stored import StoredTable, read_dataset
-from tests.small_school import BRANCHES, body_of, land, land_all
-from tests.support import Stopped, rows_of, stopping_before_commit
+from tests.small_school import BRANCHES, FEEDS, body_of, land, land_all
+from tests.support import Stopped, physical_plan, rows_of, stopping_before_commit, watching_stored_plans
 
 LATER = "2019-04-08"
 
@@ -62,10 +67,81 @@ def test_a_strict_refresh_fails_before_anything_is_published(spark, landing, roo
     assert not any(StoredTable(spark, root, name).exists for name in PUBLISHED_TABLES)
 
 
-def test_a_strict_refresh_ignores_branches_that_it_does_not_report_on(landing, refresh):
+def test_a_strict_refresh_ignores_branches_that_it_does_not_report_on(spark, landing, root, refresh):
     land(landing, "debts", 3, "{")
     land(landing, "debts", 3, body_of("debts", [{"valor_divida": "isento"}]))
     assert refresh(jobs=["debts"], strict=True) == ["debts"]
+    assert rows_of(read_dataset(spark, root, tables.UNSOUND_PAGES), "branch_code", "body") == [(3, "{")]
+
+
+def test_an_empty_file_is_quarantined_and_stops_a_strict_refresh_until_replaced(spark, landing, root, refresh):
+    land(landing, "debts", 1, "")
+    with pytest.raises(FeedError, match="'page_id': 13"):
+        refresh(jobs=["debts"], strict=True)
+    quarantine = read_dataset(spark, root, tables.UNSOUND_PAGES)
+    assert rows_of(quarantine, "page_id", "verdict", "body") == [(13, "not_json", "")]
+
+    next(landing.rglob("13.json")).write_text(body_of("debts", [{"valor_divida": "1"}]))
+    refresh(jobs=["debts"], strict=True)
+    assert read_dataset(spark, root, tables.UNSOUND_PAGES).isEmpty()
+    assert read_dataset(spark, root, tables.DEBTS).count() == 4
+
+
+def test_a_second_refresh_parses_only_new_files_and_shuffles_no_body(spark, landing, root, refresh):
+    refresh(jobs=["debts"])
+    land(landing, "debts", 1, body_of("debts", [{"valor_divida": "1"}]), LATER)
+    land(landing, "debts", 2, "<html>", LATER)
+    stored = []
+    with watching_stored_plans(stored.append):
+        refresh(jobs=["debts"])
+    (parsed,) = (df for df in stored if any(str(landing) in file for file in df.inputFiles()))
+    (published,) = (df for df in stored if "ValorDivida" in df.columns and INTAKE in df.inputFiles()[0])
+    assert sorted(Path(file).name for file in parsed.inputFiles()) == ["13.json", "14.json"]
+    assert "hashpartitioning" not in physical_plan(parsed) + physical_plan(published)
+    assert rows_of(read_dataset(spark, root, tables.DEBTS), "Unidade", "ValorDivida") == [("A", "1"), ("B", None)]
+
+
+def test_bare_and_very_large_amounts_reach_the_tables_exactly(spark, landing, root, refresh):
+    amounts = {"5": "999999999999999.99", "6": "-999999999999999.98", "7": "12345678.90"}
+    ledger = [{"codigo_cobranca": code, "valor": amount, "estado": "confirmado"} for code, amount in amounts.items()]
+    land(landing, "payment_ledger", 1, body_of("payment_ledger", ledger).replace('"12345678.90"', "12345678.90"))
+    lines = [{"codigo_cobranca": code, "codigo_aluno": "77"} for code in "56"]
+    land(landing, "payment_detail", 1, body_of("payment_detail", lines))
+    refresh()
+    payments = read_dataset(spark, root, tables.PAYMENTS)
+    assert rows_of(payments.where("CodigoCobranca = 7"), "Valor") == [(Decimal("12345678.9"),)]
+    assert rows_of(read_dataset(spark, root, tables.OVERVIEW).where("CodigoAluno = 77"), "Valor_Pago") == [(0.01,)]
+
+
+def test_payments_can_be_kept_to_a_date_range_and_exported_by_descending_code(spark, root, refresh):
+    refresh(jobs=["payments"], payment_dates=(date(2019, 2, 5), date(2019, 3, 1)), sort_payments=True)
+    exported = read_export(spark, root, tables.PAYMENTS).select("CodigoCobranca", "CodigoAluno", "Valor")
+    assert exported.collect() == [("3", "11", 999.0), ("2", None, 150.5)]
+
+
+def test_in_order_no_job_starts_before_the_one_ahead_of_it_has_finished(spark, root, refresh):
+    with stopping_before_commit(tables.DEBTS), pytest.raises(Stopped):
+        refresh(in_order=True)
+    assert [name for name in PUBLISHED_TABLES if StoredTable(spark, root, name).exists] == [tables.PAYMENTS]
+
+
+def test_the_change_log_counts_copies_and_is_extended_run_by_run(spark, landing, root):
+    extend = partial(extend_change_log, spark, str(landing), root, branch_table(spark, BRANCHES), "responses")
+    first = rows_of(extend().read())
+    kept, changed = FEEDS["debts"][:2]
+    land(landing, "debts", 1, body_of("debts", [kept, kept, {**changed, "valor_divida": "50.0"}]), LATER)
+    log = extend()
+    assert extend().current == log.current
+
+    entries, april = rows_of(log.read()), date(2019, 4, 1)
+    assert entries[:16] == first and all(entry[3:] == (None, entry[4], entry[4], 0) for entry in first)
+    assert [entry[1:] for entry in entries[16:] if entry[5] or entry[6]] == [
+        (tables.DEBTS, "A", april, 3, 2, 1),
+        (tables.OVERVIEW, "A", april, 4, 1, 1),
+    ]
+    assert all(new[4] == old[4] + new[5] - new[6] for old, new in zip(first, entries[16:], strict=True))
+    changes = StoredTable(spark, root, changes_table_name(tables.DEBTS)).read([LATER])
+    assert rows_of(changes, "ValorDivida", "copies") == [("200.00", 1), ("50.0", 1), ("50.00", -1)]
 
 
 def test_a_strict_refresh_can_be_repeated_once_a_newer_run_replaces_the_bad_one(spark, landing, root, refresh):

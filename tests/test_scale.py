@@ -14,12 +14,14 @@ from caderneta.operators.components import connected_components
 from caderneta.operators.joins import join_outer_chain, lookup_join, salted_lookup_join
 from caderneta.operators.quantiles import quantile, ranked_histogram
 from caderneta.operators.running import running, with_previous
-from caderneta.operators.skew import MIN_BLOCK_ROWS_SETTING
+from caderneta.operators.skew import MIN_BLOCK_ROWS_SETTING, bounded_sample
 from caderneta.plans.attendance.marks import attendance_mark_conflicts
 from caderneta.plans.debts.overdue import top_debtors_job
 from caderneta.plans.payments.revenue import revenue_rollup_job
+from caderneta.plans.reports.overview import student_overview_job
 from caderneta.sources.feeds import read_table
-from tests.support import assert_same_result, changed_settings, physical_plan, raw_table, rows_of
+from caderneta.streaming.payments import join_nearby
+from tests.support import assert_same_result, changed_settings, physical_plan, raw_table, rows_of, watching_stored_plans
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -109,6 +111,35 @@ def test_an_outer_chain_spreads_a_hot_key(spark, skewed):
         assert largest_task_share(join_outer_chain([keyed], ["key"], [keyed.groupBy("key").count()])) < 0.1
 
 
+@pytest.mark.parametrize("rows", [100_000, 3_000_000])
+def test_the_sample_that_finds_large_groups_does_not_grow_with_the_table(spark, rows):
+    drawn = []
+    with watching_stored_plans(drawn.append):
+        sample = bounded_sample(spark.range(rows).toDF("row_id"), ["row_id"], one_in=16, most_rows=1_000)
+    assert 850 < sample.count() < 1_150
+    assert not any("Exchange" in physical_plan(df) for df in (*drawn, sample))
+
+
+@pytest.mark.parametrize(("payment_rows", "line_rows"), [(3_000, 1), (1, 3_000)])
+def test_matching_spreads_a_code_that_is_hot_on_either_side(spark, payment_rows, line_rows):
+    code = ["1 AS branch_code", "'7' AS codigo_cobranca"]
+    payments = spark.range(payment_rows).selectExpr(*code, "id AS ledger_row_id", "DATE '2025-01-01' AS registered_on")
+    lines = spark.range(line_rows).selectExpr(*code, "id AS detail_row_id", "DATE '2025-01-08' AS paid_on")
+    with changed_settings(spark, MANY_TASKS):
+        pairs = join_nearby(payments, lines, max_days_apart=7, salts=8)
+        assert pairs.count() == 3_000 and largest_task_share(pairs) < 0.3
+
+
+def test_the_overview_finds_the_distinct_names_once(spark, dirty_dir):
+    stored = []
+    with watching_stored_plans(stored.append):
+        student_overview_job(spark, dirty_dir)
+    overview = next(df for df in stored if "Contratos_ativos" in df.columns)
+    overview.collect()
+    final_plan = physical_plan(overview).rpartition("\n+- == Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bNome#", final_plan)) == 1
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(1).sample(range(10_000), 1_500)
     chain, hub, ring = nodes[:1_000], nodes[1_000:1_490], nodes[1_490:]
@@ -131,7 +162,7 @@ def test_top_debtors_are_cut_down_before_a_branch_meets_in_one_task(spark, dirty
     assert re.search(r"WindowGroupLimit .* 20, Partial", physical_plan(top_debtors_job(spark, dirty_dir)))
 
 
-def test_mark_conflicts_are_the_same_with_too_many_statuses_to_number(spark, dirty_dir):
+def test_mark_conflicts_are_the_same_among_many_stray_statuses(spark, dirty_dir):
     attendance = read_table(spark, dirty_dir, "attendance")
     stray_statuses = raw_table(spark, "attendance", "presente", *((f"status {number}",) for number in range(MASK_BITS)))
     with_strays = attendance_mark_conflicts(attendance.union(stray_statuses))

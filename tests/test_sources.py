@@ -18,9 +18,16 @@ from caderneta.sources.feeds import branch_table, read_table
 from caderneta.sources.keyed import KeyedTable
 from caderneta.sources.landing import land_pages, read_landing, scan_report_json
 from caderneta.sources.pages import judge_pages
-from caderneta.sources.stored import StoredTable, read_dataset, scan_branches, write_dataset
+from caderneta.sources.stored import (
+    KEEP_VERSIONS_SETTING,
+    WHOLE,
+    StoredTable,
+    read_dataset,
+    scan_branches,
+    write_dataset,
+)
 from tests.dirty_tables import TEXTS
-from tests.support import arrow_table, assert_same_result, raw_table, rows_of
+from tests.support import arrow_table, assert_same_result, changed_settings, raw_table, rows_of
 
 ROW = json.dumps(["cell"] * 10)
 
@@ -68,6 +75,30 @@ def test_the_slower_of_two_writers_fails(spark, root):
     assert read_dataset(spark, root, "t").count() == 1
 
 
+def test_cleaning_up_removes_only_the_superseded_versions_that_this_process_wrote(spark, root):
+    foreign = Path(root, "t", "v00000001-rows-of-another-run")
+    foreign.mkdir(parents=True)
+    other, stale = write_dataset(spark.range(1), root, "u"), publish(spark.range(1), root, "t")
+    with changed_settings(spark, {KEEP_VERSIONS_SETTING: "2"}):
+        *_, previous, table = [publish(spark.range(rows), root, "t") for rows in (2, 3, 4)]
+    assert sorted(int(file.stem) for file in Path(root, "t", "_commits").glob("*.json")) == [3, 4]
+    assert set(table.unused_folders()) == {str(foreign), *map(table.path, previous.current.folders)}
+    assert [kept.count() for kept in (other.read(), previous.read(), read_export(spark, root, "t"))] == [1, 3, 4]
+    with pytest.raises(ConcurrentWriteError):
+        stale.replace(spark.range(9))
+
+
+def test_small_upserts_are_folded_without_rewriting_a_large_base(spark, root):
+    table = KeyedTable(spark, root, "t", ["id"], compact_after=3)
+    table.replace(spark.range(50_000).withColumn("value", F.hash("id")))
+    base = StoredTable(spark, root, "t").current.parts[WHOLE]
+    for key in (0, 1, 1):
+        table.upsert(spark.range(key, key + 1).withColumn("value", F.lit(7)), deleted=F.col("id") == 0)
+    parts = StoredTable(spark, root, "t").current.parts
+    assert (len(parts), parts[WHOLE]) == (2, base)
+    assert rows_of(table.read().where("id < 2")) == [(1, 7)]
+
+
 def test_a_branch_scan_opens_only_the_chosen_folders(spark, root):
     write_dataset(spark.range(-1, 3).toDF("branch_code"), root, "t", by="branch_code")
     chosen = scan_branches(spark, root, "t", [-1, 2, 2, 77])
@@ -104,6 +135,12 @@ def test_page_verdicts(spark):
             [None, "", "<html>", '{"aaData": []', '{"aaData": []} x', '[{"aaData": []}]', "null", "{},{}"],
             ("not_json", None, None),
         ),
+        **dict.fromkeys(
+            ['{"aaData": []}], "x": [1', '{"aaData": []}], "closed": true} <html>', "{1: 2}", '{"a": 01}'],
+            ("not_json", None, None),
+        ),
+        '{"aaData": 5, "e":1, "e":2}': ("no_data", None, None),
+        f'{{"aaData": [{ROW}, {{"e":1, "e":2}}]}}': ("wrong_width", 2, 1),
         **dict.fromkeys(["{}", '{"aaData": null}', '{"aaData": "[]"}', '{"AADATA": []}'], ("no_data", None, None)),
         '\n{"x": {"aaData": 1},\n"aaData": [ ]}\n': ("empty", 0, 0),
         f'{{"aaData": [{ROW}, [], null]}}': ("wrong_width", 3, 2),
@@ -115,6 +152,14 @@ def test_page_verdicts(spark):
     assert {body: tuple(rest) for body, *rest in found} == expected
 
 
+def test_bare_values_keep_their_text(spark):
+    bare = ["12345678.90", "0.0005", "-0", "1E+2", "123456789012345678901234.5", "false", '[1.50,{"a":2}]']
+    row = ", ".join([*bare, json.dumps('1.50, "2.50"] \\'), "null", "7 "])
+    bodies = [f'{{"n": 1.0, "aaData": [[{row}]]}}', f'{{"aaData": 5, "aaData": [[{row}]]}}']
+    judged = judge_pages(raw_table(spark, "report_pages", "feed body", *(("enrollments", body) for body in bodies)))
+    assert rows_of(judged, "verdict", "rows") == [("ok", [[*bare, '1.50, "2.50"] \\', None, "7"]])] * 2
+
+
 def test_landing_keeps_every_delivery_as_it_was(spark, dirty_dir, root):
     pages = read_table(spark, dirty_dir, "report_pages")
     assert_same_result(read_landing(spark, land_pages(pages, root)), pages)

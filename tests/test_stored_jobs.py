@@ -1,23 +1,32 @@
 """What jobs leave behind besides their result, and how stored tables take repeats, disorder and stops."""
 
 import csv
+import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from caderneta.catalog import sql_statement
-from caderneta.errors import FeedError
-from caderneta.plans.attendance.marks import STATUS_COUNTS, attendance_status_pivot_job, branch_attendance_extract_job
+from caderneta.errors import FeedError, IncompleteErasureError
+from caderneta.plans.attendance.marks import (
+    STATUS_COUNTS,
+    attendance_status_pivot_job,
+    branch_attendance_extract_job,
+    status_counts_name,
+)
+from caderneta.plans.extracts.copies import enrollments_as_csv_job
 from caderneta.plans.history.debts import CURRENT_DEBTS, apply_debt_run, branch_snapshot_replace_job
 from caderneta.plans.history.enrollments import enrollment_status_history_job, open_enrollment_history
 from caderneta.plans.history.ledger import StoredLedger, ledger_upsert_job, nightly_batches
-from caderneta.plans.history.runs import run_dates
+from caderneta.plans.history.runs import applied_runs, run_dates
 from caderneta.plans.payments.listings import LEDGER_BY_BRANCH, ledger_range_sorted_export_job
 from caderneta.plans.quality.responses import AUDIT_QUARANTINE, landing_page_audit_job
 from caderneta.plans.reports.enrollments import enrollment_flow_job
 from caderneta.plans.reports.run import ENROLLMENT_FLOW
+from caderneta.plans.students.erasure import ERASED_STUDENTS, former_student_erasure_job
 from caderneta.sources.feeds import read_table, read_tables
 from caderneta.sources.stored import StoredTable, read_dataset
 from tests.support import (
@@ -28,6 +37,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stopping_before_commit,
+    write_tables,
 )
 
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -79,6 +89,37 @@ def test_the_status_counts_are_stored_with_a_column_per_status(spark, dirty_dir,
     assert dict(zip(columns, wide.read().agg(*map(F.sum, columns.values())).first(), strict=True)) == totals
 
 
+def test_more_statuses_than_one_pivot_takes_go_into_further_tables(spark, dirty_dir, root):
+    with changed_settings(spark, {"spark.sql.pivotMaxValues": "3"}):
+        counts = attendance_status_pivot_job(spark, dirty_dir, root)
+    assert_same_result(counts, run_sql(dirty_dir, sql_statement(attendance_status_pivot_job)))
+    assert StoredTable(spark, root, STATUS_COUNTS).current.notes["column_groups"] == 3
+    cells = [
+        (*row[:3], status, marks)
+        for wide in (StoredTable(spark, root, status_counts_name(group)) for group in range(3))
+        for row in rows_of(wide.read())
+        for status, marks in zip(wide.current.notes["status_columns"], row[3:], strict=True)
+    ]
+    assert sorted(cells) == rows_of(counts)
+
+
+def test_the_enrollments_can_be_exported_twice_into_one_folder(spark, dirty_dir, root):
+    assert_same_result(enrollments_as_csv_job(spark, dirty_dir, root), enrollments_as_csv_job(spark, dirty_dir, root))
+
+
+def test_erasing_leaves_no_old_copy_of_its_own_and_names_one_that_it_may_not_remove(spark, tmp_path, root):
+    enrollment = {"codigo_aluno": "1", "nome": "Ana", "data_matricula": "1/1/2024"}
+    data_dir = write_tables(tmp_path / "in", {"enrollments": [enrollment]})
+    foreign = Path(root, "enrollments", "v00000001")
+    former_student_erasure_job(spark, data_dir, root, before=date(2024, 1, 1))
+    shutil.copytree(next(Path(root, "enrollments").glob("v*")), foreign)
+    with pytest.raises(IncompleteErasureError, match=f"{foreign}'"):
+        former_student_erasure_job(spark, data_dir, root)
+    files = Path(root, "enrollments").rglob("*.parquet")
+    assert {file.parent for file in files if "Ana" in pq.read_table(file)["nome"].to_pylist()} == {foreign}
+    assert rows_of(read_dataset(spark, root, ERASED_STUDENTS)) == [(1, "1", date(2024, 1, 1))]
+
+
 def test_the_audit_quarantines_unsound_pages_with_their_bodies(spark, dirty_dir, root):
     unsound = landing_page_audit_job(spark, dirty_dir, root).where("verdict NOT IN ('ok', 'empty')")
     expected = unsound.join(read_table(spark, dirty_dir, "report_pages").distinct(), "page_id")
@@ -98,8 +139,8 @@ def test_a_run_replaces_only_its_own_branches_and_does_so_whole(spark, root):
         apply_debt_run(table, snapshots, february)
     assert rows_of(read_dataset(spark, root, CURRENT_DEBTS), "run_date") == [(january,)] * 3
 
-    assert apply_debt_run(table, snapshots, february) == [2, 3]
-    assert apply_debt_run(table, snapshots, february) == apply_debt_run(table, snapshots, january) == []
+    assert [apply_debt_run(table, snapshots, run) for run in (february, february, january)] == [True, False, False]
+    assert rows_of(applied_runs(table)) == [(1, january), (2, february), (3, february)]
     assert rows_of(table.read(), "branch_code", "run_date") == [(1, january), (2, february)]
     assert table.read([1]).inputFiles() == untouched
 

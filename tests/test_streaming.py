@@ -1,6 +1,7 @@
 """Streams give the result of their SQL statement however rows are batched, and wherever they are stopped."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,15 @@ from caderneta.sources.feeds import read_table
 from caderneta.sources.landing import land_pages, read_landing_stream
 from caderneta.streaming import attendance, enrollments, pages, payments, runner
 from tests.dirty_tables import dirty_tables
-from tests.support import arrow_table, assert_same_result, records, rows_of, run_sql, stopping_before_commit
+from tests.support import (
+    arrow_table,
+    assert_same_result,
+    recording_reads,
+    records,
+    rows_of,
+    run_sql,
+    stopping_before_commit,
+)
 
 MARK = "codigo_aluno nome_turma sala_aula data_aula presente"
 
@@ -20,11 +29,15 @@ MARK = "codigo_aluno nome_turma sala_aula data_aula presente"
 STREAMS = {
     pages.stream_page_ingest_job: [pages.raw_table_name("debts"), pages.INGESTED_PAGES],
     pages.stream_landing_health_job: [pages.WATCHED_PAGES, pages.LANDING_HEALTH],
-    attendance.stream_attendance_summary_job: [attendance.LIVE_TALLIES, attendance.LIVE_SUMMARY],
+    attendance.stream_attendance_summary_job: [
+        attendance.LIVE_TALLIES,
+        attendance.RECENT_TALLIES,
+        attendance.LIVE_SUMMARY,
+    ],
     attendance.stream_absence_alerts_job: [attendance.ABSENCE_ALERTS],
     enrollments.stream_enrollment_flow_job: [enrollments.LIVE_FLOW],
-    payments.stream_payment_matching_job: [payments.ARRIVED_PAYMENT_ROWS, payments.PAYMENT_MATCHES],
-    payments.stream_daily_takings_job: [payments.DAILY_TAKINGS, payments.CURRENT_PAYMENTS],
+    payments.stream_payment_matching_job: [payments.PAYMENT_MATCHES],
+    payments.stream_daily_takings_job: [payments.TAKEN_PAYMENTS, payments.DAILY_TAKINGS],
 }
 
 
@@ -64,6 +77,33 @@ def test_a_stream_that_is_stopped_within_a_batch_loses_and_doubles_nothing(spark
     assert_caught_up()
 
 
+@pytest.mark.parametrize(
+    ("job", "opened_tables"),
+    [
+        (payments.stream_payment_matching_job, set()),
+        (payments.stream_daily_takings_job, {payments.TAKEN_PAYMENTS}),
+        (attendance.stream_attendance_summary_job, {attendance.RECENT_TALLIES}),
+    ],
+    ids=["matching", "takings", "attendance"],
+)
+def test_a_small_batch_does_not_read_untouched_history(spark, tmp_path, root, job, opened_tables):
+    payment = {"codigo_cobranca": "new", "estado": "confirmado", "valor": "5", "fetched_at": datetime(2025, 8, 1)}
+    history = dirty_tables()
+    history["ledger_refetches"].append({**payment, "row_id": -10_000, "data_pagamento": "1/4/2025"})
+    job(spark, deliver(tmp_path, **history), root)
+    data_dir = deliver(
+        tmp_path,
+        payment_detail=[{"row_id": -9_999, "codigo_cobranca": "7", "data": "30/6/2025"}],
+        ledger_refetches=[{**payment, "row_id": -9_999, "data_pagamento": "30/6/2025"}],
+        attendance=records(MARK, ("1", "T1", "Cozinha", "29/6/2025", "Ausente")),
+    )
+    with recording_reads() as opened:
+        result = job(spark, data_dir, root)
+    assert_same_result(result, run_sql(data_dir, sql_statement(job)))
+    assert {table for table, _ in opened} - {STREAMS[job][-1]} == opened_tables
+    assert {part for table, part in opened if table == payments.TAKEN_PAYMENTS} <= {"2025-04-01", "2025-06-01"}
+
+
 def test_a_moving_anchor_changes_groups_that_got_no_new_mark(spark, tmp_path, root):
     deliver(tmp_path, branches=[{"unidade": "A"}])
 

@@ -28,9 +28,15 @@ def distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and keep `n_chars` true to it if the table has that column."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" not in docs.columns:
-        return changed
-    return changed.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+def whole_row() -> Column:
+    """All columns as the struct `row`, in which none can clash with an operator's own."""
+    return F.struct("*").alias("row")
+
+
+def rewritten(rows: DataFrame, text: Column) -> DataFrame:
+    """The columns of each `row`, with a new text. Where that differs from the old, `n_chars`, if any, is recounted."""
+    new = F.col("new_text")
+    row = F.col("row").withField("text", new)
+    if "n_chars" in rows.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.when(new != F.col("row.text"), F.length(new)).otherwise(F.col("row.n_chars")))
+    return rows.select("row", text.alias("new_text")).select(row.alias("row")).select("row.*")

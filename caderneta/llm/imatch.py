@@ -76,7 +76,8 @@ def imatch_signatures(
     """The `keys` and `signatures` of each whole text: one long per subset, null where the text has no term in it.
 
     Equal texts get equal signatures, and a null text those of an empty one. Rows that are equal in keys, null or
-    not, and in text come out once.
+    not, and in text come out once. No text is too long. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     words = F.posexplode_outer(distinct_terms(whole_text())).alias("word_place", "word")
     terms = docs.select(*keys, F.xxhash64(whole_text()).alias("text_hash"), "text").select(*keys, "text_hash", words)

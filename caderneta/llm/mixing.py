@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.llm.corpus import whole_text, word_count
+from caderneta.llm.corpus import whole_row, whole_text, word_count
 from caderneta.operators.joins import lookup_join
 from caderneta.session import materialize
 
@@ -74,8 +74,9 @@ def repeating_weights(cycle: Sequence[float]) -> Column:
 def document_copies(docs: DataFrame, weight: Column, budget: float = 1.0, max_copies: int = 2) -> DataFrame:
     """Per row: `doc_id`, `source`, `size` in words, its source's `source_size` and `target`, `rate` and `copies`.
 
-    See `plan_mix` for the arguments. A null source is a source of its own, and a document without words gets no
-    copy. Every row counts, also a repeated one or one without an id; rows equal in id, source and size fare alike.
+    See `plan_mix` for the arguments. A null source is a source of its own, and a null or empty text gets no copy.
+    However long, a text is taken whole or not at all. Every row counts, also a repeated one or one without an id;
+    rows equal in id, source and size fare alike. Other columns are ignored, and an empty table gives an empty result.
     """
     sized = materialize(docs.select(*_sizes()))
     return plan_mix(sized, weight, budget, max_copies).apply(sized)
@@ -84,7 +85,7 @@ def document_copies(docs: DataFrame, weight: Column, budget: float = 1.0, max_co
 def mix_documents(docs: DataFrame, weight: Column, budget: float = 1.0, max_copies: int = 2) -> DataFrame:
     """Each row, unchanged, as many times as `document_copies` says."""
     plan = plan_mix(materialize(docs.select(*_sizes())), weight, budget, max_copies)
-    counted = plan.apply(docs.select(*_sizes(), F.struct("*").alias("row")))
+    counted = plan.apply(docs.select(*_sizes(), whole_row()))
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 

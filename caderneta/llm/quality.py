@@ -56,7 +56,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE
 
     `trusted` lists the `doc_id` of documents known to be good; null, repeated and unknown ids in it do no harm. The
     weights are fitted on at most `sample_rows` trusted rows and as many of the whole corpus. Equal texts score
-    alike, and one without words scores 0. With no trusted text to learn from, all others score 0.5.
+    alike, however long, and a null or empty one scores 0. With no trusted text to learn from, all others score 0.5.
+    Repeated rows and null ids are scored too. Other columns are ignored, and an empty table gives an empty result.
     """
     described = _described(docs)
     model = fit_quality_model(described, trusted, sample_rows)

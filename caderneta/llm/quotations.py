@@ -35,6 +35,7 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS)
 
     Messages are ordered by `sent_at`, null first, then by id. Those without an id are left out, and of several with
     one id only the first by time, role and text counts. A null text is an empty one, and a null role stays null.
+    Texts are parsed whole, however long. Other columns are ignored, and an empty table gives an empty result.
     """
     versions = messages.where(F.col("message_id").isNotNull()).groupBy("message_id")
     first = versions.agg(F.min(F.struct("sent_at", "role", whole_text().alias("text"))).alias("version"))

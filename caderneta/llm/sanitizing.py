@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import let, sorted_contains
-from caderneta.llm.corpus import TERM, distinct_terms, whole_text, with_text
+from caderneta.llm.corpus import TERM, distinct_terms, rewritten, whole_text
 from caderneta.llm.personal_data import PERSONAL_KINDS, personal_spans
 from caderneta.llm.spans import find_spans, in_text_order, no_spans, replace_spans, text_between, without_contained
 from caderneta.operators.joins import lookup_join
@@ -48,7 +48,8 @@ def find_disclosures(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolic
     """`doc_id` and the ordered `spans` of personal data and of terms to be generalised or removed, for every row.
 
     Repeated rows and rows without an id are all counted and returned. A text without personal data, such as a null
-    or empty one, has no span. A term that discloses exactly the allowed share stays.
+    or empty one, has no span. A term that discloses exactly the allowed share stays. Texts count whole, however
+    long. Other columns are ignored, and an empty table gives an empty result.
     """
     return _with_spans(docs, F.col("doc_id"), policy).withColumnRenamed("carried", "doc_id")
 
@@ -63,9 +64,8 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
         tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         return F.when(span["kind"] == GENERALISED, policy.generalise(F.lower(span["value"]))).otherwise(tag)
 
-    text = replace_spans(F.col("carried.text"), F.col("spans"), replacement)
-    rows = _with_spans(docs, F.struct("*"), policy).select(F.inline(F.array(F.col("carried").withField("text", text))))
-    return with_text(rows, F.col("text"))
+    rows = _with_spans(docs, F.struct("*"), policy).withColumnRenamed("carried", "row")
+    return rewritten(rows, replace_spans(F.col("row.text"), F.col("spans"), replacement))
 
 
 def _with_spans(docs: DataFrame, carried: Column, policy: DisclosurePolicy) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import let
-from caderneta.llm.corpus import whole_text, with_text
+from caderneta.llm.corpus import rewritten, whole_row, whole_text
 from caderneta.llm.spans import find_spans, in_text_order, replace_spans, without_contained
 
 
@@ -56,7 +56,11 @@ _UNIT = 2**40
 def scan_secrets(
     docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
 ) -> DataFrame:
-    """`doc_id` and the `spans` of `secret_spans`, for every row, also a repeated one or one without an id."""
+    """`doc_id` and the `spans` of `secret_spans`, for every row, also a repeated one or one without an id.
+
+    Texts are scanned whole, however long, and a null or empty one has no span. Other columns are ignored, and an
+    empty table gives an empty result.
+    """
     return docs.select("doc_id", secret_spans(whole_text(), classes, allow_list).alias("spans"))
 
 
@@ -66,9 +70,12 @@ def redact_secrets(
     allow_list: Sequence[str] = ALLOW_LIST,
     mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """Every row, with `mask` in place of each secret. Texts without one, null and empty ones too, stay as they are."""
+    """Every row with all its columns, and `mask` in place of each secret that `scan_secrets` finds.
+
+    Overlapping secrets get one mask. Rows without any, such as those with a null or empty text, stay as they are.
+    """
     spans = secret_spans(whole_text(), classes, allow_list)
-    return with_text(docs, replace_spans(F.col("text"), spans, lambda _: F.lit(mask)))
+    return rewritten(docs.select("text", whole_row()), replace_spans(F.col("text"), spans, lambda _: F.lit(mask)))
 
 
 def secret_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:

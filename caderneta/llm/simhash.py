@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.llm.batches import chunks, expose_library, map_column, ranges
-from caderneta.llm.corpus import whole_text
+from caderneta.llm.corpus import whole_row, whole_text
 from caderneta.operators.components import connected_components
 from caderneta.operators.joins import lookup_join, salted_lookup_join
 from caderneta.session import materialize
@@ -40,9 +40,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: `doc_id`, `fingerprint` (a long) and `component_id`, the smallest id reachable over close fingerprints.
 
-    Texts without words have the fingerprint 0, which links like any other. Repeated rows are all returned. A row
-    without an id links others as usual, and its `component_id` is null only if no row of its group has an id.
-    `shard_rows` bounds the work of a task and does not change the result.
+    Texts count whole, however long. A null or empty one has the fingerprint 0, which links like any other, and a tied
+    vote leaves its bit 0. Repeated rows are all returned. A row without an id links others as usual, and its
+    `component_id` is null only if no row of its group has an id. Other columns are ignored, and an empty table gives
+    an empty result. `shard_rows` bounds the work of a task and does not change the result.
     """
     prints = _fingerprinted(docs, shingle_words)
     leaders = _group_leaders(prints, max_distance, shard_rows)
@@ -59,7 +60,7 @@ def drop_near_duplicates(
     """
     leaders = _group_leaders(_fingerprinted(docs, shingle_words), max_distance, shard_rows)
     kept = leaders.where(F.col("leader") == F.col("first")).select(F.col("leader").alias("identity"))
-    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
+    rows = docs.select(_identity().alias("identity"), whole_row()).dropDuplicates(["identity"])
     return rows.join(kept, "identity").select("row.*")
 
 

@@ -52,8 +52,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, layo
     """Encode every whole text into a new token folder; an existing one is an error and stays as it is.
 
     A null or empty text gives just the end id. Every row is written, also a repeated one. Rows without an id come
-    first, and those that share one go by the hash of their text. `shards` is written last, so a write that was
-    stopped cannot be read by mistake.
+    first, and those that share one go by the hash of their text. A very long document gets a page of its own size.
+    Other columns are ignored, and an empty table gives a folder without rows. `shards` is written last, so a write
+    that was stopped cannot be read by mistake.
     """
     order = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_hash"))

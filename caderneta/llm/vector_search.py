@@ -4,8 +4,8 @@ The file is cut into pages. A page keeps, beside its exact vectors, the cell of
 scan of the cells bounds every score from both sides and rules out most vectors. The rest are read in order of their
 best possible score, which is the order of their least possible distance, until the k-th result is certain.
 
-Blocks of queries meet the pages in tiles of bounded size, so neither side is broadcast or passes through the driver,
-and only k rows per query leave a tile.
+Blocks of queries meet the pages in tiles of bounded size, so neither side is broadcast or collected, and
+only k rows per query leave a tile.
 """
 
 import math
@@ -41,7 +41,8 @@ def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and `vector`, which holds floor(scale * x) for each component x of the column `embedding`.
 
     A row takes no part if its id or embedding is null, or a component is null, not finite, or at least 2 ** 61 in
-    size once scaled. Rows that share an id count once, with the smallest of their vectors.
+    size once scaled. Rows that share an id count once, with the smallest of their vectors. Other columns are
+    ignored.
     """
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
     usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(scaled, lambda value: F.abs(value) < 2.0**61))
@@ -72,7 +73,7 @@ def top_inner_products(
 
     `queries` are `integer_vectors` too. The row with a query's own id is no candidate, ties go to the smaller id, and
     of two vectors of different sizes the shorter counts as padded with zeros. A score that a long cannot hold
-    stops at its limit.
+    stops at its limit. Without queries or without vectors the result is empty.
     """
 
     def search(page: pa.Table, block: pa.Table) -> pa.Table:

@@ -68,7 +68,7 @@ def test_the_allow_list_spares_harmless_strings_but_no_pattern_match(spark):
         "docs/quick-start/Unix_Jobs/v2/BuildWrapper",
         "getQuickBrownFoxJumpsOverLazyDogByName",
         "3f2b8c1e-9d4a-4f6b-a7c5-0e1d2b3c4a59",
-        "31415926535897932384626433832795",
+        "90817263549182736450192",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
         f"{RANDOM_KEY}EXAMPLE",
         f"sha512-{RANDOM_KEY}",
@@ -84,7 +84,8 @@ def test_redaction_masks_each_secret_once_and_leaves_other_rows_as_they_are(spar
     redacted = redact_secrets(docs)
     rows = [(row["doc_id"], row["text"], row["n_chars"]) for row in assert_columns_handed_on(redacted, docs)]
     assert rows == [(1, '😀 [REDACTED]" and [REDACTED]', 28)] * 2 + [(None, "plain", 5), (2, None, None), (3, "", 0)]
-    assert "Exchange" not in physical_plan(redacted)
+    plan = physical_plan(redacted)
+    assert "Exchange" not in plan and plan.count("regexp_extract_all") == 6
 
 
 def test_null_texts_and_empty_tables_have_no_secrets(spark):

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact, mix and pack.
 
 Each stage takes the session, all that the stage before it kept, and the folder of tables. All but the last return
-the columns of `documents`. This file belongs to `caderneta.llm`.
+the columns that they are given, whatever their names. Every stage takes texts whole, accepts nulls in any column and
+repeated rows, and turns an empty table into an empty one. This file belongs to `caderneta.llm`.
 """
 
 import argparse

@@ -6,6 +6,7 @@ import pytest
 
 from caderneta import rules
 from caderneta.errors import FeedError, MissingTableError
+from caderneta.operators.columns import decimals_as_doubles
 from caderneta.operators.joins import join_outer_chain
 from caderneta.plans.reports import run as tables
 from caderneta.plans.reports.attendance import (
@@ -108,7 +109,7 @@ def test_the_overview_has_a_row_per_spelling_and_class(spark, school):
 
 @pytest.mark.parametrize("name", PUBLISHED_TABLES)
 def test_exports_equal_their_tables_but_for_the_course_of_payments(spark, school, name):
-    stored = read_dataset(spark, school, name)
+    stored = decimals_as_doubles(read_dataset(spark, school, name))
     assert_same_result(read_export(spark, school, name), stored.drop("Curso") if name == tables.PAYMENTS else stored)
 
 

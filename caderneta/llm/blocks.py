@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caderneta.llm.arrays import count_at_most
+
 MAX_BLOCKS = 16_384
 
 
@@ -16,7 +18,10 @@ def block_starts(rows: DataFrame, order: Column, blocks_per_partition: int = 8)
     blocks = min(blocks_per_partition * partitions, MAX_BLOCKS)
     shares = _constant([step / blocks for step in range(blocks)], "double")
     (quantiles,) = rows.agg(F.percentile_approx(order, shares, 4 * blocks)).first()
-    return _constant(sorted(set(quantiles or [0])), "long")
+    # Quantiles pass through doubles, so a very large one may lie beside the value that it stands for.
+    roughly = rows.groupBy(count_at_most(_constant(quantiles or [0], "long"), order).alias("block"))
+    starts = roughly.agg(F.min(order).alias("start")).dropna().collect()
+    return _constant(sorted(row.start for row in starts) or [0], "long")
 
 
 def _constant(values: list, element_type: str) -> Column:

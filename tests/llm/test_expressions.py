@@ -41,7 +41,9 @@ def test_a_text_with_very_many_spans_is_rewritten_whole(spark):
 
 
 def test_blocks_are_even_however_the_ids_are_spread(spark):
-    ids = spark.range(20_000).select((F.col("id") * F.col("id") * F.col("id") - 5).alias("id"))
-    sizes = ids.groupBy(count_at_most(block_starts(ids, F.col("id")), F.col("id"))).count().collect()
+    ids = spark.range(20_000).selectExpr("id * id * id * id - 5 AS id")
+    starts = block_starts(ids, F.col("id"))
+    sizes = ids.groupBy(count_at_most(starts, F.col("id"))).count().collect()
+    assert ids.where(F.array_contains(starts, F.col("id"))).count() == len(sizes)
     assert min(block for block, _ in sizes) == 1
     assert max(count for _, count in sizes) < 2 * 20_000 / len(sizes) < 1_000

@@ -44,9 +44,8 @@ def read_landing(spark: SparkSession, landing: str, layout: Layout = "bundles")
 
 def landed_files(spark: SparkSession, landing: str, layout: Layout) -> DataFrame:
     """Each file's `path`, `feed` and `file_id`, which changes when the file does. No file is opened."""
-    folders = "feed string, branch_code bigint" + ", run_date date" * (layout == "responses")
-    schema = f"path string, modificationTime timestamp, length long, content binary, {folders}"
-    listed = spark.read.load(landing, "binaryFile", schema).select("path", "feed", _file_id())
+    files = spark.read.load(landing, "binaryFile", recursiveFileLookup=True)
+    listed = files.select("path", _folder_value("feed"), _file_id())
     if layout == "bundles":
         return listed
     return listed.unionByName(_empty_responses(spark, landing).select(*listed.columns))
@@ -88,6 +87,10 @@ def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file_id")
 
 
+def _folder_value(name: str) -> Column:
+    return F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(_PAGE[name].dataType).alias(name)
+
+
 def _page_id(file_name: Column) -> Column:
     number = F.substring_index(file_name, ".", 1).try_cast("long")
     return F.coalesce(number, refuse(file_name, "a file named <page_id>.json")).alias("page_id")
@@ -95,16 +98,12 @@ def _page_id(file_name: Column) -> Column:
 
 def _empty_responses(spark: SparkSession, landing: str, paths: Sequence[str] | None = None) -> DataFrame:
     """Spark's readers skip a file of no bytes. It is a failed fetch all the same, so it is taken from the listing."""
-
-    def folder_value(name: str) -> Column:
-        return F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(_PAGE[name].dataType).alias(name)
-
     found, wanted = Folder(spark, landing).empty_files("feed=*/branch_code=*/run_date=*/[!_.]*"), set(paths or ())
     rows = [(path, millis) for path, millis in found if paths is None or path in wanted]
     return spark.createDataFrame(rows, "path string, millis long").limit(len(rows)).select(
         "path",
         _page_id(F.substring_index("path", "/", -1)),
-        *map(folder_value, FETCH),
+        *map(_folder_value, FETCH),
         F.timestamp_millis("millis").cast("timestamp_ntz").alias("fetched_at"),
         F.lit("").alias("body"),
         F.xxhash64("path", "millis").alias("file_id"),

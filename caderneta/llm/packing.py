@@ -42,8 +42,9 @@ def pack_documents(
 
     `start` counts the document's ids before the piece, and `offset` those of its sequence. `ids` holds them as bytes
     of `vocabulary.id_type`. Every id of every row lies in exactly one piece: a repeated row is packed again, a null
-    id stays null, and a null or empty text is just the end id. For planning only, lengths are rounded up into
-    `length_classes` classes.
+    id stays null, and a null or empty text is just the end id. Other columns are ignored, and an empty table gives an
+    empty result. For planning only, lengths are rounded up into `length_classes` classes, within which it is left to
+    the input's order which piece goes where.
     """
     pieces = _stored_pieces(docs, vocabulary, window)
     places = place_pieces(pieces.select("piece_id", "length"), window, length_classes, depth)
@@ -60,7 +61,6 @@ def place_pieces(pieces: DataFrame, window: int, length_classes: int, depth: int
             "salt": F.pmod(F.xxhash64("piece_id"), F.lit(_SALTS)),
         }
     )
-    # Both broadcasts are bounded by the number of classes, whatever the number of pieces.
     parts = materialize(classed.groupBy("length_class", "salt").count())
     histogram = np.zeros(classes + 1, np.int64)
     for length_class, count in parts.groupBy("length_class").sum("count").collect():
@@ -70,10 +70,11 @@ def place_pieces(pieces: DataFrame, window: int, length_classes: int, depth: int
     before = F.sum("count").over(Window.partitionBy("length_class").orderBy("salt")) - F.col("count")
     firsts = parts.select("length_class", "salt", before.alias("before"))
     within = F.row_number().over(Window.partitionBy("length_class", "salt").orderBy("piece_id"))
-    counted = classed.join(F.broadcast(firsts), ["length_class", "salt"])
+    counted = classed.join(firsts, ["length_class", "salt"])
     numbered = counted.select("piece_id", "length", "length_class", (F.col("before") + within - 1).alias("rank"))
 
     run = F.get("runs", count_at_most(F.col("first_ranks"), F.col("rank")) - 1)
+    # The slots are bounded by the number of classes, whatever the number of pieces.
     slotted = numbered.join(F.broadcast(slots), "length_class").select(*numbered.columns, F.inline(F.array(run)))
     placed = slotted.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("piece_id"))

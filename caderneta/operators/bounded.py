@@ -18,18 +18,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
-def values_if_few(df: DataFrame, *columns: str, max_rows: int) -> list[Row] | None:
-    """The sorted distinct values of non-null columns, or None if there are more than `max_rows`."""
-    rows = df.select(*columns).distinct().limit(max_rows + 1).collect()
-    return sorted(rows) if len(rows) <= max_rows else None
-
-
 def distinct_values(df: DataFrame, *columns: str, max_rows: int = LISTED_ROWS) -> list[Row]:
     """The sorted distinct values of non-null columns that steer a job, such as run dates.
 
     More than `max_rows` of them is an error rather than a shortened list.
     """
-    rows = values_if_few(df, *columns, max_rows=max_rows)
-    if rows is None:
+    rows = df.select(*columns).distinct().limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
         raise ValueError(f"Expected at most {max_rows} distinct values of {', '.join(columns)}")
-    return rows
+    return sorted(rows)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from caderneta.llm.arrays import count_at_most, let
 from caderneta.llm.blocks import block_starts
 from caderneta.llm.corpus import whole_text
-from caderneta.operators.joins import lookup_join
 from caderneta.session import materialize
 
 MIN_QUOTED_CHARS = 8

@@ -14,7 +14,8 @@ from tests.support import physical_plan
 
 RANDOM_KEY = "q7Zp3Kx9Vb2Lm8Wt4Ry6Nc1Hd5Gf0Js"
 FRAGMENTS = [
-    *["password", "PassWd", "SECRET", "token", "api_key", "apikey", "toKen", "to\u212aen", "=", ":", " = ", '"', "'", " "],
+    *["password", "PassWd", "SECRET", "token", "api_key", "apikey", "toKen", "to\u212aen"],
+    *["=", ":", " = ", '"', "'", " "],
     *["AKIA", "QWERTY12", "deadbeef", "0123abcd", "abc", "x/y+z", "\n", "é", "😀", "token=", "AKIAQ7ZP3KX9VB2LM8W"],
 ]
 

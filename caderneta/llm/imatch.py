@@ -71,30 +71,29 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
 
 
 def imatch_signatures(
-    docs: DataFrame, lexicon: DataFrame, scheme: SignatureScheme = SignatureScheme(), keys: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    lexicon: DataFrame,
+    scheme: SignatureScheme = SignatureScheme(),
+    keys: Sequence[str] = ("doc_id",),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The `keys` and `signatures` of each whole text: one long per subset, null where the text has no term in it.
 
     Equal texts get equal signatures, and a null text those of an empty one. Rows that are equal in keys, null or
-    not, and in text come out once. No text is too long. Other columns are ignored, and an empty table gives an empty
-    result.
+    not, and in text come out once, with the `carried` columns of one of them. No text is too long. Other columns are
+    ignored, and an empty table gives an empty result.
     """
-    words = F.posexplode_outer(distinct_terms(whole_text())).alias("word_place", "word")
-    terms = docs.select(*keys, F.xxhash64(whole_text()).alias("text_hash"), "text").select(*keys, "text_hash", words)
-    known = terms.withColumn("term", _term()).join(lexicon.withColumn("known_term", F.col("term")), "term", "left")
-    # A text's first row always stays, so that a text without lexicon terms is not lost.
-    needed = known.where(F.col("known_term").isNotNull() | (F.coalesce("word_place", F.lit(0)) == 0))
-    texts = needed.groupBy(*keys, "text_hash").agg(F.sort_array(F.collect_set("known_term")).alias("sorted_terms"))
-
-    def signature(mask: Column, pattern: Column) -> Column:
-        members = F.filter("sorted_terms", lambda term: term.bitwiseAND(mask) == pattern)
-        return let(members, lambda found: F.when(F.size(found) > 0, F.xxhash64(found)))
-
-    masks, patterns = zip(*scheme.subsets())
-    by_subset = F.zip_with(_longs(masks), _longs(patterns), signature)
-    by_text = F.concat(F.array("text_hash"), F.array_repeat(F.lit(None).cast("long"), len(masks) - 1))
-    enough = F.size("sorted_terms") >= max(scheme.min_terms, 1)
-    return texts.select(*keys, F.when(enough, by_subset).otherwise(by_text).alias("signatures"))
+    text = [*keys, "text_hash"]
+    rows = docs.select(*keys, F.xxhash64(whole_text()).alias("text_hash"), F.struct(*carried).alias("carried"), "text")
+    words = rows.select(*text, "carried", F.posexplode_outer(distinct_terms(whole_text())).alias("word_place", "word"))
+    known = words.withColumn("term", _term()).join(lexicon.withColumn("known_term", F.col("term")), "term", "left")
+    # A text's first row always stays, so that a text without lexicon terms is not lost. It alone carries anything.
+    is_first = F.coalesce("word_place", F.lit(0)) == 0
+    needed = known.where(F.col("known_term").isNotNull() | is_first)
+    narrow = needed.select(*text, "known_term", F.when(is_first, F.col("carried")).alias("carried"))
+    gathered = F.collect_set("known_term").alias("terms"), F.first("carried", ignorenulls=True).alias("carried")
+    signatures = _signatures(F.col("terms"), F.col("text_hash"), scheme).alias("signatures")
+    return narrow.groupBy(*text).agg(*gathered).select(*keys, "carried.*", signatures)
 
 
 def fingerprint_text(signatures: Column) -> Column:
@@ -102,6 +101,20 @@ def fingerprint_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-", ""))
 
 
+def _signatures(terms: Column, text_hash: Column, scheme: SignatureScheme) -> Column:
+    masks, patterns = zip(*scheme.subsets())
+
+    def by_subset(ascending: Column) -> Column:
+        def signature(mask: Column, pattern: Column) -> Column:
+            members = F.filter(ascending, lambda term: term.bitwiseAND(mask) == pattern)
+            return let(members, lambda found: F.when(F.size(found) > 0, F.xxhash64(found)))
+
+        return F.zip_with(_longs(masks), _longs(patterns), signature)
+
+    by_text = F.concat(F.array(text_hash), F.array_repeat(F.lit(None).cast("long"), len(masks) - 1))
+    return F.when(F.size(terms) >= max(scheme.min_terms, 1), let(F.sort_array(terms), by_subset)).otherwise(by_text)
+
+
 def _term() -> Column:
     return F.xxhash64("word").alias("term")
 

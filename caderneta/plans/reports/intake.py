@@ -11,6 +11,7 @@ folder stays the record: the pages of a file that was since changed or taken awa
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from caderneta.operators.columns import bind_columns
 from caderneta.operators.joins import lookup_join
 from caderneta.plans.reports.run import UNSOUND_PAGES
 from caderneta.schemas import FEED_CELLS, FETCH
+from caderneta.session import side_by_side
 from caderneta.sources.landing import Layout, landed_files, read_landed_files
 from caderneta.sources.pages import distinct_pages, is_sound, judge_pages, page_rows, rows_or_body, unsound_pages
 from caderneta.sources.stored import StoredTable, write_dataset
@@ -47,22 +49,22 @@ class Intake:
         """The current rows of these feeds and branches, with page and position standing in for `row_id`."""
         fetches = reported(self._pages(*feeds), branches, since, until)
         latest_runs = broadcast_if_small(group_max(fetches, ["feed", "branch_code"], "run_date"))
-        runs = distinct_values(latest_runs, "feed", "run_date", max_rows=len(self.table.current.parts))
-
-        def pages_of(*wanted: str) -> DataFrame:
-            pages = self._pages(*(f"{feed}.{run_date}" for feed, run_date in runs if feed in wanted))
-            return pages.join(latest_runs, FETCH, "semi")
-
-        deliveries = group_summary(pages_of(*feeds), ["page_id"], {"first": F.min("delivery"), "times": F.count("*")})
-        repeated = broadcast_if_small(deliveries.where(F.col("times") > 1).drop("times"))
-
-        def read_feed(feed: str) -> DataFrame:
-            is_first = F.col("delivery") == F.coalesce("first", "delivery")
-            rows = page_rows(lookup_join(pages_of(feed), repeated, ["page_id"]).where(is_first))
+        counted = {"first": F.min("delivery"), "times": F.count("*")}
+        deliveries = group_summary(fetches.join(latest_runs, FETCH, "semi"), ["page_id"], counted)
+        lookups = (
+            partial(distinct_values, latest_runs, "feed", "run_date", max_rows=len(self.table.current.parts)),
+            partial(broadcast_if_small, deliveries.where(F.col("times") > 1).drop("times")),
+        )
+        runs, repeated = side_by_side(self.table.spark, lookups)
+
+        def read_feed(feed: str) -> tuple[str, DataFrame]:
+            pages = self._pages(*(f"{feed}.{run.run_date}" for run in runs if run.feed == feed))
+            current = lookup_join(pages.join(latest_runs, FETCH, "semi"), repeated, ["page_id"])
+            rows = page_rows(current.where(F.col("delivery") == F.coalesce("first", "delivery")))
             positioned = rows.select(F.struct("page_id", "row_pos").alias("row_id"), "branch_code", "cells")
-            return bind_columns(positioned, FEED_CELLS[feed])
+            return feed, bind_columns(positioned, FEED_CELLS[feed])
 
-        return {feed: read_feed(feed) for feed in feeds}
+        return dict(side_by_side(self.table.spark, (partial(read_feed, feed) for feed in feeds)))
 
     def _pages(self, *prefixes: str) -> DataFrame:
         starts = tuple(f"{prefix}." for prefix in prefixes)

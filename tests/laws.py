@@ -1,5 +1,7 @@
 """What must hold for a job's `result` on any tables, as conditions in DuckDB's SQL."""
 
+from caderneta.catalog import SHORTHANDS
+
 
 def _never(condition: str) -> str:
     return f"NOT EXISTS (SELECT 1 FROM (SELECT {condition} AS broken FROM result) WHERE broken)"
@@ -13,15 +15,64 @@ def _adds_up(column: str, rows: str) -> str:
     return f"(SELECT coalesce(sum({column}), 0) FROM result) = (SELECT count(*) FROM {rows})"
 
 
+def _key(columns: str) -> str:
+    return _per(columns, "count(*) = 1")
+
+
+def _same(one: str, other: str) -> str:
+    return f"NOT EXISTS (({one}) EXCEPT ALL ({other})) AND NOT EXISTS (({other}) EXCEPT ALL ({one}))"
+
+
+def _all(*laws: str) -> str:
+    return " AND ".join(laws)
+
+
+def _read(kind: str, cell: str) -> str:
+    return SHORTHANDS[f"read_{kind}"].replace("@", cell)
+
+
+_AUDITED = f"""(
+    SELECT row_id, branch_code, {_read("number", "valor")} AS amount FROM payment_ledger
+    WHERE estado = 'confirmado' AND amount > 0
+)"""
+
+_DEBT_PER_RUN = f"""(
+    SELECT branch_code, run_date, coalesce(sum({_read("number", "valor_divida")}) FILTER (
+        codigo_aluno IS NOT NULL AND {_read("date", "data_vencimento")} IS NOT NULL AND conceito IS DISTINCT FROM 'Juro'
+    ), 0) AS total
+    FROM debt_snapshots GROUP BY branch_code, run_date
+)"""
+
 LAWS = {
     "absence_streaks": _never(
         "first_day <= lag(resumed_on) OVER (PARTITION BY branch_code, codigo_aluno, nome_turma ORDER BY first_day)"
     ),
+    "attendance_mark_conflicts": _never(
+        "marks < 2 OR statuses NOT BETWEEN 1 AND marks OR (statuses = 1 AND first_status <> final_status)"
+    ),
+    "attendance_outside_enrollment": _per(
+        "branch_code, codigo_aluno", "bool_or(reason = 'never_enrolled') = bool_and(reason = 'never_enrolled')"
+    ),
+    "branch_scorecard": _all(
+        _same("SELECT Unidade FROM result", "SELECT unidade FROM branches"),
+        _never("paid_rank <> rank() OVER (ORDER BY paid DESC) OR recent_presence NOT BETWEEN 0 AND 1"),
+    ),
     "cash_flow_outlook": _per("branch_code", "abs(arg_max(cumulative, month) - sum(expected)) < 1e-3"),
+    "cashier_daily_close": _all(
+        _adds_up("line_count", f"payment_detail WHERE usuario IS NOT NULL AND {_read('date', 'data')} IS NOT NULL"),
+        _never("payments > line_count"),
+    ),
+    "catch_all_accounts": _per(
+        "feed", "sum(estimated_rows) <= min(feed_rows) AND 200 * min(estimated_rows) >= max(feed_rows)"
+    ),
     "cohort_retention": _never(
         "retained > lag(retained) OVER (PARTITION BY branch_code, cohort ORDER BY months_since)"
     ),
     "course_progression": _per("from_course", "sum(share) <= 1 + 1e-9"),
+    "course_revenue_growth": _all(
+        _per("branch_code, month", "abs(sum(branch_share) - 1) < 1e-6"),
+        _never("(growth_factor IS NOT NULL) <> coalesce(prior_revenue > 0, false)"),
+    ),
     "credit_allocation": _per("debt_row_id", "abs(sum(amount) + min(debt_left) - max(amount + debt_left)) < 1e-6"),
     "daily_headcount": _per(
         "branch_code, curso", "min(headcount) >= 0 AND arg_max(headcount, day) = sum(enrolled - withdrawn)"
@@ -29,8 +80,48 @@ LAWS = {
     "debt_aging": _adds_up("installments", "debts WHERE conceito IS DISTINCT FROM 'Juro'"),
     "debt_recovery_close": _never("abs(opening + new_debt + adjusted - recovered - unexplained - closing) > 1e-3"),
     "debt_roll_rates": _per("branch_code, run_date, from_stage", "abs(sum(share) - 1) < 1e-9"),
+    "debt_snapshot_changes": f"""NOT EXISTS (
+        SELECT 1
+        FROM (
+            SELECT *, total - lag(total) OVER (PARTITION BY branch_code ORDER BY run_date) AS rise FROM {_DEBT_PER_RUN}
+        ) LEFT JOIN (
+            SELECT branch_code, run_date, sum(coalesce(new_amount, 0) - coalesce(old_amount, 0)) AS listed
+            FROM result GROUP BY ALL
+        ) USING (branch_code, run_date)
+        WHERE abs(rise - coalesce(listed, 0)) > 1e-3
+    )""",
+    "delinquency_by_due_month": _never("abs(delinquency - overdue / nullif(collected + overdue, 0)) > 1e-6"),
     "duplicate_payments": _never("codigo_cobranca = previous_code"),
+    "duplicate_student_candidates": _all(
+        _key("branch_code, codigo_a, codigo_b"), _never("codigo_a >= codigo_b OR (distance = 0) <> (name_a = name_b)")
+    ),
     "feed_quality_profile": _never("null_cells + empty_cells + coalesce(bad_dates, 0) > row_count"),
+    "kitchen_load_cube": _per(
+        "branch_code IS NULL, weekday IS NULL, turno IS NULL",
+        "sum(marks) = (SELECT max(marks) FROM result) AND sum(lessons) = (SELECT max(lessons) FROM result)",
+    ),
+    "misbound_column_check": _never("usual_shape = found_shape OR filled_cells < 5 OR 3 * found_cells < filled_cells"),
+    "orphan_payment_attribution": _all(
+        _key("row_id"),
+        _never("(candidates = 1) <> (codigo_aluno IS NOT NULL) OR (candidates = 0) <> (matched_by = 'none')"),
+    ),
+    "payment_amount_outliers": _never("abs(valor - median) <= greatest(5 * spread, abs(median) / 2)"),
+    "payment_audit_sample": _all(
+        f"NOT EXISTS (SELECT 1 FROM {_AUDITED} ANTI JOIN result USING (row_id) WHERE amount >= 10000)",
+        _same(
+            "SELECT branch_code, sum(hits) FROM result GROUP BY 1",
+            f"SELECT branch_code, floor(sum(amount) + 5000)::HUGEINT // 10000 AS points FROM {_AUDITED}"
+            " GROUP BY 1 HAVING points > 0",
+        ),
+    ),
+    "payment_feed_disagreements": _all(_key("row_id"), _never("differing_fields = 0 AND students <= 1")),
+    "payment_lines_typed": _same(
+        "SELECT row_id FROM result", "SELECT row_id FROM payment_detail SEMI JOIN branches USING (branch_code)"
+    ),
+    "payment_punctuality": _never(
+        "median_delay > p90_delay OR (median_delay <= 0) <> (on_time_share >= 0.5)"
+        " OR (mean_late_days IS NULL) <> (on_time_share = 1)"
+    ),
     "payment_reconciliation": " AND ".join(
         _adds_up(f"{side}_rows", f"payment_{side} WHERE codigo_cobranca IS NOT NULL") for side in ("ledger", "detail")
     ),
@@ -38,8 +129,32 @@ LAWS = {
         "row_count - added + removed <> lag(row_count, 1, 0) OVER (PARTITION BY table_name, unidade ORDER BY run_date)"
     ),
     "revenue_rollup": _per("depth", "sum(payments) = (SELECT payments FROM result WHERE depth = 0)"),
+    "rolling_class_attendance": _never("students_30 > present_30 OR (students_30 = 0) <> (presence_rate = 0)"),
+    "room_double_bookings": _never("class_a >= class_b OR overlap_minutes < 1"),
+    "strict_rule_violations": _key("feed, row_id, column_name"),
+    "student_balance_sheet": _all(
+        _key("branch_code, codigo_aluno"), _never("abs(paid + overdue + upcoming - total) > 1e-6 + 1e-12 * abs(total)")
+    ),
     "student_identity_clusters": _per("person_branch, person_code", "count(*) = min(person_size)"),
-    "students_at_risk": _per("Unidade, CodigoAluno", "count(*) = 1"),
+    "student_phone_list": _all(
+        _per("phone", "count(*) = min(shared_by)"),
+        _never("preference <> rank() OVER (PARTITION BY branch_code, codigo_aluno ORDER BY feeds DESC, phone)"),
+    ),
+    "student_statement": _per(
+        "branch_code, codigo_aluno",
+        "max(line_no) = count(DISTINCT line_no)"
+        " AND abs(arg_max(paid_so_far + open_so_far, line_no) - sum(amount)) <= 1e-9 * sum(abs(amount))",
+    ),
+    "students_at_risk": _key("Unidade, CodigoAluno"),
     "teacher_workload": _never("worked_minutes > booked_minutes"),
+    "top_debtors": _all(
+        _per("branch_code", "max(place) = count(*) AND count(*) <= 20 AND sum(branch_share) <= 1 + 1e-9"),
+        _never("owed <= 0 OR owed > lag(owed) OVER (PARTITION BY branch_code ORDER BY place)"),
+    ),
+    "uncounted_receivables": _all(_key("row_id"), _never("(reason = 'no_student') <> (codigo_aluno IS NULL)")),
+    "withdrawal_last_activity": _all(
+        _adds_up("1", f"enrollments WHERE codigo_aluno IS NOT NULL AND {_read('date', 'data_baixa')} IS NOT NULL"),
+        _never("silent_days < 0 OR last_payment > data_baixa OR (last_payment IS NULL) <> (last_amount IS NULL)"),
+    ),
     "withdrawal_survival": _never("survival > lag(survival) OVER (PARTITION BY curso ORDER BY days)"),
 }

@@ -15,9 +15,6 @@ from caderneta.functions.amounts import exact_sum
 from caderneta.operators.bounded import distinct_values
 from caderneta.operators.columns import fill_zero, named
 
-# The bits of a positive long.
-MASK_BITS = 63
-
 _PIVOT_LIMIT_SETTING = "spark.sql.pivotMaxValues"
 
 
@@ -59,11 +56,6 @@ def group_min(df: DataFrame, keys: Sequence[str], column: str, name: str | None
     return group_summary(df, keys, {name or column: F.min(column)})
 
 
-def bit_mask(number: str) -> Column:
-    """Aggregate: the set of a group's numbers, each from 0 to below `MASK_BITS`, as the bits of one long."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col(number)))
-
-
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate over rows of (value, count): the most frequent non-null value, the smallest on a tie."""
     ranked = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions.amounts import or_zero
-from caderneta.operators.aggregates import MASK_BITS, bit_mask, stack
+from caderneta.operators.aggregates import stack
 from caderneta.operators.columns import fill_zero, rename_columns
-from caderneta.operators.skew import find_large_groups
+from caderneta.operators.skew import block_count, find_large_groups
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -79,27 +79,25 @@ def attach_scalar(df: DataFrame, name: str, one_row: DataFrame) -> DataFrame:
 
 
 def with_slice(df: DataFrame, *columns: str) -> DataFrame:
-    """Salt a table that may repeat a key many times, by hashing `columns` into one of a few slices.
+    """Salt a table that may repeat a key many times, by hashing `columns` into a few slices per shuffle partition.
 
     Ordinary salting copies the other side of a join to every slice. With `used_slices` and `join_slices` it is
     copied only to those that a key really has: one or two for an ordinary key, all of them for a hot one.
     """
+    chosen = F.pmod(F.xxhash64(*columns), F.lit(block_count(df.sparkSession)))
     # As the slice cannot be null, a join on it adds no filter, and so can share a shuffle with other uses of `df`.
-    return df.withColumn("_slice", or_zero(F.pmod(F.xxhash64(*columns), F.lit(MASK_BITS)).cast("int")))
+    return df.withColumn("_slice", or_zero(chosen.cast("int")))
 
 
 def used_slices(slice_column: str = "_slice") -> Column:
-    """Aggregate: a bit mask of the slices in which a group has rows."""
-    return bit_mask(slice_column)
+    """Aggregate: the slices in which a group has rows, of which there are at most `block_count`."""
+    return F.collect_set(slice_column)
 
 
-def join_slices(left: DataFrame, sliced: DataFrame, keys: Sequence[str], mask: str, how: str = "left") -> DataFrame:
-    """Join to a table salted by `with_slice`; the column `mask` of `left` holds each key's `used_slices`."""
-    bits = F.col(mask)
-    several = F.filter(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)), lambda place: F.getbit(bits, place) == 1)
-    slices = F.when(F.bit_count(bits) > 1, several).otherwise(F.array(F.bit_count(bits - 1)))
-    per_slice = left.withColumn("_slice", F.explode(slices))
-    return per_slice.join(sliced, [*keys, "_slice"], how).drop("_slice", mask)
+def join_slices(left: DataFrame, sliced: DataFrame, keys: Sequence[str], used: str, how: str = "left") -> DataFrame:
+    """Join to a table salted by `with_slice`; the column `used` of `left` holds each key's `used_slices`."""
+    per_slice = left.withColumn("_slice", F.explode_outer(used))
+    return per_slice.join(sliced, [*keys, "_slice"], how).drop("_slice", used)
 
 
 def join_outer_chain(
@@ -122,13 +120,13 @@ def join_outer_chain(
     sliced = {
         f"_slices_{place}": by_key(with_slice(frame, *frame.columns), place) for place, frame in enumerate(frames, 1)
     }
-    slices = [frame.select("_key.*", F.col("_slice").alias(mask)) for mask, frame in sliced.items()]
-    merged = [*(F.max(name).alias(name) for name in measures), *(used_slices(mask).alias(mask) for mask in sliced)]
+    slices = [frame.select("_key.*", F.col("_slice").alias(used)) for used, frame in sliced.items()]
+    merged = [*(F.max(name).alias(name) for name in measures), *(used_slices(used).alias(used) for used in sliced)]
     stacked = stack(*(summary.withColumn("_apart", F.lit(0)) for summary in summaries), *slices)
     grouped = stacked.groupBy(*keys, "_apart").agg(*merged)
     joined = grouped.select(F.struct(*keys, "_apart").alias("_key"), *measures, *sliced)
-    for mask, frame in sliced.items():
-        joined = join_slices(joined, frame, ["_key"], mask)
+    for used, frame in sliced.items():
+        joined = join_slices(joined, frame, ["_key"], used)
     values = [name for frame in frames for name in _other_columns(frame, keys)]
     return joined.select(*(F.col("_key")[key].alias(key) for key in keys), *values, *measures)
 

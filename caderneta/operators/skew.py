@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.session import materialize
@@ -30,15 +30,19 @@ class LargeGroups:
     most_cuts: int
 
 
+def block_count(spark: SparkSession) -> int:
+    """Into how many parts rows are divided so that all shuffle partitions get about as many; at most `MAX_CUTS`."""
+    return min(_BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+
+
 def find_large_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> LargeGroups | None:
     """The large groups, each with the sorted values of `order` that cut it into even blocks; None if there is none.
 
     There are at most about `MAX_CUTS` cuts in all, whatever the size of `df`. They are fixed here and now, so a
     row that is recomputed after an executor is lost goes the same way again.
     """
-    settings = df.sparkSession.conf
-    block_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-    blocks = min(_BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+    block_rows = int(df.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
+    blocks = block_count(df.sparkSession)
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
 
     sample = bounded_sample(df, [*keys, F.struct(*order).alias("_position")], block_rows // stride, blocks * stride)

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.operators.aggregates import MASK_BITS
 from caderneta.operators.components import connected_components
 from caderneta.operators.joins import join_outer_chain, lookup_join, salted_lookup_join
 from caderneta.operators.quantiles import quantile, ranked_histogram
@@ -111,6 +110,13 @@ def test_an_outer_chain_spreads_a_hot_key(spark, skewed):
         assert largest_task_share(join_outer_chain([keyed], ["key"], [keyed.groupBy("key").count()])) < 0.1
 
 
+def test_an_outer_chain_spreads_a_hot_key_further_on_a_larger_cluster(spark, skewed):
+    with changed_settings(spark, {**MANY_TASKS, "spark.sql.shuffle.partitions": "128"}):
+        hot = skewed.where("key = 0")
+        tasks = Counter(task for (task,) in join_outer_chain([hot], ["key"]).select(F.spark_partition_id()).collect())
+    assert tasks.total() == hot.count() and len(tasks) > 115
+
+
 @pytest.mark.parametrize("rows", [100_000, 3_000_000])
 def test_the_sample_that_finds_large_groups_does_not_grow_with_the_table(spark, rows):
     drawn = []
@@ -164,6 +170,6 @@ def test_top_debtors_are_cut_down_before_a_branch_meets_in_one_task(spark, dirty
 
 def test_mark_conflicts_are_the_same_among_many_stray_statuses(spark, dirty_dir):
     attendance = read_table(spark, dirty_dir, "attendance")
-    stray_statuses = raw_table(spark, "attendance", "presente", *((f"status {number}",) for number in range(MASK_BITS)))
+    stray_statuses = raw_table(spark, "attendance", "presente", *((f"status {number}",) for number in range(63)))
     with_strays = attendance_mark_conflicts(attendance.union(stray_statuses))
     assert_same_result(with_strays, attendance_mark_conflicts(attendance))

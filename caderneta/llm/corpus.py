@@ -1,8 +1,10 @@
-"""Reading the corpus tables, and the ways in which a text is cut into words and terms."""
+"""Reading and storing corpus tables, and the ways in which a text is cut into words and terms."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caderneta.session import output_folder
+
 # A word is whatever stands between ASCII white space; a term is a run of letters, marks and digits.
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -13,6 +15,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_by_column(df: DataFrame) -> DataFrame:
+    """`df` computed once, as a table in the shared folder. Unlike a checkpoint's, its columns can be read apart."""
+    folder = output_folder(df.sparkSession)
+    df.write.parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def whole_text() -> Column:
     """The column `text`, empty where it is null."""
     return F.coalesce(F.col("text"), F.lit(""))

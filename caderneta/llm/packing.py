@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import count_at_most
 from caderneta.llm.batches import expose_library, map_column, ranges
-from caderneta.llm.corpus import whole_text
+from caderneta.llm.corpus import stored_by_column, whole_text
 from caderneta.llm.packing_plan import Pattern, plan_patterns
 from caderneta.llm.tokenizing import ID_LISTS, Vocabulary, ids_checksum
-from caderneta.session import materialize, output_folder
+from caderneta.session import materialize
 
 WINDOW = 2048
 LENGTH_CLASSES = 512
@@ -97,14 +97,11 @@ def assemble_sequences(packed: DataFrame, vocabulary: Vocabulary, window: int =
 
 
 def _stored_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:
-    """The pieces as a table in the shared folder. Unlike a checkpoint, it can be read without its ids."""
-    folder = output_folder(docs.sparkSession)
+    """The pieces, each under a `piece_id`, stored so that their lengths can be read without their ids."""
     expose_library()
     cut = partial(_cut_pieces, vocabulary=vocabulary, window=window, id_type=vocabulary.id_type)
     pieces = docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, _PIECE_COLUMNS)
-    identified = pieces.withColumn("piece_id", F.monotonically_increasing_id())
-    identified.write.parquet(folder, compression="zstd")
-    return docs.sparkSession.read.schema(identified.schema).parquet(folder)
+    return stored_by_column(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
 
 
 def _cut_pieces(

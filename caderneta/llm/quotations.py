@@ -4,14 +4,18 @@ Messages have the columns `message_id` (long), `sent_at` (a long or a timestamp)
 into quote levels by their leading `>` marks. Each level's text is cut into passages of about a sentence, which are
 normalised and hashed, so that a quote still matches after it was trimmed or wrapped anew. A quoted passage is credited
 to the latest earlier message that wrote it unquoted, and a message replies to the one it quotes least deeply.
+
+Each text is parsed once, before any shuffle. Linking reads only the hashes, and quoted text is never stored or moved.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.llm.arrays import count_at_most, let
-from caderneta.llm.blocks import block_starts
-from caderneta.llm.corpus import whole_text
+from caderneta.llm.arrays import let
+from caderneta.llm.corpus import stored_by_column, whole_text
+from caderneta.operators.bounded import broadcast_if_small
+from caderneta.operators.joins import lookup_join
+from caderneta.operators.running import running
 from caderneta.session import materialize
 
 MIN_QUOTED_CHARS = 8
@@ -33,12 +37,10 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS)
     Any later reply begins a new one, at turn 0, with its `parent_id` saying where it branches off.
 
     Messages are ordered by `sent_at`, null first, then by id. Those without an id are left out, and of several with
-    one id only the first by time, role and text counts. A null text is an empty one, and a null role stays null.
-    Texts are parsed whole, however long. Other columns are ignored, and an empty table gives an empty result.
+    one id only the first by time, role and hash of the text counts. A null text is an empty one, and a null role stays
+    null. Texts are parsed whole, however long. Other columns are ignored, and an empty table gives an empty result.
     """
-    versions = messages.where(F.col("message_id").isNotNull()).groupBy("message_id")
-    first = versions.agg(F.min(F.struct("sent_at", "role", whole_text().alias("text"))).alias("version"))
-    unique = materialize(first.select("message_id", "version.*"))
+    unique = _first_versions(stored_by_column(_parsed(messages)))
     parents = materialize(_parents(unique, min_quoted_chars))
 
     first_replies = parents.groupBy("parent_id").agg(F.min("message")["message_id"].alias("message_id"))
@@ -50,7 +52,7 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS)
         "message_id",
         "parent_id",
         "role",
-        without_quotes(F.col("text")).alias("text"),
+        "text",
     )
 
 
@@ -80,8 +82,11 @@ def quoted_lines(text: Column) -> Column:
     """
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_extract(line, f"(?s){_QUOTE_MARKS}(.*)", 1).alias("content"))
+        def after(marks: Column) -> Column:
+            level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("content"))
+
+        return let(F.regexp_extract(line, _QUOTE_MARKS, 0), after)
 
     def without_attributions(lines: Column) -> Column:
         def is_content(line: Column, at: Column) -> Column:
@@ -93,14 +98,14 @@ def quoted_lines(text: Column) -> Column:
     return let(F.transform(F.split(text, r"\r?\n"), parse), without_attributions)
 
 
-def without_quotes(text: Column) -> Column:
-    """The writer's own lines, without empty ones at either end."""
-    own = F.filter(quoted_lines(text), lambda line: line["level"] == 0)
+def without_quotes(lines: Column) -> Column:
+    """Of `quoted_lines`, the writer's own as one text, without empty ones at either end."""
+    own = F.filter(lines, lambda line: line["level"] == 0)
     return F.btrim(F.array_join(own["content"], "\n"), F.lit("\n"))
 
 
-def passages(text: Column) -> Column:
-    """Each passage's quote `level`, the hash of its lower-case letters and digits (`passage`), and their number."""
+def passages(parsed_lines: Column) -> Column:
+    """Per passage of `quoted_lines`: its `level`, the hash of its lower-case letters and digits, and their number."""
 
     def of_paragraph(lines: Column) -> Column:
         def described(normal: Column) -> Column:
@@ -123,37 +128,47 @@ def passages(text: Column) -> Column:
         paragraphs = let(F.filter(F.sequence(F.lit(0), F.size(lines)), begins_paragraph), between)
         return F.flatten(F.transform(paragraphs, of_paragraph))
 
-    return let(quoted_lines(text), of_lines)
+    return let(parsed_lines, of_lines)
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """The messages that have an id, each with its own `text`, its `passages` and a `place` that no other row has."""
+    read = F.xxhash64(whole_text()).alias("text_hash"), quoted_lines(whole_text()).alias("lines")
+    lined = messages.where(F.col("message_id").isNotNull()).select("message_id", "sent_at", "role", *read)
+    lines = F.col("lines")
+    parts = {"text": without_quotes(lines), "passages": passages(lines), "place": F.monotonically_increasing_id()}
+    return lined.withColumns(parts).drop("lines")
+
+
+def _first_versions(parsed: DataFrame) -> DataFrame:
+    """One row per `message_id`. Repeated ids are found on narrow columns, so no text moves while they are few."""
+    first = F.min(F.struct("sent_at", "role", "text_hash", "place"))["place"].alias("first")
+    versions = parsed.groupBy("message_id").agg(first, F.count("*").alias("versions"))
+    repeated = broadcast_if_small(versions.where(F.col("versions") > 1).drop("versions"))
+    return lookup_join(parsed, repeated, ["message_id"]).where(F.col("place") == F.coalesce("first", "place"))
 
 
 def _parents(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
     """`message`, a struct of time and id, and `parent_id`, for the messages that reply to one."""
-    time = F.col("sent_at").cast("long")
-    block = count_at_most(block_starts(messages, time), time).alias("block")
-    timed = messages.select(F.struct("sent_at", "message_id").alias("message"), block, "text")
-    quotes = _with_origin(timed.select("message", "block", F.inline(passages(F.col("text")))))
-
-    evidence = quotes.groupBy("message", "level", "origin").agg(F.sum("chars").alias("chars"))
-    strongest = F.max(F.struct(-F.col("level"), "chars", "origin"))["origin"]["message_id"]
-    return evidence.where(F.col("chars") >= min_quoted_chars).groupBy("message").agg(strongest.alias("parent_id"))
+    quotes = _with_origin(messages.select("sent_at", "message_id", F.inline("passages")))
+    by_origin = quotes.groupBy("sent_at", "message_id", "level", "origin_sent_at", "origin_id")
+    evidence = by_origin.agg(F.sum("chars").alias("chars")).where(F.col("chars") >= min_quoted_chars)
+    strongest = F.max(F.struct(-F.col("level"), "chars", "origin_sent_at", "origin_id"))["origin_id"]
+    return evidence.groupBy(F.struct("sent_at", "message_id").alias("message")).agg(strongest.alias("parent_id"))
 
 
 def _with_origin(found: DataFrame) -> DataFrame:
-    """The quoted passages, each joined to its `origin`: the latest earlier message with it at level 0.
+    """The quoted passages, each with the time and id of its origin: the latest earlier message with it at level 0.
 
-    A greeting may be in a third of all messages. It is therefore looked up within one block of time, and failing that
-    among the earlier blocks' latest writers, of which there is one a block.
+    This is an as-of join of quotes to writers. A greeting may be in a third of all messages, even of one moment, so it
+    is taken as a running maximum, which cuts such a passage into blocks.
     """
-    writer = F.when(F.col("level") == 0, F.col("message"))
-    earlier_blocks = Window.partitionBy("passage").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    latest = found.groupBy("passage", "block").agg(F.max(writer).alias("writer"))
-    carried = latest.select("passage", "block", F.max("writer").over(earlier_blocks).alias("carried")).dropna()
-
     # Within a message, quotes sort first, so that it is never its own origin.
-    in_block = Window.partitionBy("passage", "block").orderBy("message", F.desc("level"))
-    origin = F.coalesce(F.max(writer).over(in_block.rowsBetween(Window.unboundedPreceding, 0)), "carried")
-    traced = found.join(carried, ["passage", "block"], "left").withColumn("origin", origin)
-    return traced.where((F.col("level") > 0) & F.col("origin").isNotNull())
+    marked = found.withColumn("own", F.col("level") == 0)
+    writer = F.when(F.col("own"), F.struct("sent_at", "message_id"))
+    traced = running(marked, ["passage"], ["sent_at", "message_id", "own"], maxima={"origin": writer})
+    quotes = traced.where(~F.col("own") & F.col("origin").isNotNull())
+    return quotes.withColumns({"origin_sent_at": F.col("origin.sent_at"), "origin_id": F.col("origin.message_id")})
 
 
 def _chain_places(steps: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caderneta.llm.quotations import format_conversations, link_replies, passages, quoted_lines, without_quotes
 from tests.llm.support import prose, with_clashes
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of, watching_stored_plans
 
 QUESTION = "How long should the dough rest? It tears when I roll it."
 REWRAPPED = "> HOW LONG should\r\n> the dough   rest?"
@@ -36,7 +36,8 @@ def messages(spark, rows: list[tuple], time_type: str = "long"):
 
 def test_quote_levels_attributions_and_passages(spark):
     text = F.lit("She wrote:\nplain > text\nAna wrote:\n> One. Two\n> halves!\n>\n> > Deep\n\nEnd")
-    lines, own, found = spark.range(1).select(quoted_lines(text), without_quotes(text), passages(text)).first()
+    parsed = quoted_lines(text)
+    lines, own, found = spark.range(1).select(parsed, without_quotes(parsed), passages(parsed)).first()
     assert [line.level for line in lines] == [0, 0, 1, 1, 1, 2, 0, 0]
     assert own == "She wrote:\nplain > text\n\nEnd"
     assert [(passage.level, passage.chars) for passage in found] == [(0, 17), (1, 3), (1, 9), (2, 4), (0, 3)]
@@ -71,5 +72,21 @@ def test_a_common_opening_goes_to_its_latest_writer_and_a_long_chain_is_numbered
     assert rows_of(turns, "conversation_id", "turn", "message_id") == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_messages_without_a_time_go_by_id_and_many_copies_count_once(spark):
+    greeting = "Hello, can you help me?"
+    rows = [(own, None, "user", f"> {greeting}\nYes." if own % 2 else greeting) for own in range(600)]
+    turns = link_replies(messages(spark, rows + [rows[1]] * 300))
+    assert rows_of(turns, "message_id", "parent_id") == [(own, own - 1 if own % 2 else None) for own in range(600)]
+
+
+def test_texts_are_parsed_once_and_before_any_shuffle(spark):
+    stored = []
+    with watching_stored_plans(stored.append):
+        turns = link_replies(messages(spark, THREAD[:2]))
+    (parsing,) = (plan for plan in map(physical_plan, [*stored, turns]) if "regexp_extract" in plan)
+    assert parsing.count("regexp_extract") == 1 and "Exchange" not in parsing
+
+
 def test_no_messages_make_no_conversation(spark):
     assert format_conversations(link_replies(messages(spark, []))).collect() == []

@@ -9,12 +9,23 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
 _LIBRARY_PARENT = str(Path(__file__).resolve().parents[2])
 
 
-def expose_library() -> None:
-    """Let Python workers also look for the library where this process found it, so that a checkout needs no install."""
-    environment = SparkSession.active().sparkContext.environment
+def prepare_workers() -> None:
+    """Set up the active session for this package's Python functions.
+
+    Workers also look for the library where this process found it, so that a checkout needs no install. Unless the
+    session has a limit of its own, it gets `BATCH_BYTES`: each task holds a batch several times over outside the heap,
+    and whole texts fill Spark's far larger default.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _LIBRARY_PARENT not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, _LIBRARY_PARENT])
@@ -26,7 +37,7 @@ def map_column(function: Callable[[pa.Array], pa.Array], column: Column, result_
     def over_batch(values: pa.Array) -> pa.Array:
         return function(values)
 
-    expose_library()
+    prepare_workers()
     return F.arrow_udf(over_batch, result_type)(column)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import count_at_most
-from caderneta.llm.batches import expose_library, map_column, ranges
+from caderneta.llm.batches import map_column, prepare_workers, ranges
 from caderneta.llm.corpus import stored_by_column, whole_text
 from caderneta.llm.packing_plan import Pattern, plan_patterns
 from caderneta.llm.tokenizing import ID_LISTS, Vocabulary, ids_checksum
@@ -98,7 +98,7 @@ def assemble_sequences(packed: DataFrame, vocabulary: Vocabulary, window: int =
 
 def _stored_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:
     """The pieces, each under a `piece_id`, stored so that their lengths can be read without their ids."""
-    expose_library()
+    prepare_workers()
     cut = partial(_cut_pieces, vocabulary=vocabulary, window=window, id_type=vocabulary.id_type)
     pieces = docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, _PIECE_COLUMNS)
     return stored_by_column(pieces.withColumn("piece_id", F.monotonically_increasing_id()))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.llm.batches import chunks, expose_library, map_column, ranges
+from caderneta.llm.batches import chunks, map_column, prepare_workers, ranges
 from caderneta.llm.corpus import whole_row, whole_text
 from caderneta.operators.components import connected_components
 from caderneta.operators.joins import lookup_join, salted_lookup_join
@@ -85,7 +85,7 @@ def close_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, shard
     if not 0 <= max_distance <= 6 or shard_rows < 2**max_distance:
         raise ValueError("The distance must be from 0 to 6 bits, and a shard must take 2 ** distance rows")
     entries = _divide_large_shards(_shard_entries(fingerprints, max_distance), max_distance, shard_rows)
-    expose_library()
+    prepare_workers()
     by_shard = entries.repartition("shard").sortWithinPartitions("shard")
     return by_shard.mapInArrow(partial(_link_shards, max_distance=max_distance), "one long, other long")
 

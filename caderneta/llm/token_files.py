@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caderneta.llm.batches import expose_library, map_column
+from caderneta.llm.batches import map_column, prepare_workers
 from caderneta.llm.corpus import whole_text
 from caderneta.llm.tokenizing import Vocabulary, ids_checksum
 from caderneta.operators.bounded import broadcast_if_small
@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, layo
     order = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_hash"))
     sharded = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    expose_library()
+    prepare_workers()
     tokens = sharded.mapInArrow(partial(_encode_shard, vocabulary=vocabulary), _TOKEN_COLUMNS)
     tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.llm.batches import expose_library
+from caderneta.llm.batches import prepare_workers
 from caderneta.session import materialize
 
 CELL_BITS = 6
@@ -61,7 +61,7 @@ def build_approximation_file(
         return _build_page(rows, cell_bits)
 
     page_count = max(1, math.ceil(vectors.count() / page_rows))
-    expose_library()
+    prepare_workers()
     pages = vectors.withColumn("page", _dealt(page_count)).groupBy("page").applyInArrow(build, _PAGE_COLUMNS)
     return ApproximationFile(materialize(pages), page_count)
 
@@ -83,7 +83,7 @@ def top_inner_products(
     dealt = queries.select("vec_id", "vector", _dealt(block_count).alias("block"))
     blocks = dealt.withColumn("page", _each_of(index.page_count))
     pages = index.pages.withColumn("block", _each_of(block_count))
-    expose_library()
+    prepare_workers()
     tiles = pages.groupBy("page", "block").cogroup(blocks.groupBy("page", "block"))
     found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -21,6 +21,9 @@ from caderneta.session import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
 
+# A text's entities are paired with its terms in blocks of about so many, which different tasks can take.
+_BLOCK_ENTITIES = 32
+
 
 def initial_letters(term: Column) -> Column:
     """Generalise a term to the class of all that begin with the same two characters."""
@@ -33,14 +36,12 @@ class DisclosurePolicy:
 
     A term may disclose up to the share `max_disclosure` of an entity's information. The estimate counts only if the
     two occur together in `min_texts` different texts, since one text, however often copied, shows no association.
-    They occur together if fewer than `reach` other mentions lie between them: in most texts that is anywhere, and in
-    a directory of thousands the pairs still grow only with its length. `generalise` maps a lower-case term to the name
+    They occur together if one text holds both, however far apart. `generalise` maps a lower-case term to the name
     of a broader class, for instance from a taxonomy; that name must not itself be a term.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 3
-    reach: int = 8
     generalise: Callable[[Column], Column] = initial_letters
 
 
@@ -92,34 +93,55 @@ def _forms(text: Column, policy: DisclosurePolicy) -> Column:
 
 
 def _risky_forms(corpus: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per `text_hash`: the sorted forms, `risky`, that disclose too much of an entity which they accompany there."""
-    entities = F.transform("mentions", lambda span: F.xxhash64(span["kind"], _canonical(span)))
-
-    def with_neighbours(known: Column) -> Column:
-        def stretch(text: Column, at: Column) -> Column:
-            first = F.greatest(at - policy.reach, F.lit(0))
-            return F.struct(text.alias("text"), F.slice(known, first + 1, at + policy.reach - first).alias("near"))
+    """Per `text_hash`: the sorted forms, `risky`, that disclose too much of an entity which they accompany there.
 
-        return F.transform(text_between(F.col("text"), F.col("mentions")), stretch)
+    A pair is left uncounted only if it would be harmless even with the two together as often as they could be.
+    """
+    documents, with_form, with_entity = corpus.count(), F.col("with_form"), F.col("with_entity")
 
-    text = ["text_hash", "copies"]
-    stretches = mentions.select(*text, F.inline(let(entities, with_neighbours)))
-    forms = stretches.select(*text, "near", F.explode(_forms(F.col("text"), policy)).alias("form"))
-    pairs = materialize(forms.select(*text, "form", F.explode("near").alias("entity")).distinct())
+    def too_much(with_both: Column, with_entity: Column) -> Column:
+        information = F.log2(documents / with_entity)
+        disclosed = information + F.log2(with_both / with_form)
+        return disclosed > policy.max_disclosure * information + 1e-9
 
-    together = pairs.groupBy("entity", "form").agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-    by_entity = mentions.select("copies", F.explode(F.array_distinct(entities)).alias("entity")).groupBy("entity")
+    entities = materialize(_entities(mentions, policy))
+    outside = F.array_join(text_between(F.col("text"), F.col("mentions")), " ")
+    texts = mentions.join(entities.select("text_hash", "blocks", "commonest").distinct(), "text_hash")
+    forms = texts.select("text_hash", "copies", "blocks", "commonest", F.explode(_forms(outside, policy)).alias("form"))
     by_form = corpus.select(F.explode(_forms(F.col("text"), policy)).alias("form")).groupBy("form")
-    counts = together.where(F.col("texts") >= policy.min_texts)
-    counts = lookup_join(counts, by_entity.agg(F.sum("copies").alias("with_entity")), ["entity"])
-    counts = lookup_join(counts, by_form.agg(F.count("*").alias("with_form")), ["form"])
-
-    information = F.log2(F.lit(corpus.count()) / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("with_both") / F.col("with_form"))
-    too_much = disclosed > policy.max_disclosure * information + 1e-9
-    verdicts = counts.where(too_much).select("entity", "form", F.col("form").alias("risky"))
-    judged = lookup_join(pairs, verdicts, ["entity", "form"])
-    return judged.groupBy("text_hash").agg(F.sort_array(F.collect_set("risky")).alias("risky"))
+    counted = lookup_join(forms, by_form.agg(F.count("*").alias("with_form")), ["form"], "inner")
+    # A form that is too common to give away a text's commonest entity cannot give away a rarer one.
+    suspects = counted.where(too_much(F.col("commonest"), F.col("commonest")))
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    dealt = suspects.select("text_hash", "copies", "form", "with_form", every_block)
+    met = lookup_join(dealt, entities.drop("blocks", "commonest"), ["text_hash", "block"], "inner")
+    pairs = materialize(met.where(too_much(F.least(with_entity, with_form), with_entity)).drop("block"))
+
+    counts = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+    )
+    counts = counts.where(F.col("texts") >= policy.min_texts)
+    verdicts = counts.where(too_much(F.least("with_both", with_form), with_entity)).select("entity", "form")
+    judged = lookup_join(pairs, verdicts, ["entity", "form"], "semi")
+    return judged.groupBy("text_hash").agg(F.sort_array(F.collect_set("form")).alias("risky"))
+
+
+def _entities(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per `text_hash` and `entity`: its rows `with_entity` and its `block`, and the text's `blocks` and `commonest`.
+
+    Entities that occur in just the same texts have all their counts in common, so one row stands for them all. A
+    directory of addresses that are found nowhere else thus makes no more pairs than a single address.
+    """
+    names = F.array_distinct(F.transform("mentions", lambda span: F.xxhash64(span["kind"], _canonical(span))))
+    named = mentions.select("text_hash", "copies", F.explode(names).alias("name"))
+    totals = F.bit_xor(F.xxhash64("text_hash")).alias("entity"), F.sum("copies").alias("with_entity")
+    by_name = named.groupBy("name").agg(*totals, F.count("*").alias("texts")).where(F.col("texts") >= policy.min_texts)
+    held = lookup_join(named, by_name, ["name"], "inner")
+    by_text = held.groupBy("text_hash").agg(F.collect_set(F.struct("entity", "with_entity")).alias("held"))
+    blocks, commonest = F.ceil(F.size("held") / _BLOCK_ENTITIES), F.array_max("held.with_entity")
+    sized = by_text.withColumns({"blocks": blocks, "commonest": commonest})
+    return sized.select("*", F.inline("held")).drop("held").withColumn("block", F.pmod("entity", "blocks"))
 
 
 def _canonical(span: Column) -> Column:

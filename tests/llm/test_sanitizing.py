@@ -106,13 +106,24 @@ def test_disclosures_equal_a_plain_computation_of_mutual_information(spark):
     assert list(map(span_tuples, found)) == expected
 
 
-def test_in_a_directory_a_term_accompanies_only_the_mentions_near_it(spark):
+def test_in_a_directory_a_term_accompanies_every_mention_however_far(spark):
     def listing(seed: int) -> str:
         return "far " + " ".join(f"n{seed}.{line}@x.org" for line in range(2_000)) + " near same@x.org"
 
     docs = corpus(spark, [*((seed, listing(seed)) for seed in range(3)), *((seed, "other") for seed in range(3, 30))])
     added = F.filter("spans", lambda span: span["kind"] != "email")["value"]
-    assert find_disclosures(docs).where("doc_id < 3").select(added).collect() == [(["near"],)] * 3
+    assert find_disclosures(docs).where("doc_id < 3").select(added).collect() == [(["far", "near"],)] * 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_directory_of_several_blocks_counts_towards_the_short_texts(spark):
+    people = range(70)
+    directory = " ".join([*(f"name{person}" for person in people), *(f"p{person}@x.org" for person in people)])
+    notes = [f"{word} name{person} p{person}@x.org" for person in people for word in ("to", "from")]
+    added = F.filter("spans", lambda span: span["kind"] != "email")["value"]
+    found = find_disclosures(corpus(spark, enumerate([directory, *notes]))).select("doc_id", added).collect()
+    names = [f"name{person}" for person in people]
+    assert [terms for _, terms in sorted(found)] == [names, *([note.split()[1]] for note in notes)]
 
 
 def test_an_empty_corpus_has_no_disclosures(spark):

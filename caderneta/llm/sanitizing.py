@@ -34,14 +34,16 @@ def initial_letters(term: Column) -> Column:
 class DisclosurePolicy:
     """When a term gives an entity away, and what takes its place.
 
-    A term may disclose up to the share `max_disclosure` of an entity's information. The estimate counts only if the
-    two occur together in `min_texts` different texts, since one text, however often copied, shows no association.
-    They occur together if one text holds both, however far apart. `generalise` maps a lower-case term to the name
-    of a broader class, for instance from a taxonomy; that name must not itself be a term.
+    A term may disclose up to the share `max_disclosure` of an entity's information. They occur together if one text
+    holds both, however far apart, and every row counts, copies too. p(c | t) is estimated as if the term were in
+    `smoothing` more rows that hold the entity only by chance. That discounts scant evidence, yet an entity in a single
+    text is still judged: by default, a term found only beside it gives it away in a corpus of 53 rows or more.
+    `generalise` maps a lower-case term to the name of a broader class, for instance from a taxonomy; that name must
+    not itself be a term.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    smoothing: float = 0.5
     generalise: Callable[[Column], Column] = initial_letters
 
 
@@ -100,11 +102,12 @@ def _risky_forms(corpus: DataFrame, mentions: DataFrame, policy: DisclosurePolic
     documents, with_form, with_entity = corpus.count(), F.col("with_form"), F.col("with_entity")
 
     def too_much(with_both: Column, with_entity: Column) -> Column:
-        information = F.log2(documents / with_entity)
-        disclosed = information + F.log2(with_both / with_form)
+        chance = with_entity / max(documents, 1)
+        information = -F.log2(chance)
+        disclosed = information + F.log2((with_both + policy.smoothing * chance) / (with_form + policy.smoothing))
         return disclosed > policy.max_disclosure * information + 1e-9
 
-    entities = materialize(_entities(mentions, policy))
+    entities = materialize(_entities(mentions))
     outside = F.array_join(text_between(F.col("text"), F.col("mentions")), " ")
     texts = mentions.join(entities.select("text_hash", "blocks", "commonest").distinct(), "text_hash")
     forms = texts.select("text_hash", "copies", "blocks", "commonest", F.explode(_forms(outside, policy)).alias("form"))
@@ -118,16 +121,13 @@ def _risky_forms(corpus: DataFrame, mentions: DataFrame, policy: DisclosurePolic
     met = lookup_join(dealt, entities.drop("blocks", "commonest"), ["text_hash", "block"], "inner")
     pairs = materialize(met.where(too_much(F.least(with_entity, with_form), with_entity)).drop("block"))
 
-    counts = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(
-        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
-    )
-    counts = counts.where(F.col("texts") >= policy.min_texts)
+    counts = pairs.groupBy("entity", "form", "with_entity", "with_form").agg(F.sum("copies").alias("with_both"))
     verdicts = counts.where(too_much(F.least("with_both", with_form), with_entity)).select("entity", "form")
     judged = lookup_join(pairs, verdicts, ["entity", "form"], "semi")
     return judged.groupBy("text_hash").agg(F.sort_array(F.collect_set("form")).alias("risky"))
 
 
-def _entities(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _entities(mentions: DataFrame) -> DataFrame:
     """Per `text_hash` and `entity`: its rows `with_entity` and its `block`, and the text's `blocks` and `commonest`.
 
     Entities that occur in just the same texts have all their counts in common, so one row stands for them all. A
@@ -136,8 +136,7 @@ def _entities(mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     names = F.array_distinct(F.transform("mentions", lambda span: F.xxhash64(span["kind"], _canonical(span))))
     named = mentions.select("text_hash", "copies", F.explode(names).alias("name"))
     totals = F.bit_xor(F.xxhash64("text_hash")).alias("entity"), F.sum("copies").alias("with_entity")
-    by_name = named.groupBy("name").agg(*totals, F.count("*").alias("texts")).where(F.col("texts") >= policy.min_texts)
-    held = lookup_join(named, by_name, ["name"], "inner")
+    held = lookup_join(named, named.groupBy("name").agg(*totals), ["name"], "inner")
     by_text = held.groupBy("text_hash").agg(F.collect_set(F.struct("entity", "with_entity")).alias("held"))
     blocks, commonest = F.ceil(F.size("held") / _BLOCK_ENTITIES), F.array_max("held.with_entity")
     sized = by_text.withColumns({"blocks": blocks, "commonest": commonest})

@@ -62,14 +62,14 @@ def test_a_revealing_term_is_generalised_or_removed_only_beside_its_entity(spark
     texts = {row["doc_id"]: row["text"] for row in rows}
     assert len(rows) == docs.count()
     assert all(row["n_chars"] == len(row["text"]) for row in rows if row["text"] is not None)
-    assert texts[None] == "[REMOVED] ba*, ba* three of [EMAIL] ba"
-    assert (texts[5], texts[6], texts[7], texts[8]) == ("Quirino at [IP]", None, "", prose(8, 100_000))
+    assert texts[None] == "[REMOVED] ba*, ba* [REMOVED] of [EMAIL] ba"
+    assert (texts[5], texts[6], texts[7], texts[8]) == ("[REMOVED] [REMOVED] [IP]", None, "", prose(8, 100_000))
     assert all(texts[doc_id] == text for doc_id, text in others)
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_disclosures_equal_a_plain_computation_of_mutual_information(spark):
-    draw, policy = random.Random(2), DisclosurePolicy(max_disclosure=0.6, min_texts=2)
+    draw, policy = random.Random(2), DisclosurePolicy(max_disclosure=0.6)
     addresses = [f"p{person}@x.org" for person in range(8)]
 
     def mentions() -> list[str]:
@@ -86,12 +86,12 @@ def test_disclosures_equal_a_plain_computation_of_mutual_information(spark):
         return {(address, form) for address in addresses if address in text for form in around}
 
     with_form = Counter(form for text in texts for form in forms(text))
-    with_both, support = (Counter(pair for text in own for pair in pairs(text)) for own in (texts, set(texts)))
+    with_both = Counter(pair for text in texts for pair in pairs(text))
 
     def too_much(address: str, form: str) -> bool:
         entity = sum(address in text for text in texts) / len(texts)
-        disclosed = math.log(with_both[address, form] / with_form[form] / entity)
-        return support[address, form] >= 2 and disclosed > -0.6 * math.log(entity)
+        disclosed = math.log((with_both[address, form] + 0.5 * entity) / (with_form[form] + 0.5) / entity)
+        return disclosed > -0.6 * math.log(entity)
 
     def spans(text: str) -> list[tuple]:
         risky = {form for address, form in pairs(text) if too_much(address, form)}
@@ -126,5 +126,11 @@ def test_a_directory_of_several_blocks_counts_towards_the_short_texts(spark):
     assert [terms for _, terms in sorted(found)] == [names, *([note.split()[1]] for note in notes)]
 
 
+def test_an_entity_in_one_or_two_texts_is_protected_too(spark):
+    texts = ["Quirino at 10.0.0.1 today", "Zuleika at zb@x.org", "at zb@x.org Zuleika", "today", *["at quay"] * 96]
+    found = sanitize(corpus(spark, enumerate(texts))).toArrow().sort_by("doc_id")["text"].to_pylist()
+    assert found == ["qu* at [IP] today", "[REMOVED] at [EMAIL]", "at [EMAIL] [REMOVED]", *texts[3:]]
+
+
 def test_an_empty_corpus_has_no_disclosures(spark):
     assert find_disclosures(corpus(spark, [])).collect() == []

@@ -31,7 +31,9 @@ class CharacterClass:
 HEXADECIMAL = CharacterClass(string.hexdigits, window=20, min_bits=3.0)
 BASE32 = CharacterClass(string.ascii_uppercase + string.digits, window=20, min_bits=3.5)
 BASE64 = CharacterClass(string.ascii_letters + string.digits + "+/_-", window=24, min_bits=4.0)
-CHARACTER_CLASSES = (HEXADECIMAL, BASE32, BASE64)
+BASE36 = CharacterClass(string.ascii_lowercase + string.digits, window=20, min_bits=3.5)
+SHORT_BASE64 = CharacterClass(BASE64.alphabet, window=20, min_bits=3.7)
+CHARACTER_CLASSES = (HEXADECIMAL, BASE32, BASE64, BASE36, SHORT_BASE64)
 
 _CAMEL_CASE = "[a-z]*+(?:[A-Z][a-z]{2,}+|[A-Z][a-z](?=[A-Z][a-z]{2}))++"
 # Varied strings that are no secrets: numbers, words and paths or names made of them, UUIDs, alphabets, placeholders

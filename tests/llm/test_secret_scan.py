@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -63,6 +64,14 @@ def test_entropy_finds_keys_of_unknown_form_even_inside_a_monotonous_run(spark):
     assert scanned(spark, [f"é {secret}." for secret in secrets]) == expected
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters], ids=["lower", "mixed"])
+def test_nearly_all_random_keys_of_twenty_characters_or_more_are_found(spark, letters):
+    draw, lengths = random.Random(3), (20, 22, 24, 32, 40)
+    keys = ["".join(draw.choices(letters + string.digits, k=length)) for length in lengths for _ in range(400)]
+    found = Counter(len(key) for key, spans in zip(keys, scanned(spark, keys)) if spans == [("entropy", 0, len(key))])
+    assert min(found[length] for length in lengths) >= 0.95 * 400
+
+
 def test_the_allow_list_spares_harmless_strings_but_no_pattern_match(spark):
     harmless = [
         "Donaudampfschifffahrtsgesellschaftskapitaen",
@@ -86,7 +95,7 @@ def test_redaction_masks_each_secret_once_and_leaves_other_rows_as_they_are(spar
     rows = [(row["doc_id"], row["text"], row["n_chars"]) for row in assert_columns_handed_on(redacted, docs)]
     assert rows == [(1, '😀 [REDACTED]" and [REDACTED]', 28)] * 2 + [(None, "plain", 5), (2, None, None), (3, "", 0)]
     plan = physical_plan(redacted)
-    assert "Exchange" not in plan and plan.count("regexp_extract_all") == 6
+    assert "Exchange" not in plan and plan.count("regexp_extract_all") == 8
 
 
 def test_null_texts_and_empty_tables_have_no_secrets(spark):

@@ -27,8 +27,8 @@ BROADCAST_TERMS = 2_000_000
 class SignatureScheme:
     """The whole lexicon, then `subsets_per_size` random subsets for each of the shares 1/2, 1/4, ... 1/2 ** `sizes`.
 
-    A text with fewer than `min_terms` lexicon terms says too little about itself. Its only signature is the hash of
-    all of it, so that it is like its exact copies and nothing else.
+    Fewer than `min_terms` lexicon terms say too little about a text, so its signatures are taken over all its terms.
+    A text without any term has only the hash of all of it, so that it is like its exact copies and nothing else.
     """
 
     sizes: int = 10
@@ -84,16 +84,16 @@ def imatch_signatures(
     ignored, and an empty table gives an empty result.
     """
     text = [*keys, "text_hash"]
-    rows = docs.select(*keys, F.xxhash64(whole_text()).alias("text_hash"), F.struct(*carried).alias("carried"), "text")
-    words = rows.select(*text, "carried", F.posexplode_outer(distinct_terms(whole_text())).alias("word_place", "word"))
-    known = words.withColumn("term", _term()).join(lexicon.withColumn("known_term", F.col("term")), "term", "left")
+    hashes = F.transform(distinct_terms(whole_text()), lambda word: F.xxhash64(word))
+    own = F.struct(hashes.alias("terms"), F.struct(*carried).alias("carried")).alias("own")
+    rows = docs.select(*keys, F.xxhash64(whole_text()).alias("text_hash"), own)
     # A text's first row always stays, so that a text without lexicon terms is not lost. It alone carries anything.
-    is_first = F.coalesce("word_place", F.lit(0)) == 0
-    needed = known.where(F.col("known_term").isNotNull() | is_first)
-    narrow = needed.select(*text, "known_term", F.when(is_first, F.col("carried")).alias("carried"))
-    gathered = F.collect_set("known_term").alias("terms"), F.first("carried", ignorenulls=True).alias("carried")
-    signatures = _signatures(F.col("terms"), F.col("text_hash"), scheme).alias("signatures")
-    return narrow.groupBy(*text).agg(*gathered).select(*keys, "carried.*", signatures)
+    words = rows.select(*text, F.inline(F.arrays_zip("own.terms", F.array("own"))).alias("term", "once"))
+    known = words.join(lexicon.withColumn("known_term", F.col("term")), "term", "left")
+    needed = known.where(F.col("known_term").isNotNull() | F.col("once").isNotNull())
+    gathered = F.collect_set("known_term").alias("known"), F.first("once", ignorenulls=True).alias("own")
+    signatures = _signatures(F.col("known"), F.col("own.terms"), F.col("text_hash"), scheme).alias("signatures")
+    return needed.groupBy(*text).agg(*gathered).select(*keys, "own.carried.*", signatures)
 
 
 def fingerprint_text(signatures: Column) -> Column:
@@ -101,7 +101,7 @@ def fingerprint_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-", ""))
 
 
-def _signatures(terms: Column, text_hash: Column, scheme: SignatureScheme) -> Column:
+def _signatures(known: Column, terms: Column, text_hash: Column, scheme: SignatureScheme) -> Column:
     masks, patterns = zip(*scheme.subsets())
 
     def by_subset(ascending: Column) -> Column:
@@ -112,7 +112,8 @@ def _signatures(terms: Column, text_hash: Column, scheme: SignatureScheme) -> Co
         return F.zip_with(_longs(masks), _longs(patterns), signature)
 
     by_text = F.concat(F.array(text_hash), F.array_repeat(F.lit(None).cast("long"), len(masks) - 1))
-    return F.when(F.size(terms) >= max(scheme.min_terms, 1), let(F.sort_array(terms), by_subset)).otherwise(by_text)
+    chosen = F.when(F.size(known) >= max(scheme.min_terms, 1), known).otherwise(terms)
+    return F.when(F.size(terms) > 0, let(F.sort_array(chosen), by_subset)).otherwise(by_text)
 
 
 def _term() -> Column:

@@ -44,6 +44,8 @@ def plain_signatures(text: str | None, lexicon: set[int], scheme: SignatureSchem
 
     kept = sorted(terms_of(text) & lexicon)
     if len(kept) < scheme.min_terms:
+        kept = sorted(terms_of(text))
+    if not kept:
         return [signed_hash((text or "").encode())] + [None] * (len(scheme.subsets()) - 1)
     return [signature([term for term in kept if term & mask == pattern]) for mask, pattern in scheme.subsets()]
 
@@ -76,6 +78,17 @@ def test_likeness_falls_from_copies_over_near_copies_to_other_texts(spark):
     assert found[0][1].split("-") == ["" if value is None else f"{value % 2**64:x}" for value in signed[1]]
 
 
+def test_copies_too_many_for_the_band_are_still_like_their_variants(spark):
+    copied, scheme = " ".join(f"word{place}" for place in range(300)), SignatureScheme()
+    variants = [copied.upper(), copied.replace(" ", "  ", 1), copied + " more", "something else"]
+    docs = corpus(spark, enumerate([*variants, *[copied] * 20, *(prose(seed, 50) for seed in range(20))]))
+    signed = dict(rows_of(imatch_signatures(docs, build_lexicon(docs), scheme)))
+    pairs = spark.createDataFrame([(signed[4], signed[at]) for at in range(4)], "one array<long>, other array<long>")
+    found = pairs.select(scheme.likeness(F.col("one"), F.col("other"))).collect()
+    upper, spaced, longer, other = (likeness for (likeness,) in found)
+    assert upper == spaced == 1 > longer > 0.7 and other == 0
+
+
 def test_an_empty_corpus_has_no_lexicon_and_no_fingerprints(spark):
     docs = corpus(spark, [])
     assert imatch_signatures(docs, build_lexicon(docs)).collect() == []

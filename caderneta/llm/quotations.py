@@ -33,14 +33,17 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS)
 
     The parent is the earlier message of which at least `min_quoted_chars` letters and digits are quoted: that at the
     shallowest level, then that quoted most, then the latest. If the true parent is missing, a deeper quote thus finds
-    the nearest ancestor. A message's first reply continues its conversation, which is named after its first message.
-    Any later reply begins a new one, at turn 0, with its `parent_id` saying where it branches off.
+    the nearest ancestor. A shorter quote, such as "Yes.", counts if it is all that the parent wrote. Where deeper
+    quotes come with it, the parent must have quoted some of them too, which tells it from others that said the same.
+
+    A message's first reply continues its conversation, which is named after its first message. Any later reply begins
+    a new one, at turn 0, with its `parent_id` saying where it branches off.
 
     Messages are ordered by `sent_at`, null first, then by id. Those without an id are left out, and of several with
     one id only the first by time, role and hash of the text counts. A null text is an empty one, and a null role stays
     null. Texts are parsed whole, however long. Other columns are ignored, and an empty table gives an empty result.
     """
-    unique = _first_versions(stored_by_column(_parsed(messages)))
+    unique = _first_versions(stored_by_column(_parsed(messages, min_quoted_chars)))
     parents = materialize(_parents(unique, min_quoted_chars))
 
     first_replies = parents.groupBy("parent_id").agg(F.min("message")["message_id"].alias("message_id"))
@@ -131,12 +134,43 @@ def passages(parsed_lines: Column) -> Column:
     return let(parsed_lines, of_lines)
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
+def _short_turns(lines: Column, found: Column, min_quoted_chars: int) -> Column:
+    """Further passages, for each level of `lines` at which none of those `found` is long enough to make a link.
+
+    They hash all that the level says together with each passage below it and its depth from there. The level is also
+    hashed alone if it is the writer's own or has nothing below it. Each counts as long enough.
+    """
+
+    def of_level(level: Column) -> Column:
+        def passage(hashed: Column, chars: Column) -> Column:
+            return F.struct(level.alias("level"), hashed.alias("passage"), (chars + min_quoted_chars).alias("chars"))
+
+        def in_context(whole: Column, deeper: Column) -> Column:
+            def above(quote: Column) -> Column:
+                return passage(F.xxhash64(whole, quote["level"] - level, quote["passage"]), quote["chars"])
+
+            alone = F.array_repeat(passage(whole, F.lit(0)), ((level == 0) | (F.size(deeper) == 0)).cast("int"))
+            return F.concat(alone, F.transform(deeper, above))
+
+        said = F.array_distinct(F.filter(found, lambda own: own["level"] == level)["passage"])
+        content = F.array_join(F.filter(lines, lambda line: line["level"] == level)["content"], "")
+        # A turn without letters or digits, such as an emoji, goes by its other signs.
+        signs = F.when(F.size(said) == 0, F.regexp_replace(content, r"\s+", ""))
+        below = F.filter(found, lambda quote: quote["level"] > level)
+        made = let(F.xxhash64(said, signs), lambda whole: let(below, lambda deeper: in_context(whole, deeper)))
+        return F.when(~signs.eqNullSafe(""), made)
+
+    long_enough = F.filter(found, lambda own: own["chars"] >= min_quoted_chars)["level"]
+    return F.flatten(F.array_compact(F.transform(F.array_except(lines["level"], long_enough), of_level)))
+
+
+def _parsed(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
     """The messages that have an id, each with its own `text`, its `passages` and a `place` that no other row has."""
     read = F.xxhash64(whole_text()).alias("text_hash"), quoted_lines(whole_text()).alias("lines")
     lined = messages.where(F.col("message_id").isNotNull()).select("message_id", "sent_at", "role", *read)
     lines = F.col("lines")
-    parts = {"text": without_quotes(lines), "passages": passages(lines), "place": F.monotonically_increasing_id()}
+    hashed = let(passages(lines), lambda found: F.concat(found, _short_turns(lines, found, min_quoted_chars)))
+    parts = {"text": without_quotes(lines), "passages": hashed, "place": F.monotonically_increasing_id()}
     return lined.withColumns(parts).drop("lines")
 
 

@@ -18,7 +18,8 @@ THREAD = [
     (40, 4, None, " > It tears when I roll it.\nAdd an egg yolk."),
     (50, 5, "user", "> This message never reached the archive.\n> > Add an egg yolk.\nOr two."),
     (60, 0, "user", "> Thanks, that worked.\nQuoted before it was written."),
-    (70, 6, "user", "> Or two.\nToo short a quote."),
+    (70, 6, "user", "> Or two.\nShort, but all that was said. Fine."),
+    (71, 7, "user", "> Fine.\nToo short a quote."),
     (80, 7, "user", "I quote only myself.\n> I quote only myself."),
     (90, None, "user", None),
     (91, 8, "user", ""),
@@ -47,7 +48,8 @@ def test_a_thread_is_rebuilt_and_formatted_without_its_quotes(spark):
     turns = link_replies(messages(spark, THREAD))
     assert rows_of(turns, "conversation_id", "turn", "message_id", "parent_id") == [
         *[(10, 0, 10, None), (10, 1, 7, 10), (10, 2, 30, 7), (40, 0, 40, 10), (40, 1, 50, 40)],
-        *[(alone, 0, alone, None) for alone in (60, 70, 80, 90, 91, 92)],
+        (40, 2, 70, 50),
+        *[(alone, 0, alone, None) for alone in (60, 71, 80, 90, 91, 92)],
         (92, 1, 93, 92),
     ]
     chats = rows_of(format_conversations(turns, "%s: %s|", part_turns=2))
@@ -80,6 +82,18 @@ def test_messages_without_a_time_go_by_id_and_many_copies_count_once(spark):
     assert rows_of(turns, "message_id", "parent_id") == [(own, own - 1 if own % 2 else None) for own in range(600)]
 
 
+def test_a_reply_to_a_short_turn_finds_it_among_others_that_say_the_same(spark):
+    rows, expected = [], []
+    # The third answer is missing. Its reply goes to the question, unless the quote is long enough to link by itself.
+    for first, short, instead in ((0, "Yes.", 2), (10, "Yes. Thanks!", 4), (20, "👍", 2)):
+        asked = [f"Is {dish} number {first} ready?" for dish in ("loaf", "stew", "cake")]
+        answers = [f"> {question}\n{short}" for question in asked[:2]]
+        replies = [f">> {question}\n> {short}\nThen serve it." for question in asked]
+        rows += [(own, own, "user", text) for own, text in enumerate([*asked, *answers, *replies], first)]
+        expected += enumerate([None] * 3 + [first + parent for parent in (0, 1, 3, 4, instead)], first)
+    assert rows_of(link_replies(messages(spark, rows)), "message_id", "parent_id") == expected
+
+
 def test_texts_are_parsed_once_and_before_any_shuffle(spark):
     stored = []
     with watching_stored_plans(stored.append):

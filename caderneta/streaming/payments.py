@@ -1,5 +1,8 @@
 """Payments as they arrive: matching the ledger with its detail lines, and daily takings under corrections."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +14,14 @@ from caderneta.operators.aggregates import group_summary, keyed, stack
 from caderneta.operators.bounded import distinct_values
 from caderneta.operators.filters import keep_readable
 from caderneta.operators.joins import lookup_join
+from caderneta.operators.skew import MAX_CUTS, bounded_sample
 from caderneta.plans.history.ledger import VERSION
 from caderneta.schemas import PAYMENT
-from caderneta.session import materialize, output_folder
+from caderneta.session import STATE_ON_DISK, default_settings, materialize, output_folder
+from caderneta.sources.files import Folder
 from caderneta.sources.keyed import KeyedTable
 from caderneta.sources.stored import StoredTable
-from caderneta.streaming.runner import read_stream, start_stream
+from caderneta.streaming.runner import progress_folder, read_arrived, read_stream, start_stream
 
 PAYMENT_MATCHES = "payment_matches"
 DAILY_TAKINGS = "daily_takings"
@@ -27,6 +32,18 @@ _ENTRY_VALUES = [*PAYMENT, "registered_on", "paid_on", "codigo_aluno", "line_amo
 _BRANCH_DAY = ["branch_code", "pay_date"]
 _CALENDAR_MONTHS = 12 * 9999
 
+_MATCHED_FEEDS = ("payment_ledger", "payment_detail")
+_CROWDED_FILE = "crowded_codes.json"
+_ROWS_PER_SAMPLE, _SAMPLES_IF_CROWDED = 32, 16
+# No row ever leaves the join's state. Counting its entries, which only feeds a metric, costs a read for each write.
+# Each shuffle partition has four stores, which must not all reserve megabytes of disk ahead of need.
+_JOIN_STATE = {
+    **STATE_ON_DISK,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def payment_matches_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored pairs of ledger row and line; a ledger row still without a line has a null `detail_row_id`."""
@@ -34,42 +51,73 @@ def payment_matches_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def start_payment_matching(
-    ledger: DataFrame, detail: DataFrame, root: str, every: str | None = None, max_days_apart: int = 7, salts: int = 3
+    ledger: DataFrame,
+    detail: DataFrame,
+    root: str,
+    every: str | None = None,
+    max_days_apart: int = 7,
+    salts: int = 3,
+    crowded: Sequence[int] | None = None,
 ) -> StreamingQuery:
     """Match each ledger row with the lines of its code that are dated within `max_days_apart` of it.
 
     Spark's outer join of two streams needs a watermark, after which a late line would be lost. Its inner join does
     not. So a ledger row is shown as unmatched at once, and that entry is withdrawn whenever its first pair turns up.
-    A batch looks up only its own keys in the join's state, and reads no stored row. `max_days_apart` and `salts`
-    shape that state, and so have to stay the same for as long as the saved progress is used.
+    A batch looks up only its own keys in the join's state, and reads no stored row. `max_days_apart`, `salts` and
+    `crowded` shape that state, and so have to stay the same for as long as the saved progress is used.
     """
     dated = keep_readable(keyed(ledger, PAYMENT), registered_on=parse_date_lenient("data_pagamento"))
     payments = dated.select(*PAYMENT, F.col("row_id").alias("ledger_row_id"), "registered_on")
     amount = parse_number("valor").cast("double").alias("line_amount")
     paid = keep_readable(keyed(detail, PAYMENT), paid_on=parse_date_lenient("data"))
     lines = paid.select(*PAYMENT, F.col("row_id").alias("detail_row_id"), "paid_on", "codigo_aluno", amount)
-    entries = stack(payments, join_nearby(payments, lines, max_days_apart, salts)).select(*_ENTRY, *_ENTRY_VALUES)
+    pairs = join_nearby(payments, lines, max_days_apart, salts, crowded)
+    entries = stack(payments, pairs).select(*_ENTRY, *_ENTRY_VALUES)
     payment_matches_table(ledger.sparkSession, root).create_if_missing(entries.schema)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         matches = payment_matches_table(batch.sparkSession, root)
         matches.upsert(_match_changes(batch), deleted=F.col("registered_on").isNull())
 
-    return start_stream(entries, root, PAYMENT_MATCHES, apply_batch, every, mode="append")
+    with default_settings(ledger.sparkSession, _JOIN_STATE):
+        return start_stream(entries, root, PAYMENT_MATCHES, apply_batch, every, mode="append")
 
 
-def join_nearby(payments: DataFrame, lines: DataFrame, max_days_apart: int, salts: int) -> DataFrame:
+def crowded_codes(spark: SparkSession, data_dir: str, root: str) -> list[int] | None:
+    """Hashes of the codes with hundreds of rows or more, which are worth salting; at most about `MAX_CUTS`.
+
+    They only decide how work is divided. They are found among the rows that have arrived by the first start, and
+    saved with the progress. Progress that was saved without them has all codes salted, which None stands for.
+    """
+    progress = Folder(spark, progress_folder(root, PAYMENT_MATCHES))
+    if not progress.exists(_CROWDED_FILE):
+        if progress.exists("offsets"):
+            return None
+        rows = stack(*(read_arrived(spark, data_dir, feed).select("row_id", *PAYMENT) for feed in _MATCHED_FEEDS))
+        code = F.xxhash64(*PAYMENT).alias("code")
+        sample = bounded_sample(keyed(rows, PAYMENT), [code], _ROWS_PER_SAMPLE, _SAMPLES_IF_CROWDED * MAX_CUTS)
+        crowded = sample.groupBy("code").count().where(F.col("count") >= _SAMPLES_IF_CROWDED)
+        progress.create_text(_CROWDED_FILE, json.dumps([row.code for row in distinct_values(crowded, "code")]))
+    return json.loads(progress.read_text(_CROWDED_FILE))
+
+
+def join_nearby(
+    payments: DataFrame, lines: DataFrame, max_days_apart: int, salts: int, crowded: Sequence[int] | None = None
+) -> DataFrame:
     """Join on the code and a stretch of days, so that the rows of a much-used code meet only those near them.
 
     Either side may be the hot one, so both are salted: the pairs of one code and stretch go to `salts` ** 2 keys.
+    That takes `salts` copies of a row, so if the `crowded_codes` are given, all other codes go without.
     """
+    is_salted = F.lit(True) if crowded is None else F.xxhash64(*PAYMENT).isin(list(crowded))
+    code_salts = F.when(is_salted, salts).otherwise(1)
 
     def stretch(day: str, offset: int = 0) -> Column:
         return F.floor((F.unix_date(day) + offset) / (4 * max_days_apart + 1))
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        spread = rows.withColumn(f"{own}_salt", F.pmod(F.hash(f"{own}_row_id"), F.lit(salts)))
-        return spread.withColumn(f"{other}_salt", F.explode(F.lit(list(range(salts)))))
+        spread = rows.withColumn(f"{own}_salt", F.pmod(F.hash(f"{own}_row_id"), code_salts))
+        return spread.withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), code_salts - 1)))
 
     reach = F.sequence(stretch("registered_on", -max_days_apart), stretch("registered_on", max_days_apart))
     left = salted(payments.withColumn("stretch", F.explode(reach)), "ledger", "detail")
@@ -142,8 +190,8 @@ def stream_payment_matching_job(
 ) -> DataFrame:
     """The ledger rows that have arrived with their detail lines, including those that never got a line."""
     root = output_folder(spark, out_dir)
-    feeds = (read_stream(spark, data_dir, feed, files_per_batch) for feed in ("payment_ledger", "payment_detail"))
-    start_payment_matching(*feeds, root, every).awaitTermination()
+    feeds = (read_stream(spark, data_dir, feed, files_per_batch) for feed in _MATCHED_FEEDS)
+    start_payment_matching(*feeds, root, every, crowded=crowded_codes(spark, data_dir, root)).awaitTermination()
     return payment_matches_table(spark, root).read()
 
 

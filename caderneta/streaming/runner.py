@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from caderneta.schemas import TABLE_SCHEMAS
+from caderneta.sources.files import Folder
 from caderneta.sources.stored import StoredTable
 
 ApplyBatch = Callable[[DataFrame, int], None]
@@ -24,6 +25,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
+def read_arrived(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows that `read_stream` has to offer so far; none if no file has arrived yet."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        return spark.createDataFrame([], TABLE_SCHEMAS[name]).limit(0)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def progress_folder(root: str, name: str) -> str:
+    """Where a stream saves its progress and its state."""
+    return f"{root}/progress/{name}"
+
+
 def start_stream(
     stream: DataFrame, root: str, name: str, apply_batch: ApplyBatch, every: str | None = None, mode: str = "update"
 ) -> StreamingQuery:
@@ -32,7 +45,7 @@ def start_stream(
     After a stop, Spark offers the unfinished batch again, so `apply_batch` has to be safe to repeat.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{root}/progress/{name}")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_folder(root, name))
     return writer.trigger(**trigger).foreachBatch(apply_batch).start()
 
 

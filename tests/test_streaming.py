@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caderneta.catalog import sql_statement
+from caderneta.session import STATE_ON_DISK
 from caderneta.sources.feeds import read_table
 from caderneta.sources.landing import land_pages, read_landing_stream
 from caderneta.streaming import attendance, enrollments, pages, payments, runner
@@ -104,6 +105,36 @@ def test_a_small_batch_does_not_read_untouched_history(spark, tmp_path, root, jo
     assert {part for table, part in opened if table == payments.TAKEN_PAYMENTS} <= {"2025-04-01", "2025-06-01"}
 
 
+def payment_rows(first_id: int, *codes: str) -> list[dict]:
+    dates = {"data_pagamento": "1/3/2025", "data": "8/3/2025"}
+    return [{"row_id": row_id, "codigo_cobranca": code, **dates} for row_id, code in enumerate(codes, first_id)]
+
+
+def test_matching_keeps_its_state_on_disk_and_copies_only_crowded_codes(spark, tmp_path, root):
+    job, plain, (provider,) = payments.stream_payment_matching_job, spark.newSession(), STATE_ON_DISK
+    plain.conf.unset(provider)
+    ledger, lines = payment_rows(0, "rare", *["crowded"] * 2_000), payment_rows(0, "rare", "crowded", "crowded later")
+    job(plain, deliver(tmp_path, payment_ledger=ledger, payment_detail=lines), root)
+    progress = Path(root, "progress", payments.PAYMENT_MATCHES)
+    assert STATE_ON_DISK[provider] in (progress / "offsets" / "0").read_text()
+    assert plain.conf.get(provider, None) is None
+    held = spark.read.format("statestore").option("joinSide", "right").load(str(progress))
+    assert rows_of(held.select("value.codigo_cobranca")) == [*[("crowded",)] * 3, ("crowded later",), ("rare",)]
+
+    ledger, lines = payment_rows(5_000, *["crowded later"] * 2_000), payment_rows(5_000, "rare", "crowded")
+    data_dir = deliver(tmp_path, payment_ledger=ledger, payment_detail=lines)
+    assert_same_result(job(plain, data_dir, root), run_sql(data_dir, sql_statement(job)))
+
+
+def test_matching_resumes_progress_in_which_all_codes_are_salted(spark, tmp_path, root):
+    job, rows = payments.stream_payment_matching_job, payment_rows(0, *"abcdefghijkl")
+    data_dir = deliver(tmp_path, payment_ledger=rows, payment_detail=[])
+    feeds = (runner.read_stream(spark, data_dir, feed) for feed in ("payment_ledger", "payment_detail"))
+    payments.start_payment_matching(*feeds, root).awaitTermination()
+    deliver(tmp_path, payment_detail=rows)
+    assert_same_result(job(spark, data_dir, root), run_sql(data_dir, sql_statement(job)))
+
+
 def test_a_moving_anchor_changes_groups_that_got_no_new_mark(spark, tmp_path, root):
     deliver(tmp_path, branches=[{"unidade": "A"}])
 

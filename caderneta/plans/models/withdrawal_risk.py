@@ -26,10 +26,12 @@ from caderneta.session import materialize, output_folder
 from caderneta.sources.feeds import read_tables
 
 WITHDRAWAL_MODEL = "withdrawal_risk_model"
+# The observed days have to fit the bits of a positive long, so there may be 62 at most.
 OBSERVED_DAYS, HORIZON_DAYS = 60, 180
 
 _LAST_WEEKS_DAYS = 21
 _START = [*STUDENT, "data_matricula"]
+_ACTIVITIES = ("marks", "absences", "payments", "interest")
 
 
 def withdrawal_cases(enrollments: DataFrame, attendance: DataFrame, detail: DataFrame) -> DataFrame:
@@ -65,7 +67,10 @@ def _features() -> dict[str, Column]:
 
 
 def _daily_activity(attendance: DataFrame, detail: DataFrame) -> DataFrame:
-    """Per student and day, whether they had a mark, were absent, paid, and paid interest; repeats add nothing."""
+    """The days on which a student had a mark, was absent, paid, and paid interest; repeats add nothing.
+
+    A row per day would be nearly as many as the feeds have. So a row covers a stretch of days, with a bit for each.
+    """
     marks = keyed(attendance, ["presente"]).select(
         *STUDENT, F.col("data_aula").alias("day"), F.lit(True).alias("marks"), marked(rules.ABSENT).alias("absences")
     )
@@ -75,26 +80,38 @@ def _daily_activity(attendance: DataFrame, detail: DataFrame) -> DataFrame:
         F.lit(True).alias("payments"),
         (F.col("conceito") == rules.INTEREST).alias("interest"),
     )
-    flags = {name: F.bool_or(name) for name in ("marks", "absences", "payments", "interest")}
-    return group_summary(keep_readable(stack(marks, lines), day=parse_date_lenient("day")), [*STUDENT, "day"], flags)
+    dated = keep_readable(stack(marks, lines), day=parse_date_lenient("day"))
+    placed = dated.withColumns({"stretch": _stretch("day"), "bit": _bit(F.pmod(F.unix_date("day"), OBSERVED_DAYS))})
+    days = {name: F.bit_or(F.when(F.col(name), F.col("bit")).otherwise(0)) for name in _ACTIVITIES}
+    return group_summary(placed, [*STUDENT, "stretch"], days)
 
 
 def _first_days(starts: DataFrame, activity: DataFrame) -> DataFrame:
     """Total the activity of the observed days after each start, joining on stretches of that length."""
+    first = _stretch("data_matricula")
+    reaching = starts.withColumn("stretch", F.explode(F.array(first, first + 1)))
+    start = F.unix_date("data_matricula") - F.col("stretch") * OBSERVED_DAYS
 
-    def stretch(day: str) -> Column:
-        return F.floor(F.unix_date(day) / OBSERVED_DAYS)
+    def days_before(age: int) -> Column:
+        return _bit(F.least(F.greatest(start + age, F.lit(0)), F.lit(OBSERVED_DAYS))) - 1
+
+    def days_with(name: str, from_age: int) -> Column:
+        wanted = days_before(OBSERVED_DAYS + 1) - days_before(from_age)
+        return F.sum(F.bit_count(F.col(name).bitwiseAND(wanted)))
 
-    first = stretch("data_matricula")
-    reaching = starts.withColumn("stretch", F.explode(F.array(first, first + 1)))
-    age = F.datediff("day", "data_matricula")
-    observed = reaching.join(activity.withColumn("stretch", stretch("day")), [*STUDENT, "stretch"])
-    lately = age > OBSERVED_DAYS - _LAST_WEEKS_DAYS
     totals = {
-        **{name: F.count_if(name) for name in ("marks", "absences", "payments", "interest")},
-        **{f"late_{name}": F.count_if(lately & F.col(name)) for name in ("marks", "absences")},
+        **{name: days_with(name, 0) for name in _ACTIVITIES},
+        **{f"late_{name}": days_with(name, OBSERVED_DAYS - _LAST_WEEKS_DAYS + 1) for name in ("marks", "absences")},
     }
-    return group_summary(observed.where(age.between(0, OBSERVED_DAYS)), _START, totals)
+    return group_summary(reaching.join(activity, [*STUDENT, "stretch"]), _START, totals)
+
+
+def _stretch(day: str) -> Column:
+    return F.floor(F.unix_date(day) / OBSERVED_DAYS)
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
 def withdrawal_risk_model_job(

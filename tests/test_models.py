@@ -1,6 +1,7 @@
 """The models: their accuracy on held-out rows, and that they use nothing that was unknown at the time."""
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -16,6 +17,7 @@ from caderneta.plans.models.suggestions import next_course_suggestions, next_cou
 from caderneta.plans.models.turnout import lesson_turnout, lesson_turnout_model_job
 from caderneta.plans.models.withdrawal_risk import (
     WITHDRAWAL_MODEL,
+    _daily_activity,
     score_withdrawal_risk,
     withdrawal_cases,
     withdrawal_risk_model_job,
@@ -69,6 +71,27 @@ def test_withdrawal_features_end_on_the_sixtieth_day(spark):
     assert features["quiet"] == features["day 61"] != features["day 60"]
 
 
+def test_withdrawal_features_count_each_day_without_a_row_per_day(spark):
+    def cell(day: int) -> str:
+        return f"{date(1969, 11, 2) + timedelta(day):%d/%m/%Y}"
+
+    days, starts = [day for day in range(180) if day % 7], range(-5, 125)
+    marks = [("1", cell(day), "Presente" if day % 3 else "Ausente") for day in days * 2]
+    lines = [("1", cell(day), "confirmado") for day in days if day % 5 == 0]
+    attendance = raw_table(spark, "attendance", "codigo_aluno data_aula presente", *marks)
+    detail = raw_table(spark, "payment_detail", "codigo_aluno data estado", *lines)
+    assert _daily_activity(attendance, detail).count() == 3
+
+    enrollments = raw_table(spark, "enrollments", "codigo_aluno data_matricula", *(("1", cell(day)) for day in starts))
+    cases = withdrawal_cases(enrollments, attendance, detail)
+    found = rows_of(cases, "row_id", "lessons", "paid_days", "late_absence_rate")
+    for start, (_, *features) in zip(starts, found, strict=True):
+        observed = [day for day in days if start <= day <= start + 60]
+        paid, absent = sum(day % 5 == 0 for day in observed), [day % 3 == 0 for day in observed if day >= start + 40]
+        late_rate = (sum(absent) + 0.25) / (len(absent) + 1)
+        assert features == pytest.approx([math.log1p(len(observed)), math.log1p(paid), late_rate])
+
+
 def test_late_payment_risk_ranks_and_is_calibrated(spark, large_dir):
     cases = pandas_of(late_payment_model_job(spark, large_dir))
     assert accuracy.area_under_roc(cases.late, cases.late_risk) >= 0.6

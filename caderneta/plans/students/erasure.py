@@ -11,7 +11,7 @@ from caderneta import rules
 from caderneta.errors import IncompleteErasureError
 from caderneta.functions.cells import parse_date_lenient
 from caderneta.operators.aggregates import group_summary, stack
-from caderneta.operators.joins import salted_lookup_join
+from caderneta.operators.membership import flag_members
 from caderneta.schemas import FEED_CELLS, PAYMENT, STUDENT
 from caderneta.session import output_folder, side_by_side
 from caderneta.sources.feeds import read_feeds
@@ -47,9 +47,9 @@ def erase_former_students(feeds: Mapping[str, DataFrame], root: str, before: dat
     former = write_dataset(former_students(feeds, before), root, ERASED_STUDENTS).read()
 
     def store(feed: str, chosen: DataFrame, keys: list[str]) -> StoredTable:
-        flagged = salted_lookup_join(feeds[feed], chosen.select(*keys, F.lit(True).alias("erased")), keys)
-        cells = {cell: F.when(F.col("erased").isNull(), F.col(cell)) for cell in _personal_cells(feed)}
-        table = write_dataset(flagged.withColumns(cells).fillna({"erased": False}), root, feed)
+        flagged = flag_members(feeds[feed], chosen, keys, "erased")
+        cells = {cell: F.when(~F.col("erased"), F.col(cell)) for cell in _personal_cells(feed)}
+        table = write_dataset(flagged.withColumns(cells), root, feed)
         table.remove_superseded()
         return table
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from caderneta.errors import ConcurrentWriteError, MissingTableError
 from caderneta.functions import ColumnLike, as_column
+from caderneta.session import default_settings
 from caderneta.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -29,6 +30,12 @@ WHOLE = "all"
 # With this set to n, each commit is followed by `StoredTable.remove_superseded(n)`.
 KEEP_VERSIONS_SETTING = "spark.caderneta.keepVersions"
 
+# To write into several folders, Spark first sorts all the rows of a task. With this setting it keeps a file open for
+# each folder instead, and sorts only the rows that are left once a task has met this many folders.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+# An open Parquet file holds back up to one row group, so these are kept small where many files may be open.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
 _COMMITS = "_commits"
 _PART = "part"
 
@@ -170,7 +177,9 @@ class StoredTable:
 
     def _stage_by(self, df: DataFrame, by: ColumnLike) -> dict[str, str]:
         folder = self.new_folder()
-        df.withColumn(_PART, as_column(by)).write.partitionBy(_PART).parquet(self.path(folder))
+        writer = df.withColumn(_PART, as_column(by)).write.options(**_SMALL_ROW_GROUPS).partitionBy(_PART)
+        with default_settings(df.sparkSession, _OPEN_FILES):
+            writer.parquet(self.path(folder))
         written = [name for name in self._folder.names(folder) if name.startswith(f"{_PART}=")]
         return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
 

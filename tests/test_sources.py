@@ -106,6 +106,21 @@ def test_a_branch_scan_opens_only_the_chosen_folders(spark, root):
     assert sorted(Path(file).parent.name for file in chosen.inputFiles()) == ["part=-1", "part=2"]
 
 
+def test_storing_by_branch_does_not_sort_the_rows_of_a_task(spark, root):
+    write_dataset(spark.range(1_000, numPartitions=1).withColumn("branch", F.col("id") % 5), root, "t", by="branch")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan and "Exchange" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_task_may_write_more_parts_than_it_keeps_open(spark, root):
+    rows = spark.range(700, numPartitions=1).withColumn("branch", F.col("id") % 70)
+    table = write_dataset(rows, root, "t", by="branch")
+    assert rows_of(table.read()) == rows_of(rows)
+    assert rows_of(table.read([0, 69])) == rows_of(rows.where("branch IN (0, 69)"))
+
+
 def test_upserts_replace_and_delete_by_key_across_compactions(spark, root):
     table, expected = KeyedTable(spark, root, "t", ["key"], compact_after=3), {}
     for changes in ({1: [1, 2], None: [3], 4: []}, {1: [5]}, {None: [], 2: [6]}, {None: [7]}, {2: [], 4: [8, 8]}):

@@ -8,12 +8,13 @@ opens only the files that this table lacks, and reads the rows of only the runs
 folder stays the record: the pages of a file that was since changed or taken away no longer count.
 """
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.operators.aggregates import distinct_rows, group_max, group_summary
@@ -28,6 +29,9 @@ from caderneta.sources.pages import distinct_pages, is_sound, judge_pages, page_
 from caderneta.sources.stored import StoredTable, write_dataset
 
 INTAKE = "intake"
+# Up to this many current fetches are chosen by a filter. Unlike a join, it needs no broadcast each time that a feed
+# is read, and lets the scan skip the other branches of a run to which one branch falls back.
+FILTERED_FETCHES = 2_000
 
 _UNSOUND = "unsound"
 
@@ -49,17 +53,21 @@ class Intake:
         """The current rows of these feeds and branches, with page and position standing in for `row_id`."""
         fetches = reported(self._pages(*feeds), branches, since, until)
         latest_runs = broadcast_if_small(group_max(fetches, ["feed", "branch_code"], "run_date"))
+        runs = distinct_values(latest_runs, "feed", "run_date", max_rows=len(self.table.current.parts))
+        latest = latest_runs.take(FILTERED_FETCHES + 1)
+
+        def current_pages(*wanted: str) -> DataFrame:
+            pages = self._pages(*(f"{run.feed}.{run.run_date}" for run in runs if run.feed in wanted))
+            if len(latest) > FILTERED_FETCHES:
+                return pages.join(latest_runs, FETCH, "semi")
+            return pages.where(_is_among(fetch for fetch in latest if fetch.feed in wanted))
+
         counted = {"first": F.min("delivery"), "times": F.count("*")}
-        deliveries = group_summary(fetches.join(latest_runs, FETCH, "semi"), ["page_id"], counted)
-        lookups = (
-            partial(distinct_values, latest_runs, "feed", "run_date", max_rows=len(self.table.current.parts)),
-            partial(broadcast_if_small, deliveries.where(F.col("times") > 1).drop("times")),
-        )
-        runs, repeated = side_by_side(self.table.spark, lookups)
+        deliveries = group_summary(current_pages(*feeds), ["page_id"], counted)
+        repeated = broadcast_if_small(deliveries.where(F.col("times") > 1).drop("times"))
 
         def read_feed(feed: str) -> tuple[str, DataFrame]:
-            pages = self._pages(*(f"{feed}.{run.run_date}" for run in runs if run.feed == feed))
-            current = lookup_join(pages.join(latest_runs, FETCH, "semi"), repeated, ["page_id"])
+            current = lookup_join(current_pages(feed), repeated, ["page_id"])
             rows = page_rows(current.where(F.col("delivery") == F.coalesce("first", "delivery")))
             positioned = rows.select(F.struct("page_id", "row_pos").alias("row_id"), "branch_code", "cells")
             return feed, bind_columns(positioned, FEED_CELLS[feed])
@@ -100,6 +108,24 @@ def reported(pages: DataFrame, branches: DataFrame, since: date | None, until: d
     return listed.where(F.col("run_date") <= until) if until else listed
 
 
+def _is_among(fetches: Iterable[Row]) -> Column:
+    """True for a page of one of these fetches."""
+    codes = defaultdict(list)
+    for fetch in fetches:
+        codes[fetch.feed, fetch.run_date].append(fetch.branch_code)
+    per_run = [
+        (F.col("feed") == feed) & (F.col("run_date") == run_date) & F.col("branch_code").isin(listed)
+        for (feed, run_date), listed in codes.items()
+    ]
+    return _any_of(per_run or [F.lit(False)])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    # By halves, since a long chain of ORs would overflow the planner's stack.
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
+
+
 def _parsed(deliveries: DataFrame, version: int) -> tuple[DataFrame, Column]:
     """The rows to store, each numbered as a `delivery`, and the name of a row's part."""
     number = F.struct(F.lit(version).alias("version"), F.monotonically_increasing_id().alias("place"))

@@ -11,14 +11,23 @@ import pytest
 from caderneta import cli
 from caderneta.errors import FeedError, MissingTableError
 from caderneta.plans.history.publications import changes_table_name, extend_change_log
+from caderneta.plans.reports import intake
 from caderneta.plans.reports import run as tables
 from caderneta.plans.reports.intake import INTAKE
 from caderneta.plans.reports.refresh import PUBLISHED_TABLES, refresh_reports
 from caderneta.sources.exports import read_export
 from caderneta.sources.feeds import branch_table
+from caderneta.sources.landing import land_pages
 from caderneta.sources.stored import StoredTable, read_dataset
 from tests.small_school import BRANCHES, FEEDS, body_of, land, land_all
-from tests.support import Stopped, physical_plan, rows_of, stopping_before_commit, watching_stored_plans
+from tests.support import (
+    Stopped,
+    physical_plan,
+    raw_table,
+    rows_of,
+    stopping_before_commit,
+    watching_stored_plans,
+)
 
 LATER = "2019-04-08"
 
@@ -144,6 +153,28 @@ def test_the_change_log_counts_copies_and_is_extended_run_by_run(spark, landing,
     assert rows_of(changes, "ValorDivida", "copies") == [("200.00", 1), ("50.0", 1), ("50.00", -1)]
 
 
+def test_current_fetches_are_chosen_in_the_scan_unless_they_are_too_many(spark, tmp_path, root, monkeypatch):
+    def page(page_id: int, branch_code: int | None, day: int, *amounts: str | None) -> tuple:
+        body = body_of("debts", [{"valor_divida": amount} for amount in amounts])
+        return page_id, "debts", branch_code, date(2019, 4, day), body
+
+    earlier = [page(1, 1, 1, "replaced"), page(2, 2, 1, "kept"), page(3, 3, 1, "emptied")]
+    later = [*[page(4, 1, 8, "new", None)] * 2, page(5, 3, 8), page(6, 4, 8, "unlisted"), page(7, None, 8, "nobody's")]
+    pages = raw_table(spark, "report_pages", "page_id feed branch_code run_date body", *earlier, *later)
+    feeds, branches = ["debts", "receivables"], branch_table(spark, {1: "A", 2: "B", 3: "C"})
+    taken = intake.take_in(spark, land_pages(pages), "bundles", root, feeds)
+
+    def plan_of_current_debts() -> str:
+        rows = taken.current_feeds(feeds, branches)
+        assert rows_of(rows["debts"], "branch_code", "valor_divida") == [(1, None), (1, "new"), (2, "kept")]
+        assert rows["receivables"].isEmpty()
+        return physical_plan(rows["debts"])
+
+    assert "LeftSemi" not in plan_of_current_debts()
+    monkeypatch.setattr(intake, "FILTERED_FETCHES", 2)
+    assert "LeftSemi" in plan_of_current_debts()
+
+
 def test_a_strict_refresh_can_be_repeated_once_a_newer_run_replaces_the_bad_one(spark, landing, root, refresh):
     land(landing, "debts", 1, "{")
     with pytest.raises(FeedError, match="not sound"):

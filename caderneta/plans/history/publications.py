@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caderneta.functions.amounts import or_zero
 from caderneta.operators.aggregates import stack
 from caderneta.operators.joins import join_fill_zero
 from caderneta.plans.history.runs import run_dates
@@ -25,6 +26,7 @@ CHANGE_LOG = "publication_log"
 _LOG_COLUMNS = (
     "run_date date, table_name string, unidade string, previous_run date, row_count long, added long, removed long"
 )
+_TABLE_BRANCH = ["table_name", "unidade"]
 
 
 def changes_table_name(published: str) -> str:
@@ -62,18 +64,19 @@ def _log_run(log: StoredTable, intake: Intake, root: str, branches: DataFrame, r
         changed = signed.groupBy(*rows.columns).agg(F.sum(copies).alias("copies")).where(copies != 0)
         changes = StoredTable(spark, root, changes_table_name(name))
         changes.put(run_date.isoformat(), changed.withColumn("run_date", F.lit(run_date)))
-        facts = stack(rows.select("Unidade"), changes.read([run_date]).select("Unidade", copies))
-        return facts.toDF("unidade", "copies").withColumn("table_name", F.lit(name))
+        return changes.read([run_date]).select(F.lit(name), "Unidade", copies).toDF(*_TABLE_BRANCH, "copies")
 
-    compared = stack(*side_by_side(spark, (partial(compare, name) for name in PUBLISHED_TABLES)))
-    counts = compared.groupBy("table_name", "unidade").agg(
-        F.count_if(F.col("copies").isNull()).alias("row_count"),
+    compared = side_by_side(spark, (partial(compare, name) for name in PUBLISHED_TABLES))
+    # A table has the rows logged for the run before plus its changes, so it is not read again to be counted.
+    logged = log.read([previous_run] if previous_run else []).select(*_TABLE_BRANCH, "row_count")
+    counts = stack(logged, *compared).groupBy(*_TABLE_BRANCH).agg(
+        (or_zero(F.max("row_count")) + or_zero(F.sum("copies"))).alias("row_count"),
         F.sum(F.greatest("copies", F.lit(0))).alias("added"),
         F.sum(F.greatest(-F.col("copies"), F.lit(0))).alias("removed"),
     )
     expected = branches.select(F.explode(F.lit(PUBLISHED_TABLES)).alias("table_name"), "unidade")
     runs = {"run_date": F.lit(run_date), "previous_run": F.lit(previous_run).cast("date")}
-    entries = join_fill_zero(expected, counts, ["table_name", "unidade"]).withColumns(runs)
+    entries = join_fill_zero(expected, counts, _TABLE_BRANCH).withColumns(runs)
     log.put(run_date.isoformat(), entries.select(*log.schema.names))
 
 

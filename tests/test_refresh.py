@@ -7,9 +7,11 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from caderneta import cli
 from caderneta.errors import FeedError, MissingTableError
+from caderneta.operators.bounded import broadcast_if_small
 from caderneta.plans.history.publications import changes_table_name, extend_change_log
 from caderneta.plans.reports import intake
 from caderneta.plans.reports import run as tables
@@ -22,6 +24,7 @@ from caderneta.sources.stored import StoredTable, read_dataset
 from tests.small_school import BRANCHES, FEEDS, body_of, land, land_all
 from tests.support import (
     Stopped,
+    in_order,
     physical_plan,
     raw_table,
     rows_of,
@@ -153,6 +156,29 @@ def test_the_change_log_counts_copies_and_is_extended_run_by_run(spark, landing,
     assert rows_of(changes, "ValorDivida", "copies") == [("200.00", 1), ("50.0", 1), ("50.00", -1)]
 
 
+def test_the_change_log_carries_its_counts_on_without_reading_the_tables_again(spark, landing, root):
+    def extend(*listed: tuple) -> StoredTable:
+        branches = broadcast_if_small(spark.createDataFrame(listed, "branch_code long, unidade string"))
+        return extend_change_log(spark, str(landing), root, branches, "responses")
+
+    def note_inputs(df: DataFrame) -> None:
+        if "previous_run" in df.columns:
+            opened.extend(df.inputFiles())
+
+    opened = []
+    with watching_stored_plans(note_inputs):
+        extend((1, "A"), (1, "A"), (2, None))
+        land(landing, "debts", 1, body_of("debts", []), LATER)
+        land(landing, "receivables", 1, body_of("receivables", [{}, {}]), LATER)
+        log = extend((1, "A"), (2, "B"), (3, None))
+    assert opened and not [path for path in opened if "/publications/" in path]
+
+    published = partial(read_dataset, spark, f"{root}/publications/1")
+    labels = {name: rows_of(published(name), "Unidade") for name in PUBLISHED_TABLES}
+    counted = [(name, label, labels[name].count((label,))) for name in labels for label in ("A", "B", None)]
+    assert rows_of(log.read([LATER]), "table_name", "unidade", "row_count") == in_order(counted)
+
+
 def test_current_fetches_are_chosen_in_the_scan_unless_they_are_too_many(spark, tmp_path, root, monkeypatch):
     def page(page_id: int, branch_code: int | None, day: int, *amounts: str | None) -> tuple:
         body = body_of("debts", [{"valor_divida": amount} for amount in amounts])

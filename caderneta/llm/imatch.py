I-Match fingerprints (op1): find a text's lexicon terms within its row

Symptom: The fingerprint stage spilled to disk, although it keeps only 61 numbers of each text.
Evidence: Each term became a row for the lexicon join, and regrouping them sorted all such rows of a task. On 0.10 GB that spilled 63 MB, with 2,154 MB in an executor.
Fix: listed_if_small turns a lexicon of up to 200,000 terms into a list, against which imatch_signatures filters the terms in place, so only signatures are sorted. The lexicon does not grow with the corpus; a larger one is still joined.
Effect: at 0.6 GB of input CPU 1136 -> 812 s, shuffle 0.78 -> 0.78 GB, spill 1.63 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 73 -> 45 s, peak JVM execution memory of a task 175 -> 171 MB; at 6 GB of input CPU 7700 -> 6073 s, shuffle 7.45 -> 7.45 GB, spill 17.25 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 74 -> 53 s, peak JVM execution memory of a task 208 -> 204 MB; with hot keys, at 0.6 GB of input CPU 548 -> 493 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 72 -> 104 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from caderneta.llm.arrays import let
 from caderneta.llm.corpus import distinct_terms, whole_text
+from caderneta.operators.bounded import BROADCAST_ROWS
 from caderneta.session import materialize
 
 # Terms in at most 1 of 10 documents, and in at least 1 of 2,000.
@@ -70,9 +71,19 @@ def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) ->
     return F.broadcast(lexicon) if lexicon.count() <= BROADCAST_TERMS else lexicon
 
 
+def listed_if_small(lexicon: DataFrame, max_terms: int = BROADCAST_ROWS) -> DataFrame | list[int]:
+    """The lexicon's terms as a list, if there are at most `max_terms`. A larger one is returned as it came.
+
+    A list takes some seconds to plan, but `imatch_signatures` then finds a text's terms within its row. Against a
+    table it makes a row of each term, and a task has to sort all of those to put its texts together again.
+    """
+    rows = lexicon.take(max_terms + 1)
+    return [row.term for row in rows] if len(rows) <= max_terms else lexicon
+
+
 def imatch_signatures(
     docs: DataFrame,
-    lexicon: DataFrame,
+    lexicon: DataFrame | Sequence[int],
     scheme: SignatureScheme = SignatureScheme(),
     keys: Sequence[str] = ("doc_id",),
     carried: Sequence[str] = (),
@@ -81,19 +92,17 @@ def imatch_signatures(
 
     Equal texts get equal signatures, and a null text those of an empty one. Rows that are equal in keys, null or
     not, and in text come out once, with the `carried` columns of one of them. No text is too long. Other columns are
-    ignored, and an empty table gives an empty result.
+    ignored, and an empty table gives an empty result. For more than a few texts, give a `listed_if_small` lexicon.
     """
     text = [*keys, "text_hash"]
     hashes = F.transform(distinct_terms(whole_text()), lambda word: F.xxhash64(word))
     own = F.struct(hashes.alias("terms"), F.struct(*carried).alias("carried")).alias("own")
     rows = docs.select(*keys, F.xxhash64(whole_text()).alias("text_hash"), own)
-    # A text's first row always stays, so that a text without lexicon terms is not lost. It alone carries anything.
-    words = rows.select(*text, F.inline(F.arrays_zip("own.terms", F.array("own"))).alias("term", "once"))
-    known = words.join(lexicon.withColumn("known_term", F.col("term")), "term", "left")
-    needed = known.where(F.col("known_term").isNotNull() | F.col("once").isNotNull())
-    gathered = F.collect_set("known_term").alias("known"), F.first("once", ignorenulls=True).alias("own")
     signatures = _signatures(F.col("known"), F.col("own.terms"), F.col("text_hash"), scheme).alias("signatures")
-    return needed.groupBy(*text).agg(*gathered).select(*keys, "own.carried.*", signatures)
+    if isinstance(lexicon, DataFrame):
+        return _join_known_terms(rows, lexicon, text).select(*keys, "own.carried.*", signatures)
+    signed = _filter_known_terms(rows, lexicon).select(*text, "own.carried", signatures)
+    return signed.dropDuplicates(text).select(*keys, "carried.*", "signatures")
 
 
 def fingerprint_text(signatures: Column) -> Column:
@@ -101,6 +110,21 @@ def fingerprint_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), "-", ""))
 
 
+def _filter_known_terms(rows: DataFrame, lexicon: Sequence[int]) -> DataFrame:
+    # As SQL, since `isin` would make a call to the JVM for each term. Spark turns the list into a hash set.
+    listed = ", ".join(f"{term:d}L" for term in lexicon) or "NULL"
+    return rows.withColumn("known", F.expr(f"filter(own.terms, term -> term IN ({listed}))"))
+
+
+def _join_known_terms(rows: DataFrame, lexicon: DataFrame, text: Sequence[str]) -> DataFrame:
+    # A text's first row always stays, so that a text without lexicon terms is not lost. It alone carries anything.
+    words = rows.select(*text, F.inline(F.arrays_zip("own.terms", F.array("own"))).alias("term", "once"))
+    known = words.join(lexicon.withColumn("known_term", F.col("term")), "term", "left")
+    needed = known.where(F.col("known_term").isNotNull() | F.col("once").isNotNull())
+    gathered = F.collect_set("known_term").alias("known"), F.first("once", ignorenulls=True).alias("own")
+    return needed.groupBy(*text).agg(*gathered)
+
+
 def _signatures(known: Column, terms: Column, text_hash: Column, scheme: SignatureScheme) -> Column:
     masks, patterns = zip(*scheme.subsets())
 

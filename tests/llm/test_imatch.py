@@ -9,9 +9,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from caderneta.llm import imatch
-from caderneta.llm.imatch import SignatureScheme, build_lexicon, fingerprint_text, imatch_signatures
+from caderneta.llm.imatch import SignatureScheme, build_lexicon, fingerprint_text, imatch_signatures, listed_if_small
 from tests.llm.support import corpus, prose
-from tests.support import physical_plan, rows_of
+from tests.support import in_order, physical_plan, rows_of
 
 BAND = (math.log(4), math.log(24))
 ROWS = [
@@ -66,6 +66,24 @@ def test_lexicon_and_signatures_equal_a_plain_computation_with_or_without_broadc
         assert ("Broadcast" in physical_plan(signed)) == (broadcast_terms == len(in_band))
 
 
+def test_a_listed_lexicon_gives_the_same_signatures_without_a_row_for_each_term(spark):
+    rows = [*ROWS, (None, prose(2, 300)), (None, None), (3, prose(4, 300))]
+    docs, scheme = corpus(spark, rows).withColumn("size", F.length("text")), SignatureScheme()
+    lexicon = build_lexicon(docs, BAND)
+    terms = listed_if_small(lexicon)
+    assert sorted(listed_if_small(lexicon, len(terms))) == [term for (term,) in rows_of(lexicon)]
+    assert listed_if_small(lexicon, len(terms) - 1) is lexicon
+
+    for listed in (terms, terms[:1], []):
+        signed = imatch_signatures(docs, listed, scheme, carried=["size"])
+        plan = physical_plan(signed)
+        assert "Generate" not in plan and "Join" not in plan and plan.count("regexp_extract_all") == 1
+        assert rows_of(signed) == in_order(
+            (doc_id, None if text is None else len(text), plain_signatures(text, set(listed), scheme))
+            for doc_id, text in set(rows)
+        )
+
+
 def test_likeness_falls_from_copies_over_near_copies_to_other_texts(spark):
     docs, scheme = corpus(spark, ROWS), SignatureScheme()
     signed = dict(rows_of(imatch_signatures(docs, build_lexicon(docs, BAND), scheme)))
@@ -92,3 +110,4 @@ def test_copies_too_many_for_the_band_are_still_like_their_variants(spark):
 def test_an_empty_corpus_has_no_lexicon_and_no_fingerprints(spark):
     docs = corpus(spark, [])
     assert imatch_signatures(docs, build_lexicon(docs)).collect() == []
+    assert imatch_signatures(docs, listed_if_small(build_lexicon(docs))).collect() == []
